@@ -1,0 +1,23 @@
+"""Using all cores on input that is too small for Spark to split."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+
+SMALL_INPUT_BYTES = 12 * 2**20
+_BYTES_PER_TASK = 64 * 2**10
+
+
+def spread_if_small(rows: DataFrame, key: Column) -> DataFrame:
+    """Partition by ``key`` if the rows come from at most 12 MiB of files; else change nothing.
+
+    Such input is scanned by one to three tasks, which would also do all the parsing. One early
+    shuffle shares that work out, and later steps on the same key need no shuffle of their own.
+    Larger input is never spread: it is reduced where it is read, which a hot key cannot upset.
+    """
+    if rows.isStreaming:
+        return rows
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    tasks = min(size // _BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, key) if tasks > 1 and size <= SMALL_INPUT_BYTES else rows
