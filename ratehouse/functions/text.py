@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PADDING = " \N{NO-BREAK SPACE}"
+_NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 _DAY = r"\A((?!0000)\d{4}[-/]\d\d?[-/]\d\d?)(?:[ T]\d\d?:\d\d|\z)"
 _NUMBER = r"(?i)\A[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf|infinity)\z"
@@ -22,12 +22,13 @@ _USUAL_NUMBER = r"\A\d++\.\d++\z"
 
 def trimmed(text: Column) -> Column:
     """The text without leading and trailing spaces and no-break spaces."""
-    return F.btrim(text, F.lit(_PADDING))
+    return F.btrim(text, F.lit(f" {_NO_BREAK_SPACE}"))
 
 
 def currency_code(text: Column) -> Column:
     """The one spelling of a currency: trimmed and in upper case."""
-    return F.upper(trimmed(text))
+    # Trimming plain spaces is several times faster, and nearly always enough.
+    return F.upper(F.when(text.contains(_NO_BREAK_SPACE), trimmed(text)).otherwise(F.trim(text)))
 
 
 def readable_date(text: Column) -> Column:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ratehouse.functions.clock import freshness_status, instant
 from ratehouse.functions.rates import is_usable
 from ratehouse.functions.text import readable_date, readable_rate
+from ratehouse.operators.changes import side_by_side
 from ratehouse.operators.extract import next_start, select_series, tracked_codes
-from ratehouse.operators.silver import side_by_side, typed
+from ratehouse.operators.silver import typed
 from ratehouse.schemas import RATE_KEY
 from ratehouse.settings import DEFAULTS, EURO, Settings
 from ratehouse.sources.landing import RawFiles, is_delivery

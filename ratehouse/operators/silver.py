@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.rates import is_usable
 from ratehouse.functions.text import currency_code, readable_date, readable_rate
-from ratehouse.operators.partitioning import spread_if_small
 from ratehouse.schemas import RATE_KEY, SILVER
 from ratehouse.settings import EURO
 
@@ -25,13 +24,12 @@ def quoted_in(bronze: DataFrame, denominator: str = EURO) -> DataFrame:
 
 def typed(bronze: DataFrame) -> DataFrame:
     """Every bronze row with its code, day and rate read; null where the text is unreadable."""
-    code = currency_code(F.col("currency"))
     values = F.struct(
         readable_date(F.col("time_period")).alias("rate_date"),
         readable_rate(F.col("obs_value")).alias("units_per_eur"),
     )
-    return spread_if_small(bronze, code).select(
-        code.alias("currency"),
+    return bronze.select(
+        currency_code(F.col("currency")).alias("currency"),
         "currency_denom",
         # As a plain projection, the parsing would be copied into every later filter.
         F.inline(F.array(values)),
@@ -96,18 +94,3 @@ def first_and_final_rates(ends: DataFrame, today: date) -> DataFrame:
     ).select(
         *RATE_KEY, first.alias("first_rate"), F.when(is_usable(newest), newest).alias("final_rate")
     )
-
-
-def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str] = RATE_KEY) -> DataFrame:
-    """Two versions of a keyed table as structs ``old`` and ``new``, null where the key is absent."""
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        values = [column for column in rows.columns if column not in key]
-        return rows.select(*[F.col(k).alias(f"{name}_{k}") for k in key], F.struct(*values).alias(name))
-
-    same_key: list[Column] = [F.col(f"old_{k}").eqNullSafe(F.col(f"new_{k}")) for k in key]
-    return (
-        packed(old, "old")
-        .join(packed(new, "new"), same_key, "full")
-        .select(*[F.coalesce(f"old_{k}", f"new_{k}").alias(k) for k in key], "old", "new")
-    )

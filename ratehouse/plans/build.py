@@ -1,8 +1,13 @@
-"""Building silver and gold from all of bronze: write, audit, then publish."""
+"""Building silver and gold from bronze: write, audit, then publish.
+
+Each step looks at what has changed since it last ran. After a rebuild of silver that is everything;
+after a day's load it is a month or two, however long the history has grown.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -15,7 +20,13 @@ from ratehouse.operators.gold import gold_daily, gold_monthly
 from ratehouse.operators.silver import checked_rates, drop_unreadable, newest_copies, rate_copies
 from ratehouse.plans.concurrency import run_together
 from ratehouse.plans.ingest import load_new_files
-from ratehouse.plans.upsert import Basis
+from ratehouse.plans.upsert import (
+    Basis,
+    draft_silver_merge,
+    restate_gold_daily,
+    restate_gold_monthly,
+    stale_months,
+)
 from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, RATE_KEY, SILVER
 from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.landing import LandingFolder
@@ -25,6 +36,8 @@ from ratehouse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _LOG_LEVELS = {"pass": logging.INFO, "warn": logging.WARNING}
+_LOADS_NOTE = "loads_in_silver"
+_VOLATILITY_NOTE = "volatility_settings"
 
 
 @dataclass(frozen=True)
@@ -75,62 +88,94 @@ def require_fresh(mark: DataFrame, as_of: datetime, settings: Settings = DEFAULT
 
 
 def replace_silver(bronze: DataFrame, warehouse: Warehouse) -> Version:
-    """Rebuild stored silver."""
+    """Rebuild stored silver from any bronze rows."""
     draft = warehouse.latest().draft()
     draft.replace(SILVER, newest_copies(rate_copies(bronze)))
+    draft.notes.pop(_LOADS_NOTE, None)
+    return draft.commit()
+
+
+def update_silver(warehouse: Warehouse) -> Version:
+    """Make stored silver that of the warehouse's own bronze.
+
+    Only the loads that silver has not seen are read. It is rebuilt if it holds any other.
+    """
+    version, loads = warehouse.latest(), warehouse.bronze.load_ids()
+    seen = loads_in_silver(version)
+    if seen == loads:
+        return version
+    draft = version.draft()
+    if seen and seen < loads:
+        draft_silver_merge(draft, warehouse.bronze.rows(loads - seen))
+    else:
+        draft.replace(SILVER, newest_copies(rate_copies(warehouse.bronze.rows(loads))))
+    record_loads(draft, loads)
     return draft.commit()
 
 
+def loads_in_silver(version: Version) -> set[str] | None:
+    """The loads of stored bronze that silver was made of; None if it was made of other rows."""
+    return set(version.notes[_LOADS_NOTE]) if _LOADS_NOTE in version.notes else None
+
+
+def record_loads(draft: Draft, load_ids: Collection[str]) -> None:
+    draft.notes[_LOADS_NOTE] = sorted(load_ids)
+
+
 def replace_gold(rates: DataFrame, store: TableStore, settings: Settings = DEFAULTS) -> Version:
     """Rebuild both gold tables from checked rates, in a store that keeps no silver of its own."""
     draft = store.latest().draft()
-    _write_gold(draft, rates, settings)
+    draft.replace(GOLD_DAILY, gold_daily(rates, settings.volatility_window, settings.days_per_year))
+    draft.replace(GOLD_MONTHLY, gold_monthly(draft.read(GOLD_DAILY)))
     return draft.commit()
 
 
-def build_checked(
-    bronze: DataFrame,
-    warehouse: Warehouse,
-    today: date,
-    settings: Settings = DEFAULTS,
-    freshness: str | None = None,
+def publish_checked(
+    warehouse: Warehouse, today: date, settings: Settings = DEFAULTS, freshness: str | None = None
 ) -> BuildReport:
-    """Rebuild silver, and gold if no check fails; otherwise raise ``BuildRefusedError``.
+    """Check stored silver and bring gold up to it, or raise ``BuildRefusedError``.
 
-    Silver is stored either way, so that its violating rows can be looked up.
+    The checks cover the months written since they last passed, so a fault blocks every build until
+    it is mended. Silver stays stored either way, so that its violating rows can be looked up.
     """
-    version = replace_silver(bronze, warehouse)
-    silver = drop_unreadable(version.read(SILVER))
+    version = warehouse.latest()
+    silver = drop_unreadable(version.read(SILVER, stale_months(version, SILVER, today)))
     rules = [*checks.required_columns(SILVER.name), checks.positive_finite(), checks.no_future_dates(today)]
     results = _gate(checks.audit(SILVER.name, silver, rules, unique=RATE_KEY), (), freshness)
 
     draft = _draft_gold(version, today, settings)
-    rules = [*checks.required_columns(GOLD_DAILY.name), checks.no_extreme_moves(settings.extreme_move)]
-    daily = checks.audit(GOLD_DAILY.name, draft.read(GOLD_DAILY), rules)
-    monthly = checks.audit(
-        GOLD_MONTHLY.name, draft.read(GOLD_MONTHLY), checks.required_columns(GOLD_MONTHLY.name)
+    Basis(version.number, today).record(draft, SILVER)
+    daily, monthly = (
+        checks.audit(
+            table.name,
+            draft.read(table, draft.keys_changed_since(version, table)),
+            [*checks.required_columns(table.name), *warnings],
+        )
+        for table, warnings in (
+            (GOLD_DAILY, [checks.no_extreme_moves(settings.extreme_move)]),
+            (GOLD_MONTHLY, []),
+        )
     )
     results = _gate(daily.unionByName(monthly), results, freshness)
     draft.commit()
     return BuildReport("published", freshness, results)
 
 
+def publish_lenient(warehouse: Warehouse, today: date, settings: Settings = DEFAULTS) -> Version:
+    """Bring gold up to stored silver, leaving out the rates that would fail a check.
+
+    For warehouses in which one faulty feed must not hold back all other currencies.
+    """
+    return _draft_gold(warehouse.latest(), today, settings).commit()
+
+
 def gated_build(
     bronze: DataFrame, warehouse: Warehouse, run_at: datetime, settings: Settings = DEFAULTS
 ) -> BuildReport:
-    """Check freshness, then build with all checks."""
+    """Check the freshness of bronze rows, rebuild silver from them, and gold if no check fails."""
     freshness = require_fresh(high_water_mark(bronze), run_at, settings)
-    return build_checked(bronze, warehouse, run_at.date(), settings, freshness)
-
-
-def build_lenient(
-    bronze: DataFrame, warehouse: Warehouse, today: date, settings: Settings = DEFAULTS
-) -> Version:
-    """Rebuild silver and gold, leaving out of gold the rates that would fail a check.
-
-    For warehouses in which one faulty feed must not hold back all other currencies.
-    """
-    return _draft_gold(replace_silver(bronze, warehouse), today, settings).commit()
+    replace_silver(bronze, warehouse)
+    return publish_checked(warehouse, run_at.date(), settings, freshness)
 
 
 def rebuild_from_raw_files(
@@ -138,24 +183,30 @@ def rebuild_from_raw_files(
 ) -> BuildReport:
     """Fill a new or lost warehouse from the kept raw files, however old they are."""
     load_new_files(landing, warehouse.bronze, run_at)
-    return build_checked(warehouse.bronze.rows(), warehouse, run_at.date(), settings)
+    update_silver(warehouse)
+    return publish_checked(warehouse, run_at.date(), settings)
 
 
 def _draft_gold(version: Version, today: date, settings: Settings) -> Draft:
     draft = version.draft()
-    _write_gold(draft, checked_rates(version.read(SILVER), today), settings)
-    for table in (GOLD_DAILY, GOLD_MONTHLY):
-        Basis(version.number, today).record(draft, table)
+    run_together(
+        version.store.spark,
+        partial(_draft_gold_daily, draft, today, settings),
+        partial(restate_gold_monthly, draft, today),
+    )
     return draft
 
 
-def _write_gold(draft: Draft, rates: DataFrame, settings: Settings) -> None:
-    daily = gold_daily(rates, settings.volatility_window, settings.days_per_year)
-    run_together(
-        rates.sparkSession,
-        partial(draft.replace, GOLD_DAILY, daily),
-        partial(draft.replace, GOLD_MONTHLY, gold_monthly(rates)),
-    )
+def _draft_gold_daily(draft: Draft, today: date, settings: Settings) -> None:
+    """Restate the table if some of it still holds; otherwise rebuilding is less work."""
+    parameters = [settings.volatility_window, settings.days_per_year]
+    unchanged_months = set(draft.keys(SILVER)).difference(stale_months(draft, GOLD_DAILY, today))
+    if unchanged_months and draft.notes.get(_VOLATILITY_NOTE) == parameters:
+        restate_gold_daily(draft, today, settings)
+        return
+    draft.replace(GOLD_DAILY, gold_daily(checked_rates(draft.read(SILVER), today), *parameters))
+    Basis(draft.number, today).record(draft, GOLD_DAILY)
+    draft.notes[_VOLATILITY_NOTE] = parameters
 
 
 def _gate(

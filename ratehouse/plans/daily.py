@@ -11,7 +11,8 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from ratehouse.plans.build import BuildRefusedError, BuildReport, build_checked, require_fresh
+from ratehouse.plans import build
+from ratehouse.plans.build import BuildRefusedError, BuildReport
 from ratehouse.plans.ingest import IngestReport, ingest
 from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.landing import LandingFolder
@@ -40,8 +41,9 @@ def daily_run(
 ) -> DailyReport:
     """Ingest up to the run's day, check freshness, then build; each only if the one before passed.
 
-    Raises ``BuildRefusedError`` for stale or faulty data, and ``ConcurrentWriteError`` if another
-    run holds the warehouse.
+    The tables come out as from a full rebuild, but earlier bronze is not read again. Raises
+    ``BuildRefusedError`` for stale or faulty data, and ``ConcurrentWriteError`` if another run holds
+    the warehouse.
     """
     today, bronze = run_at.date(), warehouse.bronze
 
@@ -58,6 +60,7 @@ def daily_run(
 
     with writer_lock(warehouse.root), scratch_scope(warehouse.spark):
         ingested = attempt(ingest, provider, tracked, landing, bronze, run_at, settings, today)
-        freshness = attempt(require_fresh, bronze.high_water_mark(), run_at, settings)
-        built = attempt(build_checked, bronze.rows(), warehouse, today, settings, freshness)
+        freshness = attempt(build.require_fresh, bronze.high_water_mark(), run_at, settings)
+        attempt(build.update_silver, warehouse)
+        built = attempt(build.publish_checked, warehouse, today, settings, freshness)
     return DailyReport(ingested, built)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.functions.clock import calendar_day, month_of
 from ratehouse.operators.dashboard import PERIODS, in_period, rebased_grid, volatility_percent
 from ratehouse.operators.ordering import with_position
 from ratehouse.plans.concurrency import run_together
@@ -24,6 +26,7 @@ CHART_FRAMES = Table(
     "chart_frames",
     {"period": "string", "frame": "string", "rate_date": "date", "currency": "string", "value": "double"},
     partition="concat(frame, '-', replace(lower(period), ' ', '-'))",
+    grouped=True,
 )
 
 # Each chart's rows as rate_date, currency and value, from the gold daily rows of a period.
@@ -37,18 +40,16 @@ FRAMES = {
 def export_snapshot(gold: Gold, snapshot: Snapshot, rows_per_file: int = ROWS_PER_FILE) -> dict[str, int]:
     """Replace the snapshot by both gold tables, sorted on all columns; return the rows of each.
 
-    Files are cut by row number and not at Spark's sampled range bounds, so the same gold always
+    Files are cut by the calendar and not at Spark's sampled range bounds, so the same gold always
     gives the same files.
     """
     draft = snapshot.latest().draft()
 
     def export(table: Table, rows: DataFrame) -> tuple[str, int]:
-        n_rows = rows.count()
-        file_number = F.lit(0)
-        if n_rows > rows_per_file:
-            rows = with_position(rows, [F.asc_nulls_last(name) for name in table.columns])
-            file_number = F.floor((F.col("position") - 1) / rows_per_file)
-        draft.replace_sorted(table, rows.withColumn("file", F.format_string("%08d", file_number)), "file")
+        day = next(iter(table.columns))
+        sizes = rows.groupBy(day).count().agg(F.sum("count"), F.max("count")).first()
+        n_rows, rows_per_day = (size or 0 for size in sizes)
+        draft.replace_sorted(table, _with_file(rows, day, rows_per_day, rows_per_file), "file")
         log.info("exported %d rows of %s", n_rows, table.name)
         return table.name, n_rows
 
@@ -61,7 +62,7 @@ def export_snapshot(gold: Gold, snapshot: Snapshot, rows_per_file: int = ROWS_PE
 
 def refresh_dashboard(gold: Gold, output: TableStore) -> DataFrame:
     """Replace the chart tables of every period in one step, and return what each now holds."""
-    newest = F.lit(gold.daily.agg(F.max("rate_date")).first()[0]).cast("date")
+    newest = calendar_day(gold.daily.agg(F.max("rate_date")).first()[0] or date.max)
     charts = [
         shape(gold.daily.where(in_period(period, newest)))
         .toDF("rate_date", "currency", "value")
@@ -81,3 +82,13 @@ def refresh_dashboard(gold: Gold, output: TableStore) -> DataFrame:
     names = [(period, frame) for period in PERIODS for frame in FRAMES]
     expected = local_frame(output.spark, names, "period string, frame string")
     return expected.join(contents, ["period", "frame"], "left").fillna(0)
+
+
+def _with_file(rows: DataFrame, day: str, rows_per_day: int, rows_per_file: int) -> DataFrame:
+    """Add ``file``, which rises with day and currency: days of one month, or a part of one day."""
+    if days_per_file := min(rows_per_file // max(rows_per_day, 1), 31):
+        offset = F.floor((F.dayofmonth(day) - 1) / days_per_file) * days_per_file
+        return rows.withColumn("file", F.date_add(month_of(F.col(day)), offset.cast("int")))
+    currencies = with_position(rows.select("currency").distinct(), [F.col("currency")])
+    part = F.lpad(F.floor((F.col("position") - 1) / rows_per_file).cast("string"), 8, "0")
+    return rows.join(currencies, "currency").withColumn("file", F.concat_ws("-", day, part))

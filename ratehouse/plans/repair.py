@@ -8,13 +8,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.operators import changes
 from ratehouse.operators.extract import tracked_codes
-from ratehouse.plans.build import replace_silver
+from ratehouse.operators.silver import drop_unreadable, newest_copies, rate_copies
+from ratehouse.plans.build import loads_in_silver, record_loads, update_silver
 from ratehouse.plans.ingest import ingest_from
-from ratehouse.plans.upsert import compare_silver, rate_differs
-from ratehouse.schemas import RATE_KEY
+from ratehouse.plans.upsert import compare_silver
+from ratehouse.schemas import SILVER
 from ratehouse.settings import FIRST_DATE
 from ratehouse.sources.landing import LandingFolder
+from ratehouse.sources.scratch import materialize
+from ratehouse.sources.store import keys_touched
 from ratehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,57 +32,54 @@ def backfill(
     run_at: datetime,
     start: date = FIRST_DATE,
 ) -> DataFrame:
-    """Fetch everything from ``start``, rebuild silver, and count per tracked currency what changed.
+    """Fetch everything from ``start``, renew silver, and count per tracked currency what changed.
 
     A currency that joins the list needs this once, as a daily run reaches back only a few days.
     """
-    before = warehouse.latest()
+    before, silver_before = warehouse.latest(), warehouse.silver()
     report = ingest_from(provider, tracked, landing, warehouse.bronze, run_at, start)
-    after = replace_silver(warehouse.bronze.rows(), warehouse)
-
-    fetched = (
-        warehouse.bronze.rows(report.load.load_ids)
-        .where(F.col("_source_file").startswith(report.delivery.stem))
-        .groupBy("currency")
-        .agg(F.count("*").alias("rows_fetched"))
-    )
-    days = (
-        compare_silver(before, after)
-        .groupBy("currency")
-        .agg(
-            F.count("old.units_per_eur").alias("days_before"),
-            F.count("new.units_per_eur").alias("days_after"),
-            F.count_if(F.isnull("old.units_per_eur")).alias("days_added"),
-            F.count_if(F.isnull("new.units_per_eur")).alias("days_removed"),
-            F.count_if(F.col("old.units_per_eur") != F.col("new.units_per_eur")).alias("days_changed"),
-        )
-    )
-    codes = tracked_codes(tracked).select("currency")
-    return codes.join(fetched, "currency", "left").join(days, "currency", "left").fillna(0)
+    after = update_silver(warehouse)
+
+    loaded = warehouse.bronze.rows(report.load.load_ids)
+    counted = {
+        "rows_fetched": loaded.where(F.col("_source_file").startswith(report.delivery.stem)),
+        "days_before": silver_before,
+        "days_after": warehouse.silver(),
+    }
+    figures = [rows.groupBy("currency").agg(F.count("*").alias(name)) for name, rows in counted.items()]
+    result = tracked_codes(tracked).select("currency")
+    for figure in (*figures, changes.changes_per_currency(compare_silver(before, after))):
+        result = result.join(figure, "currency", "left")
+    return result.fillna(0)
 
 
 def remove_loads(recalled: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Take each ``file_name`` out of bronze, rebuild silver, and return the rates that changed.
+    """Take each ``file_name`` out of bronze and silver, and return the rates that changed.
 
-    A rate is ``reverted`` to an older copy, ``removed``, or ``restored`` if the file had spoiled it.
-    Silver is rebuilt even if no row was found, in case an earlier run stopped halfway.
+    If a run stops between the two, the next finds silver out of step with bronze and rebuilds it.
     """
     before = warehouse.latest()
+    in_step = loads_in_silver(before) == warehouse.bronze.load_ids()
     log.info("removed %d rows from bronze", warehouse.bronze.remove(recalled))
-    after = replace_silver(warehouse.bronze.rows(), warehouse)
-
-    change = (
-        F.when(F.col("old").isNull(), "restored").when(F.col("new").isNull(), "removed").otherwise("reverted")
-    )
-    return (
-        compare_silver(before, after)
-        .where(rate_differs())
-        .select(
-            *RATE_KEY,
-            change.alias("change"),
-            F.col("old.units_per_eur").alias("old_rate"),
-            F.col("old.source_file").alias("old_file"),
-            F.col("new.units_per_eur").alias("new_rate"),
-            F.col("new.source_file").alias("new_file"),
-        )
-    )
+    if in_step:
+        return changes.removal_effects(_withdraw_from_silver(recalled, warehouse))
+    return changes.removal_effects(compare_silver(before, update_silver(warehouse)))
+
+
+def _withdraw_from_silver(recalled: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Choose anew on the days that a recalled file had won; return those before and after."""
+    draft = warehouse.latest().draft()
+    files = recalled.select(F.col("file_name").alias("source_file"))
+    withdrawn = materialize(draft.read(SILVER).join(files, "source_file", "left_semi"), "withdrawn")
+
+    days = withdrawn.select(F.col("currency").alias("code"), F.col("rate_date").alias("day"))
+    same_day = F.col("currency").eqNullSafe(F.col("code")) & (F.col("rate_date") == F.col("day"))
+    successors = newest_copies(rate_copies(warehouse.bronze.rows())).join(days, same_day, "left_semi")
+    successors = materialize(successors, "successors")
+
+    months = keys_touched(SILVER, withdrawn)
+    kept = draft.read(SILVER, months).join(files, "source_file", "left_anti")
+    draft.replace(SILVER, kept.unionByName(successors), months)
+    record_loads(draft, warehouse.bronze.load_ids())
+    draft.commit()
+    return changes.side_by_side(drop_unreadable(withdrawn), drop_unreadable(successors))

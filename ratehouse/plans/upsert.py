@@ -1,9 +1,9 @@
 """Keeping silver and gold current without rebuilding them.
 
 A merge rewrites only the months of silver that a batch touches. Each gold table notes the version
-of silver that it reflects and catches up by comparing that version with the present one, again
-only in the months rewritten since. Any of the steps can therefore be repeated, left out for a while
-or stopped, and the tables still come out equal to those of a full lenient build.
+of silver that it reflects, and catches up in the months that were rewritten since. Any of the steps
+can therefore be repeated, left out for a while or stopped, and the tables still come out equal to
+those of a full build.
 """
 
 from __future__ import annotations
@@ -15,174 +15,155 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.clock import calendar_day, month_of
+from ratehouse.operators import changes
 from ratehouse.operators.gold import gold_daily, gold_monthly
-from ratehouse.operators.silver import (
-    checked_rates,
-    drop_unreadable,
-    newest_copies,
-    rate_copies,
-    side_by_side,
-)
-from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, RATE_KEY, SILVER, Table
+from ratehouse.operators.silver import checked_rates, drop_unreadable, newest_copies, rate_copies
+from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, SILVER, Table
 from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.scratch import materialize
-from ratehouse.sources.store import Draft, Version, keys_touched
+from ratehouse.sources.store import Draft, Version
 from ratehouse.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Basis:
-    """What a derived table reflects: a version of silver, up to the day that was today then."""
+    """What a table was last derived from or checked on: a version of silver, and the day it was."""
 
     silver_version: int
     today: date
 
     @classmethod
-    def of(cls, version: Version, table: Table) -> Basis | None:
+    def of(cls, version: Version, table: Table) -> Basis:
         note = version.notes.get(table.name)
-        return cls(note["silver_version"], date.fromisoformat(note["today"])) if note else None
+        return cls(note["silver_version"], date.fromisoformat(note["today"])) if note else cls(0, date.min)
 
     def record(self, draft: Draft, table: Table) -> None:
         draft.notes[table.name] = {"silver_version": self.silver_version, "today": str(self.today)}
 
 
-def merge_into_silver(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge bronze rows into stored silver and return its changed rows, each with an ``action``.
+@dataclass(frozen=True)
+class Restatement:
+    """From when tables must be computed anew: ``starts`` has a ``since`` date per currency."""
 
-    The action is ``insert``, ``delete``, ``update``, or ``refresh`` if only the lineage is newer.
-    """
-    before = warehouse.latest()
-    arrived = materialize(newest_copies(rate_copies(batch)), "arrived")
-    months = keys_touched(SILVER, arrived)
-    draft = before.draft()
-    draft.replace(SILVER, newest_copies(before.read(SILVER, months).unionByName(arrived)), months)
-    after = draft.commit()
+    starts: DataFrame
+    earliest: date
+
+    @classmethod
+    def of(cls, changed_days: DataFrame) -> Restatement:
+        """Each currency from its first changed day on, since all later returns rest on that."""
+        starts = changed_days.groupBy("currency").agg(F.min("rate_date").alias("since"))
+        starts = materialize(starts, "starts")
+        return cls(starts, starts.agg(F.min("since")).first()[0] or date.max)
+
+    def history(self, rows: DataFrame, lead_in: int, counted: str = "units_per_eur") -> DataFrame:
+        """The rows to compute from: those from each currency's start on, and enough before it.
+
+        Enough is ``lead_in`` rows with a ``counted`` value, or all there are. The weeks before the
+        earliest start hold them for nearly every currency; older rows are shuffled only for the rest.
+        """
+        margin = min(timedelta(days=2 * lead_in + 7), self.earliest - date.min)
+        is_recent = F.col("rate_date") >= calendar_day(self.earliest - margin)
+        recent = rows.where(is_recent).join(self.starts, "currency")
+        served = (
+            recent.where(~_is_restated())
+            .groupBy("currency")
+            .agg(F.count(counted).alias("n_rows"))
+            .where(F.col("n_rows") >= lead_in)
+        )
+        short = materialize(self.starts.join(served, "currency", "left_anti"), "short-histories")
+        return recent.unionByName(rows.where(~is_recent).join(short, "currency"))
 
-    action = (
-        F.when(F.col("old").isNull(), "insert")
-        .when(F.col("new").isNull(), "delete")
-        .when(rate_differs(), "update")
-        .otherwise("refresh")
-    )
-    return (
-        compare_silver(before, after)
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*RATE_KEY, action.alias("action"), F.col("old.units_per_eur").alias("old_rate"), "new.*")
-    )
+    def store(self, draft: Draft, table: Table, computed: DataFrame) -> None:
+        """Replace each currency's rows from its start on by those computed from its ``history``."""
+        months = self._months(draft, table)
+        stored = draft.read(table, months).join(self.starts, "currency", "left")
+        kept = stored.where(~_is_restated().eqNullSafe(True)).select(*table.columns)
+        draft.replace(table, kept.unionByName(computed.where(_is_restated()).select(*table.columns)), months)
+
+    def read(self, version: Version, table: Table) -> DataFrame:
+        """The stored rows from each currency's start on, which they carry as ``restated_from``."""
+        stored = version.read(table, self._months(version, table)).join(self.starts, "currency")
+        return stored.where(_is_restated()).select(*table.columns, F.col("since").alias("restated_from"))
+
+    def _months(self, version: Version, table: Table) -> list[str]:
+        return [month for month in version.keys(table) if month >= str(self.earliest.replace(day=1))]
+
+
+def merge_into_silver(batch: DataFrame, warehouse: Warehouse) -> Version:
+    """Merge bronze rows into stored silver, with no look at earlier ones. Their order doesn't matter."""
+    draft = warehouse.latest().draft()
+    draft_silver_merge(draft, batch)
+    return draft.commit()
+
+
+def draft_silver_merge(draft: Draft, batch: DataFrame) -> DataFrame:
+    """Merge bronze rows into a draft's silver, and return the newest copies among them."""
+    return draft.merge(SILVER, newest_copies(rate_copies(batch)), newest_copies)
 
 
 def compare_silver(before: Version, after: Version) -> DataFrame:
     """Two versions of silver side by side, in the months that were written between them."""
     months = after.keys_changed_since(before, SILVER)
-    return side_by_side(*(drop_unreadable(v.read(SILVER, months)) for v in (before, after)))
-
+    return changes.side_by_side(*(drop_unreadable(v.read(SILVER, months)) for v in (before, after)))
 
-def rate_differs() -> Column:
-    """Whether the two sides of a comparison have different rates, or only one has a rate."""
-    return ~F.col("old.units_per_eur").eqNullSafe(F.col("new.units_per_eur"))
 
-
-def pending_changes(version: Version, table: Table, today: date) -> DataFrame:
-    """The currencies and days whose checked rate came, went or changed since a table was derived."""
-    basis = Basis.of(version, table) or Basis(0, today)
-    reflected = version.store.version(basis.silver_version)
-    months = set(version.keys_changed_since(reflected, SILVER))
+def stale_months(version: Version, table: Table, today: date) -> list[str]:
+    """The months in which the checked rates may differ from those of a table's basis."""
+    basis = Basis.of(version, table)
+    months = set(version.keys_changed_since(version.store.version(basis.silver_version), SILVER))
     if basis.today != today:
         # Rates dated between the two days were in the future on one of them.
         first, last = sorted((basis.today, today))
         months |= {m for m in version.keys(SILVER) if str(first.replace(day=1)) <= m <= str(last)}
-    old = checked_rates(reflected.read(SILVER, months), basis.today)
-    new = checked_rates(version.read(SILVER, months), today)
-    return side_by_side(old, new).where(rate_differs()).select(*RATE_KEY)
+    return sorted(months)
+
 
+def pending_changes(version: Version, table: Table, today: date) -> DataFrame:
+    """The currencies and days whose checked rate came, went or changed since a table was derived."""
+    basis, months = Basis.of(version, table), stale_months(version, table, today)
+    old = checked_rates(version.store.version(basis.silver_version).read(SILVER, months), basis.today)
+    return changes.changed_days(old, checked_rates(version.read(SILVER, months), today))
 
-def history_since(
-    rows: DataFrame, starts: DataFrame, earliest: date, lead_in: int, counted: str = "units_per_eur"
-) -> DataFrame:
-    """The rows of each currency in ``starts`` from its ``since`` date on, and enough before it.
 
-    Enough is ``lead_in`` rows with a ``counted`` value, or all there are. The weeks before the
-    earliest start hold them for nearly every currency; older rows are shuffled only for the rest.
-    """
-    margin = min(timedelta(days=2 * lead_in + 7), earliest - date.min)
-    is_recent = F.col("rate_date") >= calendar_day(earliest - margin)
-    recent = rows.where(is_recent).join(starts, "currency")
-    served = (
-        recent.where(F.col("rate_date") < F.col("since"))
-        .groupBy("currency")
-        .agg(F.count(counted).alias("n_rows"))
-        .where(F.col("n_rows") >= lead_in)
-    )
-    short = materialize(starts.join(served, "currency", "left_anti"), "short-histories")
-    return recent.unionByName(rows.where(~is_recent).join(short, "currency"))
-
-
-def replace_since(
-    draft: Draft, table: Table, restated: DataFrame, starts: DataFrame, earliest: date
-) -> None:
-    """Replace each currency's rows from its ``since`` date on, rewriting no earlier month."""
-    months = _months_from(draft, table, earliest)
-    is_restated = F.col("rate_date") >= F.col("since")
-    kept = draft.read(table, months).join(starts, "currency", "left").where(~is_restated.eqNullSafe(True))
-    rows = kept.select(*table.columns).unionByName(restated.where(is_restated).select(*table.columns))
-    draft.replace(table, rows, months)
+def restate_gold_daily(draft: Draft, today: date, settings: Settings = DEFAULTS) -> Restatement:
+    """Bring a draft's gold daily up to its silver."""
+    restatement = Restatement.of(pending_changes(draft, GOLD_DAILY, today))
+    history = restatement.history(checked_rates(draft.read(SILVER), today), settings.volatility_window)
+    daily = gold_daily(history, settings.volatility_window, settings.days_per_year)
+    restatement.store(draft, GOLD_DAILY, daily)
+    Basis(draft.number, today).record(draft, GOLD_DAILY)
+    return restatement
 
 
-def refresh_gold_daily(warehouse: Warehouse, today: date, settings: Settings = DEFAULTS) -> DataFrame:
-    """Bring gold daily up to silver and return the restated rows with their ``restated_from``.
+def restate_gold_monthly(draft: Draft, today: date) -> None:
+    """Bring a draft's gold monthly up to its silver.
 
-    A currency is restated from its earliest changed day on, since later returns rest on it.
+    A corrected rate cannot be subtracted from a minimum, so the stale months are summed anew.
     """
-    version = warehouse.latest()
-    changes = pending_changes(version, GOLD_DAILY, today)
-    starts = materialize(changes.groupBy("currency").agg(F.min("rate_date").alias("since")), "starts")
-    earliest = starts.agg(F.min("since")).first()[0] or date.max
-
-    rates = checked_rates(version.read(SILVER), today)
-    history = history_since(rates, starts, earliest, settings.volatility_window)
-    restated = gold_daily(history, settings.volatility_window, settings.days_per_year)
-    draft = version.draft()
-    replace_since(draft, GOLD_DAILY, restated, starts, earliest)
-    Basis(version.number, today).record(draft, GOLD_DAILY)
-    return (
-        draft.commit()
-        .read(GOLD_DAILY, _months_from(draft, GOLD_DAILY, earliest))
-        .join(starts, "currency")
-        .where(F.col("rate_date") >= F.col("since"))
-        .select(*GOLD_DAILY.columns, F.col("since").alias("restated_from"))
-    )
+    months = stale_months(draft, GOLD_MONTHLY, today)
+    draft.replace(GOLD_MONTHLY, gold_monthly(checked_rates(draft.read(SILVER, months), today)), months)
+    Basis(draft.number, today).record(draft, GOLD_MONTHLY)
 
 
-def refresh_gold_monthly(warehouse: Warehouse, today: date) -> DataFrame:
-    """Bring gold monthly up to silver and return the months in which some rate changed.
+def refresh_gold_daily(warehouse: Warehouse, today: date, settings: Settings = DEFAULTS) -> DataFrame:
+    """Bring stored gold daily up to silver and return the restated rows with their ``restated_from``."""
+    draft = warehouse.latest().draft()
+    restatement = restate_gold_daily(draft, today, settings)
+    return restatement.read(draft.commit(), GOLD_DAILY)
 
-    Each has its ``action`` (``insert``, ``delete`` or ``update``) and its former mean and closing rate.
-    """
-    before = warehouse.latest()
-    key = ["month", "currency"]
-    changes = pending_changes(before, GOLD_MONTHLY, today)
-    restated = changes.select(month_of(F.col("rate_date")).alias("month"), "currency").distinct()
-    restated = materialize(restated, "restated-months")
-    months = keys_touched(GOLD_MONTHLY, restated)
 
+def refresh_gold_monthly(warehouse: Warehouse, today: date) -> DataFrame:
+    """Bring stored gold monthly up to silver and return the months in which some rate changed."""
+    before = warehouse.latest()
     draft = before.draft()
-    draft.replace(GOLD_MONTHLY, gold_monthly(checked_rates(before.read(SILVER, months), today)), months)
-    Basis(before.number, today).record(draft, GOLD_MONTHLY)
+    restate_gold_monthly(draft, today)
     after = draft.commit()
 
-    action = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
-    return (
-        side_by_side(before.read(GOLD_MONTHLY, months), after.read(GOLD_MONTHLY, months), key)
-        .join(restated, key, "left_semi")
-        .select(
-            *key,
-            "new.*",
-            action.alias("action"),
-            F.col("old.avg_rate").alias("old_avg_rate"),
-            F.col("old.month_end_rate").alias("old_month_end_rate"),
-        )
-    )
+    months = after.keys_changed_since(before, GOLD_MONTHLY)
+    days = pending_changes(before, GOLD_MONTHLY, today)
+    restated = days.select(month_of(F.col("rate_date")).alias("month"), "currency").distinct()
+    return changes.monthly_actions(*(v.read(GOLD_MONTHLY, months) for v in (before, after)), restated)
 
 
-def _months_from(version: Version, table: Table, day: date) -> list[str]:
-    return [month for month in version.keys(table) if month >= str(day.replace(day=1))]
+def _is_restated() -> Column:
+    return F.col("rate_date") >= F.col("since")

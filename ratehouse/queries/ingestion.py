@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.operators import extract
 from ratehouse.plans import daily, ingest
-from ratehouse.plans.build import BuildRefusedError, replace_silver
+from ratehouse.plans.build import BuildRefusedError, update_silver
 from ratehouse.plans.repair import backfill
 from ratehouse.queries.dataset import RUN_AT, TODAY, Dataset
 from ratehouse.queries.terms import layers_sql, with_terms
@@ -69,7 +69,7 @@ def currency_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a backfill from the first date adds to, takes from and changes in silver, per currency."""
     data = Dataset(spark, data_dir)
     warehouse = data.bronze_warehouse()
-    replace_silver(data.bronze(), warehouse)
+    update_silver(warehouse)
     return backfill(data.provider(), data.tracked(), data.new_landing_folder(), warehouse, RUN_AT)
 
 
@@ -103,10 +103,10 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_RUN_SQL = with_terms(f"""
-WITH first_run AS (
+WITH first_run AS MATERIALIZED (
     SELECT *, 'first' AS _source_file, TIMESTAMP '{_PREVIOUS_RUN}' AS _loaded_at
     FROM offered WHERE rate_date BETWEEN '{FIRST_DATE}' AND '{_PREVIOUS_RUN.date()}'),
-second_run AS (
+second_run AS MATERIALIZED (
     SELECT *, 'second', TIMESTAMP '{RUN_AT}' FROM offered
     WHERE rate_date BETWEEN (SELECT coalesce(max(rate_date) - 7, '{FIRST_DATE}') FROM first_run)
                         AND '{TODAY}'),
@@ -114,9 +114,9 @@ second_run AS (
 {layers_sql("(FROM first_run UNION ALL FROM second_run)", "two_")},
 published AS (
     SELECT (SELECT max(rate_date) + INTERVAL 6 DAY >= '{_PREVIOUS_RUN}' FROM one_typed)
-               AND NOT EXISTS (FROM one_silver ANTI JOIN one_checked USING (currency, rate_date)) AS one,
+               AND (SELECT count(*) FROM one_silver) = (SELECT count(*) FROM one_checked) AS one,
            (SELECT max(rate_date) + INTERVAL 6 DAY >= '{RUN_AT}' FROM two_typed)
-               AND NOT EXISTS (FROM two_silver ANTI JOIN two_checked USING (currency, rate_date)) AS two)
+               AND (SELECT count(*) FROM two_silver) = (SELECT count(*) FROM two_checked) AS two)
 FROM two_daily WHERE (SELECT two FROM published)
 UNION ALL FROM one_daily WHERE (SELECT one AND two IS NOT TRUE FROM published)
 """)

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratehouse.operators.changes import silver_actions
 from ratehouse.plans import build, upsert
 from ratehouse.plans.repair import remove_loads
 from ratehouse.queries.dataset import MONTH_START, RUN_AT, TODAY, Dataset
@@ -98,8 +99,9 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows that change when this month's loads are merged into last month's table."""
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse()
-    build.replace_silver(data.bronze_before(MONTH_START), warehouse)
-    return upsert.merge_into_silver(data.bronze_since(MONTH_START), warehouse)
+    before = build.replace_silver(data.bronze_before(MONTH_START), warehouse)
+    after = upsert.merge_into_silver(data.bronze_since(MONTH_START), warehouse)
+    return silver_actions(upsert.compare_silver(before, after))
 
 
 _SAME_DAY = "o.currency IS NOT DISTINCT FROM n.currency AND o.rate_date = n.rate_date"
@@ -151,7 +153,7 @@ def bad_load_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rates that change when the recalled files are taken out of bronze."""
     data = Dataset(spark, data_dir)
     warehouse = data.bronze_warehouse()
-    build.replace_silver(data.bronze(), warehouse)
+    build.update_silver(warehouse)
     return remove_loads(data.read(RECALLED_FILES), warehouse)
 
 
@@ -170,6 +172,7 @@ WHERE o.units_per_eur IS DISTINCT FROM n.units_per_eur
 def _with_gold_behind(data: Dataset) -> Warehouse:
     """A warehouse built at the month's start, into whose silver the later loads have been merged."""
     warehouse = data.new_warehouse()
-    build.build_lenient(data.bronze_before(MONTH_START), warehouse, TODAY)
+    build.replace_silver(data.bronze_before(MONTH_START), warehouse)
+    build.publish_lenient(warehouse, TODAY)
     upsert.merge_into_silver(data.bronze_since(MONTH_START), warehouse)
     return warehouse

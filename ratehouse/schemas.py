@@ -13,11 +13,15 @@ BY_RATE_MONTH = "trunc(rate_date, 'month')"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their SQL types, and the expression it is stored by."""
+    """A table's name, its columns with their SQL types, and the expression it is stored by.
+
+    Rows are shuffled by that expression before a write, unless they come ``grouped`` by it anyway.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition: str | None = None
+    grouped: bool = False
 
     @property
     def ddl(self) -> str:

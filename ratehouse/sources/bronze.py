@@ -41,6 +41,10 @@ class Bronze:
         if version.number == 0:
             version.draft().commit()
 
+    def load_ids(self) -> set[str]:
+        """The loads that make up the table. A load never changes; a rewritten one gets a new id."""
+        return set(self.store.latest().keys(BRONZE))
+
     def rows(self, load_ids: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some loads."""
         return self.store.latest().read(BRONZE, load_ids)

@@ -44,6 +44,7 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_NOT_BLANK = r"[^\x00-\x20]"
 _HEADER_FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 _LINE_BREAK_SYMBOLS = "\N{SYMBOL FOR LINE FEED}\N{SYMBOL FOR CARRIAGE RETURN}"
 _STAGING_PREFIX = "_staging-"
@@ -77,7 +78,8 @@ def is_delivery(file_name: Column) -> Column:
 
 def scanned_file_name() -> Column:
     """The base name of the file that a row was read from. Spark reports it URL-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = F.col("_metadata.file_name")
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
 
 
 class LandingFolder:
@@ -96,12 +98,13 @@ class LandingFolder:
         self, file_names: Sequence[str] | None = None, columns: Sequence[str] = NEEDED_COLUMNS
     ) -> RawFiles:
         """Open the named deliveries, or all. Empty and missing fields are null."""
-        headers = materialize(self._column_positions(file_names, columns), "headers")
+        chosen = F.lit(True) if file_names is None else F.col("file_name").isin(list(file_names))
+        headers = materialize(self._column_positions(chosen, columns), "headers")
         layouts = headers.where("complete")
         width = layouts.agg(F.max(F.array_max(F.array(*columns)))).first()[0] or 1
         fields = [f"field_{position}" for position in range(1, width + 1)]
         reader = self.spark.read.format("csv").options(mode="PERMISSIVE", **_CSV)
-        rows = self._scan(reader, dict.fromkeys(fields, "string"), file_names)
+        rows = self._scan(reader, dict.fromkeys(fields, "string"), chosen)
         values = [
             F.nullif(_without_line_end(F.elt(name, *fields)), F.lit("")).alias(name)
             for name in columns
@@ -143,17 +146,19 @@ class LandingFolder:
             staging.remove()
         return Delivery(stem, names, saved.get["n_rows"] if names else 0)
 
-    def _column_positions(
-        self, file_names: Sequence[str] | None, columns: Sequence[str]
-    ) -> DataFrame:
+    def _column_positions(self, chosen: Column, columns: Sequence[str]) -> DataFrame:
         """Per file, where its first line that isn't blank has each column; 0 if nowhere."""
         reader = self.spark.read.format("text").option("lineSep", "\n")
-        lines = self._scan(reader, {"value": "string"}, file_names)
+        line = F.col("value")
+        lines = self._scan(reader, {"value": "string"}, chosen).where(line.rlike(_NOT_BLANK))
+        # A line without this title is no usable header, so a file's records all fall into one group.
+        candidate = F.when(F.upper(line).contains(HEADER[columns[-1]]), line).otherwise("")
         first_lines = (
-            lines.where(F.col("value").rlike(r"[^\x00-\x20]"))
-            .withColumn("line", F.struct("split_start", F.monotonically_increasing_id(), "value"))
+            lines.withColumns({"header": candidate, "number": F.monotonically_increasing_id()})
+            .groupBy("file_name", "split_start", "header")
+            .agg(F.min("number").alias("number"))
             .groupBy("file_name")
-            .agg(F.min("line")["value"].alias("header"))
+            .agg(F.min_by("header", F.struct("split_start", "number")).alias("header"))
         )
         header = F.concat(_without_line_end(F.col("header")), F.lit(","))
         titles = F.transform(
@@ -167,9 +172,7 @@ class LandingFolder:
             .withColumn("complete", F.array_min(F.array(*columns)) > 0)
         )
 
-    def _scan(
-        self, reader: DataFrameReader, columns: Mapping[str, str], file_names: Sequence[str] | None
-    ) -> DataFrame:
+    def _scan(self, reader: DataFrameReader, columns: Mapping[str, str], chosen: Column) -> DataFrame:
         ddl = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         if not self.folder.exists():
             return local_frame(self.spark, [], f"{ddl}, file_name string, split_start bigint")
@@ -180,7 +183,7 @@ class LandingFolder:
             F.col("_metadata.file_block_start").alias("split_start"),
         )
         # Spark applies a filter on the file name to its listing, so other files are never opened.
-        return rows if file_names is None else rows.where(F.col("file_name").isin(list(file_names)))
+        return rows.where(chosen)
 
 
 def _without_line_end(text: Column) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.schemas import Table
 from ratehouse.sources.location import Location
-from ratehouse.sources.scratch import local_frame
+from ratehouse.sources.scratch import local_frame, materialize
 
 _PART = "part"
 
@@ -113,6 +113,19 @@ class Draft(Version):
             raise ValueError(f"some rows belong to parts of {table.name} that are being kept")
         self.parts[table.name] = kept | written
 
+    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Fold rows with distinct keys into the parts that they touch, and return them as computed.
+
+        ``combine`` makes one row per key of the stored and the new rows together.
+        """
+        if not self.keys(table):
+            self.replace(table, rows)
+            return self.read(table)
+        rows = materialize(rows, "arrived")
+        keys = keys_touched(table, rows)
+        self.replace(table, combine(self.read(table, keys).unionByName(rows)), keys)
+        return rows
+
     def replace_sorted(self, table: Table, rows: DataFrame, file_key: str) -> None:
         """Replace the table by one file per value of ``file_key``, each sorted on all columns."""
         order = [F.asc_nulls_last(name) for name in table.columns]
@@ -156,7 +169,7 @@ class Draft(Version):
         if table.partition:
             # Rebalancing splits large parts over many tasks and packs small ones together.
             keyed = rows.withColumn(_PART, F.expr(table.partition))
-            return self._write_parts(table, keyed.hint("rebalance", _PART))
+            return self._write_parts(table, keyed if table.grouped else keyed.hint("rebalance", _PART))
         key = uuid.uuid4().hex
         rows.write.parquet((self.store.root / table.name / key).path)
         return {key: f"{table.name}/{key}"}

@@ -16,8 +16,7 @@ from ratehouse.operators.monitoring import (
     merge_file_quality,
 )
 from ratehouse.schemas import Table
-from ratehouse.sources.scratch import materialize
-from ratehouse.sources.store import Draft, TableStore, keys_touched
+from ratehouse.sources.store import Draft, TableStore
 from ratehouse.streaming.runner import start_merging
 
 _BY_LOAD_MONTH = "trunc(cast(hour_start AS date), 'month')"
@@ -45,11 +44,9 @@ SPELLS = Table(
 def monitor_loads(bronze: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep ``HOURLY_LOADS`` current: rows, files and faults per hour of load time."""
 
-    def merge(batch: DataFrame, draft: Draft) -> None:
-        arrived = materialize(file_quality(batch), "arrived")
-        months = keys_touched(_FILE_LOADS, arrived)
-        files = merge_file_quality(draft.read(_FILE_LOADS, months).unionByName(arrived))
-        draft.replace(_FILE_LOADS, files, months)
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        draft.merge(_FILE_LOADS, file_quality(batch), merge_file_quality)
+        months = draft.keys_changed_since(store.latest(), _FILE_LOADS)
         draft.replace(HOURLY_LOADS, hourly_quality(draft.read(_FILE_LOADS, months)), months)
 
     return start_merging(HOURLY_LOADS.name, bronze, store, merge, every)
@@ -60,7 +57,7 @@ def track_spells(
 ) -> StreamingQuery:
     """Keep ``SPELLS`` current: each currency's unbroken spells of deliveries."""
 
-    def merge(batch: DataFrame, draft: Draft) -> None:
+    def merge(draft: Draft, batch: DataFrame) -> None:
         draft.replace(SPELLS, delivery_spells(batch, draft.read(SPELLS), longest_pause))
 
     return start_merging(SPELLS.name, bronze, store, merge, every)

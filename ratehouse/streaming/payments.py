@@ -43,7 +43,7 @@ def total_payments(
     ``rates`` are checked rates. Every batch reads them, so they should come from a stored table.
     """
 
-    def merge(batch: DataFrame, draft: Draft) -> None:
+    def merge(draft: Draft, batch: DataFrame) -> None:
         arrived = distinct_payments(batch.where(is_complete())).select(*_COUNTED.columns)
         arrived = materialize(arrived, "arrived")
         months = keys_touched(PAYMENT_TOTALS, arrived)

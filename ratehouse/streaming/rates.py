@@ -19,20 +19,13 @@ from ratehouse.operators.silver import (
     merge_first_and_newest,
     rate_copies,
 )
-from ratehouse.plans.upsert import (
-    Basis,
-    history_since,
-    merge_into_silver,
-    pending_changes,
-    refresh_gold_monthly,
-    replace_since,
-)
+from ratehouse.plans.upsert import Restatement, draft_silver_merge, restate_gold_monthly
 from ratehouse.schemas import BY_RATE_MONTH, GOLD_MONTHLY, SILVER, Table
 from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.scratch import materialize
-from ratehouse.sources.store import Draft, TableStore, keys_touched
+from ratehouse.sources.store import Draft, TableStore
 from ratehouse.sources.warehouse import Warehouse
-from ratehouse.streaming.runner import start_merging, start_stream
+from ratehouse.streaming.runner import start_merging
 
 Today = Callable[[], date]
 
@@ -69,24 +62,19 @@ _ENDS = Table(
 
 def maintain_silver(bronze: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep silver current. The newest copy wins in whatever order the copies arrive."""
-    return start_stream(
-        SILVER.name, bronze, warehouse, lambda batch, _: merge_into_silver(batch, warehouse), every
-    )
+    return start_merging(SILVER.name, bronze, warehouse, draft_silver_merge, every)
 
 
 def maintain_gold_monthly(
     bronze: DataFrame, warehouse: Warehouse, every: str | None = None, today: Today = date.today
 ) -> StreamingQuery:
-    """Keep silver and gold monthly current.
-
-    A corrected rate cannot be subtracted from a minimum, so the months it touches are summed anew.
-    """
+    """Keep silver and gold monthly current, taking back the rates that are corrected or spoiled."""
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        merge_into_silver(batch, warehouse)
-        refresh_gold_monthly(warehouse, today())
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        draft_silver_merge(draft, batch)
+        restate_gold_monthly(draft, today())
 
-    return start_stream(GOLD_MONTHLY.name, bronze, warehouse, apply, every)
+    return start_merging(GOLD_MONTHLY.name, bronze, warehouse, merge, every)
 
 
 def maintain_board(
@@ -98,11 +86,10 @@ def maintain_board(
 ) -> StreamingQuery:
     """Keep silver and ``BOARD`` current: each currency's newest rate, return and volatility."""
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        merge_into_silver(batch, warehouse)
-        _refresh_board(warehouse, today(), settings)
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        _merge_board(draft, batch, today(), settings)
 
-    return start_stream(BOARD.name, bronze, warehouse, apply, every)
+    return start_merging(BOARD.name, bronze, warehouse, merge, every)
 
 
 def maintain_alerts(
@@ -114,42 +101,38 @@ def maintain_alerts(
 ) -> StreamingQuery:
     """Keep ``ALERTS`` current: raise one for an extreme move, withdraw it if a correction clears it."""
 
-    def merge(batch: DataFrame, draft: Draft) -> None:
-        _merge_alerts(batch, draft, today(), settings.extreme_move)
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        _merge_alerts(draft, batch, today(), settings.extreme_move)
 
     return start_merging(ALERTS.name, bronze, store, merge, every)
 
 
-def _refresh_board(warehouse: Warehouse, today: date, settings: Settings) -> None:
-    version = warehouse.latest()
-    changes = pending_changes(version, BOARD, today)
-    starts = materialize(changes.groupBy("currency").agg(F.max("rate_date").alias("since")), "starts")
-    earliest = starts.agg(F.min("since")).first()[0] or date.max
+def _merge_board(draft: Draft, batch: DataFrame, today: date, settings: Settings) -> None:
+    touched = _with_due_days(draft_silver_merge(draft, batch), draft, SILVER, today)
+    starts = materialize(touched.select("currency", F.lit(today).alias("since")).distinct(), "starts")
 
-    # If the last change took the newest day away, a whole window must end on the day before it.
-    rates = checked_rates(version.read(SILVER), today)
-    history = history_since(rates, starts, earliest, settings.volatility_window + 1)
+    # Whichever day has changed, a currency's line rests on its last window of returns alone.
+    rates = checked_rates(draft.read(SILVER), today)
+    history = Restatement(starts, today).history(rates, settings.volatility_window + 1)
     renewed = latest_rows(gold_daily(history, settings.volatility_window, settings.days_per_year))
-    unchanged = version.read(BOARD).join(starts, "currency", "left_anti")
-    draft = version.draft()
+    unchanged = draft.read(BOARD).join(starts, "currency", "left_anti")
     draft.replace(BOARD, unchanged.unionByName(renewed.select(*BOARD.columns)))
-    Basis(version.number, today).record(draft, BOARD)
-    draft.commit()
-
-
-def _merge_alerts(batch: DataFrame, draft: Draft, today: date, limit: float) -> None:
-    arrived = materialize(first_and_newest(rate_copies(batch)), "arrived")
-    months = keys_touched(_ENDS, arrived)
-    draft.replace(_ENDS, merge_first_and_newest(draft.read(_ENDS, months).unionByName(arrived)), months)
 
-    # Days that lay in the future at the last batch are due now, whether or not they came again.
-    last_today = date.fromisoformat(draft.notes.get(ALERTS.name, str(today)))
-    due = draft.read(_ENDS).where((F.col("rate_date") > last_today) & (F.col("rate_date") <= today))
-    touched = arrived if last_today == today else arrived.unionByName(due)
-    starts = materialize(touched.groupBy("currency").agg(F.min("rate_date").alias("since")), "starts")
-    earliest = starts.agg(F.min("since")).first()[0] or date.max
 
+def _merge_alerts(draft: Draft, batch: DataFrame, today: date, limit: float) -> None:
+    arrived = draft.merge(_ENDS, first_and_newest(rate_copies(batch)), merge_first_and_newest)
+    restatement = Restatement.of(_with_due_days(arrived, draft, _ENDS, today))
     rates = first_and_final_rates(draft.read(_ENDS), today)
-    history = history_since(rates, starts, earliest, lead_in=1, counted="final_rate")
-    replace_since(draft, ALERTS, move_alerts(history, limit), starts, earliest)
-    draft.notes[ALERTS.name] = str(today)
+    history = restatement.history(rates, lead_in=1, counted="final_rate")
+    restatement.store(draft, ALERTS, move_alerts(history, limit))
+
+
+def _with_due_days(arrived: DataFrame, draft: Draft, table: Table, today: date) -> DataFrame:
+    """Add the table's days that lay in the future at the last batch and count from now on."""
+    note = f"{table.name}_due_until"
+    last_today = date.fromisoformat(draft.notes.get(note, str(today)))
+    draft.notes[note] = str(today)
+    if last_today >= today:
+        return arrived
+    is_due = (F.col("rate_date") > last_today) & (F.col("rate_date") <= today)
+    return arrived.unionByName(draft.read(table).where(is_due))

@@ -52,10 +52,10 @@ def start_merging(
     name: str,
     stream: DataFrame,
     store: TableStore,
-    merge: Callable[[DataFrame, Draft], None],
+    merge: Callable[[Draft, DataFrame], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Like ``start_stream``, for merges that add up and must never see a batch twice.
+    """Like ``start_stream``, for merges into the store's tables, which never see a batch twice.
 
     A batch's changes and its number go into one commit, and a batch already committed is skipped.
     """
@@ -66,7 +66,7 @@ def start_merging(
         if batch_id < merged.get(name, 0):
             raise RuntimeError(f"the checkpoint of {name} is older than the tables that it feeds")
         if batch_id != merged.get(name):
-            merge(batch, draft)
+            merge(draft, batch)
             merged[name] = batch_id
             draft.commit()
 
