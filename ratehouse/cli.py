@@ -1,0 +1,105 @@
+"""Load, build, check and publish a warehouse of daily euro exchange rates.
+
+The exit status is 0 on success, 2 for a wrong call, 3 if the data is stale or fails a check, and 4
+if another job is writing to the warehouse.
+"""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import sys
+from collections.abc import Sequence
+from contextlib import nullcontext
+from datetime import date, datetime
+
+from pyspark.sql import SparkSession
+
+from ratehouse import commands
+from ratehouse.plans.build import BuildRefusedError
+from ratehouse.session import open_session
+from ratehouse.settings import DEFAULTS, Settings
+from ratehouse.sources.lock import writer_lock
+from ratehouse.sources.store import ConcurrentWriteError
+from ratehouse.sources.warehouse import NoGoldError, NotAQueryError
+
+EXIT_STATUS = {
+    commands.MissingPathError: 2,
+    NoGoldError: 2,
+    NotAQueryError: 2,
+    BuildRefusedError: 3,
+    ConcurrentWriteError: 4,
+}
+
+_ARGUMENTS = {
+    "--config": {"help": "TOML file of settings; its [paths] table stands in for the path options"},
+    "--at": {"type": datetime.fromisoformat, "help": "the time of the run (default: now)"},
+    "--provider": {"help": "Parquet table of the provider's rates"},
+    "--tracked": {"help": "Parquet table of the currencies to fetch (default: those in the settings)"},
+    "--landing": {"help": "folder of raw CSV files"},
+    "--warehouse": {"help": "folder of the warehouse"},
+    "--snapshot": {"help": "folder of the published snapshot"},
+    "--source": {"help": "folder in which Parquet files arrive"},
+    "--output": {"help": "folder for the result; a report without one prints its first rows"},
+    "--start": {"type": date.fromisoformat, "help": "first day to fetch (default: the first date)"},
+    "--full": {"action": "store_true", "help": "rebuild from all of bronze, not only from new loads"},
+    "--lenient": {"action": "store_true", "help": "leave faulty rates out of gold instead of failing"},
+    "--every": {"help": "keep running with this pause, such as '1 minute' (default: stop when done)"},
+    "--keep": {"type": int, "default": 7, "help": "how many versions must stay readable (default: 7)"},
+    "files": {"nargs": "+", "help": "base names of raw files"},
+    "text": {"help": "one query over gold_daily and gold_monthly"},
+    "table": {"choices": commands.STREAMS, "help": "the table to keep current"},
+}
+
+_FETCHING = ("--provider", "--tracked", "--landing")
+_SERVING = ("--warehouse", "--snapshot", "--output")
+
+# Per command: its function, whether it must be given the warehouse's lock, and its arguments.
+_COMMANDS = (
+    (commands.daily, False, (*_FETCHING, "--warehouse")),
+    (commands.extract, False, (*_FETCHING, "--start")),
+    (commands.load, True, ("--landing", "--warehouse")),
+    (commands.ingest, True, (*_FETCHING, "--warehouse")),
+    (commands.freshness, False, ("--warehouse",)),
+    (commands.build, True, ("--warehouse", "--full", "--lenient")),
+    (commands.export, False, ("--warehouse", "--snapshot")),
+    (commands.dashboard, False, _SERVING),
+    (commands.sql, False, ("text", *_SERVING)),
+    (commands.violations, False, ("--warehouse", "--output")),
+    (commands.audit, False, ("--landing", "--warehouse", "--output")),
+    (commands.quarantine, True, ("--warehouse",)),
+    (commands.history, True, ("--warehouse",)),
+    (commands.backfill, True, (*_FETCHING, "--warehouse", "--start", "--output")),
+    (commands.remove, True, ("files", "--warehouse", "--output")),
+    (commands.rebuild, True, ("--landing", "--warehouse")),
+    (commands.obsolete, False, ("--warehouse", "--keep")),
+    (commands.watch, False, ("--landing", "--warehouse", "--every")),
+    (commands.stream, False, ("table", "--source", "--output", "--warehouse", "--every")),
+)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ratehouse").setLevel(logging.INFO)
+    settings = Settings.from_file(arguments.config) if arguments.config else DEFAULTS
+    call = commands.Call(spark or open_session(), settings, arguments)
+    try:
+        with writer_lock(call.warehouse.root) if arguments.needs_lock else nullcontext():
+            arguments.run(call)
+    except tuple(EXIT_STATUS) as error:
+        print(f"ratehouse: {error}", file=sys.stderr)
+        return EXIT_STATUS[type(error)]
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ratehouse", description=__doc__)
+    choices = parser.add_subparsers(metavar="command", required=True)
+    for run, needs_lock, names in _COMMANDS:
+        command = choices.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run, needs_lock=needs_lock)
+        for name in (*names, "--config", "--at"):
+            command.add_argument(name, **_ARGUMENTS[name])
+    return parser

@@ -1,0 +1,228 @@
+"""What each command does. The docstrings are the command line's help."""
+
+from __future__ import annotations
+
+from argparse import Namespace
+from dataclasses import dataclass
+from datetime import date, datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ratehouse.operators import checks, lineage, revisions
+from ratehouse.operators.extract import currency_list
+from ratehouse.operators.silver import rate_copies
+from ratehouse.plans import build as building
+from ratehouse.plans import ingest as ingestion
+from ratehouse.plans import publish, repair
+from ratehouse.plans.daily import daily_run
+from ratehouse.schemas import (
+    BRONZE,
+    PAYMENTS,
+    PROVIDER_RATES,
+    QUARANTINE,
+    RATE_HISTORY,
+    TRACKED_CURRENCIES,
+    Table,
+)
+from ratehouse.settings import Settings
+from ratehouse.sources.landing import LandingFolder
+from ratehouse.sources.scratch import local_frame
+from ratehouse.sources.warehouse import Gold, Snapshot, Warehouse, open_gold
+from ratehouse.streaming import deliveries, payments, rates
+from ratehouse.streaming.landing import load_arriving_files
+from ratehouse.streaming.runner import parquet_stream
+
+_ROWS_SHOWN = 50
+
+
+class MissingPathError(ValueError):
+    """A command needs a path that neither its options nor the settings name."""
+
+
+@dataclass(frozen=True)
+class Call:
+    """One call of a command: its arguments, turned into what the jobs take."""
+
+    spark: SparkSession
+    settings: Settings
+    arguments: Namespace
+
+    def now(self) -> datetime:
+        return (self.arguments.at or datetime.now()).replace(tzinfo=None)
+
+    def today(self) -> date:
+        return self.now().date()
+
+    def optional_path(self, name: str) -> str | None:
+        return getattr(self.arguments, name) or self.settings.paths.get(name)
+
+    def path(self, name: str) -> str:
+        if path := self.optional_path(name):
+            return path
+        raise MissingPathError(f"give --{name}, or set {name} under [paths] in the settings")
+
+    @property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.path("warehouse"))
+
+    @property
+    def output(self) -> Warehouse:
+        return Warehouse(self.spark, self.path("output"))
+
+    @property
+    def landing(self) -> LandingFolder:
+        return LandingFolder(self.spark, self.path("landing"))
+
+    @property
+    def feed(self) -> tuple[DataFrame, DataFrame, LandingFolder]:
+        """The provider's rates, the currencies to fetch and the folder to land them in."""
+        provider = self.spark.read.schema(PROVIDER_RATES.ddl).parquet(self.path("provider"))
+        if path := self.optional_path("tracked"):
+            return provider, self.spark.read.schema(TRACKED_CURRENCIES.ddl).parquet(path), self.landing
+        return provider, currency_list(self.spark, self.settings.currencies), self.landing
+
+    @property
+    def start(self) -> date:
+        return self.arguments.start or self.settings.first_date
+
+    def gold(self) -> Gold:
+        return open_gold(self.spark, self.optional_path("warehouse"), self.optional_path("snapshot"))
+
+    def arriving(self, table: Table) -> DataFrame:
+        return parquet_stream(self.spark, table, self.path("source"))
+
+    def report(self, rows: DataFrame) -> None:
+        if self.arguments.output:
+            rows.write.parquet(self.arguments.output)
+        else:
+            rows.show(_ROWS_SHOWN, truncate=False)
+
+
+def daily(call: Call) -> None:
+    """The weekday job: ingest, check freshness, then build and check silver and gold."""
+    daily_run(*call.feed, call.warehouse, call.now(), call.settings)
+
+
+def extract(call: Call) -> None:
+    """Save the provider's rates from a day on as raw CSV files."""
+    ingestion.extract_to_landing(*call.feed, call.now(), call.start)
+
+
+def load(call: Call) -> None:
+    """Append the raw files that are not loaded yet to bronze."""
+    ingestion.load_new_files(call.landing, call.warehouse.bronze, call.now())
+
+
+def ingest(call: Call) -> None:
+    """Fetch from shortly before the newest loaded day, then load all waiting files."""
+    ingestion.ingest(*call.feed, call.warehouse.bronze, call.now(), call.settings)
+
+
+def freshness(call: Call) -> None:
+    """Tell whether the newest rate in bronze is recent enough; fail if it is too old."""
+    print(building.require_fresh(call.warehouse.bronze.high_water_mark(), call.now(), call.settings))
+
+
+def build(call: Call) -> None:
+    """Bring silver up to bronze, check it, and publish gold."""
+    building.update_silver(call.warehouse, rebuild=call.arguments.full)
+    publish_gold = building.publish_lenient if call.arguments.lenient else building.publish_checked
+    publish_gold(call.warehouse, call.today(), call.settings)
+
+
+def export(call: Call) -> None:
+    """Replace the snapshot by sorted Parquet copies of both gold tables."""
+    publish.export_snapshot(call.warehouse.gold(), Snapshot(call.spark, call.path("snapshot")))
+
+
+def dashboard(call: Call) -> None:
+    """Write the chart tables of every period, from the warehouse or else the snapshot."""
+    publish.refresh_dashboard(call.gold(), call.output).orderBy("period", "frame").show()
+
+
+def sql(call: Call) -> None:
+    """Answer a read-only query over gold, from the warehouse or else the snapshot."""
+    call.report(call.gold().sql(call.arguments.text))
+
+
+def violations(call: Call) -> None:
+    """List the silver rows that fail a check, with the files they came from."""
+    silver = call.warehouse.silver()
+    found = [
+        check.violations(silver).withColumn("check", F.lit(check.name))
+        for check in checks.silver_checks(call.today())
+    ]
+    call.report(reduce(DataFrame.unionByName, found))
+
+
+def audit(call: Call) -> None:
+    """Tell for each landed file whether it is loaded, waiting, unusable or ignored."""
+    landing = call.landing
+    call.report(lineage.landing_audit(landing.listing(), landing.read(), call.warehouse.bronze.rows()))
+
+
+def quarantine(call: Call) -> None:
+    """Store the bronze rows that cleaning drops or a check would refuse, each with its reason."""
+    call.warehouse.publish(QUARANTINE, lineage.rejected_rows(call.warehouse.bronze.rows(), call.today()))
+
+
+def history(call: Call) -> None:
+    """Store every version of every rate with the time in which it was current."""
+    copies = rate_copies(call.warehouse.bronze.rows())
+    call.warehouse.publish(RATE_HISTORY, revisions.revision_history(copies))
+
+
+def backfill(call: Call) -> None:
+    """Fetch the whole history again, as after adding currencies, and report what silver gained."""
+    call.report(repair.backfill(*call.feed, call.warehouse, call.now(), call.start))
+
+
+def remove(call: Call) -> None:
+    """Take bad files out of bronze and silver for good, and list the rates that change."""
+    recalled = local_frame(call.spark, zip(call.arguments.files), "file_name string")
+    call.report(repair.remove_loads(recalled, call.warehouse))
+
+
+def rebuild(call: Call) -> None:
+    """Fill a new or lost warehouse from the raw files alone."""
+    building.rebuild_from_raw_files(call.landing, call.warehouse, call.now(), call.settings)
+
+
+def obsolete(call: Call) -> None:
+    """Print the folders that only old versions use, for an operator to delete."""
+    for store in (call.warehouse, call.warehouse.bronze.store):
+        for path in repair.obsolete_folders(store, call.arguments.keep):
+            print(path)
+
+
+def watch(call: Call) -> None:
+    """Append raw files to bronze as they land."""
+    bronze = call.warehouse.bronze
+    load_arriving_files(call.landing, bronze, call.arguments.every, clock=call.now).awaitTermination()
+
+
+STREAMS = ("silver", "monthly", "board", "alerts", "loads", "spells", "payments")
+
+
+def stream(call: Call) -> None:
+    """Keep a table current from arriving bronze rows, or from payments and the warehouse's rates."""
+    table, every = call.arguments.table, call.arguments.every
+    rows, store = call.arriving(PAYMENTS if table == "payments" else BRONZE), call.output
+    match table:
+        case "silver":
+            query = rates.maintain_silver(rows, store, every)
+        case "monthly":
+            query = rates.maintain_gold_monthly(rows, store, every, call.today)
+        case "board":
+            query = rates.maintain_board(rows, store, every, call.today, call.settings)
+        case "alerts":
+            query = rates.maintain_alerts(rows, store, every, call.today, call.settings)
+        case "loads":
+            query = deliveries.monitor_loads(rows, store, every)
+        case "spells":
+            query = deliveries.track_spells(rows, store, every)
+        case _:
+            query = payments.total_payments(rows, call.warehouse.gold().daily, store, every)
+    query.awaitTermination()

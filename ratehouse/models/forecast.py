@@ -3,6 +3,7 @@
 The forecast is a weighted sum of volatilities measured over several horizons (Corsi, 2009). Most of
 them leave out extreme moves, which inflate the plain volatility for a month and then never recur.
 The weights minimise the absolute error, so the spikes that remain in the target don't pull them.
+Where extreme moves are no exception any more, the present volatility is forecast to last.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 
 _HORIZONS = (5, 20, 60)
 FEATURES = ("volatility_20d", *(f"ordinary_{rows}" for rows in _HORIZONS), "ordinary_ever")
+# From this share of extreme moves in the window on, they are a currency's habit and not spikes.
+_HABITUAL_SHARE = 0.25
 _REWEIGHTINGS = 6
 _SMALLEST_ERROR = 1e-3
 
@@ -44,9 +47,11 @@ def forecast_volatility(
     """Learn from the targets dated before ``test_from`` and forecast for every row from then on."""
     examples = materialize(_examples(daily, rows_ahead), "examples")
     finite = (F.col("actual") < math.inf) & (F.col("volatility_20d") < math.inf)
-    weights = _least_absolute_error(examples.where((F.col("target_date") < test_from) & finite))
+    training = examples.where((F.col("target_date") < test_from) & finite & ~F.col("erratic"))
+    weights = _least_absolute_error(training)
 
-    forecast = F.greatest(F.nanvl(_weighted_sum(weights), F.lit(0.0)), F.lit(0.0))
+    estimate = F.when(F.col("erratic"), F.col("volatility_20d")).otherwise(_weighted_sum(weights))
+    forecast = F.greatest(F.nanvl(estimate, F.lit(0.0)), F.lit(0.0))
     predictions = examples.where(F.col("rate_date") >= test_from).select(
         "currency", "rate_date", "volatility_20d", "actual", forecast.alias("forecast")
     )
@@ -77,6 +82,7 @@ def _examples(daily: DataFrame, rows_ahead: int) -> DataFrame:
         "volatility_20d",
         *[annualised(growth("total", h), growth("n", h)).alias(f"ordinary_{h}") for h in _HORIZONS],
         annualised(F.col("total"), F.col("n")).alias("ordinary_ever"),
+        (growth("n", VOLATILITY_WINDOW) <= (1 - _HABITUAL_SHARE) * VOLATILITY_WINDOW).alias("erratic"),
         F.lead("volatility_20d", rows_ahead).over(by_day).alias("actual"),
         F.lead("rate_date", rows_ahead).over(by_day).alias("target_date"),
     ).where(F.col("volatility_20d").isNotNull())

@@ -53,6 +53,11 @@ def no_future_dates(today: date) -> Check:
     return Check("no_future_dates", "rate_date", F.col("rate_date") > today)
 
 
+def silver_checks(today: date) -> list[Check]:
+    """The checks that each silver row must pass before gold is built on it."""
+    return [*required_columns(SILVER.name), positive_finite(), no_future_dates(today)]
+
+
 def no_extreme_moves(limit: float = EXTREME_MOVE) -> Check:
     """Only a warning, because a devaluation looks just like a typing error."""
     return Check("extreme_moves", "daily_return", is_extreme(F.col("daily_return"), limit), "warn")
@@ -102,6 +107,19 @@ def audit(
     return totals.select(F.inline(F.array(*results)))
 
 
+def audit_silver(silver: DataFrame, today: date) -> DataFrame:
+    """The results of all checks on silver."""
+    return audit(SILVER.name, silver, silver_checks(today), unique=RATE_KEY)
+
+
+def audit_gold(daily: DataFrame, monthly: DataFrame, extreme_move: float = EXTREME_MOVE) -> DataFrame:
+    """The results of all checks on the gold tables."""
+    daily_checks = [*required_columns(GOLD_DAILY.name), no_extreme_moves(extreme_move)]
+    return audit(GOLD_DAILY.name, daily, daily_checks).unionByName(
+        audit(GOLD_MONTHLY.name, monthly, required_columns(GOLD_MONTHLY.name))
+    )
+
+
 def freshness(
     mark: DataFrame,
     check_times: Sequence[datetime],

@@ -72,7 +72,10 @@ def convert(payments: DataFrame, rates: DataFrame, max_age_days: int = ERROR_AFT
 
 
 def translate_monthly(payments: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Each account's totals per month and currency, at that month's average and closing rate."""
+    """Each account's totals per month and currency, at that month's average and closing rate.
+
+    ``monthly`` should be stored: Spark splits a hot key only in a join whose sides it shuffles itself.
+    """
     totals = (
         distinct_payments(payments.where(is_complete()))
         .groupBy("account_id", month_of(F.col("booking_date")).alias("month"), "currency")
@@ -86,6 +89,39 @@ def translate_monthly(payments: DataFrame, monthly: DataFrame) -> DataFrame:
     )
 
 
+def revalue_positions(
+    payments: DataFrame, rates: DataFrame, max_age_days: int = ERROR_AFTER_DAYS
+) -> DataFrame:
+    """Each account's net holding of each foreign currency: in euros as booked, and at the newest rate.
+
+    Only payments that can be converted count. Euro values are taken to the cent, as books keep them,
+    which also makes their sum exact. ``rates`` should be stored, as they are read twice.
+    """
+    bookings = distinct_payments(payments.where(is_complete())).where(F.col("currency") != EURO)
+    positions = (
+        with_booking_rate(bookings, rates, max_age_days)
+        .where(F.col("units_per_eur").isNotNull())
+        .groupBy("account_id", "currency")
+        .agg(
+            F.sum("amount").alias("position"),
+            F.sum(F.rint(100 * in_euros("amount", "units_per_eur"))).alias("booked_cents"),
+        )
+    )
+    newest = rates.groupBy("currency").agg(
+        F.max("rate_date").alias("valued_on"), F.max_by("units_per_eur", "rate_date").alias("newest_rate")
+    )
+    current_cents = F.rint(100 * in_euros("position", "newest_rate"))
+    return positions.join(materialize(newest, "newest-rates"), "currency").select(
+        "account_id",
+        "currency",
+        "position",
+        "valued_on",
+        (F.col("booked_cents") / 100).alias("booked_eur"),
+        (current_cents / 100).alias("current_eur"),
+        ((current_cents - F.col("booked_cents")) / 100).alias("gain_eur"),
+    )
+
+
 def rates_known_at(
     bookings: DataFrame, copies: DataFrame, max_age_days: int = ERROR_AFTER_DAYS
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.functions.clock import calendar_day
 from ratehouse.functions.rates import is_usable
 from ratehouse.functions.text import currency_code, readable_date, readable_rate
 from ratehouse.schemas import RATE_KEY, SILVER
@@ -67,7 +68,7 @@ def checked_rates(silver: DataFrame, today: date) -> DataFrame:
     """The rates that pass the checks: with a code, positive and finite, and not after today."""
     return silver.where(
         F.col("currency").isNotNull()
-        & (F.col("rate_date") <= today)
+        & (F.col("rate_date") <= calendar_day(today))
         & is_usable(F.col("units_per_eur"))
     ).select("rate_date", "currency", "units_per_eur")
 

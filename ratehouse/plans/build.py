@@ -27,7 +27,7 @@ from ratehouse.plans.upsert import (
     restate_gold_monthly,
     stale_months,
 )
-from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, RATE_KEY, SILVER
+from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, SILVER
 from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.landing import LandingFolder
 from ratehouse.sources.store import Draft, TableStore, Version
@@ -95,13 +95,13 @@ def replace_silver(bronze: DataFrame, warehouse: Warehouse) -> Version:
     return draft.commit()
 
 
-def update_silver(warehouse: Warehouse) -> Version:
+def update_silver(warehouse: Warehouse, rebuild: bool = False) -> Version:
     """Make stored silver that of the warehouse's own bronze.
 
-    Only the loads that silver has not seen are read. It is rebuilt if it holds any other.
+    Only the loads that silver has not seen are read. It is rebuilt if it holds others, or on request.
     """
     version, loads = warehouse.latest(), warehouse.bronze.load_ids()
-    seen = loads_in_silver(version)
+    seen = None if rebuild else loads_in_silver(version)
     if seen == loads:
         return version
     draft = version.draft()
@@ -140,23 +140,12 @@ def publish_checked(
     """
     version = warehouse.latest()
     silver = drop_unreadable(version.read(SILVER, stale_months(version, SILVER, today)))
-    rules = [*checks.required_columns(SILVER.name), checks.positive_finite(), checks.no_future_dates(today)]
-    results = _gate(checks.audit(SILVER.name, silver, rules, unique=RATE_KEY), (), freshness)
+    results = _gate(checks.audit_silver(silver, today), (), freshness)
 
     draft = _draft_gold(version, today, settings)
     Basis(version.number, today).record(draft, SILVER)
-    daily, monthly = (
-        checks.audit(
-            table.name,
-            draft.read(table, draft.keys_changed_since(version, table)),
-            [*checks.required_columns(table.name), *warnings],
-        )
-        for table, warnings in (
-            (GOLD_DAILY, [checks.no_extreme_moves(settings.extreme_move)]),
-            (GOLD_MONTHLY, []),
-        )
-    )
-    results = _gate(daily.unionByName(monthly), results, freshness)
+    written = (draft.read(t, draft.keys_changed_since(version, t)) for t in (GOLD_DAILY, GOLD_MONTHLY))
+    results = _gate(checks.audit_gold(*written, settings.extreme_move), results, freshness)
     draft.commit()
     return BuildReport("published", freshness, results)
 

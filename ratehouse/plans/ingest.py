@@ -65,7 +65,8 @@ def load_new_files(
     ``candidates`` has the ``file_name`` values to consider, by default all in the folder.
     """
     names = landing.listing() if candidates is None else candidates
-    waiting = names.where(is_delivery(F.col("file_name"))).join(bronze.ledger(), "file_name", "left_anti")
+    deliveries = names.where(is_delivery(F.col("file_name")))
+    waiting = deliveries.join(bronze.settled_files(), "file_name", "left_anti")
     # In name order, so that a load resumed later cannot make an older file the newer copy.
     in_order = (row.file_name for row in waiting.orderBy("file_name").toLocalIterator())
     load_ids, unusable = _load(landing, bronze, loaded_at, batched(in_order, files_per_load))

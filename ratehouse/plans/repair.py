@@ -1,4 +1,4 @@
-"""Mending a warehouse: backfilling currencies and taking bad loads out."""
+"""Mending a warehouse: backfilling currencies, taking bad loads out, finding space to free."""
 
 from __future__ import annotations
 
@@ -13,12 +13,12 @@ from ratehouse.operators.extract import tracked_codes
 from ratehouse.operators.silver import drop_unreadable, newest_copies, rate_copies
 from ratehouse.plans.build import loads_in_silver, record_loads, update_silver
 from ratehouse.plans.ingest import ingest_from
-from ratehouse.plans.upsert import compare_silver
-from ratehouse.schemas import SILVER
+from ratehouse.plans.upsert import Basis, compare_silver
+from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, SILVER
 from ratehouse.settings import FIRST_DATE
 from ratehouse.sources.landing import LandingFolder
 from ratehouse.sources.scratch import materialize
-from ratehouse.sources.store import keys_touched
+from ratehouse.sources.store import TableStore, keys_touched
 from ratehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,11 +41,9 @@ def backfill(
     after = update_silver(warehouse)
 
     loaded = warehouse.bronze.rows(report.load.load_ids)
-    counted = {
-        "rows_fetched": loaded.where(F.col("_source_file").startswith(report.delivery.stem)),
-        "days_before": silver_before,
-        "days_after": warehouse.silver(),
-    }
+    # Every fetched row has a tracked code; only the empty one comes out of a raw file as null.
+    fetched = loaded.where(F.col("_source_file").startswith(report.delivery.stem)).fillna("", ["currency"])
+    counted = {"rows_fetched": fetched, "days_before": silver_before, "days_after": warehouse.silver()}
     figures = [rows.groupBy("currency").agg(F.count("*").alias(name)) for name, rows in counted.items()]
     result = tracked_codes(tracked).select("currency")
     for figure in (*figures, changes.changes_per_currency(compare_silver(before, after))):
@@ -66,6 +64,21 @@ def remove_loads(recalled: DataFrame, warehouse: Warehouse) -> DataFrame:
     return changes.removal_effects(compare_silver(before, update_silver(warehouse)))
 
 
+def obsolete_folders(store: TableStore, keep: int) -> list[str]:
+    """The folders that neither the newest ``keep`` versions nor the next build will read.
+
+    No job deletes what an earlier run has written, since only an operator knows who still reads it.
+    """
+    latest = store.latest()
+    in_use = {*range(max(latest.number - keep + 1, 1), latest.number), latest.number}
+    in_use |= {Basis.of(latest, table).silver_version for table in (GOLD_DAILY, GOLD_MONTHLY)}
+    ever, needed = (
+        {path for number in numbers for path in store.version(number).own_folders()}
+        for numbers in (range(1, latest.number), in_use)
+    )
+    return [folder.path for path in sorted(ever - needed) if (folder := store.root / path).exists()]
+
+
 def _withdraw_from_silver(recalled: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Choose anew on the days that a recalled file had won; return those before and after."""
     draft = warehouse.latest().draft()

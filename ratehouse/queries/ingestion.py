@@ -76,12 +76,13 @@ def currency_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 CURRENCY_BACKFILL_SQL = with_terms(f"""
 WITH fetched AS (
     SELECT currency, currency_denom, time_period, obs_value, 'backfill', TIMESTAMP '9999-01-01'
-    FROM offered WHERE rate_date >= '{FIRST_DATE}'),
+    FROM landed WHERE rate_date >= '{FIRST_DATE}'),
 {layers_sql("(FROM bronze_rates UNION ALL FROM fetched)", "new_")},
 days AS (
     SELECT currency, s.units_per_eur AS was, n.units_per_eur AS now
     FROM silver s FULL JOIN new_silver n USING (currency, rate_date))
-SELECT t.currency, (SELECT count(*) FROM fetched f WHERE f.currency = t.currency) AS rows_fetched,
+SELECT t.currency,
+       (SELECT count(*) FROM fetched f WHERE coalesce(f.currency, '') = t.currency) AS rows_fetched,
        count(was) AS days_before, count(now) AS days_after,
        count(now) FILTER (was IS NULL) AS days_added,
        count(was) FILTER (now IS NULL) AS days_removed,
@@ -105,9 +106,9 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_RUN_SQL = with_terms(f"""
 WITH first_run AS MATERIALIZED (
     SELECT *, 'first' AS _source_file, TIMESTAMP '{_PREVIOUS_RUN}' AS _loaded_at
-    FROM offered WHERE rate_date BETWEEN '{FIRST_DATE}' AND '{_PREVIOUS_RUN.date()}'),
+    FROM landed WHERE rate_date BETWEEN '{FIRST_DATE}' AND '{_PREVIOUS_RUN.date()}'),
 second_run AS MATERIALIZED (
-    SELECT *, 'second', TIMESTAMP '{RUN_AT}' FROM offered
+    SELECT *, 'second', TIMESTAMP '{RUN_AT}' FROM landed
     WHERE rate_date BETWEEN (SELECT coalesce(max(rate_date) - 7, '{FIRST_DATE}') FROM first_run)
                         AND '{TODAY}'),
 {layers_sql("first_run", "one_")},

@@ -26,7 +26,9 @@ def garch_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return garch.fit_garch(Dataset(spark, data_dir).ordinary_returns())
 
 
-def correction_risk_model(spark: SparkSession, data_dir: str, test_from: date = date(2026, 9, 1)) -> DataFrame:
+def correction_risk_model(
+    spark: SparkSession, data_dir: str, test_from: date = date(2026, 9, 1)
+) -> DataFrame:
     """The risk that a day's first rate gets corrected, on dates that the model has not seen."""
     copies = Dataset(spark, data_dir).copies()
     return corrections.score_correction_risk(copies, test_from, TODAY).predictions

@@ -8,6 +8,7 @@ from ratehouse.operators import payments
 from ratehouse.queries.dataset import TODAY, Dataset
 from ratehouse.queries.terms import NEWEST_FIRST, USABLE, code_sql, with_terms
 from ratehouse.schemas import PAYMENTS
+from ratehouse.sources.scratch import materialize
 
 # Each payment once as ``booked``, and as ``rated`` with the rate of its booking day.
 RATED_PAYMENTS = f"""
@@ -41,7 +42,7 @@ FROM rated
 def payments_monthly_translation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's monthly totals in euros, at the month's average and closing rate."""
     data = Dataset(spark, data_dir)
-    return payments.translate_monthly(data.read(PAYMENTS), data.monthly())
+    return payments.translate_monthly(data.read(PAYMENTS), materialize(data.monthly(), "monthly"))
 
 
 PAYMENTS_MONTHLY_TRANSLATION_SQL = with_terms(f"""{RATED_PAYMENTS},
@@ -76,3 +77,22 @@ SELECT payment_id, code AS currency, known_rate_date, known_rate, rate AS final_
        amount / rate - amount / known_rate AS restatement_eur
 FROM rated LEFT JOIN known USING (payment_id) WHERE complete AND code <> 'EUR'
 """)
+
+
+def position_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account has gained or lost on its foreign currencies since it booked them."""
+    data = Dataset(spark, data_dir)
+    return payments.revalue_positions(data.read(PAYMENTS), data.stored_rates())
+
+
+POSITION_REVALUATION_SQL = with_terms(f"""{RATED_PAYMENTS},
+positions AS (
+    SELECT account_id, code AS currency, sum(amount)::DECIMAL(28, 2) AS position,
+           sum(round_even(100 * (amount::DOUBLE / rate), 0)) AS booked
+    FROM rated WHERE converted AND code <> 'EUR' GROUP BY ALL)
+SELECT account_id, currency, position, rate_date AS valued_on, booked / 100 AS booked_eur,
+       valued / 100 AS current_eur, (valued - booked) / 100 AS gain_eur
+FROM (SELECT *, round_even(100 * (position::DOUBLE / units_per_eur), 0) AS valued
+      FROM positions
+      JOIN (FROM checked QUALIFY rate_date = max(rate_date) OVER (PARTITION BY currency)) USING (currency))
+""")

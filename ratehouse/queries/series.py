@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.operators import chains, series
 from ratehouse.queries.dataset import TODAY, Dataset
-from ratehouse.queries.terms import BY_DAY, NEWEST_FIRST, USABLE, with_terms
+from ratehouse.queries.terms import BY_DAY, with_terms
 from ratehouse.schemas import CLOSING_DAYS
 from ratehouse.settings import MAJOR_CURRENCIES
 
@@ -107,12 +107,8 @@ def quote_chain_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.chained_rates(chains.usable_quotes(Dataset(spark, data_dir).bronze(), TODAY))
 
 
-QUOTE_CHAIN_RATES_SQL = with_terms(f"""
-WITH RECURSIVE quotes AS (
-    FROM typed WHERE currency IS NOT NULL AND rate_date <= '{TODAY}'
-    QUALIFY {USABLE} AND 1 = row_number() OVER (
-        PARTITION BY currency, currency_denom, rate_date ORDER BY {NEWEST_FIRST})),
-routes AS (
+QUOTE_CHAIN_RATES_SQL = with_terms("""
+WITH RECURSIVE routes AS (
     SELECT DISTINCT 'EUR' AS currency, rate_date, ['EUR'] AS path, 1::DOUBLE AS units_per_eur
     FROM quotes
     UNION ALL

@@ -13,8 +13,13 @@ PERIOD_ROWS = """(
     WHERE n IS NULL OR rate_date >= (SELECT max(rate_date) FROM daily) - to_months(n))"""
 
 
+def upper_sql(text: str) -> str:
+    """Upper case as Unicode has it. DuckDB alone would not turn a sharp s into two letters."""
+    return f"upper(replace({text}, 'ß', 'SS'))"
+
+
 def code_sql(column: str) -> str:
-    return f"upper({_trimmed(column)})"
+    return upper_sql(_trimmed(column))
 
 
 def date_sql(column: str) -> str:
@@ -73,14 +78,19 @@ WITH {layers_sql("bronze_rates")},
 ordinary AS (SELECT currency, rate_date, log_return FROM daily WHERE abs(daily_return) <= 0.1),
 six_months AS (
     SELECT * FROM daily WHERE rate_date >= (SELECT max(rate_date) - INTERVAL 6 MONTH FROM daily)),
+quotes AS (
+    FROM typed WHERE currency IS NOT NULL AND rate_date <= '{TODAY}'
+    QUALIFY {USABLE} AND 1 = row_number() OVER (
+        PARTITION BY currency, currency_denom, rate_date ORDER BY {NEWEST_FIRST})),
 mark AS (SELECT max(rate_date) AS newest_date FROM typed),
 tracked AS (
-    SELECT upper(currency) AS currency, min(list_position) AS list_position
+    SELECT {upper_sql("currency")} AS currency, min(list_position) AS list_position
     FROM tracked_currencies GROUP BY 1),
 offered AS (
     SELECT *, {date_sql("time_period")} AS rate_date FROM rate_source
     WHERE freq = 'D' AND currency_denom = 'EUR' AND exr_type = 'SP00' AND exr_suffix = 'A'
-      AND currency IN (SELECT currency FROM tracked))
+      AND currency IN (SELECT currency FROM tracked)),
+landed AS (SELECT * REPLACE (nullif(currency, '') AS currency) FROM offered)
 SELECT * FROM ({query})"""
 
 

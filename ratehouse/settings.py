@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 EURO = "EUR"
@@ -30,6 +31,8 @@ class Settings:
     warn_after_days: int = WARN_AFTER_DAYS
     error_after_days: int = ERROR_AFTER_DAYS
     retry_delay_seconds: float = 120
+    # Defaults for the command line's path options, by option name.
+    paths: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "currencies", tuple(code.upper() for code in self.currencies))

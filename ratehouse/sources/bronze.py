@@ -28,6 +28,8 @@ LEDGER = Table(
     },
 )
 
+_RECALLED = Table("recalled_names", {"file_name": "string"})
+
 
 class Bronze:
     """The bronze table in a folder of its own."""
@@ -53,6 +55,11 @@ class Bronze:
         """One row per loaded file."""
         return self.store.latest().read(LEDGER)
 
+    def settled_files(self) -> DataFrame:
+        """The ``file_name`` of each file that is not to be loaded: it has been, or it was recalled."""
+        version = self.store.latest()
+        return version.read(LEDGER).select("file_name").unionByName(version.read(_RECALLED))
+
     def high_water_mark(self) -> DataFrame:
         """One row: the ``newest_date`` readable in any row, null if there is none."""
         return self.ledger().agg(F.max("newest_date").alias("newest_date"))
@@ -76,13 +83,16 @@ class Bronze:
     def remove(self, files: DataFrame) -> int:
         """Drop the rows of each ``file_name`` and return their number.
 
-        Only the loads that hold such a file are rewritten.
+        Only the loads that hold such a file are rewritten. The names are remembered, as the raw files
+        stay in the landing folder and the next load would otherwise bring them back.
         """
         draft = self.store.latest().draft()
+        draft.append(_RECALLED, files)
         ledger = draft.read(LEDGER)
         hit = ledger.join(files, "file_name", "left_semi").groupBy("load_id").agg(F.sum("n_rows"))
         removed_per_load = dict(hit.collect())
         if not removed_per_load:
+            draft.commit()
             return 0
 
         unwanted = files.select(F.col("file_name").alias("_source_file"))

@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.functions.text import currency_code, readable_date, trimmed
+from ratehouse.functions.text import currency_code, readable_date, readable_rate, trimmed
 from ratehouse.sources.location import Location
 from ratehouse.sources.scratch import local_frame, materialize
 
@@ -44,6 +44,7 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_USUAL_MAX_FIELDS = 2_048
 _NOT_BLANK = r"[^\x00-\x20]"
 _HEADER_FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 _LINE_BREAK_SYMBOLS = "\N{SYMBOL FOR LINE FEED}\N{SYMBOL FOR CARRIAGE RETURN}"
@@ -101,9 +102,12 @@ class LandingFolder:
         chosen = F.lit(True) if file_names is None else F.col("file_name").isin(list(file_names))
         headers = materialize(self._column_positions(chosen, columns), "headers")
         layouts = headers.where("complete")
-        width = layouts.agg(F.max(F.array_max(F.array(*columns)))).first()[0] or 1
-        fields = [f"field_{position}" for position in range(1, width + 1)]
-        reader = self.spark.read.format("csv").options(mode="PERMISSIVE", **_CSV)
+        last_needed = F.when(F.col("complete"), F.array_max(F.array(*columns)))
+        width, n_commas = headers.agg(F.max(last_needed), F.max("n_commas")).first()
+        fields = [f"field_{position}" for position in range(1, (width or 1) + 1)]
+        # One line with more fields than the reader has room for would fail the scan of all files.
+        room = max(_USUAL_MAX_FIELDS, (n_commas or 0) + 2)
+        reader = self.spark.read.format("csv").options(mode="PERMISSIVE", maxColumns=room, **_CSV)
         rows = self._scan(reader, dict.fromkeys(fields, "string"), chosen)
         values = [
             F.nullif(_without_line_end(F.elt(name, *fields)), F.lit("")).alias(name)
@@ -115,21 +119,28 @@ class LandingFolder:
     def land(self, extract: DataFrame, run_at: datetime) -> Delivery:
         """Save provider rows under new names that sort by run time. No rows, no file.
 
-        All copies of one currency and day go to one file, so the names never decide between them.
-        A record is one line, so a line break inside a value is saved as its Unicode symbol.
+        The files rank as one: where the copies of a currency and day fill several, a greater rate is
+        never in an earlier one. A record is one line, so a line break inside a value is saved as its
+        Unicode symbol.
         """
         one_line = [
             F.translate(name, "\n\r", _LINE_BREAK_SYMBOLS).alias(title)
             for name, title in HEADER.items()
         ]
+        order = [
+            currency_code(F.col("currency")),
+            readable_date(F.col("time_period")),
+            readable_rate(F.col("obs_value")),
+            # Lets even identical rows be shared out, in a way that a repeated task reproduces.
+            F.col("origin"),
+        ]
         saved = Observation()
         staging = self.folder / f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
         stem = f"{FILE_PREFIX}{run_at:%Y%m%d_%H%M%S}_x{time.time_ns():x}_"
         try:
             (
-                extract.repartition(
-                    currency_code(F.col("currency")), readable_date(F.col("time_period"))
-                )
+                extract.withColumn("origin", F.spark_partition_id())
+                .repartitionByRange(*order)
                 .observe(saved, F.count("*").alias("n_rows"))
                 # With a partition column, a task without rows writes no header-only file.
                 .select(*one_line, F.lit("csv").alias("files"))
@@ -139,6 +150,7 @@ class LandingFolder:
             )
             written = staging / "files=csv"
             parts = [name for name in written.names() if name.startswith("part-")]
+            parts.sort(key=lambda name: int(name.split("-")[1]))
             names = tuple(f"{stem}{number:05d}{FILE_SUFFIX}" for number in range(len(parts)))
             for part, name in zip(parts, names):
                 (written / part).rename(self.folder / name)
@@ -147,18 +159,25 @@ class LandingFolder:
         return Delivery(stem, names, saved.get["n_rows"] if names else 0)
 
     def _column_positions(self, chosen: Column, columns: Sequence[str]) -> DataFrame:
-        """Per file, where its first line that isn't blank has each column; 0 if nowhere."""
+        """Per file, where its first line that isn't blank has each column; 0 if nowhere.
+
+        ``n_commas`` is the most that one of its very long lines has, if it has any.
+        """
         reader = self.spark.read.format("text").option("lineSep", "\n")
         line = F.col("value")
         lines = self._scan(reader, {"value": "string"}, chosen).where(line.rlike(_NOT_BLANK))
         # A line without this title is no usable header, so a file's records all fall into one group.
         candidate = F.when(F.upper(line).contains(HEADER[columns[-1]]), line).otherwise("")
+        commas = F.when(F.octet_length(line) >= _USUAL_MAX_FIELDS, F.regexp_count(line, F.lit(",")))
         first_lines = (
             lines.withColumns({"header": candidate, "number": F.monotonically_increasing_id()})
             .groupBy("file_name", "split_start", "header")
-            .agg(F.min("number").alias("number"))
+            .agg(F.min("number").alias("number"), F.max(commas).alias("n_commas"))
             .groupBy("file_name")
-            .agg(F.min_by("header", F.struct("split_start", "number")).alias("header"))
+            .agg(
+                F.min_by("header", F.struct("split_start", "number")).alias("header"),
+                F.max("n_commas").alias("n_commas"),
+            )
         )
         header = F.concat(_without_line_end(F.col("header")), F.lit(","))
         titles = F.transform(
@@ -167,8 +186,8 @@ class LandingFolder:
         )
         positions = [F.array_position("titles", HEADER[c]).cast("int").alias(c) for c in columns]
         return (
-            first_lines.select("file_name", titles.alias("titles"))
-            .select("file_name", *positions)
+            first_lines.withColumn("titles", titles)
+            .select("file_name", "n_commas", *positions)
             .withColumn("complete", F.array_min(F.array(*columns)) > 0)
         )
 

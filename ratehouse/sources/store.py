@@ -85,7 +85,11 @@ class Version:
         """Where the table's Parquet files are, in key order, for any tool to read."""
         parts = sorted(self.parts.get(table.name, {}).items())
         chosen = [path for key, path in parts if keys is None or key in keys]
-        return [path if ":/" in path else (self.store.root / path).path for path in chosen]
+        return [path if _is_attached(path) else (self.store.root / path).path for path in chosen]
+
+    def own_folders(self) -> set[str]:
+        """The folders under the store's root that this version's tables consist of."""
+        return {path for parts in self.parts.values() for path in parts.values() if not _is_attached(path)}
 
     def read(self, table: Table, keys: Collection[str] | None = None) -> DataFrame:
         """The table, or only some of its parts. A table that was never written has no rows."""
@@ -186,3 +190,8 @@ def keys_touched(table: Table, rows: DataFrame) -> list[str]:
     """The keys of the table's parts into which the rows fall. The calendar bounds their number."""
     keys = rows.select(F.expr(table.partition).alias("key")).distinct()
     return sorted(row.key for row in keys.select(F.col("key").cast("string")).collect())
+
+
+def _is_attached(path: str) -> bool:
+    """Whether a part lies outside the store. It is then listed by its URI."""
+    return ":/" in path

@@ -80,13 +80,13 @@ class Snapshot(TableStore):
         return _stored_gold(self, "published")
 
 
-def open_gold(spark: SparkSession, warehouse_path: str, snapshot_path: str) -> Gold:
+def open_gold(spark: SparkSession, warehouse_path: str | None, snapshot_path: str | None) -> Gold:
     """Gold from the warehouse if there is one, else from the snapshot.
 
     A warehouse without gold is an error: older figures must not hide a build that never ran.
     """
-    for source in (Warehouse(spark, warehouse_path), Snapshot(spark, snapshot_path)):
-        if source.root.exists():
+    for kind, path in ((Warehouse, warehouse_path), (Snapshot, snapshot_path)):
+        if path and (source := kind(spark, path)).root.exists():
             return source.gold()
     raise NoGoldError(f"no warehouse at {warehouse_path} and no snapshot at {snapshot_path}")
 

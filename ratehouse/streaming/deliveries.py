@@ -20,18 +20,18 @@ from ratehouse.sources.store import Draft, TableStore
 from ratehouse.streaming.runner import start_merging
 
 _BY_LOAD_MONTH = "trunc(cast(hour_start AS date), 'month')"
-_FAULTS = dict.fromkeys(QUALITY_COUNTS[1:], "bigint")
+_QUALITY = {**dict.fromkeys(QUALITY_COUNTS[1:], "bigint"), "newest_date": "date"}
 
 HOURLY_LOADS = Table(
     "hourly_loads",
-    {"hour_start": "timestamp_ntz", "n_rows": "bigint", "n_files": "bigint", **_FAULTS, "newest_date": "date"},
+    {"hour_start": "timestamp_ntz", "n_rows": "bigint", "n_files": "bigint", **_QUALITY},
     partition=_BY_LOAD_MONTH,
 )
 
 # A file's rows may be spread over batches, so distinct files can only be counted from these.
 _FILE_LOADS = Table(
     "hourly_file_loads",
-    {"hour_start": "timestamp_ntz", "source_file": "string", "n_rows": "bigint", **_FAULTS, "newest_date": "date"},
+    {"hour_start": "timestamp_ntz", "source_file": "string", "n_rows": "bigint", **_QUALITY},
     partition=_BY_LOAD_MONTH,
 )
 
