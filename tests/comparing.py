@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
+from ratehouse.operators.gold import gold_daily, gold_monthly
+from ratehouse.operators.silver import checked_rates, silver_rates
+from ratehouse.sources.warehouse import Warehouse
+
+
+def defined_queries(modules: Iterable[ModuleType]) -> list:
+    """Test parameters: each ``NAME_SQL`` constant with the function ``name`` beside it."""
+    return [
+        pytest.param(getattr(module, name := constant.removesuffix("_SQL").lower()), sql, id=name)
+        for module in modules
+        for constant, sql in vars(module).items()
+        if constant.endswith("_SQL")
+    ]
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a data folder, whose tables are views under their names."""
@@ -29,6 +47,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         _assert_same_values(name, actual[name], expected[name])
 
 
+def assert_built_from(warehouse: Warehouse, bronze: DataFrame, today: date) -> None:
+    """The stored silver and gold are those computed from the bronze rows in one go."""
+    silver, gold = silver_rates(bronze), warehouse.gold()
+    assert_same_rows(warehouse.silver(), silver)
+    assert_same_rows(gold.daily, gold_daily(checked_rates(silver, today)))
+    assert_same_rows(gold.monthly, gold_monthly(checked_rates(silver, today)))
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     fields = [field for field in table.schema if not pa.types.is_nested(field.type)]
