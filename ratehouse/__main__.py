@@ -2,7 +2,7 @@
 
 import sys
 
-from ratehouse.cli import main
+from ratehouse.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -11,11 +11,16 @@ import logging
 import sys
 from collections.abc import Sequence
 from contextlib import nullcontext
+from dataclasses import replace
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from ratehouse import commands
+from ratehouse.cli import commands
+from ratehouse.cli.call import Call, UsageError
+from ratehouse.cli.reports import REPORTS, report_list
+from ratehouse.operators.dashboard import DEFAULT_PERIOD, PERIODS
 from ratehouse.plans.build import BuildRefusedError
 from ratehouse.session import open_session
 from ratehouse.settings import DEFAULTS, Settings
@@ -24,7 +29,8 @@ from ratehouse.sources.store import ConcurrentWriteError
 from ratehouse.sources.warehouse import NoGoldError, NotAQueryError
 
 EXIT_STATUS = {
-    commands.MissingPathError: 2,
+    UsageError: 2,
+    AnalysisException: 2,
     NoGoldError: 2,
     NotAQueryError: 2,
     BuildRefusedError: 3,
@@ -35,23 +41,28 @@ _ARGUMENTS = {
     "--config": {"help": "TOML file of settings; its [paths] table stands in for the path options"},
     "--at": {"type": datetime.fromisoformat, "help": "the time of the run (default: now)"},
     "--provider": {"help": "Parquet table of the provider's rates"},
-    "--tracked": {"help": "Parquet table of the currencies to fetch (default: those in the settings)"},
+    "--currencies": {"nargs": "+", "metavar": "CODE", "help": "codes to use instead of the configured ones"},
+    "--tracked": {"help": "Parquet table of the currencies to fetch (default: the configured ones)"},
+    "--payments": {"help": "Parquet table of foreign payments"},
+    "--calendar": {"help": "Parquet table of the provider's closing days"},
     "--landing": {"help": "folder of raw CSV files"},
     "--warehouse": {"help": "folder of the warehouse"},
     "--snapshot": {"help": "folder of the published snapshot"},
-    "--source": {"help": "folder in which Parquet files arrive"},
+    "--source": {"help": "folder of the Parquet files to take in"},
     "--output": {"help": "folder for the result; a report without one prints its first rows"},
     "--start": {"type": date.fromisoformat, "help": "first day to fetch (default: the first date)"},
     "--full": {"action": "store_true", "help": "rebuild from all of bronze, not only from new loads"},
     "--lenient": {"action": "store_true", "help": "leave faulty rates out of gold instead of failing"},
     "--every": {"help": "keep running with this pause, such as '1 minute' (default: stop when done)"},
     "--keep": {"type": int, "default": 7, "help": "how many versions must stay readable (default: 7)"},
+    "--period": {"choices": PERIODS, "default": DEFAULT_PERIOD, "help": "default: %(default)s"},
+    "name": {"choices": REPORTS, "metavar": "name", "help": "one of the reports below"},
     "files": {"nargs": "+", "help": "base names of raw files"},
     "text": {"help": "one query over gold_daily and gold_monthly"},
     "table": {"choices": commands.STREAMS, "help": "the table to keep current"},
 }
 
-_FETCHING = ("--provider", "--tracked", "--landing")
+_FETCHING = ("--provider", "--currencies", "--tracked", "--landing")
 _SERVING = ("--warehouse", "--snapshot", "--output")
 
 # Per command: its function, whether it must be given the warehouse's lock, and its arguments.
@@ -65,12 +76,12 @@ _COMMANDS = (
     (commands.export, False, ("--warehouse", "--snapshot")),
     (commands.dashboard, False, _SERVING),
     (commands.sql, False, ("text", *_SERVING)),
-    (commands.violations, False, ("--warehouse", "--output")),
-    (commands.audit, False, ("--landing", "--warehouse", "--output")),
+    (commands.report, False, ("name", "--period", *_SERVING, *_FETCHING, "--payments", "--calendar")),
     (commands.quarantine, True, ("--warehouse",)),
     (commands.history, True, ("--warehouse",)),
     (commands.backfill, True, (*_FETCHING, "--warehouse", "--start", "--output")),
     (commands.remove, True, ("files", "--warehouse", "--output")),
+    (commands.adopt, True, ("--source", "--warehouse")),
     (commands.rebuild, True, ("--landing", "--warehouse")),
     (commands.obsolete, False, ("--warehouse", "--keep")),
     (commands.watch, False, ("--landing", "--warehouse", "--every")),
@@ -83,22 +94,36 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ratehouse").setLevel(logging.INFO)
-    settings = Settings.from_file(arguments.config) if arguments.config else DEFAULTS
-    call = commands.Call(spark or open_session(), settings, arguments)
     try:
+        settings = _settings(arguments)
+        call = Call(spark or open_session(), settings, arguments)
         with writer_lock(call.warehouse.root) if arguments.needs_lock else nullcontext():
             arguments.run(call)
     except tuple(EXIT_STATUS) as error:
-        print(f"ratehouse: {error}", file=sys.stderr)
-        return EXIT_STATUS[type(error)]
+        print(f"ratehouse: {str(error).splitlines()[0]}", file=sys.stderr)
+        return next(status for kind, status in EXIT_STATUS.items() if isinstance(error, kind))
     return 0
 
 
+def _settings(arguments: argparse.Namespace) -> Settings:
+    try:
+        settings = Settings.from_file(arguments.config) if arguments.config else DEFAULTS
+    except (OSError, TypeError, ValueError) as error:
+        raise UsageError(f"cannot use {arguments.config}: {error}") from error
+    return replace(settings, currencies=getattr(arguments, "currencies", None) or settings.currencies)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratehouse", description=__doc__)
     choices = parser.add_subparsers(metavar="command", required=True)
     for run, needs_lock, names in _COMMANDS:
-        command = choices.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        command = choices.add_parser(
+            run.__name__,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=report_list() if run is commands.report else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run, needs_lock=needs_lock)
         for name in (*names, "--config", "--at"):
             command.add_argument(name, **_ARGUMENTS[name])

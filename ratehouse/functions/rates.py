@@ -24,8 +24,9 @@ def simple_return(rate: Column, earlier: Column) -> Column:
 
 
 def log_return(rate: Column, earlier: Column) -> Column:
-    """The natural logarithm of the ratio of two rates."""
-    return F.log(F.try_divide(rate, earlier))
+    """The natural logarithm of the ratio of two rates; finite even where no double holds the ratio."""
+    ratio = F.try_divide(rate, earlier)
+    return F.when(is_usable(ratio), F.log(ratio)).otherwise(F.log(rate) - F.log(earlier))
 
 
 def mean_to_four_places(rate: Column) -> Column:

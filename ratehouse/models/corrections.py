@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 # Keeps the surprise finite in a currency that has not moved at all lately.
 _LEAST_USUAL_MOVE = 1e-5
+# How finely training tells the values of each feature apart.
+_FEATURE_STEPS = (0.02, 0.0005, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -57,8 +59,11 @@ def score_correction_risk(copies: DataFrame, test_from: date, today: date) -> Co
 
 
 def _learn_risk(training: DataFrame) -> Column:
-    vectors = training.withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(regParam=1e-5, tol=1e-4).fit(vectors)
+    """Alike examples are counted first, so the optimiser's many passes see a table of bounded size."""
+    rounded = [F.rint(F.col("features")[i] / step) * step for i, step in enumerate(_FEATURE_STEPS)]
+    counted = training.groupBy("label", F.array(*rounded).alias("features")).count()
+    vectors = materialize(counted, "counted").withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(weightCol="count", regParam=1e-5, tol=1e-4).fit(vectors)
     terms = [F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
     return 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
 

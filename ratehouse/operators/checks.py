@@ -63,6 +63,12 @@ def no_extreme_moves(limit: float = EXTREME_MOVE) -> Check:
     return Check("extreme_moves", "daily_return", is_extreme(F.col("daily_return"), limit), "warn")
 
 
+def violating_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each row once for every ``check`` that it breaks."""
+    broken = F.array_compact(F.array(*[F.when(check.violated, check.name) for check in checks]))
+    return rows.withColumn("check", F.explode(broken))
+
+
 def repeated_keys(rates: DataFrame) -> DataFrame:
     """The currencies and days that occur more than once, with how many rates their copies name."""
     per_rate = rates.groupBy(*RATE_KEY, "units_per_eur").count()

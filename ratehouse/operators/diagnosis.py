@@ -60,6 +60,7 @@ def triangle_gaps(quotes: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Per currency and other denominator, how far its quotes lie from the cross of two euro rates.
 
     On a day on which all three are quoted they must agree; a gap means that one of them is wrong.
+    ``n_compared`` counts those days, so that a pair that cannot be checked doesn't pass for sound.
     """
     in_euros = quotes.where(F.col("via") == EURO)
     own = in_euros.select(*RATE_KEY, F.col("rate").alias("own_rate"))
@@ -67,11 +68,12 @@ def triangle_gaps(quotes: DataFrame, tolerance: float = 0.005) -> DataFrame:
     gap = F.abs(simple_return(F.col("rate") * F.col("via_rate"), F.col("own_rate")))
     return (
         quotes.where(F.col("via") != EURO)
-        .join(own, list(RATE_KEY))
-        .join(other, ["via", "rate_date"])
+        .join(own, list(RATE_KEY), "left")
+        .join(other, ["via", "rate_date"], "left")
         .groupBy("currency", "via")
         .agg(
             F.count("*").alias("n_days"),
+            F.count(gap).alias("n_compared"),
             F.count_if(gap > tolerance).alias("n_inconsistent"),
             F.max(gap).alias("largest_gap"),
             F.max(F.when(gap > tolerance, F.col("rate_date"))).alias("last_inconsistent"),

@@ -15,7 +15,7 @@ from ratehouse.operators.extract import next_start, select_series, tracked_codes
 from ratehouse.operators.silver import typed
 from ratehouse.schemas import RATE_KEY
 from ratehouse.settings import DEFAULTS, EURO, Settings
-from ratehouse.sources.landing import RawFiles, is_delivery
+from ratehouse.sources.landing import LandingFolder
 
 
 def rejected_rows(bronze: DataFrame, today: date) -> DataFrame:
@@ -37,22 +37,24 @@ def rejected_rows(bronze: DataFrame, today: date) -> DataFrame:
     return read.select(*bronze.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def landing_audit(listing: DataFrame, raw: RawFiles, bronze: DataFrame) -> DataFrame:
+def landing_audit(landing: LandingFolder, bronze: DataFrame) -> DataFrame:
     """Each landed file's status, with its records in the folder and its rows in bronze."""
+    raw = landing.read()
     in_folder = raw.records.groupBy("file_name").agg(F.count("*").alias("n_records"))
     in_bronze = bronze.groupBy(F.col("_source_file").alias("file_name")).agg(
         F.count("*").alias("n_bronze_rows")
     )
     complete = F.coalesce("complete", F.lit(False))
     status = (
-        F.when(~is_delivery(F.col("file_name")), "ignored")
+        F.when(~landing.is_delivery(F.col("file_name")), "ignored")
         .when(F.col("n_bronze_rows").isNotNull(), "loaded")
         .when(~complete, "bad_header")
         .when(F.col("n_records").isNull(), "no_records")
         .otherwise("waiting")
     )
     return (
-        listing.join(raw.headers, "file_name", "left")
+        landing.listing()
+        .join(raw.headers, "file_name", "left")
         .join(in_folder, "file_name", "left")
         .join(in_bronze, "file_name", "left")
         .select(

@@ -14,6 +14,8 @@ from ratehouse.operators.gold import in_date_order
 from ratehouse.operators.reshape import as_series
 from ratehouse.settings import DAYS_PER_YEAR
 
+_MOMENTS = ["covariance", "variance", "anchor_variance"]
+
 
 def max_drawdown(rates: DataFrame) -> DataFrame:
     """Each currency's deepest loss of value, from its peak to its trough, and when it recovered.
@@ -41,28 +43,39 @@ def max_drawdown(rates: DataFrame) -> DataFrame:
 
 
 def rolling_correlation(daily: DataFrame, anchor: str = "USD", window: int = 60) -> DataFrame:
-    """Correlation and beta of each currency's log returns on the anchor's, over their shared days."""
+    """Correlation and beta of each currency's log returns on the anchor's, over their shared days.
+
+    Spark sums a sliding frame anew for every row, which at this width takes five times as long as
+    numpy does along each currency's array.
+    """
+
+    @F.pandas_udf("covariance array<double>, variance array<double>, anchor_variance array<double>")
+    def moments(own: pd.Series, anchors: pd.Series) -> pd.DataFrame:
+        results = [_sliding_moments(*pair, window) for pair in zip(own, anchors)]
+        return pd.DataFrame(results, columns=_MOMENTS)
+
     returns = daily.where(F.col("log_return").isNotNull())
     anchor_returns = returns.where(F.col("currency") == anchor).select(
         "rate_date", F.col("log_return").alias("anchor_return")
     )
     # The anchor has at most one row per day.
     paired = returns.where(F.col("currency") != anchor).join(F.broadcast(anchor_returns), "rate_date")
-    recent = in_date_order().rowsBetween(1 - window, Window.currentRow)
-    moments = paired.select(
-        "currency",
-        "rate_date",
-        F.row_number().over(in_date_order()).alias("n_days"),
-        F.covar_samp("log_return", "anchor_return").over(recent).alias("covariance"),
-        F.var_samp("log_return").over(recent).alias("variance"),
-        F.var_samp("anchor_return").over(recent).alias("anchor_variance"),
+    days = F.arrays_zip(
+        F.slice("dates", window, F.size("dates")).alias("rate_date"),
+        *[F.col("moments")[name].alias(name) for name in _MOMENTS],
     )
     spread = F.sqrt(F.col("variance") * F.col("anchor_variance"))
-    return moments.where(F.col("n_days") >= window).select(
-        "currency",
-        "rate_date",
-        F.try_divide("covariance", spread).alias("correlation"),
-        F.try_divide("covariance", "anchor_variance").alias("beta"),
+    return (
+        as_series(paired.withColumn("pair", F.struct("log_return", "anchor_return")), "pair")
+        .where(F.size("dates") >= window)
+        .withColumn("moments", moments("values.log_return", "values.anchor_return"))
+        .select("currency", F.inline(days))
+        .select(
+            "currency",
+            "rate_date",
+            F.try_divide("covariance", spread).alias("correlation"),
+            F.try_divide("covariance", "anchor_variance").alias("beta"),
+        )
     )
 
 
@@ -161,6 +174,19 @@ def basket_index(returns: DataFrame) -> DataFrame:
     return days.withColumn("index_100", index).drop("move")
 
 
+def _sliding_moments(one: np.ndarray, other: np.ndarray, window: int) -> list[np.ndarray]:
+    """The covariance and both variances in every window of two series."""
+
+    def deviations(values: np.ndarray) -> np.ndarray:
+        frames = sliding_window_view(values, window)
+        # Measured from its first value, a constant frame is exactly 0 and not a rounding error.
+        shifted = frames - frames[:, :1]
+        return shifted - shifted.mean(axis=1, keepdims=True)
+
+    x, y = deviations(one), deviations(other)
+    return [np.vecdot(a, b) / (window - 1) for a, b in ((x, y), (x, x), (y, y))]
+
+
 def _clip(returns: np.ndarray, deviations: float) -> tuple[int, int, float]:
     """How many returns were removed, in how many passes, and the standard deviation of the rest."""
     kept, passes = returns, 0

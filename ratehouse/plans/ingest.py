@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratehouse.operators.extract import next_start, select_series
 from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.bronze import Bronze
-from ratehouse.sources.landing import Delivery, LandingFolder, is_delivery
+from ratehouse.sources.landing import Delivery, LandingFolder
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ def load_new_files(
     ``candidates`` has the ``file_name`` values to consider, by default all in the folder.
     """
     names = landing.listing() if candidates is None else candidates
-    deliveries = names.where(is_delivery(F.col("file_name")))
+    deliveries = names.where(landing.is_delivery(F.col("file_name")))
     waiting = deliveries.join(bronze.settled_files(), "file_name", "left_anti")
     # In name order, so that a load resumed later cannot make an older file the newer copy.
     in_order = (row.file_name for row in waiting.orderBy("file_name").toLocalIterator())

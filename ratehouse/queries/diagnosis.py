@@ -83,12 +83,13 @@ def quote_triangle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUOTE_TRIANGLE_GAPS_SQL = with_terms("""
-SELECT currency, via, count(*) AS n_days, count(*) FILTER (gap > 0.005) AS n_inconsistent,
-       max(gap) AS largest_gap, max(rate_date) FILTER (gap > 0.005) AS last_inconsistent
-FROM (SELECT q.currency, b.currency AS via, q.rate_date,
+SELECT currency, via, count(*) AS n_days, count(gap) AS n_compared,
+       count(*) FILTER (gap > 0.005) AS n_inconsistent, max(gap) AS largest_gap,
+       max(rate_date) FILTER (gap > 0.005) AS last_inconsistent
+FROM (SELECT q.currency, q.currency_denom AS via, q.rate_date,
              abs(q.units_per_eur * b.units_per_eur / a.units_per_eur - 1) AS gap
-      FROM quotes q JOIN checked a USING (currency, rate_date)
-           JOIN checked b ON b.currency = q.currency_denom AND b.rate_date = q.rate_date)
+      FROM quotes q LEFT JOIN checked a USING (currency, rate_date)
+           LEFT JOIN checked b ON b.currency = q.currency_denom AND b.rate_date = q.rate_date)
 WHERE 'EUR' NOT IN (currency, via) GROUP BY ALL
 """)
 

@@ -58,7 +58,9 @@ def layers_sql(bronze: str, prefix: str = "") -> str:
               END AS volatility_20d
     FROM (SELECT *, lag(units_per_eur) OVER ({BY_DAY}) AS prev_units_per_eur,
                  units_per_eur / prev_units_per_eur - 1 AS daily_return,
-                 ln(units_per_eur / prev_units_per_eur) AS log_return
+                 CASE WHEN units_per_eur / prev_units_per_eur IN (0, 'inf')
+                      THEN ln(units_per_eur) - ln(prev_units_per_eur)
+                      ELSE ln(units_per_eur / prev_units_per_eur) END AS log_return
           FROM {prefix}checked)
     WINDOW days AS ({BY_DAY})),
 {prefix}monthly AS (

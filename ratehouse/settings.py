@@ -9,6 +9,7 @@ from datetime import date
 
 EURO = "EUR"
 MAJOR_CURRENCIES = ("USD", "GBP", "JPY", "CHF")
+FILE_PREFIX = "rates_"
 FIRST_DATE = date(2026, 1, 1)
 LOOKBACK_DAYS = 7
 VOLATILITY_WINDOW = 20
@@ -31,6 +32,7 @@ class Settings:
     warn_after_days: int = WARN_AFTER_DAYS
     error_after_days: int = ERROR_AFTER_DAYS
     retry_delay_seconds: float = 120
+    file_prefix: str = FILE_PREFIX
     # Defaults for the command line's path options, by option name.
     paths: Mapping[str, str] = field(default_factory=dict)
 

@@ -116,5 +116,6 @@ def _commit_load(draft: Draft, load_id: str) -> str:
         )
     )
     draft.append(LEDGER, entries)
+    draft.compact(LEDGER)
     draft.commit()
     return load_id

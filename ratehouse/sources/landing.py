@@ -17,12 +17,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSe
 from pyspark.sql import functions as F
 
 from ratehouse.functions.text import currency_code, readable_date, readable_rate, trimmed
+from ratehouse.settings import FILE_PREFIX
 from ratehouse.sources.location import Location
 from ratehouse.sources.scratch import local_frame, materialize
 
-FILE_PREFIX = "rates_"
 FILE_SUFFIX = ".csv"
-FILE_PATTERN = f"{FILE_PREFIX}*{FILE_SUFFIX}"
 
 # The provider's columns and their names in a file's header, in the order of a usual delivery.
 HEADER = {
@@ -72,23 +71,18 @@ class RawFiles:
     records: DataFrame
 
 
-def is_delivery(file_name: Column) -> Column:
-    """Whether a name is that of a delivery and not of a stray file."""
-    return file_name.startswith(FILE_PREFIX) & file_name.endswith(FILE_SUFFIX)
-
-
-def scanned_file_name() -> Column:
-    """The base name of the file that a row was read from. Spark reports it URL-encoded."""
-    name = F.col("_metadata.file_name")
-    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
-
-
 class LandingFolder:
-    """A folder of ``rates_*.csv`` files. Files are added to it, never changed."""
+    """A folder of deliveries, by default named ``rates_*.csv``. Files are added to it, never changed."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, prefix: str = FILE_PREFIX) -> None:
         self.spark = spark
         self.folder = Location(spark, path)
+        self.prefix = prefix
+        self.pattern = f"{prefix}*{FILE_SUFFIX}"
+
+    def is_delivery(self, file_name: Column) -> Column:
+        """Whether a name is that of a delivery and not of a stray file."""
+        return file_name.startswith(self.prefix) & file_name.endswith(FILE_SUFFIX)
 
     def listing(self) -> DataFrame:
         """``file_name`` of everything in the folder, with the empty and hidden files scans skip."""
@@ -136,7 +130,7 @@ class LandingFolder:
         ]
         saved = Observation()
         staging = self.folder / f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
-        stem = f"{FILE_PREFIX}{run_at:%Y%m%d_%H%M%S}_x{time.time_ns():x}_"
+        stem = f"{self.prefix}{run_at:%Y%m%d_%H%M%S}_x{time.time_ns():x}_"
         try:
             (
                 extract.withColumn("origin", F.spark_partition_id())
@@ -195,16 +189,22 @@ class LandingFolder:
         ddl = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         if not self.folder.exists():
             return local_frame(self.spark, [], f"{ddl}, file_name string, split_start bigint")
-        rows = reader.schema(ddl).option("pathGlobFilter", FILE_PATTERN).load(self.folder.path)
+        rows = reader.schema(ddl).option("pathGlobFilter", self.pattern).load(self.folder.path)
         rows = rows.select(
             *columns,
-            scanned_file_name().alias("file_name"),
+            _scanned_file_name().alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
         )
         # Spark applies a filter on the file name to its listing, so other files are never opened.
         return rows.where(chosen)
 
 
+def _scanned_file_name() -> Column:
+    """The base name of the file that a row was read from. Spark reports it URL-encoded."""
+    name = F.col("_metadata.file_name")
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+
+
 def _without_line_end(text: Column) -> Column:
     """The text without the carriage return that a CRLF line leaves on its last field."""
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -39,7 +39,9 @@ def writer_lock(root: Location, lease_seconds: float = LEASE_SECONDS) -> Iterato
         expired_before = own.modified_at() - lease_seconds
         for other in claims.names():
             if other != name and _renewed_after(claims / other, expired_before):
-                raise ConcurrentWriteError(f"another job is writing to {root.path}")
+                raise ConcurrentWriteError(
+                    f"another job is writing to {root.path}, or was killed in the last {lease_seconds} s"
+                )
         yield
     finally:
         released.set()

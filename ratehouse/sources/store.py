@@ -26,6 +26,8 @@ from ratehouse.sources.location import Location
 from ratehouse.sources.scratch import local_frame, materialize
 
 _PART = "part"
+# Beyond about this many folders, Spark needs a job of its own just to list a table.
+MAX_APPENDED_PARTS = 30
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -145,6 +147,11 @@ class Draft(Version):
         self.parts.setdefault(table.name, {}).update(written)
         return next(iter(written))
 
+    def compact(self, table: Table, max_parts: int = MAX_APPENDED_PARTS) -> None:
+        """Rewrite an unpartitioned table as one part, if appends have left it with too many."""
+        if len(self.keys(table)) > max_parts:
+            self.replace(table, self.read(table).hint("rebalance"))
+
     def attach(self, table: Table, path: str) -> str:
         """Add Parquet files that lie elsewhere as a new part, without copying; return its key."""
         key = uuid.uuid4().hex

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse.plans.ingest import LoadReport, load_new_files
 from ratehouse.sources.bronze import Bronze
-from ratehouse.sources.landing import FILE_PATTERN, LandingFolder
+from ratehouse.sources.landing import LandingFolder
 from ratehouse.streaming.runner import FILES_PER_BATCH, start_stream
 
 
@@ -28,10 +28,11 @@ def load_arriving_files(
     The stream tracks which files have arrived; the batch loader reads them, as each has its own
     header. Bronze's ledger makes a repeated batch add nothing. ``on_load`` is given each report.
     """
+    landing.folder.make_folder()
     arrivals = (
         landing.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter=FILE_PATTERN, maxFilesPerTrigger=files_per_batch)
+        .options(pathGlobFilter=landing.pattern, maxFilesPerTrigger=files_per_batch)
         .load(landing.folder.path)
         .select(F.substring_index("path", "/", -1).alias("file_name"))
     )

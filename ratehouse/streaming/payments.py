@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,14 +35,15 @@ _COUNTED = Table(
 
 def total_payments(
     payments: DataFrame,
-    rates: DataFrame,
+    rates: Callable[[], DataFrame],
     store: TableStore,
     every: str | None = None,
     max_age_days: int = ERROR_AFTER_DAYS,
 ) -> StreamingQuery:
     """Keep ``PAYMENT_TOTALS`` current, counting a payment once however far apart its repeats come.
 
-    ``rates`` are checked rates. Every batch reads them, so they should come from a stored table.
+    ``rates`` gives stored checked rates. Every batch asks anew and converts the months that it touches
+    again, so a running stream picks up newly published days.
     """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
@@ -51,23 +54,32 @@ def total_payments(
             return
         first_day = F.lit(months[0]).cast("date")
 
-        # A repeat has the booking day of its original, so older files need not be searched.
-        counted = draft.read(_COUNTED).where(F.col("booking_date") >= first_day)
-        added = draft.append(_COUNTED, arrived.join(counted, "payment_id", "left_anti"))
-        new = draft.read(_COUNTED, [added]).select(
-            "booking_date", "currency", F.lit(1).alias("n_payments"), F.col("amount").alias("total_amount")
-        )
-        totals = (
-            new.unionByName(draft.read(PAYMENT_TOTALS, months).drop("total_eur"))
-            .groupBy("booking_date", "currency")
-            .agg(
-                F.sum("n_payments").alias("n_payments"),
-                F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"),
-            )
-        )
-        in_reach = rates.where(F.col("rate_date") >= F.date_sub(first_day, max_age_days))
+        totals = _add_up(_count_new(draft, arrived, first_day), draft.read(PAYMENT_TOTALS, months))
+        in_reach = rates().where(F.col("rate_date") >= F.date_sub(first_day, max_age_days))
         converted = with_booking_rate(totals, in_reach, max_age_days)
         total_eur = in_euros("total_amount", "units_per_eur")
         draft.replace(PAYMENT_TOTALS, converted.withColumn("total_eur", total_eur), months)
 
     return start_merging(PAYMENT_TOTALS.name, payments, store, merge, every)
+
+
+def _count_new(draft: Draft, arrived: DataFrame, first_day: Column) -> DataFrame:
+    """Note the payments that no earlier batch had, and return them."""
+    # A repeat has the booking day of its original, so older files need not be searched.
+    counted = draft.read(_COUNTED).where(F.col("booking_date") >= first_day).select("payment_id")
+    # This way around, a small batch is broadcast and the long history is never shuffled.
+    repeats = counted.join(arrived, "payment_id", "left_semi")
+    draft.compact(_COUNTED)
+    return draft.read(_COUNTED, [draft.append(_COUNTED, arrived.join(repeats, "payment_id", "left_anti"))])
+
+
+def _add_up(new: DataFrame, totals: DataFrame) -> DataFrame:
+    single = new.withColumns({"n_payments": F.lit(1), "total_amount": F.col("amount")})
+    return (
+        single.unionByName(totals, allowMissingColumns=True)
+        .groupBy("booking_date", "currency")
+        .agg(
+            F.sum("n_payments").alias("n_payments"),
+            F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"),
+        )
+    )

@@ -5,9 +5,11 @@ from __future__ import annotations
 from dataclasses import FrozenInstanceError
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from ratehouse.cli import main
+from ratehouse.cli.main import main
+from ratehouse.cli.reports import REPORTS
 from ratehouse.schemas import QUARANTINE, RATE_HISTORY
 from ratehouse.settings import Settings
 from ratehouse.sources.lock import writer_lock
@@ -43,7 +45,7 @@ def test_a_day_from_fetch_to_dashboard(ratehouse, tmp_path, capsys):
 def test_finding_and_removing_a_bad_file(spark, ratehouse, landing, warehouse, tmp_path, capsys):
     deliver(landing, "rates_bad.csv", "USD,2026-10-08,-1")
     assert [ratehouse("ingest"), ratehouse("build")] == [0, 3]
-    assert [ratehouse(command) for command in ("violations", "quarantine", "history")] == [0, 0, 0]
+    assert [ratehouse("report", "violations"), ratehouse("quarantine"), ratehouse("history")] == [0, 0, 0]
     assert "rates_bad.csv" in capsys.readouterr().out
     assert [warehouse.latest().read(table).count() for table in (QUARANTINE, RATE_HISTORY)] == [1, 2]
 
@@ -53,6 +55,25 @@ def test_finding_and_removing_a_bad_file(spark, ratehouse, landing, warehouse, t
     assert "/silver/" in capsys.readouterr().out
 
 
+@pytest.fixture(scope="module")
+def sample_options(spark, data_root, tmp_path_factory):
+    """The options for a warehouse that was built on the sample tables."""
+    tables, folder = data_root / "sf0.001", tmp_path_factory.mktemp("sample")
+    common = ["--warehouse", f"{folder}/warehouse", "--at", str(NOW)]
+    feed = ["--provider", f"{tables}/rate_source.parquet", "--landing", f"{folder}/landing"]
+    assert main(["adopt", "--source", f"{tables}/bronze_rates.parquet", *common], spark) == 0
+    assert main(["extract", *feed], spark) == main(["build", "--lenient", *common], spark) == 0
+    inputs = [f"--payments={tables}/foreign_payments.parquet", f"--calendar={tables}/closing_days.parquet"]
+    return common + feed + inputs
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_every_report_has_rows_for_the_sample_tables(spark, sample_options, tmp_path, name):
+    output = str(tmp_path / "report")
+    assert main(["report", name, "--output", output, *sample_options], spark) == 0
+    assert pq.read_table(output).num_rows > 0
+
+
 def test_a_stream_stops_when_its_input_is_used_up(spark, ratehouse, tmp_path):
     bronze_of(spark, [copy("USD", "2026-10-01", "1")]).write.parquet(str(tmp_path / "new"))
     assert ratehouse("stream", "silver", "--source", tmp_path / "new", "--output", tmp_path / "live") == 0
@@ -61,7 +82,7 @@ def test_a_stream_stops_when_its_input_is_used_up(spark, ratehouse, tmp_path):
 
 def test_the_exit_status_tells_what_went_wrong(spark, ratehouse, warehouse):
     assert main(["freshness"], spark) == 2
-    assert ratehouse("export") == 2
+    assert ratehouse("export") == ratehouse("extract", "--provider", warehouse.root.path) == 2
     assert ratehouse("freshness") == 3
     with writer_lock(warehouse.root):
         assert ratehouse("load") == 4

@@ -13,6 +13,7 @@ from ratehouse.operators.lineage import landing_audit
 from ratehouse.operators.silver import silver_rates
 from ratehouse.plans import ingest
 from ratehouse.settings import Settings
+from ratehouse.sources.landing import LandingFolder
 from ratehouse.sources.store import Draft
 from tests.awkward import FILES
 from tests.comparing import assert_same_rows
@@ -44,7 +45,7 @@ def test_each_file_is_read_by_its_own_header_and_strays_are_told_apart(landing,
         ('say "usd"', "EUR", "2026-10-02", "1,25"),
     ]
     assert report.unusable_files == ("rates_empty.csv", "rates_late_header.csv", "rates_no_table.csv")
-    audit = landing_audit(landing.listing(), landing.read(), warehouse.bronze.rows())
+    audit = landing_audit(landing, warehouse.bronze.rows())
     statuses = dict(audit.groupBy("status").count().collect())
     assert statuses == {"loaded": 5, "bad_header": 3, "no_records": 1, "ignored": 3}
 
@@ -115,3 +116,13 @@ def test_an_empty_fetch_lands_nothing_but_waiting_files_are_loaded(spark, landin
 
     assert (report.delivery.n_rows, report.load.rows_added) == (0, 1)
     assert landing.folder.names() == ["rates_waiting.csv"]
+
+
+def test_deliveries_may_go_by_another_prefix(spark, landing, warehouse, dollar):
+    for name in ("rates_1.csv", "fx_1.csv"):
+        deliver(landing, name, "USD,2026-10-01,1")
+    renamed = LandingFolder(spark, landing.folder.path, prefix="fx_")
+
+    ingest.ingest(provider_of(spark, [("USD", "2026-10-02", "2")]), dollar, renamed, warehouse.bronze, NOW)
+
+    assert [name[:3] for (name,) in rows_of(warehouse.bronze.rows(), "_source_file")] == ["fx_", "fx_"]

@@ -100,6 +100,12 @@ def test_returns_rest_on_the_previous_row_however_old(spark):
     ]
 
 
+def test_a_log_return_is_finite_between_any_two_usable_rates(spark):
+    daily = gold_daily(series_of(spark, USD=[1e-300, 1e300, 1e-300])).dropna(subset="log_return")
+    jump = 600 * math.log(10)
+    assert [value for (value,) in rows_of(daily, "log_return")] == pytest.approx([-jump, jump])
+
+
 def test_volatility_waits_for_a_full_window_and_is_zero_for_a_still_rate(spark):
     levels = [1.0, 1.1, 1.05, 1.2, 1.2, 1.2, 1.2]
     daily = gold_daily(series_of(spark, USD=levels), window=3, days_per_year=100)

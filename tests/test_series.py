@@ -67,10 +67,12 @@ def test_chains_take_the_shortest_way_and_survive_cycles(spark):
 
 
 def test_triangles_show_a_quote_that_contradicts_the_euro_rates(spark):
-    quotes = quotes_of(spark, ("A", "EUR", "2"), ("B", "EUR", "8"), ("B", "A", "4"), ("A", "B", "0.3"))
+    in_euros = ("A", "EUR", "2"), ("B", "EUR", "8")
+    quotes = quotes_of(spark, *in_euros, ("B", "A", "4"), ("A", "B", "0.3"), ("C", "A", "1"))
     assert rows_of(diagnosis.triangle_gaps(quotes)) == [
-        ("A", "B", 1, 1, pytest.approx(0.2), date(2026, 10, 1)),
-        ("B", "A", 1, 0, 0, None),
+        ("A", "B", 1, 1, 1, pytest.approx(0.2), date(2026, 10, 1)),
+        ("B", "A", 1, 1, 0, 0, None),
+        ("C", "A", 1, 0, 0, None, None),
     ]
 
 

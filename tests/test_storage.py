@@ -63,6 +63,18 @@ def test_replacing_a_month_leaves_the_others_in_place_and_its_old_files_obsolete
     assert (obsolete_folders(warehouse, keep=1), obsolete_folders(warehouse, keep=2)) == ([january], [])
 
 
+def test_many_appended_parts_are_packed_into_one(spark, warehouse):
+    log, draft = Table("log", RATES.columns), warehouse.latest().draft()
+    n_parts = []
+    for rate in (1, 2, 3):
+        draft.append(log, series_of(spark, USD=[rate]))
+        draft.compact(log, max_parts=2)
+        n_parts.append(len(draft.keys(log)))
+
+    assert n_parts == [1, 2, 1]
+    assert rows_of(draft.commit().read(log), "units_per_eur") == [(1,), (2,), (3,)]
+
+
 def test_the_lock_admits_one_writer_and_outlasts_its_lease(warehouse):
     with writer_lock(warehouse.root, lease_seconds=1):
         time.sleep(1.5)

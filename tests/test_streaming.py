@@ -112,7 +112,7 @@ def test_a_payment_counts_once_however_late_its_repeat(spark, feed, warehouse):
     checked = checked_rates(silver_rates(bronze_of(spark, [copy("USD", "2026-09-30", "2")])), TODAY)
 
     def start(stream, store):
-        return payments.total_payments(stream, checked, store)
+        return payments.total_payments(stream, lambda: checked, store)
 
     payment = (1, 1, at(1), "USD", Decimal(10))
     feed(start, [payment, payment, (2, 1, None, "USD", Decimal(1))], PAYMENTS)
