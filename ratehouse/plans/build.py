@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame
 from ratehouse.operators import checks
 from ratehouse.operators.extract import high_water_mark
 from ratehouse.operators.gold import gold_daily, gold_monthly
-from ratehouse.operators.silver import checked_rates, drop_unreadable, newest_copies, rate_copies
+from ratehouse.operators.silver import drop_unreadable, newest_copies, rate_copies
 from ratehouse.plans.concurrency import run_together
 from ratehouse.plans.ingest import load_new_files
 from ratehouse.plans.upsert import (
     Basis,
     draft_silver_merge,
-    restate_gold_daily,
     restate_gold_monthly,
     stale_months,
+    update_gold_daily,
 )
 from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, SILVER
 from ratehouse.settings import DEFAULTS, Settings
@@ -37,7 +37,6 @@ log = logging.getLogger(__name__)
 
 _LOG_LEVELS = {"pass": logging.INFO, "warn": logging.WARNING}
 _LOADS_NOTE = "loads_in_silver"
-_VOLATILITY_NOTE = "volatility_settings"
 
 
 @dataclass(frozen=True)
@@ -180,24 +179,12 @@ def _draft_gold(version: Version, today: date, settings: Settings) -> Draft:
     draft = version.draft()
     run_together(
         version.store.spark,
-        partial(_draft_gold_daily, draft, today, settings),
+        partial(update_gold_daily, draft, today, settings),
         partial(restate_gold_monthly, draft, today),
     )
     return draft
 
 
-def _draft_gold_daily(draft: Draft, today: date, settings: Settings) -> None:
-    """Restate the table if some of it still holds; otherwise rebuilding is less work."""
-    parameters = [settings.volatility_window, settings.days_per_year]
-    unchanged_months = set(draft.keys(SILVER)).difference(stale_months(draft, GOLD_DAILY, today))
-    if unchanged_months and draft.notes.get(_VOLATILITY_NOTE) == parameters:
-        restate_gold_daily(draft, today, settings)
-        return
-    draft.replace(GOLD_DAILY, gold_daily(checked_rates(draft.read(SILVER), today), *parameters))
-    Basis(draft.number, today).record(draft, GOLD_DAILY)
-    draft.notes[_VOLATILITY_NOTE] = parameters
-
-
 def _gate(
     audit: DataFrame, earlier: tuple[CheckResult, ...], freshness: str | None
 ) -> tuple[CheckResult, ...]:

@@ -24,6 +24,8 @@ from ratehouse.sources.scratch import materialize
 from ratehouse.sources.store import Draft, Version
 from ratehouse.sources.warehouse import Warehouse
 
+_VOLATILITY_NOTE = "volatility_settings"
+
 
 @dataclass(frozen=True)
 class Basis:
@@ -125,16 +127,34 @@ def pending_changes(version: Version, table: Table, today: date) -> DataFrame:
     return changes.changed_days(old, checked_rates(version.read(SILVER, months), today))
 
 
+def rebuild_gold_daily(draft: Draft, today: date, settings: Settings = DEFAULTS) -> None:
+    """Compute a draft's gold daily anew from its silver."""
+    rates = checked_rates(draft.read(SILVER), today)
+    draft.replace(GOLD_DAILY, gold_daily(rates, *_volatility_parameters(settings)))
+    _record_gold_daily(draft, today, settings)
+
+
 def restate_gold_daily(draft: Draft, today: date, settings: Settings = DEFAULTS) -> Restatement:
-    """Bring a draft's gold daily up to its silver."""
+    """Bring a draft's gold daily up to its silver, computing only the rows that a change affects."""
+    parameters = _volatility_parameters(settings)
+    if draft.notes.get(_VOLATILITY_NOTE, parameters) != parameters:
+        raise ValueError("gold daily was built with other volatility settings and must be rebuilt")
     restatement = Restatement.of(pending_changes(draft, GOLD_DAILY, today))
     history = restatement.history(checked_rates(draft.read(SILVER), today), settings.volatility_window)
-    daily = gold_daily(history, settings.volatility_window, settings.days_per_year)
-    restatement.store(draft, GOLD_DAILY, daily)
-    Basis(draft.number, today).record(draft, GOLD_DAILY)
+    restatement.store(draft, GOLD_DAILY, gold_daily(history, *parameters))
+    _record_gold_daily(draft, today, settings)
     return restatement
 
 
+def update_gold_daily(draft: Draft, today: date, settings: Settings = DEFAULTS) -> None:
+    """Restate a draft's gold daily if some month of it still holds; otherwise rebuilding is less work."""
+    same_settings = draft.notes.get(_VOLATILITY_NOTE) == _volatility_parameters(settings)
+    if same_settings and set(draft.keys(SILVER)).difference(stale_months(draft, GOLD_DAILY, today)):
+        restate_gold_daily(draft, today, settings)
+    else:
+        rebuild_gold_daily(draft, today, settings)
+
+
 def restate_gold_monthly(draft: Draft, today: date) -> None:
     """Bring a draft's gold monthly up to its silver.
 
@@ -167,3 +187,12 @@ def refresh_gold_monthly(warehouse: Warehouse, today: date) -> DataFrame:
 
 def _is_restated() -> Column:
     return F.col("rate_date") >= F.col("since")
+
+
+def _volatility_parameters(settings: Settings) -> list[int]:
+    return [settings.volatility_window, settings.days_per_year]
+
+
+def _record_gold_daily(draft: Draft, today: date, settings: Settings) -> None:
+    Basis(draft.number, today).record(draft, GOLD_DAILY)
+    draft.notes[_VOLATILITY_NOTE] = _volatility_parameters(settings)

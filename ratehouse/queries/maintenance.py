@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from ratehouse.queries.dataset import MONTH_START, RUN_AT, TODAY, Dataset
 from ratehouse.queries.terms import NEWEST_FIRST, USABLE, layers_sql, with_terms
 from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, RECALLED_FILES
 from ratehouse.sources.scratch import local_frame
+from ratehouse.sources.store import Draft
 from ratehouse.sources.warehouse import Warehouse
 
 BUILD_TIMES = (MONTH_START, RUN_AT, RUN_AT + timedelta(days=11))
@@ -119,7 +120,8 @@ WHERE action <> 'refresh' OR o.source_file <> n.source_file OR o.loaded_at <> n.
 
 def gold_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold daily rows that this month's loads restate in last month's table."""
-    return upsert.refresh_gold_daily(_with_gold_behind(Dataset(spark, data_dir)), TODAY)
+    warehouse = _with_gold_behind(Dataset(spark, data_dir), upsert.rebuild_gold_daily)
+    return upsert.refresh_gold_daily(warehouse, TODAY)
 
 
 _CHANGED_DAYS = """(
@@ -136,7 +138,8 @@ WHERE rate_date >= restated_from
 
 def gold_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold monthly rows that this month's loads restate in last month's table."""
-    return upsert.refresh_gold_monthly(_with_gold_behind(Dataset(spark, data_dir)), TODAY)
+    warehouse = _with_gold_behind(Dataset(spark, data_dir), upsert.restate_gold_monthly)
+    return upsert.refresh_gold_monthly(warehouse, TODAY)
 
 
 GOLD_MONTHLY_UPSERT_SQL = with_terms(f"""
@@ -169,10 +172,11 @@ WHERE o.units_per_eur IS DISTINCT FROM n.units_per_eur
 """)
 
 
-def _with_gold_behind(data: Dataset) -> Warehouse:
+def _with_gold_behind(data: Dataset, build_gold: Callable[[Draft, date], None]) -> Warehouse:
     """A warehouse built at the month's start, into whose silver the later loads have been merged."""
     warehouse = data.new_warehouse()
-    build.replace_silver(data.bronze_before(MONTH_START), warehouse)
-    build.publish_lenient(warehouse, TODAY)
+    draft = build.replace_silver(data.bronze_before(MONTH_START), warehouse).draft()
+    build_gold(draft, TODAY)
+    draft.commit()
     upsert.merge_into_silver(data.bronze_since(MONTH_START), warehouse)
     return warehouse

@@ -16,12 +16,17 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A daily run generates several hundred classes; the default of 100 would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every stream would compile its own copies as well.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_THROUGHPUT_OPTIONS = "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+
 
 def open_session(name: str = "ratehouse", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session; master, memory and the shared folder come from ``spark-submit``."""
@@ -30,5 +35,9 @@ def open_session(name: str = "ratehouse", conf: Mapping[str, str] | None = None)
 
 def open_local_session(cores: int, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session on this machine, with one shuffle partition per core."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.extraJavaOptions": _THROUGHPUT_OPTIONS,
+    }
     return open_session(conf=local | dict(conf or {}))

@@ -91,19 +91,22 @@ class Bronze:
         ledger = draft.read(LEDGER)
         hit = ledger.join(files, "file_name", "left_semi").groupBy("load_id").agg(F.sum("n_rows"))
         removed_per_load = dict(hit.collect())
-        if not removed_per_load:
-            draft.commit()
-            return 0
-
-        unwanted = files.select(F.col("file_name").alias("_source_file"))
-        kept = draft.read(BRONZE, removed_per_load).join(unwanted, "_source_file", "left_anti")
-        for load_id in removed_per_load:
-            draft.detach(BRONZE, load_id)
-        draft.replace(LEDGER, ledger.where(~F.col("load_id").isin(list(removed_per_load))))
-        _commit_load(draft, draft.append(BRONZE, kept))
+        if removed_per_load:
+            _rewrite_without(draft, list(removed_per_load), files)
+        draft.commit()
         return sum(removed_per_load.values())
 
 
+def _rewrite_without(draft: Draft, load_ids: list[str], files: DataFrame) -> None:
+    """Replace the loads by one that has all their other files."""
+    unwanted = files.select(F.col("file_name").alias("_source_file"))
+    new_id = draft.append(BRONZE, draft.read(BRONZE, load_ids).join(unwanted, "_source_file", "left_anti"))
+    for load_id in load_ids:
+        draft.detach(BRONZE, load_id)
+    entries = draft.read(LEDGER).join(files, "file_name", "left_anti")
+    draft.replace(LEDGER, entries.replace(load_ids, new_id, "load_id"))
+
+
 def _commit_load(draft: Draft, load_id: str) -> str:
     entries = (
         draft.read(BRONZE, [load_id])

@@ -103,11 +103,9 @@ class LandingFolder:
         room = max(_USUAL_MAX_FIELDS, (n_commas or 0) + 2)
         reader = self.spark.read.format("csv").options(mode="PERMISSIVE", maxColumns=room, **_CSV)
         rows = self._scan(reader, dict.fromkeys(fields, "string"), chosen)
-        values = [
-            F.nullif(_without_line_end(F.elt(name, *fields)), F.lit("")).alias(name)
-            for name in columns
-        ]
-        records = rows.join(layouts, "file_name").select(*values, "file_name")
+        picked = rows.join(layouts, "file_name").withColumns({name: F.elt(name, *fields) for name in columns})
+        bare = picked.select(*[_without_line_end(F.col(name)).alias(name) for name in columns], "file_name")
+        records = bare.replace("", None, list(columns))
         return RawFiles(headers.select("file_name", "complete"), records)
 
     def land(self, extract: DataFrame, run_at: datetime) -> Delivery:

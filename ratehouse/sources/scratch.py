@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,10 +63,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    parquet_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that tries no dictionary on doubles. They seldom repeat, and trying takes long."""
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+    return rows.write.format("parquet").options(**plain)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of parameters, names or report lines, made without starting Python workers."""
     schema = StructType.fromDDL(ddl)

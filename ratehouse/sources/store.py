@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 from ratehouse.schemas import Table
 from ratehouse.sources.location import Location
-from ratehouse.sources.scratch import local_frame, materialize
+from ratehouse.sources.scratch import local_frame, materialize, parquet_writer
 
 _PART = "part"
+# Enough that two months seldom share one, whatever the session's number of shuffle partitions.
+_PART_BUCKETS = 200
 # Beyond about this many folders, Spark needs a job of its own just to list a table.
 MAX_APPENDED_PARTS = 30
 
@@ -178,17 +180,19 @@ class Draft(Version):
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         rows = rows.select(*table.columns)
         if table.partition:
-            # Rebalancing splits large parts over many tasks and packs small ones together.
             keyed = rows.withColumn(_PART, F.expr(table.partition))
-            return self._write_parts(table, keyed if table.grouped else keyed.hint("rebalance", _PART))
+            if not table.grouped:
+                # Rebalancing splits large parts over many tasks and packs small ones together.
+                keyed = keyed.hint("rebalance", _PART_BUCKETS, _PART)
+            return self._write_parts(table, keyed)
         key = uuid.uuid4().hex
-        rows.write.parquet((self.store.root / table.name / key).path)
+        parquet_writer(rows).save((self.store.root / table.name / key).path)
         return {key: f"{table.name}/{key}"}
 
     def _write_parts(self, table: Table, keyed: DataFrame) -> dict[str, str]:
         folder = f"{table.name}/{uuid.uuid4().hex}"
         target = self.store.root / folder
-        keyed.write.partitionBy(_PART).parquet(target.path)
+        parquet_writer(keyed).partitionBy(_PART).save(target.path)
         names = [name for name in target.names() if name.startswith(f"{_PART}=")]
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 

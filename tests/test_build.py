@@ -71,6 +71,8 @@ def test_an_old_fault_blocks_every_build_until_it_is_mended(spark, warehouse):
 
 def test_other_volatility_settings_apply_to_the_whole_history(spark, warehouse):
     build.gated_build(bronze_of(spark, [copy(*row) for row in HISTORY]), warehouse, NOW)
+    with pytest.raises(ValueError, match="must be rebuilt"):
+        upsert.refresh_gold_daily(warehouse, TODAY, Settings(volatility_window=2))
     build.publish_checked(warehouse, TODAY, Settings(volatility_window=2))
     assert warehouse.gold().daily.where("volatility_20d IS NULL").count() == 2
 
