@@ -24,6 +24,8 @@ _EXTRA_PARAMETERS = 3
 _SWITCH_CHANCES = (1e-4, 0.02)
 # As a share of the currency's overall variance; under a hard peg the calm variance is 0.
 _LEAST_VARIANCE = 1e-4
+# A move counts as three standard deviations at most, so that one outlier is no regime of its own.
+_LARGEST_SQUARE = 9
 
 
 def volatility_regimes(
@@ -65,12 +67,15 @@ def volatility_regimes(
 def _decode(returns: np.ndarray, present: np.ndarray) -> list[np.ndarray]:
     """Per series, each day's index into ``REGIMES``."""
     lengths = present.sum(axis=0)
-    scale = (returns**2).sum(axis=0) / lengths
-    squares = returns**2 / np.where(scale > 0, scale, 1)
+
+    def with_mean_one(values: np.ndarray) -> np.ndarray:
+        mean = values.sum(axis=0) / lengths
+        return values / np.where(mean > 0, mean, 1)
 
     def weighted_mean(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
         return (values * weights).sum(axis=0) / np.maximum(weights.sum(axis=0), 1e-12)
 
+    squares = with_mean_one(np.minimum(with_mean_one(returns**2), _LARGEST_SQUARE))
     calm, turbulent, enter, leave = 0.5, 2.0, 0.02, 0.02
     for _ in range(_ITERATIONS):
         expected, filtered, log_likelihood = _filter(squares, present, calm, turbulent, enter, leave)
@@ -83,7 +88,7 @@ def _decode(returns: np.ndarray, present: np.ndarray) -> list[np.ndarray]:
         enter = np.clip(entries / (in_calm.sum(axis=0) + 1), *_SWITCH_CHANCES)
         leave = np.clip(exits / (in_turbulence.sum(axis=0) + 1), *_SWITCH_CHANCES)
 
-    is_turbulent = (smoothed > 0.5) & present
+    is_turbulent = (smoothed > 0.5) & (turbulent > calm) & present
     switches = is_turbulent.any(axis=0) & (is_turbulent.sum(axis=0) < lengths)
     # With the squares scaled to mean 1, a single variance has a log-likelihood of -n / 2.
     preferred = 2 * log_likelihood + lengths > _EXTRA_PARAMETERS * np.log(lengths)

@@ -32,7 +32,7 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour, or to itself."""
-    above = _smallest_neighbours(links).withColumnRenamed("node", "root")
+    above = materialize(_smallest_neighbours(links).withColumnRenamed("node", "root"), "above")
     return (
         links.join(above, "root", "left")
         .select("node", F.coalesce("smallest", "root").alias("root"))

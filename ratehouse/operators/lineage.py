@@ -39,8 +39,7 @@ def rejected_rows(bronze: DataFrame, today: date) -> DataFrame:
 
 def landing_audit(landing: LandingFolder, bronze: DataFrame) -> DataFrame:
     """Each landed file's status, with its records in the folder and its rows in bronze."""
-    raw = landing.read()
-    in_folder = raw.records.groupBy("file_name").agg(F.count("*").alias("n_records"))
+    raw = landing.reader().read()
     in_bronze = bronze.groupBy(F.col("_source_file").alias("file_name")).agg(
         F.count("*").alias("n_bronze_rows")
     )
@@ -55,7 +54,7 @@ def landing_audit(landing: LandingFolder, bronze: DataFrame) -> DataFrame:
     return (
         landing.listing()
         .join(raw.headers, "file_name", "left")
-        .join(in_folder, "file_name", "left")
+        .join(raw.sizes, "file_name", "left")
         .join(in_bronze, "file_name", "left")
         .select(
             "file_name",

@@ -29,6 +29,7 @@ from ratehouse.sources.scratch import materialize
 TILE_SIZE = 4096
 _N_PROBES = 256
 _HYPERPLANE_SEED = 0
+_TILE_PAIR = ("bucket", "low", "high")
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def currency_blocs(
     links = _compare(tiles, spanning_links, "currency string, other string")
     in_crowds = placed.where(F.col("crowd").isNotNull()).select("currency", "crowd")
     roots = connected_components(links.union(in_crowds)).toDF("currency", "bloc")
-    sizes = roots.groupBy("bloc").agg((F.count("*") + 1).alias("bloc_size"))
+    sizes = materialize(roots.groupBy("bloc").agg((F.count("*") + 1).alias("bloc_size")), "sizes")
     return (
         profiles.rows.join(roots, "currency", "left")
         .withColumn("bloc", F.coalesce("bloc", "currency"))
@@ -181,7 +182,7 @@ def _tile_pairs(placed: DataFrame, tile_size: int) -> DataFrame:
     tile = F.when(in_crowd, others + F.pmod(lot, crowd)).otherwise(F.pmod(lot, others))
     n_partners = F.when(in_crowd, others).otherwise(others + crowd)
     return (
-        members.join(layouts.where(others > 0), "bucket")
+        members.join(materialize(layouts.where(others > 0), "layouts"), "bucket")
         .withColumn("tile", tile)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
@@ -203,8 +204,9 @@ def _compare(tiles: DataFrame, summarise: Callable[[_Comparison], pd.DataFrame],
             np.fill_diagonal(similarity, -np.inf)
         return summarise(_Comparison(members["currency"].to_numpy(), left, right, similarity))
 
-    pairs = tiles.select("bucket", "low", "high", "tile", "currency", "profile")
-    return pairs.groupBy("bucket", "low", "high").applyInPandas(compare, ddl)
+    # Left to itself, Spark would keep a partitioning by bucket, and a hot bucket in one task.
+    pairs = tiles.select(*_TILE_PAIR, "tile", "currency", "profile").repartition(*_TILE_PAIR)
+    return pairs.groupBy(*_TILE_PAIR).applyInPandas(compare, ddl)
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:

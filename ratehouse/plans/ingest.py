@@ -115,9 +115,10 @@ def _load(
     landing: LandingFolder, bronze: Bronze, loaded_at: datetime, groups: Iterable[tuple[str, ...]]
 ) -> tuple[list[str], list[str]]:
     bronze.create()
+    reader = landing.reader()
     load_ids, unusable = [], []
     for file_names in groups:
-        raw = landing.read(file_names)
+        raw = reader.read(file_names)
         usable = {row.file_name for row in raw.headers.where("complete").collect()}
         unusable += [name for name in file_names if name not in usable]
         if usable:

@@ -8,13 +8,15 @@ those of a full build.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.clock import calendar_day, month_of
+from ratehouse.functions.clock import month_of
 from ratehouse.operators import changes
 from ratehouse.operators.gold import gold_daily, gold_monthly
 from ratehouse.operators.silver import checked_rates, drop_unreadable, newest_copies, rate_copies
@@ -57,15 +59,26 @@ class Restatement:
         starts = materialize(starts, "starts")
         return cls(starts, starts.agg(F.min("since")).first()[0] or date.max)
 
-    def history(self, rows: DataFrame, lead_in: int, counted: str = "units_per_eur") -> DataFrame:
-        """The rows to compute from: those from each currency's start on, and enough before it.
+    def history(
+        self,
+        version: Version,
+        source: Table,
+        as_rates: Callable[[DataFrame], DataFrame],
+        lead_in: int,
+        counted: str = "units_per_eur",
+    ) -> DataFrame:
+        """The rates to compute from: those from each currency's start on, and enough before it.
 
         Enough is ``lead_in`` rows with a ``counted`` value, or all there are. The weeks before the
         earliest start hold them for nearly every currency; older rows are shuffled only for the rest.
         """
         margin = min(timedelta(days=2 * lead_in + 7), self.earliest - date.min)
-        is_recent = F.col("rate_date") >= calendar_day(self.earliest - margin)
-        recent = rows.where(is_recent).join(self.starts, "currency")
+        recent_months = _months_from(version, source, self.earliest - margin)
+        recent = as_rates(version.read(source, recent_months)).join(self.starts, "currency")
+        older_months = set(version.keys(source)).difference(recent_months)
+        if not older_months:
+            return recent
+
         served = (
             recent.where(~_is_restated())
             .groupBy("currency")
@@ -73,23 +86,21 @@ class Restatement:
             .where(F.col("n_rows") >= lead_in)
         )
         short = materialize(self.starts.join(served, "currency", "left_anti"), "short-histories")
-        return recent.unionByName(rows.where(~is_recent).join(short, "currency"))
+        return recent.unionByName(as_rates(version.read(source, older_months)).join(short, "currency"))
 
     def store(self, draft: Draft, table: Table, computed: DataFrame) -> None:
         """Replace each currency's rows from its start on by those computed from its ``history``."""
-        months = self._months(draft, table)
+        months = _months_from(draft, table, self.earliest)
         stored = draft.read(table, months).join(self.starts, "currency", "left")
         kept = stored.where(~_is_restated().eqNullSafe(True)).select(*table.columns)
         draft.replace(table, kept.unionByName(computed.where(_is_restated()).select(*table.columns)), months)
 
     def read(self, version: Version, table: Table) -> DataFrame:
         """The stored rows from each currency's start on, which they carry as ``restated_from``."""
-        stored = version.read(table, self._months(version, table)).join(self.starts, "currency")
+        months = _months_from(version, table, self.earliest)
+        stored = version.read(table, months).join(self.starts, "currency")
         return stored.where(_is_restated()).select(*table.columns, F.col("since").alias("restated_from"))
 
-    def _months(self, version: Version, table: Table) -> list[str]:
-        return [month for month in version.keys(table) if month >= str(self.earliest.replace(day=1))]
-
 
 def merge_into_silver(batch: DataFrame, warehouse: Warehouse) -> Version:
     """Merge bronze rows into stored silver, with no look at earlier ones. Their order doesn't matter."""
@@ -116,7 +127,7 @@ def stale_months(version: Version, table: Table, today: date) -> list[str]:
     if basis.today != today:
         # Rates dated between the two days were in the future on one of them.
         first, last = sorted((basis.today, today))
-        months |= {m for m in version.keys(SILVER) if str(first.replace(day=1)) <= m <= str(last)}
+        months |= {month for month in _months_from(version, SILVER, first) if month <= str(last)}
     return sorted(months)
 
 
@@ -140,7 +151,8 @@ def restate_gold_daily(draft: Draft, today: date, settings: Settings = DEFAULTS)
     if draft.notes.get(_VOLATILITY_NOTE, parameters) != parameters:
         raise ValueError("gold daily was built with other volatility settings and must be rebuilt")
     restatement = Restatement.of(pending_changes(draft, GOLD_DAILY, today))
-    history = restatement.history(checked_rates(draft.read(SILVER), today), settings.volatility_window)
+    as_rates = partial(checked_rates, today=today)
+    history = restatement.history(draft, SILVER, as_rates, settings.volatility_window)
     restatement.store(draft, GOLD_DAILY, gold_daily(history, *parameters))
     _record_gold_daily(draft, today, settings)
     return restatement
@@ -185,6 +197,10 @@ def refresh_gold_monthly(warehouse: Warehouse, today: date) -> DataFrame:
     return changes.monthly_actions(*(v.read(GOLD_MONTHLY, months) for v in (before, after)), restated)
 
 
+def _months_from(version: Version, table: Table, day: date) -> list[str]:
+    return [month for month in version.keys(table) if month >= str(day.replace(day=1))]
+
+
 def _is_restated() -> Column:
     return F.col("rate_date") >= F.col("since")
 

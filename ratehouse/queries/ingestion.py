@@ -38,7 +38,7 @@ def extract_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     landing = data.new_landing_folder()
     delivery = ingest.extract_to_landing(data.provider(), data.tracked(), landing, RUN_AT, FIRST_DATE)
-    return landing.read(delivery.file_names, list(PROVIDER_RATES.columns)).records.drop("file_name")
+    return landing.reader().read(delivery.file_names, list(PROVIDER_RATES.columns)).records.drop("file_name")
 
 
 EXTRACT_TO_LANDING_SQL = with_terms(

@@ -1,51 +1,23 @@
-"""The landing folder: every delivery as a raw CSV file, kept for good.
-
-Spark binds CSV columns by position across all files, but each delivery has its own column order.
-Reading therefore takes two scans: one finds each file's header, the other reads the records by
-position and picks the columns that their file's header names. Both split large files over tasks.
-"""
+"""The landing folder: every delivery as a raw CSV file, kept for good."""
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.functions.text import currency_code, readable_date, readable_rate, trimmed
+from ratehouse.functions.text import currency_code, readable_date, readable_rate
 from ratehouse.settings import FILE_PREFIX
 from ratehouse.sources.location import Location
-from ratehouse.sources.scratch import local_frame, materialize
+from ratehouse.sources.raw_files import CSV_DIALECT, HEADER, RawFileReader
+from ratehouse.sources.scratch import local_frame
 
 FILE_SUFFIX = ".csv"
 
-# The provider's columns and their names in a file's header, in the order of a usual delivery.
-HEADER = {
-    "series_key": "KEY",
-    "freq": "FREQ",
-    "currency": "CURRENCY",
-    "currency_denom": "CURRENCY_DENOM",
-    "exr_type": "EXR_TYPE",
-    "exr_suffix": "EXR_SUFFIX",
-    "time_period": "TIME_PERIOD",
-    "obs_value": "OBS_VALUE",
-}
-NEEDED_COLUMNS = ("currency", "currency_denom", "time_period", "obs_value")
-
-_CSV = {
-    "header": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-_USUAL_MAX_FIELDS = 2_048
-_NOT_BLANK = r"[^\x00-\x20]"
-_HEADER_FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 _LINE_BREAK_SYMBOLS = "\N{SYMBOL FOR LINE FEED}\N{SYMBOL FOR CARRIAGE RETURN}"
 _STAGING_PREFIX = "_staging-"
 
@@ -59,18 +31,6 @@ class Delivery:
     n_rows: int
 
 
-@dataclass(frozen=True)
-class RawFiles:
-    """Some raw files, opened.
-
-    ``headers`` has ``file_name`` and ``complete`` for each file with a header, and ``records`` has
-    ``file_name`` and the wanted columns, as text, for the files whose header is complete.
-    """
-
-    headers: DataFrame
-    records: DataFrame
-
-
 class LandingFolder:
     """A folder of deliveries, by default named ``rates_*.csv``. Files are added to it, never changed."""
 
@@ -89,120 +49,54 @@ class LandingFolder:
         names = [name for name in self.folder.names() if not name.startswith(_STAGING_PREFIX)]
         return local_frame(self.spark, zip(names), "file_name string")
 
-    def read(
-        self, file_names: Sequence[str] | None = None, columns: Sequence[str] = NEEDED_COLUMNS
-    ) -> RawFiles:
-        """Open the named deliveries, or all. Empty and missing fields are null."""
-        chosen = F.lit(True) if file_names is None else F.col("file_name").isin(list(file_names))
-        headers = materialize(self._column_positions(chosen, columns), "headers")
-        layouts = headers.where("complete")
-        last_needed = F.when(F.col("complete"), F.array_max(F.array(*columns)))
-        width, n_commas = headers.agg(F.max(last_needed), F.max("n_commas")).first()
-        fields = [f"field_{position}" for position in range(1, (width or 1) + 1)]
-        # One line with more fields than the reader has room for would fail the scan of all files.
-        room = max(_USUAL_MAX_FIELDS, (n_commas or 0) + 2)
-        reader = self.spark.read.format("csv").options(mode="PERMISSIVE", maxColumns=room, **_CSV)
-        rows = self._scan(reader, dict.fromkeys(fields, "string"), chosen)
-        picked = rows.join(layouts, "file_name").withColumns({name: F.elt(name, *fields) for name in columns})
-        bare = picked.select(*[_without_line_end(F.col(name)).alias(name) for name in columns], "file_name")
-        records = bare.replace("", None, list(columns))
-        return RawFiles(headers.select("file_name", "complete"), records)
+    def reader(self) -> RawFileReader:
+        """A reader of the deliveries that are in the folder now."""
+        return RawFileReader(self.folder, self.pattern)
 
     def land(self, extract: DataFrame, run_at: datetime) -> Delivery:
         """Save provider rows under new names that sort by run time. No rows, no file.
 
-        The files rank as one: where the copies of a currency and day fill several, a greater rate is
-        never in an earlier one. A record is one line, so a line break inside a value is saved as its
-        Unicode symbol.
+        The files are written aside and then renamed, so that no loader ever sees half of one.
         """
-        one_line = [
-            F.translate(name, "\n\r", _LINE_BREAK_SYMBOLS).alias(title)
-            for name, title in HEADER.items()
-        ]
-        order = [
-            currency_code(F.col("currency")),
-            readable_date(F.col("time_period")),
-            readable_rate(F.col("obs_value")),
-            # Lets even identical rows be shared out, in a way that a repeated task reproduces.
-            F.col("origin"),
-        ]
-        saved = Observation()
         staging = self.folder / f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
         stem = f"{self.prefix}{run_at:%Y%m%d_%H%M%S}_x{time.time_ns():x}_"
+        saved = Observation()
         try:
-            (
-                extract.withColumn("origin", F.spark_partition_id())
-                .repartitionByRange(*order)
-                .observe(saved, F.count("*").alias("n_rows"))
-                # With a partition column, a task without rows writes no header-only file.
-                .select(*one_line, F.lit("csv").alias("files"))
-                .write.partitionBy("files")
-                .options(emptyValue="", compression="none", **_CSV)
-                .csv(staging.path)
-            )
-            written = staging / "files=csv"
-            parts = [name for name in written.names() if name.startswith("part-")]
-            parts.sort(key=lambda name: int(name.split("-")[1]))
-            names = tuple(f"{stem}{number:05d}{FILE_SUFFIX}" for number in range(len(parts)))
+            parts = _write_parts(_in_copy_order(extract).observe(saved, F.count("*").alias("n")), staging)
+            names = tuple(f"{stem}{number:06d}{FILE_SUFFIX}" for number in range(len(parts)))
             for part, name in zip(parts, names):
-                (written / part).rename(self.folder / name)
+                part.rename(self.folder / name)
         finally:
             staging.remove()
-        return Delivery(stem, names, saved.get["n_rows"] if names else 0)
+        return Delivery(stem, names, saved.get["n"] if names else 0)
 
-    def _column_positions(self, chosen: Column, columns: Sequence[str]) -> DataFrame:
-        """Per file, where its first line that isn't blank has each column; 0 if nowhere.
 
-        ``n_commas`` is the most that one of its very long lines has, if it has any.
-        """
-        reader = self.spark.read.format("text").option("lineSep", "\n")
-        line = F.col("value")
-        lines = self._scan(reader, {"value": "string"}, chosen).where(line.rlike(_NOT_BLANK))
-        # A line without this title is no usable header, so a file's records all fall into one group.
-        candidate = F.when(F.upper(line).contains(HEADER[columns[-1]]), line).otherwise("")
-        commas = F.when(F.octet_length(line) >= _USUAL_MAX_FIELDS, F.regexp_count(line, F.lit(",")))
-        first_lines = (
-            lines.withColumns({"header": candidate, "number": F.monotonically_increasing_id()})
-            .groupBy("file_name", "split_start", "header")
-            .agg(F.min("number").alias("number"), F.max(commas).alias("n_commas"))
-            .groupBy("file_name")
-            .agg(
-                F.min_by("header", F.struct("split_start", "number")).alias("header"),
-                F.max("n_commas").alias("n_commas"),
-            )
-        )
-        header = F.concat(_without_line_end(F.col("header")), F.lit(","))
-        titles = F.transform(
-            F.regexp_extract_all(header, F.lit(_HEADER_FIELD)),
-            lambda title: F.upper(trimmed(F.btrim(trimmed(title), F.lit('"')))),
-        )
-        positions = [F.array_position("titles", HEADER[c]).cast("int").alias(c) for c in columns]
-        return (
-            first_lines.withColumn("titles", titles)
-            .select("file_name", "n_commas", *positions)
-            .withColumn("complete", F.array_min(F.array(*columns)) > 0)
-        )
-
-    def _scan(self, reader: DataFrameReader, columns: Mapping[str, str], chosen: Column) -> DataFrame:
-        ddl = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        if not self.folder.exists():
-            return local_frame(self.spark, [], f"{ddl}, file_name string, split_start bigint")
-        rows = reader.schema(ddl).option("pathGlobFilter", self.pattern).load(self.folder.path)
-        rows = rows.select(
-            *columns,
-            _scanned_file_name().alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-        )
-        # Spark applies a filter on the file name to its listing, so other files are never opened.
-        return rows.where(chosen)
-
-
-def _scanned_file_name() -> Column:
-    """The base name of the file that a row was read from. Spark reports it URL-encoded."""
-    name = F.col("_metadata.file_name")
-    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
-
-
-def _without_line_end(text: Column) -> Column:
-    """The text without the carriage return that a CRLF line leaves on its last field."""
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _in_copy_order(extract: DataFrame) -> DataFrame:
+    """Partition the rows so that their files rank as one would.
+
+    Where the copies of a currency and day fill several files, a greater rate is never in an earlier
+    one. The source partition comes last: it shares out even identical rows, alike in a repeated task.
+    """
+    return extract.withColumn("origin", F.spark_partition_id()).repartitionByRange(
+        currency_code(F.col("currency")),
+        readable_date(F.col("time_period")),
+        readable_rate(F.col("obs_value")),
+        F.col("origin"),
+    )
+
+
+def _write_parts(rows: DataFrame, folder: Location) -> list[Location]:
+    """Write a headered file per partition that has rows, and return the files in that order."""
+    fields = [_on_one_line(F.col(name)).alias(title) for name, title in HEADER.items()]
+    # With a partition column, a task without rows writes no header-only file.
+    writer = rows.select(*fields, F.lit("csv").alias("files")).write.partitionBy("files")
+    writer.options(emptyValue="", compression="none", **CSV_DIALECT).csv(folder.path)
+    written = folder / "files=csv"
+    names = [name for name in written.names() if name.startswith("part-")]
+    return [written / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
+
+
+def _on_one_line(text: Column) -> Column:
+    """A record is one line, so a line break inside a value is saved as its Unicode symbol."""
+    is_broken = text.contains("\n") | text.contains("\r")
+    return F.when(is_broken, F.translate(text, "\n\r", _LINE_BREAK_SYMBOLS)).otherwise(text)

@@ -59,7 +59,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     A written table, unlike a cache, survives the loss of executors and tells the optimizer its true
-    size, so that a later join broadcasts it only if it is small.
+    size. A later join broadcasts it only if it is small, and can otherwise split a hot key, which
+    Spark won't do when one side comes straight from an aggregate on that key.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,8 +113,8 @@ def _merge_board(draft: Draft, batch: DataFrame, today: date, settings: Settings
     starts = materialize(touched.select("currency", F.lit(today).alias("since")).distinct(), "starts")
 
     # Whichever day has changed, a currency's line rests on its last window of returns alone.
-    rates = checked_rates(draft.read(SILVER), today)
-    history = Restatement(starts, today).history(rates, settings.volatility_window + 1)
+    as_rates = partial(checked_rates, today=today)
+    history = Restatement(starts, today).history(draft, SILVER, as_rates, settings.volatility_window + 1)
     renewed = latest_rows(gold_daily(history, settings.volatility_window, settings.days_per_year))
     unchanged = draft.read(BOARD).join(starts, "currency", "left_anti")
     draft.replace(BOARD, unchanged.unionByName(renewed.select(*BOARD.columns)))
@@ -122,8 +123,8 @@ def _merge_board(draft: Draft, batch: DataFrame, today: date, settings: Settings
 def _merge_alerts(draft: Draft, batch: DataFrame, today: date, limit: float) -> None:
     arrived = draft.merge(_ENDS, first_and_newest(rate_copies(batch)), merge_first_and_newest)
     restatement = Restatement.of(_with_due_days(arrived, draft, _ENDS, today))
-    rates = first_and_final_rates(draft.read(_ENDS), today)
-    history = restatement.history(rates, lead_in=1, counted="final_rate")
+    as_rates = partial(first_and_final_rates, today=today)
+    history = restatement.history(draft, _ENDS, as_rates, lead_in=1, counted="final_rate")
     restatement.store(draft, ALERTS, move_alerts(history, limit))
 
 

@@ -22,6 +22,14 @@ def spark():
     return session
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    """Plan joins as for large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

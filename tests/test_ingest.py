@@ -83,7 +83,21 @@ def test_landed_text_comes_back_unchanged_and_overwrites_nothing(spark, landing,
     first, second = (ingest.extract_to_landing(provider, dollar, landing, NOW, date.min) for _ in range(2))
 
     assert first.n_rows == len(values) and max(first.file_names) < min(second.file_names)
-    assert_same_rows(landing.read(first.file_names, provider.columns).records.drop("file_name"), provider)
+    landed = landing.reader().read(first.file_names, provider.columns)
+    assert_same_rows(landed.records.drop("file_name"), provider)
+
+
+def test_a_line_break_in_a_value_does_not_split_its_record(spark, landing):
+    landing.land(provider_of(spark, [("USD", "2026-10-01", "see\r\nnote")]), NOW)
+    assert rows_of(landing.reader().read().records, "obs_value") == [("see␍␊note",)]
+
+
+def test_a_large_file_is_read_by_several_tasks_under_its_one_header(landing):
+    deliver(landing, "rates_large.csv", *[f"USD,2026-10-01,{number}" for number in range(60_000)])
+    records = landing.reader().read().records.withColumn("task", F.spark_partition_id())
+
+    assert records.select("task").distinct().count() > 1
+    assert records.count() == records.select("obs_value").distinct().count() == 60_000
 
 
 def test_a_hot_day_is_landed_in_several_files_and_its_greatest_rate_still_wins(spark, landing, warehouse):

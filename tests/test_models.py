@@ -14,7 +14,7 @@ from ratehouse.models import baskets, clusters, corrections, factors, forecast,
 from ratehouse.operators.gold import gold_daily
 from ratehouse.operators.profiles import return_profiles
 from ratehouse.operators.silver import rate_copies
-from ratehouse.queries import modelling
+from ratehouse.queries import modelling, risk
 from ratehouse.queries.dataset import Dataset
 from ratehouse.queries.terms import USABLE, with_terms
 from tests.comparing import assert_same_rows, run_sql
@@ -93,6 +93,15 @@ def test_factors_are_the_leading_singular_vectors(spark, awkward_dir, returns):
     np.testing.assert_allclose(shares, strengths[:3] ** 2 / taking_part.shape[1])
 
 
+def test_the_closest_peer_has_the_greatest_cosine(spark, awkward_dir, returns):
+    taking_part = returns.loc[:, (returns.count() >= 60) & returns.any()].fillna(0)
+    units = taking_part / np.linalg.norm(taking_part, axis=0)
+    best = (units.T @ units - 2 * np.eye(units.shape[1])).max()
+
+    found = risk.approx_closest_peer(spark, awkward_dir)
+    assert dict(rows_of(found, "currency", "similarity")) == pytest.approx(best.to_dict())
+
+
 def test_two_currencies_have_no_three_factors(spark):
     rows = series_of(spark, "log_return", USD=[0.01] * 60, GBP=[0.02] * 60)
     assert factors.common_factors(return_profiles(rows)).isEmpty()
@@ -126,17 +135,26 @@ def test_each_of_few_distinct_points_gets_its_own_cluster(spark, n_distinct):
 
 def test_regimes_date_a_peg_breaking(spark):
     noise = np.random.default_rng(11).normal(0, 0.005, size=(2, 300))
-    rows = series_of(spark, "log_return", PEG=[0] * 200 + list(noise[0, 200:]), FREE=noise[1], STILL=[0] * 70)
+    rows = series_of(spark, "log_return", PEG=[0] * 200 + list(noise[0, 200:]), FREE=noise[1], FIX=[0] * 440)
 
     spells = regimes.volatility_regimes(rows)
     assert rows_of(spells, "currency", "spell", "regime", "first_date", "n_returns") == [
+        ("FIX", 1, "steady", nth_day(0), 440),
         ("FREE", 1, "steady", nth_day(0), 300),
         ("PEG", 1, "calm", nth_day(0), 200),
         ("PEG", 2, "turbulent", nth_day(200), 100),
-        ("STILL", 1, "steady", nth_day(0), 70),
     ]
 
 
+def test_spells_cover_every_return_and_the_turbulent_ones_move_more(spark, awkward_dir, returns):
+    spells = modelling.volatility_regimes(spark, awkward_dir).toPandas()
+
+    counts = returns.count()
+    assert spells.groupby("currency")["n_returns"].sum().to_dict() == counts[counts >= 60].to_dict()
+    by_regime = spells.pivot_table("volatility", "currency", "regime")[["calm", "turbulent"]].dropna()
+    assert len(by_regime) > 0 and (by_regime["turbulent"] > by_regime["calm"]).all()
+
+
 def test_the_forecast_beats_unchanged_volatility_and_never_looks_ahead(spark, awkward_dir):
     rates, test_from = Dataset(spark, awkward_dir).stored_rates(), date(2026, 7, 1)
     result = forecast.forecast_volatility(gold_daily(rates), test_from)

@@ -52,7 +52,7 @@ def test_each_task_passes_on_only_its_own_top_movers(data, plan_of):
 def test_files_that_are_not_asked_for_are_never_opened(landing):
     for name in ("rates_new.csv", "rates_old.csv"):
         deliver(landing, name, "USD,2026-10-01,1")
-    records = landing.read(["rates_new.csv"]).records
+    records = landing.reader().read(["rates_new.csv"]).records
 
     (landing.folder / "rates_old.csv").rename(landing.folder / "archived")
     assert records.count() == 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -68,6 +70,11 @@ def test_peers_are_nearly_the_best_and_their_similarity_is_true(profiles, vector
     assert np.mean((best - found)[best >= 0.9] <= 0.02) >= 0.95
 
 
+def test_the_tiles_of_one_bucket_go_to_different_tasks(profiles, without_broadcasts, capsys):
+    similarity.closest_peers(profiles, tile_size=60).explain()
+    assert re.search(r"Exchange hashpartitioning\(bucket\S+ low\S+ high", capsys.readouterr().out)
+
+
 def test_hashing_sets_in_only_where_it_saves_work():
     assert similarity.hashing_plan(5, 0.95, 1e-12) == (1, 0)
     assert similarity.hashing_plan(10**6, 0.95, 0) == (1, 0)
