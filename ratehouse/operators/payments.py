@@ -128,7 +128,7 @@ def rates_known_at(
     """Per currency and ``booked_at``, the booking rate by the copies loaded up to that instant.
 
     A booking day can use the rates of itself and the days before it, one column per age. Each
-    change of a rate is an event in one column of each day that it may serve.
+    change of a rate is an event in one column of each day with bookings that it may serve.
     """
     ages = range(max_age_days + 1)
     load_date = F.col("loaded_at").cast("date")
@@ -140,16 +140,16 @@ def rates_known_at(
         # A null would mean "no event", but an unreadable copy is one: it takes the rate away.
         F.coalesce("units_per_eur", F.lit(math.nan)).alias("rate"),
     )
-    events = (
-        materialize(changes, "rate-changes")
-        .withColumn("age", F.explode(F.lit(list(ages))))
+    serving = (
+        changes.withColumn("age", F.explode(F.lit(list(ages))))
         .withColumn("booking_date", F.date_add("rate_date", "age"))
         .where(load_date <= F.col("booking_date"))
-        .select(
-            *_BOOKING_KEY,
-            F.col("loaded_at").alias("booked_at"),
-            *[F.when(F.col("age") == age, F.col("rate")).alias(f"aged_{age}") for age in ages],
-        )
+        .join(bookings.select(*_BOOKING_KEY).distinct(), _BOOKING_KEY, "left_semi")
+    )
+    events = materialize(serving, "rate-changes").select(
+        *_BOOKING_KEY,
+        F.col("loaded_at").alias("booked_at"),
+        *[F.when(F.col("age") == age, F.col("rate")).alias(f"aged_{age}") for age in ages],
     )
     youngest = F.coalesce(*[F.when(is_usable(F.col(f"aged_{age}")), age) for age in ages])
     return as_of_join(bookings, events, _BOOKING_KEY, "booked_at").select(
@@ -165,6 +165,7 @@ def restatements(
 ) -> DataFrame:
     """Each foreign payment's rate as known when booked and as it stands, and the euros between."""
     bookings = distinct_payments(payments.where(is_complete())).where(F.col("currency") != EURO)
+    bookings = materialize(bookings.drop("account_id"), "bookings")
     known = rates_known_at(bookings, copies.where(F.col("rate_date") <= today), max_age_days)
     final = with_booking_rate(bookings, checked_rates(newest_copies(copies), today), max_age_days)
     difference = in_euros("amount", "units_per_eur") - in_euros("amount", "known_rate")

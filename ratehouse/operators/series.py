@@ -107,8 +107,10 @@ def period_summaries(rates: DataFrame, grains: Sequence[str] = GRAINS) -> DataFr
         F.struct(F.lit(grain).alias("grain"), F.trunc("rate_date", grain).alias("period_start"))
         for grain in grains
     ]
+    # A task seldom holds two days of one span, so summing first would only shuffle more and wider rows.
     return (
-        rates.select("*", F.inline(F.array(*spans)))
+        rates.repartition("currency")
+        .select("*", F.inline(F.array(*spans)))
         .groupBy("grain", "currency", "period_start")
         .agg(
             F.count("*").alias("n_days"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from itertools import batched
@@ -64,12 +63,23 @@ def load_new_files(
 
     ``candidates`` has the ``file_name`` values to consider, by default all in the folder.
     """
+    version = bronze.create().number
     names = landing.listing() if candidates is None else candidates
     deliveries = names.where(landing.is_delivery(F.col("file_name")))
     waiting = deliveries.join(bronze.settled_files(), "file_name", "left_anti")
     # In name order, so that a load resumed later cannot make an older file the newer copy.
     in_order = (row.file_name for row in waiting.orderBy("file_name").toLocalIterator())
-    load_ids, unusable = _load(landing, bronze, loaded_at, batched(in_order, files_per_load))
+
+    reader = landing.reader()
+    load_ids, unusable = [], []
+    for file_names in batched(in_order, files_per_load):
+        raw = reader.read(file_names)
+        usable = {row.file_name for row in raw.headers.where("complete").collect()}
+        unusable += [name for name in file_names if name not in usable]
+        if usable:
+            load_ids.append(bronze.append(raw.records, loaded_at, after=version + len(load_ids)))
+    for name in unusable:
+        log.warning("%s lacks a needed column and was not loaded", name)
 
     added = F.sum(F.when(F.col("load_id").isin(load_ids), F.col("n_rows")))
     rows_added, total_rows = (n or 0 for n in bronze.ledger().agg(added, F.sum("n_rows")).first())
@@ -109,20 +119,3 @@ def ingest_from(
     loaded_at = max(run_at, last_load + timedelta(microseconds=1)) if last_load else run_at
     delivery = extract_to_landing(provider, tracked, landing, run_at, start)
     return IngestReport(start, delivery, load_new_files(landing, bronze, loaded_at))
-
-
-def _load(
-    landing: LandingFolder, bronze: Bronze, loaded_at: datetime, groups: Iterable[tuple[str, ...]]
-) -> tuple[list[str], list[str]]:
-    bronze.create()
-    reader = landing.reader()
-    load_ids, unusable = [], []
-    for file_names in groups:
-        raw = reader.read(file_names)
-        usable = {row.file_name for row in raw.headers.where("complete").collect()}
-        unusable += [name for name in file_names if name not in usable]
-        if usable:
-            load_ids.append(bronze.append(raw.records, loaded_at))
-    for name in unusable:
-        log.warning("%s lacks a needed column and was not loaded", name)
-    return load_ids, unusable

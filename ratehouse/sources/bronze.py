@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ratehouse.functions.clock import instant
 from ratehouse.functions.text import readable_date
 from ratehouse.schemas import BRONZE, Table
-from ratehouse.sources.store import Draft, TableStore
+from ratehouse.sources.location import Location
+from ratehouse.sources.store import Draft, TableStore, Version
 
 LEDGER = Table(
     "loaded_files",
@@ -37,11 +38,10 @@ class Bronze:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.store = TableStore(spark, path)
 
-    def create(self) -> None:
-        """Commit an empty table, unless there is a table already."""
+    def create(self) -> Version:
+        """Commit an empty table, unless there is a table already; return its present version."""
         version = self.store.latest()
-        if version.number == 0:
-            version.draft().commit()
+        return version if version.number else version.draft().commit()
 
     def load_ids(self) -> set[str]:
         """The loads that make up the table. A load never changes; a rewritten one gets a new id."""
@@ -67,18 +67,23 @@ class Bronze:
     def last_loaded_at(self) -> datetime | None:
         return self.ledger().agg(F.max("loaded_at")).first()[0]
 
-    def append(self, records: DataFrame, loaded_at: datetime) -> str:
-        """Add raw records, stamped with their ``file_name`` and the time; return the load's id."""
-        stamped = records.withColumns(
-            {"_source_file": F.col("file_name"), "_loaded_at": instant(loaded_at)}
-        )
-        draft = self.store.latest().draft()
+    def append(self, records: DataFrame, loaded_at: datetime, after: int | None = None) -> str:
+        """Add raw records, stamped with their ``file_name`` and the time; return the load's id.
+
+        ``after`` is the version in which the files were found to be new. If another writer has
+        followed it, perhaps with the same files, this load is refused.
+        """
+        stamped = records.withColumns({"_source_file": F.col("file_name"), "_loaded_at": instant(loaded_at)})
+        draft = (self.store.latest() if after is None else self.store.version(after)).draft()
         return _commit_load(draft, draft.append(BRONZE, stamped))
 
-    def adopt(self, path: str) -> str:
-        """Take in an existing Parquet table of bronze rows where it lies; return the load's id."""
-        draft = self.store.latest().draft()
-        return _commit_load(draft, draft.attach(BRONZE, path))
+    def adopt(self, path: str) -> None:
+        """Take in an existing Parquet table of bronze rows where it lies, once however often asked."""
+        draft, uri = self.store.latest().draft(), Location(self.store.spark, path).uri()
+        adopted = draft.notes.setdefault("adopted", [])
+        if uri not in adopted:
+            adopted.append(uri)
+            _commit_load(draft, draft.attach(BRONZE, uri))
 
     def remove(self, files: DataFrame) -> int:
         """Drop the rows of each ``file_name`` and return their number.

@@ -34,11 +34,18 @@ NEEDED_COLUMNS = ("currency", "currency_denom", "time_period", "obs_value")
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    # No line holds this character. The default, NUL, would be dropped before a quote.
+    "charToEscapeQuoteEscaping": "\n",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# On a mounted folder, Hadoop's search for a checksum file fails if the name has a colon.
+_NO_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _USUAL_MAX_FIELDS = 2_048
 _NOT_BLANK = r"[^\x00-\x20]"
 _HEADER_FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
@@ -98,7 +105,8 @@ class RawFileReader:
         spark, ddl = self._folder.spark, ", ".join(f"{name} string" for name in columns)
         if not self._folder.exists():
             return local_frame(spark, [], f"{ddl}, file_name string, split_start bigint")
-        rows = spark.read.load(self._folder.path, file_format, ddl, pathGlobFilter=self._pattern, **options)
+        reader = spark.read.options(pathGlobFilter=self._pattern, **_NO_CHECKSUMS, **options)
+        rows = reader.load(self._folder.path, file_format, ddl)
         split_start = F.col("_metadata.file_block_start")
         return rows.withColumns({"file_name": _file_name(), "split_start": split_start})
 

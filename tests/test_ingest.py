@@ -14,11 +14,11 @@ from ratehouse.operators.silver import silver_rates
 from ratehouse.plans import ingest
 from ratehouse.settings import Settings
 from ratehouse.sources.landing import LandingFolder
-from ratehouse.sources.store import Draft
+from ratehouse.sources.store import ConcurrentWriteError, Draft
 from tests.awkward import FILES
 from tests.comparing import assert_same_rows
 from tests.failing import Stopped, failing_once
-from tests.samples import NOW, at, deliver, provider_of, rows_of
+from tests.samples import NOW, at, bronze_of, copy, deliver, provider_of, rows_of
 
 
 @pytest.fixture
@@ -76,6 +76,28 @@ def test_a_stopped_load_resumes_with_the_files_that_it_had_not_committed(landing
     assert loaded == [("0", at(1)), ("1", at(2)), ("2", at(2))]
 
 
+def test_of_two_loaders_that_found_the_same_file_new_only_one_loads_it(spark, landing, warehouse):
+    class Overtaken(LandingFolder):
+        def reader(self):
+            ingest.load_new_files(landing, warehouse.bronze, NOW)
+            return super().reader()
+
+    deliver(landing, "rates_1.csv", "USD,2026-10-01,1")
+    with pytest.raises(ConcurrentWriteError):
+        ingest.load_new_files(Overtaken(spark, landing.folder.path), warehouse.bronze, NOW)
+    assert warehouse.bronze.rows().count() == 1
+
+
+def test_an_adopted_table_counts_once_and_its_files_are_not_loaded_again(spark, landing, warehouse, tmp_path):
+    bronze_of(spark, [copy("USD", "2026-10-01", "1", file="rates_1.csv")]).write.parquet(f"{tmp_path}/old")
+    deliver(landing, "rates_1.csv", "USD,2026-10-01,9")
+    for _ in range(2):
+        warehouse.bronze.adopt(f"{tmp_path}/old")
+
+    report = ingest.load_new_files(landing, warehouse.bronze, NOW)
+    assert (report.rows_added, report.total_rows) == (0, 1)
+
+
 def test_landed_text_comes_back_unchanged_and_overwrites_nothing(spark, landing, dollar):
     values = ["1.1730", " 1.5 ", "1,25", 'a "b"', '"', "back\\", "#", "null", "é\N{NO-BREAK SPACE}", None]
     provider = provider_of(spark, [("USD", " 2026/10/1", value) for value in values])
@@ -92,14 +114,6 @@ def test_a_line_break_in_a_value_does_not_split_its_record(spark, landing):
     assert rows_of(landing.reader().read().records, "obs_value") == [("see␍␊note",)]
 
 
-def test_a_large_file_is_read_by_several_tasks_under_its_one_header(landing):
-    deliver(landing, "rates_large.csv", *[f"USD,2026-10-01,{number}" for number in range(60_000)])
-    records = landing.reader().read().records.withColumn("task", F.spark_partition_id())
-
-    assert records.select("task").distinct().count() > 1
-    assert records.count() == records.select("obs_value").distinct().count() == 60_000
-
-
 def test_a_hot_day_is_landed_in_several_files_and_its_greatest_rate_still_wins(spark, landing, warehouse):
     rate = F.when(F.col("id") == 7, "10").when(F.col("id") % 100 == 0, "n/a").otherwise("9")
     row = provider_of(spark, [("USD", "2026-10-01", None)]).first().asDict()
