@@ -79,7 +79,7 @@ def quarantine(call: Call) -> None:
 
 def history(call: Call) -> None:
     """Store every version of every rate with the time in which it was current."""
-    call.warehouse.publish(RATE_HISTORY, revisions.revision_history(call.copies))
+    call.warehouse.publish(RATE_HISTORY, revisions.revision_history(call.bronze))
 
 
 def backfill(call: Call) -> None:

@@ -82,7 +82,7 @@ _QUALITY: dict[str, Report] = {
     "gaps": ("missed publication days", lambda c: series.publication_gaps(c.gold.daily, c.closing_days)),
     "frozen": ("runs in which a rate stands still", lambda c: series.frozen_runs(c.gold.daily)),
     "triangles": ("quotes that contradict the euro rates", lambda c: diagnosis.triangle_gaps(_quotes(c))),
-    "delays": ("how late corrections arrive", lambda c: revisions.correction_delays(c.copies)),
+    "delays": ("how late corrections arrive", lambda c: revisions.correction_delays(c.bronze)),
     "redelivery": ("rows and distinct rates per load day", lambda c: sketches.bronze_profile(c.bronze)),
 }
 
@@ -100,7 +100,7 @@ _CONVERSION: dict[str, Report] = {
     ),
     "restatements": (
         "payments at the rate known when booked, and as it stands",
-        lambda c: payments.restatements(c.payments, c.copies, c.today()),
+        lambda c: payments.restatements(c.payments, c.bronze, c.today()),
     ),
     "positions": (
         "gains on each account's foreign holdings",

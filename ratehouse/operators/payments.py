@@ -12,9 +12,9 @@ from ratehouse.functions.clock import month_of
 from ratehouse.functions.rates import is_usable
 from ratehouse.functions.text import currency_code
 from ratehouse.operators.ordering import as_of_join
-from ratehouse.operators.revisions import rate_changes
+from ratehouse.operators.revisions import load_time_slices, rate_changes
 from ratehouse.operators.series import carried_forward
-from ratehouse.operators.silver import checked_rates, newest_copies
+from ratehouse.operators.silver import checked_rates, rate_copies, silver_rates
 from ratehouse.settings import ERROR_AFTER_DAYS, EURO
 from ratehouse.sources.scratch import materialize
 
@@ -123,7 +123,7 @@ def revalue_positions(
 
 
 def rates_known_at(
-    bookings: DataFrame, copies: DataFrame, max_age_days: int = ERROR_AFTER_DAYS
+    bookings: DataFrame, bronze: DataFrame, today: date, max_age_days: int = ERROR_AFTER_DAYS
 ) -> DataFrame:
     """Per currency and ``booked_at``, the booking rate by the copies loaded up to that instant.
 
@@ -132,8 +132,9 @@ def rates_known_at(
     """
     ages = range(max_age_days + 1)
     load_date = F.col("loaded_at").cast("date")
+    copies = rate_copies(bronze).where(F.col("rate_date") <= today)
     in_time = copies.where(F.datediff(load_date, "rate_date") <= max_age_days)
-    changes = rate_changes(in_time).select(
+    changes = rate_changes(in_time, load_time_slices(bronze)).select(
         "currency",
         "rate_date",
         "loaded_at",
@@ -161,13 +162,13 @@ def rates_known_at(
 
 
 def restatements(
-    payments: DataFrame, copies: DataFrame, today: date, max_age_days: int = ERROR_AFTER_DAYS
+    payments: DataFrame, bronze: DataFrame, today: date, max_age_days: int = ERROR_AFTER_DAYS
 ) -> DataFrame:
     """Each foreign payment's rate as known when booked and as it stands, and the euros between."""
     bookings = distinct_payments(payments.where(is_complete())).where(F.col("currency") != EURO)
     bookings = materialize(bookings.drop("account_id"), "bookings")
-    known = rates_known_at(bookings, copies.where(F.col("rate_date") <= today), max_age_days)
-    final = with_booking_rate(bookings, checked_rates(newest_copies(copies), today), max_age_days)
+    known = rates_known_at(bookings, bronze, today, max_age_days)
+    final = with_booking_rate(bookings, checked_rates(silver_rates(bronze), today), max_age_days)
     difference = in_euros("amount", "units_per_eur") - in_euros("amount", "known_rate")
     return final.join(known, ["currency", "booked_at"], "left").select(
         "payment_id",

@@ -59,7 +59,7 @@ FROM totals LEFT JOIN monthly USING (month, currency)
 def payments_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate that the warehouse held when each payment was booked, and what later loads restate."""
     data = Dataset(spark, data_dir)
-    return payments.restatements(data.read(PAYMENTS), data.copies(), TODAY)
+    return payments.restatements(data.read(PAYMENTS), data.bronze(), TODAY)
 
 
 PAYMENTS_AS_KNOWN_SQL = with_terms(f"""{RATED_PAYMENTS},

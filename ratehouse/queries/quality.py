@@ -196,7 +196,7 @@ WHERE rate_date >= '{FIRST_DATE}' AND source_rate IS DISTINCT FROM silver_rate
 def rate_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table: every version of every rate and the time in which it was current."""
     data = Dataset(spark, data_dir)
-    return data.new_warehouse().publish(RATE_HISTORY, revisions.revision_history(data.copies()))
+    return data.new_warehouse().publish(RATE_HISTORY, revisions.revision_history(data.bronze()))
 
 
 _BY_LOAD = "PARTITION BY currency, rate_date ORDER BY loaded_at"
@@ -217,7 +217,7 @@ FROM changes
 
 def correction_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after a rate's day its corrections arrive, to size the lookback by."""
-    return revisions.correction_delays(Dataset(spark, data_dir).copies())
+    return revisions.correction_delays(Dataset(spark, data_dir).bronze())
 
 
 CORRECTION_DELAY_PROFILE_SQL = with_terms(f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ratehouse.operators import ordering, payments, revisions
-from ratehouse.operators.silver import checked_rates, rate_copies, silver_rates
+from ratehouse.operators.silver import checked_rates, silver_rates
 from ratehouse.schemas import PAYMENTS
 from ratehouse.sources.scratch import local_frame
 from tests.comparing import assert_same_rows
@@ -21,7 +22,7 @@ TEN = Decimal(10)
 
 
 def random_events(seed, n_instants):
-    """Events of two keys within a quarter of an hour, so that slices hold none, one or many."""
+    """Events of a frequent and a rare key, so that a key has none, one or many in a slice."""
     draw = random.Random(seed)
     return [
         (key, at(1) + timedelta(seconds=10 * step), draw.choice([None, 1.0, 2.0, 3.0]))
@@ -41,13 +42,22 @@ def test_positions_run_on_across_partitions(spark):
     assert numbered.where(F.col("position") + F.col("value") == 300_000).count() == 300_000
 
 
+@pytest.mark.parametrize("step", [timedelta(microseconds=1), timedelta(hours=5)], ids=["dense", "sparse"])
+def test_slices_share_a_group_out_in_order_whatever_its_spacing(spark, step):
+    times = local_frame(spark, [(at(1) + number * step,) for number in range(4000)], "time timestamp_ntz")
+    numbers = [number for _, number in rows_of(ordering.TimeSlices(times, "time").assign(times, "time"))]
+    assert numbers == sorted(numbers) and max(Counter(numbers).values()) < 800
+
+
 def test_sliced_windows_equal_plain_ones(events):
     whole = Window.partitionBy("key").orderBy("time")
+    slices = ordering.TimeSlices(events, "time")
 
-    sliced = ordering.with_previous(events, ["key"], "time", "value")
-    assert rows_of(sliced) == rows_of(events.withColumn("previous", F.lag(F.struct("value")).over(whole)))
+    changes = ordering.value_changes(events, ["key"], "time", "value", slices)
+    lagged = events.withColumn("previous", F.lag(F.struct("value")).over(whole))
+    assert rows_of(changes) == [row for row in rows_of(lagged) if row[3] != (row[2],)]
     plain = {"sequence": F.row_number().over(whole).cast("long"), "next_time": F.lead("time").over(whole)}
-    assert_same_rows(ordering.with_sequence(events, ["key"], "time"), events.withColumns(plain))
+    assert_same_rows(ordering.with_sequence(events, ["key"], "time", slices), events.withColumns(plain))
 
 
 def test_as_of_join_finds_the_latest_value_up_to_the_instant(spark, events):
@@ -66,7 +76,7 @@ def test_a_version_lasts_until_another_rate_is_loaded(spark):
     loads = enumerate(["1.5", "1.50", "n/a", "?", "NaN", "nan", "1.5"], start=1)
     bronze = bronze_of(spark, [copy("USD", "2026-10-01", rate, at(day)) for day, rate in loads])
 
-    history = revisions.revision_history(rate_copies(bronze))
+    history = revisions.revision_history(bronze)
     spans = [(1, at(1), at(3)), (2, at(3), at(5)), (3, at(5), at(7)), (4, at(7), None)]
     assert rows_of(history, "version", "valid_from", "valid_to") == spans
 
@@ -97,7 +107,7 @@ def test_a_booking_sees_only_what_was_loaded_by_then(spark):
     times = [at(1, 16), at(2, 16), at(2), at(3)]
     rows = local_frame(spark, [(n, 1, time, "USD", TEN) for n, time in enumerate(times)], PAYMENTS.ddl)
 
-    result = payments.restatements(rows, rate_copies(bronze_of(spark, bronze)), TODAY)
+    result = payments.restatements(rows, bronze_of(spark, bronze), TODAY)
     assert rows_of(result.drop("currency")) == [
         (0, None, None, 1, None),
         (1, date(2026, 10, 1), 1, 5, -8),
