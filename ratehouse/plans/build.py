@@ -77,7 +77,7 @@ class BuildRefusedError(RuntimeError):
 
 
 def require_fresh(mark: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> str:
-    """Judge a high-water mark: return ``pass`` or ``warn``, or raise ``BuildRefusedError``."""
+    """Check a high-water mark's age: return ``pass`` or ``warn``, or raise ``BuildRefusedError``."""
     result = checks.freshness(mark, [as_of], settings.warn_after_days, settings.error_after_days).first()
     level = _LOG_LEVELS.get(result.status, logging.ERROR)
     log.log(level, "freshness: %s, the newest rate is of %s", result.status, result.newest_date)

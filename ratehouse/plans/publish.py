@@ -15,7 +15,7 @@ from ratehouse.operators.ordering import with_position
 from ratehouse.plans.concurrency import run_together
 from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, Table
 from ratehouse.sources.scratch import local_frame
-from ratehouse.sources.store import TableStore
+from ratehouse.sources.store import Draft, TableStore
 from ratehouse.sources.warehouse import Gold, Snapshot
 
 log = logging.getLogger(__name__)
@@ -40,24 +40,17 @@ FRAMES = {
 def export_snapshot(gold: Gold, snapshot: Snapshot, rows_per_file: int = ROWS_PER_FILE) -> dict[str, int]:
     """Replace the snapshot by both gold tables, sorted on all columns; return the rows of each.
 
-    Files are cut by the calendar and not at Spark's sampled range bounds, so the same gold always
-    gives the same files.
+    A month whose rows are the same as at the last export keeps its very files. Writing it again would
+    cost a sort, and Parquet's footer can differ from one process to the next.
     """
     draft = snapshot.latest().draft()
-
-    def export(table: Table, rows: DataFrame) -> tuple[str, int]:
-        day = next(iter(table.columns))
-        sizes = rows.groupBy(day).count().agg(F.sum("count"), F.max("count")).first()
-        n_rows, rows_per_day = (size or 0 for size in sizes)
-        draft.replace_sorted(table, _with_file(rows, day, rows_per_day, rows_per_file), "file")
-        log.info("exported %d rows of %s", n_rows, table.name)
-        return table.name, n_rows
-
-    counts = run_together(
-        snapshot.spark, partial(export, GOLD_DAILY, gold.daily), partial(export, GOLD_MONTHLY, gold.monthly)
+    n_daily, n_monthly = run_together(
+        snapshot.spark,
+        partial(_export_table, draft, GOLD_DAILY, gold.daily, rows_per_file),
+        partial(_export_table, draft, GOLD_MONTHLY, gold.monthly, rows_per_file),
     )
     draft.commit()
-    return dict(counts)
+    return {GOLD_DAILY.name: n_daily, GOLD_MONTHLY.name: n_monthly}
 
 
 def refresh_dashboard(gold: Gold, output: TableStore) -> DataFrame:
@@ -84,6 +77,31 @@ def refresh_dashboard(gold: Gold, output: TableStore) -> DataFrame:
     return expected.join(contents, ["period", "frame"], "left").fillna(0)
 
 
+def _export_table(draft: Draft, table: Table, rows: DataFrame, rows_per_file: int) -> int:
+    """Write the months of a gold table whose digest has changed, and return the number of all its rows."""
+    day = next(iter(table.columns))
+    months = (
+        rows.groupBy(day)
+        .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*table.columns)).alias("digest"))
+        .groupBy(month_of(F.col(day)).cast("string").alias("month"))
+        .agg(F.sum("n").alias("n_rows"), F.max("n").alias("per_day"), F.bit_xor("digest").alias("digest"))
+        .collect()
+    )
+    note = f"{table.name}_digests"
+    digests = {row.month: f"{row.n_rows}:{row.digest}:{rows_per_file}" for row in months}
+    changed = sorted({month for month, _ in digests.items() ^ draft.notes.get(note, {}).items()})
+
+    fresh = rows.where(month_of(F.col(day)).isin([F.lit(month).cast("date") for month in changed]))
+    rows_per_day = max((row.per_day for row in months), default=0)
+    outdated = {key for key in draft.keys(table) if f"{key[:7]}-01" in changed}
+    draft.replace_sorted(table, _with_file(fresh, day, rows_per_day, rows_per_file), "file", outdated)
+    draft.notes[note] = digests
+
+    n_rows = sum(row.n_rows for row in months)
+    log.info("the snapshot has %d rows of %s; %d months changed", n_rows, table.name, len(changed))
+    return n_rows
+
+
 def _with_file(rows: DataFrame, day: str, rows_per_day: int, rows_per_file: int) -> DataFrame:
     """Add ``file``, which rises with day and currency: days of one month, or a part of one day."""
     if days_per_file := min(rows_per_file // max(rows_per_day, 1), 31):

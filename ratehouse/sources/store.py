@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.schemas import Table
 from ratehouse.sources.location import Location
-from ratehouse.sources.scratch import local_frame, materialize, parquet_writer
+from ratehouse.sources.scratch import local_frame, materialize
 
 _PART = "part"
 # Enough that two months seldom share one, whatever the session's number of shuffle partitions.
@@ -112,14 +112,7 @@ class Draft(Version):
 
     def replace(self, table: Table, rows: DataFrame, keys: Collection[str] | None = None) -> None:
         """Replace the whole table, or only the parts with these keys; the rows may add new parts."""
-        written = self._write(table, rows)
-        if keys is None:
-            self.parts[table.name] = written
-            return
-        kept = {key: path for key, path in self.parts.get(table.name, {}).items() if key not in keys}
-        if kept.keys() & written.keys():
-            raise ValueError(f"some rows belong to parts of {table.name} that are being kept")
-        self.parts[table.name] = kept | written
+        self._swap(table, self._write(table, rows), keys)
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Fold rows with distinct keys into the parts that they touch, and return them as computed.
@@ -134,12 +127,12 @@ class Draft(Version):
         self.replace(table, combine(self.read(table, keys).unionByName(rows)), keys)
         return rows
 
-    def replace_sorted(self, table: Table, rows: DataFrame, file_key: str) -> None:
-        """Replace the table by one file per value of ``file_key``, each sorted on all columns."""
+    def replace_sorted(self, table: Table, rows: DataFrame, file_key: str, keys: Collection[str]) -> None:
+        """Replace the parts with these keys by one file per ``file_key``, each sorted on all columns."""
         order = [F.asc_nulls_last(name) for name in table.columns]
         keyed = rows.select(*table.columns, F.col(file_key).alias(_PART))
         arranged = keyed.repartition(_PART).sortWithinPartitions(_PART, *order)
-        self.parts[table.name] = self._write_parts(table, arranged)
+        self._swap(table, self._write_parts(table, arranged), keys)
 
     def append(self, table: Table, rows: DataFrame) -> str:
         """Add the rows to an unpartitioned table as a new part, and return its key."""
@@ -177,6 +170,13 @@ class Draft(Version):
             ) from error
         return Version(self.store, self.number, self.parts, self.notes)
 
+    def _swap(self, table: Table, written: dict[str, str], keys: Collection[str] | None) -> None:
+        present = {} if keys is None else self.parts.get(table.name, {})
+        kept = {key: path for key, path in present.items() if key not in keys}
+        if kept.keys() & written.keys():
+            raise ValueError(f"some rows belong to parts of {table.name} that are being kept")
+        self.parts[table.name] = kept | written
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         rows = rows.select(*table.columns)
         if table.partition:
@@ -186,13 +186,13 @@ class Draft(Version):
                 keyed = keyed.hint("rebalance", _PART_BUCKETS, _PART)
             return self._write_parts(table, keyed)
         key = uuid.uuid4().hex
-        parquet_writer(rows).save((self.store.root / table.name / key).path)
+        rows.write.parquet((self.store.root / table.name / key).path)
         return {key: f"{table.name}/{key}"}
 
     def _write_parts(self, table: Table, keyed: DataFrame) -> dict[str, str]:
         folder = f"{table.name}/{uuid.uuid4().hex}"
         target = self.store.root / folder
-        parquet_writer(keyed).partitionBy(_PART).save(target.path)
+        keyed.write.partitionBy(_PART).parquet(target.path)
         names = [name for name in target.names() if name.startswith(f"{_PART}=")]
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 

@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ratehouse.plans.build import replace_gold
 from ratehouse.plans.publish import CHART_FRAMES, export_snapshot, refresh_dashboard
 from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY
 from ratehouse.sources.store import TableStore
 from ratehouse.sources.warehouse import Gold, NoGoldError, NotAQueryError, Snapshot, Warehouse, open_gold
+from tests.comparing import assert_same_rows
 from tests.samples import rows_of, series_of
 
 
@@ -32,22 +34,40 @@ def files_of(snapshot, table):
 
 
 @pytest.mark.parametrize("rows_per_file", [1000, 10, 2])
-def test_an_export_is_sorted_bounded_and_the_same_byte_for_byte(built, snapshot, rows_per_file):
+def test_an_export_is_sorted_bounded_and_the_same_byte_for_byte(spark, built, snapshot, rows_per_file):
     gold = built.gold()
     assert export_snapshot(gold, snapshot, rows_per_file) == {"gold_daily": 20, "gold_monthly": 10}
     first = [files_of(snapshot, table) for table in (GOLD_DAILY, GOLD_MONTHLY)]
 
     rearranged = Gold(gold.source, gold.daily.repartition(3), gold.monthly.repartition(5))
-    export_snapshot(rearranged, snapshot, rows_per_file)
+    elsewhere = Snapshot(spark, f"{snapshot.root.path}-elsewhere")
+    export_snapshot(rearranged, elsewhere, rows_per_file)
 
     for table, rows, earlier in zip((GOLD_DAILY, GOLD_MONTHLY), (gold.daily, gold.monthly), first):
-        files = files_of(snapshot, table)
+        files = files_of(elsewhere, table)
         assert [file.read_bytes() for file in files] == [file.read_bytes() for file in earlier]
         contents = [pq.ParquetFile(file).read().to_pylist() for file in files]
         assert max(map(len, contents)) <= rows_per_file
         assert [tuple(row.values()) for content in contents for row in content] == rows_of(rows)
 
 
+def test_only_the_months_that_changed_are_exported_again(built, snapshot):
+    gold = built.gold()
+    export_snapshot(gold, snapshot)
+    january, february = files_of(snapshot, GOLD_DAILY)
+    export_snapshot(gold, snapshot)
+    assert files_of(snapshot, GOLD_DAILY) == [january, february]
+
+    in_february = F.month("rate_date") == 2
+    corrected = gold.daily.withColumn("volatility_20d", F.when(in_february, 0.5))
+    changed = Gold(gold.source, corrected, gold.monthly.where(F.month("month") == 2))
+    assert export_snapshot(changed, snapshot) == {"gold_daily": 20, "gold_monthly": 5}
+
+    assert files_of(snapshot, GOLD_DAILY)[0] == january
+    assert_same_rows(snapshot.gold().daily, changed.daily)
+    assert_same_rows(snapshot.gold().monthly, changed.monthly)
+
+
 def test_the_snapshot_serves_only_where_there_is_no_warehouse(spark, built, warehouse, snapshot):
     with pytest.raises(NoGoldError, match="no snapshot"):
         open_gold(spark, warehouse.root.path, snapshot.root.path)
