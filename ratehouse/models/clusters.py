@@ -10,17 +10,27 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.models.convergence import NotConvergedError
 from ratehouse.settings import DAYS_PER_YEAR
 from ratehouse.sources.scratch import materialize
 
 _MEASURES = ("volatility", "drift")
-_SEEDS = range(5)
+_SEEDS = range(20)
+# K-means has converged when no centre moves further than this, in standard deviations.
+_TOLERANCE = 1e-4
 
 
 def risk_clusters(
-    returns: DataFrame, n_groups: int = 5, min_returns: int = 60, days_per_year: int = DAYS_PER_YEAR
+    returns: DataFrame,
+    n_groups: int = 5,
+    min_returns: int = 60,
+    days_per_year: int = DAYS_PER_YEAR,
+    max_passes: int = 1_000,
 ) -> DataFrame:
-    """Each currency's annualised volatility and drift, and its ``cluster``; 0 is the calmest."""
+    """Each currency's annualised volatility and drift, and its ``cluster``; 0 is the calmest.
+
+    Raises ``NotConvergedError`` if the centres still move after ``max_passes``, or a group stays empty.
+    """
     measured = (
         returns.groupBy("currency")
         .agg(
@@ -39,16 +49,19 @@ def risk_clusters(
 
     scaled = [(F.col(name) - mean) / (spread or math.inf) for name, (mean, spread) in zip(_MEASURES, moments)]
     features = points.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = _fit(features, min(n_groups, n_distinct))
+    model = _fit(features, min(n_groups, n_distinct), max_passes)
     by_volatility = np.argsort(np.argsort([centre[0] for centre in model.clusterCenters()]))
     cluster = F.get(F.lit(by_volatility.tolist()), "prediction")
     return model.transform(features).select(*points.columns, cluster.alias("cluster"))
 
 
-def _fit(features: DataFrame, n_groups: int) -> KMeansModel:
+def _fit(features: DataFrame, n_groups: int, max_passes: int) -> KMeansModel:
     """K-means may leave a cluster empty; it is then started again from other centres."""
     for seed in _SEEDS:
-        model = KMeans(k=n_groups, seed=seed, initSteps=3 + seed, maxIter=100).fit(features)
+        search = KMeans(k=n_groups, seed=seed, initSteps=3 + seed, tol=_TOLERANCE, maxIter=max_passes + 1)
+        model = search.fit(features)
+        if model.summary.numIter > max_passes:
+            raise NotConvergedError(f"the centres were still moving after {max_passes} passes")
         if np.count_nonzero(model.summary.clusterSizes) == n_groups:
-            break
-    return model
+            return model
+    raise NotConvergedError(f"each of {len(_SEEDS)} starts left a group empty")

@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratehouse.models.convergence import NotConvergedError
 from ratehouse.operators.gold import in_date_order, is_extreme
 from ratehouse.settings import DAYS_PER_YEAR, VOLATILITY_WINDOW
 from ratehouse.sources.scratch import materialize
@@ -27,7 +28,8 @@ _HORIZONS = (5, 20, 60)
 FEATURES = ("volatility_20d", *(f"ordinary_{rows}" for rows in _HORIZONS), "ordinary_ever")
 # From this share of extreme moves in the window on, they are a currency's habit and not spikes.
 _HABITUAL_SHARE = 0.25
-_REWEIGHTINGS = 6
+# The fit has converged when a pass lowers the absolute error by less than this share.
+_TOLERANCE = 1e-4
 _SMALLEST_ERROR = 1e-3
 
 
@@ -42,13 +44,16 @@ class VolatilityForecast:
 
 
 def forecast_volatility(
-    daily: DataFrame, test_from: date, rows_ahead: int = VOLATILITY_WINDOW
+    daily: DataFrame, test_from: date, rows_ahead: int = VOLATILITY_WINDOW, max_passes: int = 500
 ) -> VolatilityForecast:
-    """Learn from the targets dated before ``test_from`` and forecast for every row from then on."""
+    """Learn from the targets dated before ``test_from`` and forecast for every row from then on.
+
+    Raises ``NotConvergedError`` if the fit needs more than ``max_passes``.
+    """
     examples = materialize(_examples(daily, rows_ahead), "examples")
     finite = (F.col("actual") < math.inf) & (F.col("volatility_20d") < math.inf)
     training = examples.where((F.col("target_date") < test_from) & finite & ~F.col("erratic"))
-    weights = _least_absolute_error(training)
+    weights = _least_absolute_error(training, max_passes)
 
     estimate = F.when(F.col("erratic"), F.col("volatility_20d")).otherwise(_weighted_sum(weights))
     forecast = F.greatest(F.nanvl(estimate, F.lit(0.0)), F.lit(0.0))
@@ -88,18 +93,21 @@ def _examples(daily: DataFrame, rows_ahead: int) -> DataFrame:
     ).where(F.col("volatility_20d").isNotNull())
 
 
-def _least_absolute_error(training: DataFrame) -> dict[str, float]:
+def _least_absolute_error(training: DataFrame, max_passes: int) -> dict[str, float]:
     """Iteratively reweighted least squares; each pass is one aggregate of the normal equations."""
-    weights = {"ordinary_60": 1.0}
-    for _ in range(_REWEIGHTINGS):
+    weights, reached = {"ordinary_60": 1.0}, math.inf
+    for _ in range(max_passes):
         error = F.greatest(F.abs(F.col("actual") - _weighted_sum(weights)), F.lit(_SMALLEST_ERROR))
         sums = [F.expr(f"sum({a} * {b} / error)") for a in FEATURES for b in (*FEATURES, "actual")]
-        totals = training.withColumn("error", error).agg(*sums).first()
-        if totals[0] is None:
+        total_error, *totals = training.withColumn("error", error).agg(F.sum("error"), *sums).first()
+        if total_error is None:
             return {"volatility_20d": 1.0}
+        if abs(reached - total_error) <= _TOLERANCE * total_error:
+            return weights
+        reached = total_error
         system = np.reshape(totals, (len(FEATURES), -1))
         weights = dict(zip(FEATURES, np.linalg.lstsq(system[:, :-1], system[:, -1])[0].tolist()))
-    return weights
+    raise NotConvergedError(f"the forecast was still improving after {max_passes} passes")
 
 
 def _weighted_sum(weights: dict[str, float]) -> Column:

@@ -2,7 +2,9 @@
 
 The search runs over three coordinates in which the constraints are a plain box and the likelihood
 has no narrow ridge: the log of the long-run variance, ``-ln(1 - alpha - beta)``, and alpha's share
-of ``alpha + beta``. It starts at the best point of a grid and only ever moves to a better one.
+of ``alpha + beta``. It starts at the best point of a grid and only ever moves to a better one: a
+neighbour, or a leap along its recent course. It ends when no neighbour is better even at a thousandth
+of the first stride.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.models.batching import matrices
+from ratehouse.models.convergence import NotConvergedError
 from ratehouse.operators.reshape import as_series
 from ratehouse.settings import DAYS_PER_YEAR
 
@@ -22,16 +25,22 @@ _GRID_STEPS = 20
 _LOWER = np.array([-20.0, 0.0, 0.0])
 _UPPER = np.array([20.0, 14.0, 1.0])
 _FIRST_STRIDE = np.array([0.1, 0.3, 0.03])
-_SHORTEST_STRIDE = 0.01
-_MAX_MOVES = 60
+_SHORTEST_STRIDE = 0.001
+_LEAPS = np.array([0.25, 0.5, 1, 2, 4, 8])
+_LEAST_GAIN = 1e-6
 
 
-def fit_garch(returns: DataFrame, min_returns: int = 250, days_per_year: int = DAYS_PER_YEAR) -> DataFrame:
-    """Each moving currency's parameters, their log-likelihood and the next day's volatility."""
+def fit_garch(
+    returns: DataFrame, min_returns: int = 250, days_per_year: int = DAYS_PER_YEAR, max_moves: int = 10_000
+) -> DataFrame:
+    """Each moving currency's parameters, their log-likelihood and the next day's volatility.
+
+    A search that hasn't ended after ``max_moves`` fails the job with ``NotConvergedError``.
+    """
 
     @F.pandas_udf("omega double, alpha double, beta double, log_likelihood double, next_variance double")
     def fitted(series: pd.Series) -> pd.DataFrame:
-        return pd.concat([_fit(*matrix) for matrix in matrices(series, 128)], ignore_index=True)
+        return pd.concat([_fit(*matrix, max_moves) for matrix in matrices(series, 128)], ignore_index=True)
 
     return (
         as_series(returns, "log_return")
@@ -44,24 +53,14 @@ def fit_garch(returns: DataFrame, min_returns: int = 250, days_per_year: int = D
     )
 
 
-def _fit(returns: np.ndarray, present: np.ndarray) -> pd.DataFrame:
+def _fit(returns: np.ndarray, present: np.ndarray, max_moves: int) -> pd.DataFrame:
     lengths = present.sum(axis=0)
     scale = (returns**2).sum(axis=0) / lengths
     squares = returns**2 / scale
 
     grid = _grid()
     best = grid[_deviance(squares, present, np.tile(grid, (len(scale), 1, 1)))[0].argmin(axis=1)]
-    # Staying put comes first, so it wins ties and the stride shrinks on a plateau.
-    moves = np.array(list(product((0, -1, 1), repeat=3))) * _FIRST_STRIDE
-    stride = np.ones(len(scale))
-    for _ in range(_MAX_MOVES):
-        active = np.flatnonzero(stride > _SHORTEST_STRIDE)
-        if not len(active):
-            break
-        tried = np.clip(best[active, None] + stride[active, None, None] * moves, _LOWER, _UPPER)
-        choice = _deviance(squares[:, active], present[:, active], tried)[0].round(6).argmin(axis=1)
-        best[active] = tried[np.arange(len(active)), choice]
-        stride[active] *= np.where(choice == 0, 0.35, 1.0)
+    _climb(squares, present, best, max_moves)
 
     deviance, next_variance = _deviance(squares, present, best[:, None])
     omega, alpha, beta = _parameters(best)
@@ -76,6 +75,26 @@ def _fit(returns: np.ndarray, present: np.ndarray) -> pd.DataFrame:
     )
 
 
+def _climb(squares: np.ndarray, present: np.ndarray, best: np.ndarray, max_moves: int) -> None:
+    """Move each series' point in ``best`` until its stride has shrunk to nothing."""
+    neighbours = np.array(list(product((0, -1, 1), repeat=3))) * _FIRST_STRIDE
+    stride, course = np.ones(len(best)), np.zeros(best.shape)
+    for _ in range(max_moves):
+        active = np.flatnonzero(stride > _SHORTEST_STRIDE)
+        if not len(active):
+            return
+        moves = np.hstack([stride[active, None, None] * neighbours, course[active, None] * _LEAPS[:, None]])
+        tried = np.clip(best[active, None] + moves, _LOWER, _UPPER)
+        deviance = _deviance(squares[:, active], present[:, active], tried)[0]
+        # The first neighbour is the point itself.
+        gains = deviance.min(axis=1) < deviance[:, 0] - _LEAST_GAIN
+        chosen = tried[np.arange(len(active)), np.where(gains, deviance.argmin(axis=1), 0)]
+        course[active] = 0.8 * course[active] + chosen - best[active]
+        best[active] = chosen
+        stride[active] = np.minimum(stride[active] * np.where(gains, 1.2, 0.3), 1)
+    raise NotConvergedError(f"some GARCH fits were still improving after {max_moves} moves")
+
+
 def _grid() -> np.ndarray:
     """All allowed alpha and beta in twentieths, with the long-run variance at the sample's."""
     return np.array(

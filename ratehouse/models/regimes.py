@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.models.batching import matrices
+from ratehouse.models.convergence import NotConvergedError
 from ratehouse.operators.gold import in_date_order
 from ratehouse.operators.reshape import as_series
 from ratehouse.settings import DAYS_PER_YEAR
 
 REGIMES = ("steady", "calm", "turbulent")
 
-_ITERATIONS = 30
+# A fit has converged when a pass changes no parameter by more than this share.
+_TOLERANCE = 1e-6
 _EXTRA_PARAMETERS = 3
 # Regimes last for weeks. Without this ceiling the second state would just collect single large moves.
 _SWITCH_CHANCES = (1e-4, 0.02)
@@ -29,17 +31,18 @@ _LARGEST_SQUARE = 9
 
 
 def volatility_regimes(
-    returns: DataFrame, min_returns: int = 60, days_per_year: int = DAYS_PER_YEAR
+    returns: DataFrame, min_returns: int = 60, days_per_year: int = DAYS_PER_YEAR, max_passes: int = 20_000
 ) -> DataFrame:
     """One row per currency and spell, numbered from 1; each later spell starts with a switch.
 
     ``regime`` is ``calm`` or ``turbulent``, or ``steady`` for the only spell of a currency that
     shows no two regimes. ``volatility`` is the annualised root mean square of the spell's returns.
+    A fit that hasn't converged after ``max_passes`` fails the job with ``NotConvergedError``.
     """
 
     @F.pandas_udf("array<int>")
     def states(series: pd.Series) -> pd.Series:
-        return pd.Series([path for matrix in matrices(series, 1024) for path in _decode(*matrix)])
+        return pd.Series([path for matrix in matrices(series, 1024) for path in _decode(*matrix, max_passes)])
 
     days = F.arrays_zip(
         F.col("dates").alias("rate_date"),
@@ -64,7 +67,7 @@ def volatility_regimes(
     )
 
 
-def _decode(returns: np.ndarray, present: np.ndarray) -> list[np.ndarray]:
+def _decode(returns: np.ndarray, present: np.ndarray, max_passes: int) -> list[np.ndarray]:
     """Per series, each day's index into ``REGIMES``."""
     lengths = present.sum(axis=0)
 
@@ -72,21 +75,10 @@ def _decode(returns: np.ndarray, present: np.ndarray) -> list[np.ndarray]:
         mean = values.sum(axis=0) / lengths
         return values / np.where(mean > 0, mean, 1)
 
-    def weighted_mean(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return (values * weights).sum(axis=0) / np.maximum(weights.sum(axis=0), 1e-12)
-
     squares = with_mean_one(np.minimum(with_mean_one(returns**2), _LARGEST_SQUARE))
-    calm, turbulent, enter, leave = 0.5, 2.0, 0.02, 0.02
-    for _ in range(_ITERATIONS):
-        expected, filtered, log_likelihood = _filter(squares, present, calm, turbulent, enter, leave)
-        smoothed = _smooth(expected, filtered, leave)
-        in_calm, in_turbulence = (1 - smoothed) * present, smoothed * present
-        calm = np.maximum(weighted_mean(squares, in_calm), _LEAST_VARIANCE)
-        turbulent = np.maximum(weighted_mean(squares, in_turbulence), calm)
-        entries = enter * ((1 - filtered[:-1]) * in_turbulence[1:] / expected[1:]).sum(axis=0)
-        exits = leave * (filtered[:-1] * in_calm[1:] / (1 - expected[1:])).sum(axis=0)
-        enter = np.clip(entries / (in_calm.sum(axis=0) + 1), *_SWITCH_CHANCES)
-        leave = np.clip(exits / (in_turbulence.sum(axis=0) + 1), *_SWITCH_CHANCES)
+    calm, turbulent, enter, leave = _fit(squares, present, max_passes)
+    expected, filtered, log_likelihood = _filter(squares, present, calm, turbulent, enter, leave)
+    smoothed = _smooth(expected, filtered, leave)
 
     is_turbulent = (smoothed > 0.5) & (turbulent > calm) & present
     switches = is_turbulent.any(axis=0) & (is_turbulent.sum(axis=0) < lengths)
@@ -96,6 +88,44 @@ def _decode(returns: np.ndarray, present: np.ndarray) -> list[np.ndarray]:
     return [states[:length, column].copy() for column, length in enumerate(lengths)]
 
 
+def _fit(squares: np.ndarray, present: np.ndarray, max_passes: int) -> np.ndarray:
+    """Per series, the calm and the turbulent variance and the chances to enter and leave turbulence."""
+    active = np.arange(squares.shape[1])
+    parameters = np.tile([[0.5], [2.0], [0.02], [0.02]], len(active))
+    for _ in range(max_passes):
+        before = parameters[:, active]
+        parameters[:, active] = after = _improve(squares[:, active], present[:, active], *before)
+        active = active[np.abs(after / before - 1).max(axis=0) > _TOLERANCE]
+        if not len(active):
+            return parameters
+    raise NotConvergedError(f"{len(active)} regime fits were still changing after {max_passes} passes")
+
+
+def _improve(
+    squares: np.ndarray,
+    present: np.ndarray,
+    calm: np.ndarray,
+    turbulent: np.ndarray,
+    enter: np.ndarray,
+    leave: np.ndarray,
+) -> np.ndarray:
+    """The parameters after one pass of expectation-maximisation."""
+
+    def weighted_mean(weights: np.ndarray) -> np.ndarray:
+        return (squares * weights).sum(axis=0) / np.maximum(weights.sum(axis=0), 1e-12)
+
+    expected, filtered, _ = _filter(squares, present, calm, turbulent, enter, leave)
+    smoothed = _smooth(expected, filtered, leave)
+    in_calm, in_turbulence = (1 - smoothed) * present, smoothed * present
+    calm = np.maximum(weighted_mean(in_calm), _LEAST_VARIANCE)
+    turbulent = np.maximum(weighted_mean(in_turbulence), calm)
+    entries = enter * ((1 - filtered[:-1]) * in_turbulence[1:] / expected[1:]).sum(axis=0)
+    exits = leave * (filtered[:-1] * in_calm[1:] / (1 - expected[1:])).sum(axis=0)
+    enter = np.clip(entries / (in_calm.sum(axis=0) + 1), *_SWITCH_CHANCES)
+    leave = np.clip(exits / (in_turbulence.sum(axis=0) + 1), *_SWITCH_CHANCES)
+    return np.array([calm, turbulent, enter, leave])
+
+
 def _filter(
     squares: np.ndarray,
     present: np.ndarray,

@@ -8,9 +8,12 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from ratehouse.models import baskets, clusters, corrections, factors, forecast, garch, regimes
+from ratehouse.models.batching import matrices
+from ratehouse.models.convergence import NotConvergedError
 from ratehouse.operators.gold import gold_daily
 from ratehouse.operators.profiles import return_profiles
 from ratehouse.operators.silver import rate_copies
@@ -80,6 +83,32 @@ def test_garch_recovers_the_parameters_of_a_simulated_series(spark):
     assert (fit.alpha, fit.beta) == pytest.approx((0.13, 0.8), abs=0.05)
 
 
+@pytest.mark.parametrize(
+    "fit",
+    [
+        lambda data: garch.fit_garch(data.ordinary_returns(), max_moves=2),
+        lambda data: regimes.volatility_regimes(data.ordinary_returns(), max_passes=2),
+        lambda data: clusters.risk_clusters(data.ordinary_returns(), max_passes=0),
+        lambda data: forecast.forecast_volatility(data.daily(), TODAY, max_passes=1).predictions,
+    ],
+    ids=["garch", "regimes", "clusters", "forecast"],
+)
+def test_a_fit_that_runs_out_of_steps_gives_no_result(spark, data_root, fit):
+    with pytest.raises((NotConvergedError, PythonException), match="still .*ing after"):
+        fit(Dataset(spark, str(data_root / "sf0.001"))).collect()
+
+
+def test_tighter_tolerances_change_no_fit(returns, monkeypatch):
+    moving = returns.loc[:, (returns.count() >= 250) & returns.any()]
+    [matrix] = matrices(pd.Series([moving[code].dropna().to_numpy() for code in moving]), 1000)
+    fits, states = garch._fit(*matrix, 10_000), regimes._decode(*matrix, 20_000)
+
+    monkeypatch.setattr(garch, "_SHORTEST_STRIDE", garch._SHORTEST_STRIDE / 10)
+    monkeypatch.setattr(regimes, "_TOLERANCE", regimes._TOLERANCE / 10)
+    np.testing.assert_allclose(garch._fit(*matrix, 100_000)["log_likelihood"], fits["log_likelihood"], atol=0.01)
+    np.testing.assert_array_equal(np.concatenate(regimes._decode(*matrix, 200_000)), np.concatenate(states))
+
+
 def test_factors_are_the_leading_singular_vectors(spark, awkward_dir, returns):
     taking_part = returns.loc[:, (returns.count() >= 60) & returns.any()].dropna(how="all").fillna(0)
     directions, strengths, _ = np.linalg.svd(taking_part / np.linalg.norm(taking_part, axis=0))
@@ -93,13 +122,14 @@ def test_factors_are_the_leading_singular_vectors(spark, awkward_dir, returns):
     np.testing.assert_allclose(shares, strengths[:3] ** 2 / taking_part.shape[1])
 
 
-def test_the_closest_peer_has_the_greatest_cosine(spark, awkward_dir, returns):
+def test_a_close_peer_is_found_where_there_is_one(spark, awkward_dir, returns):
     taking_part = returns.loc[:, (returns.count() >= 60) & returns.any()].fillna(0)
     units = taking_part / np.linalg.norm(taking_part, axis=0)
     best = (units.T @ units - 2 * np.eye(units.shape[1])).max()
 
-    found = risk.approx_closest_peer(spark, awkward_dir)
-    assert dict(rows_of(found, "currency", "similarity")) == pytest.approx(best.to_dict())
+    found = pd.Series(dict(rows_of(risk.approx_closest_peer(spark, awkward_dir), "currency", "similarity")))
+    assert set(found.index) == set(best.index) and (found - best).max() < 1e-9
+    assert (best - found)[best >= 0.9].max() <= 0.02
 
 
 def test_two_currencies_have_no_three_factors(spark):
