@@ -1,14 +1,14 @@
 """Which currencies move alike, by the cosine similarity of their return profiles.
 
 Pairs of currencies never become rows. Profiles meet in tiles of bounded size, where one matrix
-product compares them and at most one row per currency comes out. As currencies multiply:
-
-* Random hyperplanes hash the profiles into buckets (Charikar, 2002), in as many bands as keep the
-  chance of missing a similar pair below a stated bound. While hashing would cost more than it
-  saves, there is a single bucket and nothing can be missed.
-* A bucket of any size is cut into tiles, so a hot one is shared out instead of capped.
-* A crowd of near-identical profiles, such as pegs to one currency, is recognised by comparing
-  everyone with a few probes. Its members then meet outsiders only, not each other.
+product compares them and at most one row per currency comes out. All are first compared with a few
+probes. That reveals crowds of near-identical profiles, such as pegs to one currency, whose members
+then need not meet each other. Which other tiles meet depends on the question, never on the size:
+
+* Blocs may lose no link. Profiles fall into cells by their angle to the closest probe, and two cells
+  are kept apart only if the triangle inequality rules out every link between them.
+* Peers may be missed now and then. Random hyperplanes hash the profiles into buckets (Charikar, 2002),
+  in as many bands as keep that chance below a stated bound.
 """
 
 from __future__ import annotations
@@ -16,19 +16,23 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratehouse.operators.components import connected_components
 from ratehouse.operators.profiles import Profiles
-from ratehouse.sources.scratch import materialize
+from ratehouse.sources.scratch import local_frame, materialize
 
 TILE_SIZE = 4096
-_N_PROBES = 256
+_MAX_PROBES = 256
+_PROFILES_PER_BUCKET = 32
 _HYPERPLANE_SEED = 0
+# An arc cosine near 1 is only this exact.
+_ANGLE_MARGIN = 1e-6
 _TILE_PAIR = ("bucket", "low", "high")
 
 
@@ -42,17 +46,8 @@ class _Comparison:
     similarity: np.ndarray
 
 
-def currency_blocs(
-    profiles: Profiles,
-    threshold: float = 0.95,
-    miss_probability: float = 1e-12,
-    tile_size: int = TILE_SIZE,
-) -> DataFrame:
-    """Each currency's bloc: all that it reaches over links at least ``threshold`` similar.
-
-    With the defaults, hashing sets in at about half a million currencies, and from there a link can
-    be overlooked with ``miss_probability``. A probability of 0 compares exhaustively at any size.
-    """
+def currency_blocs(profiles: Profiles, threshold: float = 0.95, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Each currency's bloc: all that it reaches over links at least ``threshold`` similar."""
 
     def spanning_links(tiles: _Comparison) -> pd.DataFrame:
         linked = np.zeros((len(tiles.names),) * 2, dtype=bool)
@@ -62,7 +57,8 @@ def currency_blocs(
         links = pd.DataFrame({"currency": tiles.names, "other": tiles.names[_roots(linked)]})
         return links[links["currency"] != links["other"]]
 
-    placed, tiles = _arrange(profiles, threshold, threshold, miss_probability, tile_size)
+    placed, probes = _place(profiles, threshold)
+    tiles = _tiles_in_reach(placed, probes, math.acos(threshold) + _ANGLE_MARGIN, tile_size)
     links = _compare(tiles, spanning_links, "currency string, other string")
     in_crowds = placed.where(F.col("crowd").isNotNull()).select("currency", "crowd")
     roots = connected_components(links.union(in_crowds)).toDF("currency", "bloc")
@@ -79,7 +75,7 @@ def closest_peers(
     profiles: Profiles,
     similar_from: float = 0.9,
     tolerance: float = 0.02,
-    miss_probability: float = 0.02,
+    miss_probability: float = 0.01,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """For each currency the ``peer`` that moves most like it, with their true ``similarity``.
@@ -93,77 +89,108 @@ def closest_peers(
         sides = [(left, right, tiles.similarity)]
         if tiles.left != tiles.right:
             sides.append((right, left, tiles.similarity.T))
-        best = pd.concat(
+        return pd.concat(
             pd.DataFrame({"currency": own, "peer": other[scores.argmax(1)], "similarity": scores.max(1)})
             for own, other, scores in sides
         )
-        return best[np.isfinite(best["similarity"])]
 
-    placed, tiles = _arrange(profiles, similar_from, 1 - tolerance, miss_probability, tile_size)
-    matches = _compare(tiles, best_matches, "currency string, peer string, similarity double")
-    probed = placed.where(F.col("probe").isNotNull()).select("currency", "probe", "probe_similarity")
-    best = matches.union(probed).groupBy("currency").agg(F.max(F.struct("similarity", "peer")).alias("best"))
+    placed, _ = _place(profiles, 1 - tolerance)
+    hashed = _with_buckets(placed, *hashing_plan(profiles.count, similar_from, miss_probability))
+    matches = _compare(
+        _tiles_by_bucket(hashed, tile_size), best_matches, "currency string, peer string, similarity double"
+    )
+    probed = placed.select("currency", "probe", "probe_similarity")
+    best = (
+        matches.union(probed)
+        .union(probed.select("probe", "currency", "probe_similarity"))
+        .where(F.col("currency") != F.col("peer"))
+        .groupBy("currency")
+        .agg(F.max(F.struct("similarity", "peer")).alias("best"))
+    )
     return profiles.rows.join(best, "currency", "left").select(
         "currency", "n_returns", "best.peer", "best.similarity"
     )
 
 
-def hashing_plan(n_tiles: int, similar_from: float, miss_probability: float) -> tuple[int, int]:
-    """The number of bands and of hyperplanes in each; ``(1, 0)`` is a single bucket."""
-    if miss_probability == 0 or n_tiles < 2:
-        return 1, 0
-    bits = math.ceil(math.log2(n_tiles))
+def hashing_plan(n_profiles: int, similar_from: float, miss_probability: float) -> tuple[int, int]:
+    """The number of bands, and of hyperplanes in each, for buckets of a constant expected size."""
+    bits = max((n_profiles // _PROFILES_PER_BUCKET).bit_length(), 1)
     same_bucket = (1 - math.acos(similar_from) / math.pi) ** bits
-    bands = math.ceil(math.log(miss_probability) / math.log1p(-same_bucket)) if same_bucket < 1 else 1
-    # Unhashed, a profile is sent to every tile; hashed, to about two per band.
-    return (bands, bits) if 2 * bands < n_tiles else (1, 0)
-
-
-def _arrange(
-    profiles: Profiles, similar_from: float, crowd_from: float, miss_probability: float, tile_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """The profiles with their closest probe and crowd, and once for each pair of tiles they are in."""
-    n_tiles = math.ceil(profiles.count / tile_size)
-    if n_tiles <= 1:
-        unknown = dict.fromkeys(("probe", "probe_similarity", "crowd"), F.lit(None))
-        together = dict.fromkeys(("bucket", "tile", "low", "high"), F.lit(0).cast("long"))
-        return profiles.rows.withColumns(unknown), profiles.rows.withColumns(together)
-    bands, bits = hashing_plan(n_tiles, similar_from, miss_probability)
-    placed = materialize(_place(profiles, crowd_from, bands, bits, tile_size), "placed")
-    return placed, _tile_pairs(placed, tile_size)
-
-
-def _place(profiles: Profiles, crowd_from: float, bands: int, bits: int, tile_size: int) -> DataFrame:
-    """Add the closest other ``probe``, the ``crowd`` that it makes one a member of, and ``buckets``."""
-    chosen = profiles.rows.orderBy(F.xxhash64("currency")).limit(min(_N_PROBES, tile_size + 1)).collect()
+    return math.ceil(math.log(miss_probability) / math.log1p(-same_bucket)) if same_bucket < 1 else 1, bits
+
+
+def _place(profiles: Profiles, crowd_from: float) -> tuple[DataFrame, dict[str, np.ndarray]]:
+    """The profiles with their closest ``probe`` and the ``crowd`` that it makes them part of; the probes."""
+    n_probes = min(math.isqrt(profiles.count), _MAX_PROBES)
+    chosen = profiles.rows.orderBy(F.xxhash64("currency")).limit(n_probes).collect()
     names = np.array([row.currency for row in chosen], dtype=object)
-    probes = np.array([row.profile for row in chosen])
+    probes = np.reshape([row.profile for row in chosen], (n_probes, len(profiles.dates)))
     crowds = names[_roots(probes @ probes.T >= crowd_from)]
 
-    @F.pandas_udf("probe string, probe_similarity double, crowd string, buckets array<bigint>")
-    def placement(currency: pd.Series, profile: pd.Series) -> pd.DataFrame:
-        vectors = np.stack(profile.to_numpy())
-        similarity = np.where(currency.to_numpy()[:, None] == names, -np.inf, vectors @ probes.T)
+    @F.pandas_udf("probe string, probe_similarity double, crowd string")
+    def placement(profile: pd.Series) -> pd.DataFrame:
+        similarity = np.stack(profile.to_numpy()) @ probes.T
         closest, score = similarity.argmax(1), similarity.max(1)
+        crowd = np.where(score >= crowd_from, crowds[closest], None)
+        return pd.DataFrame({"probe": names[closest], "probe_similarity": score, "crowd": crowd})
+
+    placed = profiles.rows.withColumn("placement", placement("profile"))
+    return materialize(placed.select("currency", "profile", "placement.*"), "placed"), dict(zip(names, probes))
+
+
+def _tiles_in_reach(placed: DataFrame, probes: dict[str, np.ndarray], reach: float, tile_size: int) -> DataFrame:
+    """Each profile once for every tile that may hold another within the angle ``reach``.
+
+    A probe has two cells: its crowd, and the rim that a link from there could end in. One more cell
+    takes the profiles that are far from all probes. Only the cells' sizes and angles are collected.
+    """
+    angle = F.acos(F.greatest(F.least("probe_similarity", F.lit(1.0)), F.lit(-1.0)))
+    centre = F.when(angle <= 2 * reach, F.col("probe"))
+    members = placed.withColumns({"angle": angle, "cell": F.struct(centre.alias("centre"), "crowd")})
+    cells = members.groupBy("cell").agg(
+        F.min("angle").alias("inner"), F.max("angle").alias("outer"), F.ceil(F.count("*") / tile_size).alias("n")
+    ).collect()
+
+    def may_link(a: Row, b: Row) -> bool:
+        if a.cell.centre is None or b.cell.centre is None:
+            return max(a.inner - b.outer, b.inner - a.outer) <= reach
+        if a.cell.crowd is not None and a.cell.crowd == b.cell.crowd:
+            return False
+        between = math.acos(np.clip(probes[a.cell.centre] @ probes[b.cell.centre], -1, 1))
+        return between - a.outer - b.outer <= reach
+
+    spans = [(end - cell.n, end - 1) for cell, end in zip(cells, accumulate(cell.n for cell in cells))]
+    layout = local_frame(
+        placed.sparkSession,
+        [
+            (cell.cell.asDict(), first, cell.n, [span for other, span in zip(cells, spans) if may_link(cell, other)])
+            for cell, (first, _) in zip(cells, spans)
+        ],
+        "cell struct<centre: string, crowd: string>, first bigint, n bigint, met array<array<bigint>>",
+    )
+    partners = F.flatten(F.transform("met", lambda span: F.sequence(span[0], span[1])))
+    return (
+        members.join(F.broadcast(layout), "cell")
+        .withColumn("bucket", F.lit(0))
+        .withColumn("tile", F.col("first") + F.pmod(F.xxhash64("currency"), "n"))
+        .withColumn("partner", F.explode(partners))
+    )
+
+
+def _with_buckets(placed: DataFrame, bands: int, bits: int) -> DataFrame:
+    @F.pandas_udf("array<bigint>")
+    def buckets(profile: pd.Series) -> pd.Series:
+        vectors = np.stack(profile.to_numpy())
         planes = np.random.default_rng(_HYPERPLANE_SEED).normal(size=(vectors.shape[1], bands * bits))
         sides = (vectors @ planes > 0).reshape(len(vectors), bands, bits)
-        buckets = sides @ (1 << np.arange(bits)) + (np.arange(bands) << bits)
-        return pd.DataFrame(
-            {
-                "probe": names[closest],
-                "probe_similarity": score,
-                "crowd": np.where(score >= crowd_from, crowds[closest], None),
-                "buckets": list(buckets),
-            }
-        )
+        return pd.Series(list(sides @ (1 << np.arange(bits)) + (np.arange(bands) << bits)))
 
-    placed = profiles.rows.withColumn("placement", placement("currency", "profile"))
-    return placed.select("currency", "profile", "placement.*")
+    return materialize(placed.withColumn("buckets", buckets("profile")), "hashed")
 
 
-def _tile_pairs(placed: DataFrame, tile_size: int) -> DataFrame:
+def _tiles_by_bucket(hashed: DataFrame, tile_size: int) -> DataFrame:
     """Cut each bucket into tiles, with its largest crowd in tiles of its own that are not paired."""
-    members = placed.select("currency", "profile", "crowd", F.explode("buckets").alias("bucket"))
+    members = hashed.select("currency", "profile", "crowd", F.explode("buckets").alias("bucket"))
     crowd_size = F.when(F.col("crowd").isNotNull(), F.col("count")).otherwise(0)
     layouts = (
         members.groupBy("bucket", "crowd")
@@ -185,11 +212,12 @@ def _tile_pairs(placed: DataFrame, tile_size: int) -> DataFrame:
         members.join(materialize(layouts.where(others > 0), "layouts"), "bucket")
         .withColumn("tile", tile)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
     )
 
 
 def _compare(tiles: DataFrame, summarise: Callable[[_Comparison], pd.DataFrame], ddl: str) -> DataFrame:
+    """Bring each ``tile`` of a ``bucket`` together with each of its ``partner`` tiles."""
+
     def compare(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
         _, low, high = key
         members = members.sort_values(["tile", "currency"])
@@ -204,8 +232,9 @@ def _compare(tiles: DataFrame, summarise: Callable[[_Comparison], pd.DataFrame],
             np.fill_diagonal(similarity, -np.inf)
         return summarise(_Comparison(members["currency"].to_numpy(), left, right, similarity))
 
+    paired = tiles.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
     # Left to itself, Spark would keep a partitioning by bucket, and a hot bucket in one task.
-    pairs = tiles.select(*_TILE_PAIR, "tile", "currency", "profile").repartition(*_TILE_PAIR)
+    pairs = paired.select(*_TILE_PAIR, "tile", "currency", "profile").repartition(*_TILE_PAIR)
     return pairs.groupBy(*_TILE_PAIR).applyInPandas(compare, ddl)
 
 

@@ -1,4 +1,4 @@
-"""Blocs and peers against a comparison of all pairs, in each way of sharing out the work."""
+"""Blocs and peers against a comparison of all pairs."""
 
 from __future__ import annotations
 
@@ -14,12 +14,7 @@ from ratehouse.sources.scratch import local_frame
 from tests.samples import rows_of, series_of
 
 N_DAYS = 64
-# One tile, several tiles, and so many that the profiles are hashed.
-LAYOUTS = pytest.mark.parametrize(
-    "layout",
-    [{}, {"tile_size": 60}, {"tile_size": 5, "miss_probability": 1e-4}],
-    ids=["whole", "tiled", "hashed"],
-)
+LAYOUTS = pytest.mark.parametrize("layout", [{}, {"tile_size": 20}], ids=["large tiles", "small tiles"])
 
 
 @pytest.fixture(scope="module")
@@ -75,13 +70,24 @@ def test_the_tiles_of_one_bucket_go_to_different_tasks(profiles, without_broadca
     assert re.search(r"Exchange hashpartitioning\(bucket\S+ low\S+ high", capsys.readouterr().out)
 
 
-def test_hashing_sets_in_only_where_it_saves_work():
-    assert similarity.hashing_plan(5, 0.95, 1e-12) == (1, 0)
-    assert similarity.hashing_plan(10**6, 0.95, 0) == (1, 0)
-    assert similarity.hashing_plan(60, 0.9, 1e-4) != (1, 0)
-    bands, bits = similarity.hashing_plan(299, 0.95, 1e-12)
-    assert bits > 0
-    assert (1 - (1 - np.arccos(0.95) / np.pi) ** bits) ** bands <= 1e-12
+def test_tiles_that_cannot_hold_a_link_never_meet(profiles):
+    tiles = similarity._tiles_in_reach(*similarity._place(profiles, 0.95), np.arccos(0.95), tile_size=20)
+    meetings = rows_of(tiles.select("tile", "partner").distinct())
+    n_tiles = len({tile for tile, _ in meetings})
+    assert 1 < len(meetings) < n_tiles**2
+    assert tiles.where("currency LIKE 'PEG%'").isEmpty()
+
+
+@pytest.mark.parametrize("n_profiles", [2, 300, 10**9])
+def test_peers_are_hashed_at_every_size_with_the_same_chance_of_a_miss(n_profiles):
+    bands, bits = similarity.hashing_plan(n_profiles, 0.9, 0.01)
+    assert bits > 0 and n_profiles / 2**bits <= 32
+    assert (1 - (1 - np.arccos(0.9) / np.pi) ** bits) ** bands <= 0.01
+
+
+def test_no_profiles_give_no_blocs_and_no_peers(spark):
+    none = return_profiles(series_of(spark, "log_return", SHORT=[0.01]))
+    assert similarity.currency_blocs(none).isEmpty() and similarity.closest_peers(none).isEmpty()
 
 
 def test_a_lone_currency_has_no_peer(spark):
