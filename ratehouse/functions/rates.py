@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FOURTH_PLACE = Decimal("0.0001")
-# From here on a double has no fourth decimal place to speak of.
+# No decimal holds a larger rate together with the smallest ones.
 _LARGEST_DECIMAL_RATE = 1e11
 
 
@@ -38,7 +38,7 @@ def mean_to_four_places(rate: Column) -> Column:
     total = F.sum(rate.try_cast("decimal(29,18)")).try_cast("decimal(36,18)")
     step = F.count(rate).cast("int") * F.lit(_FOURTH_PLACE)
     steps = F.call_function("div", total + step * F.lit(Decimal("0.5")), step)
-    return F.when(F.max(rate) < _LARGEST_DECIMAL_RATE, steps / 1e4).otherwise(F.avg(rate))
+    return F.when(F.max(rate) < _LARGEST_DECIMAL_RATE, steps / 1e4).otherwise(F.round(F.avg(rate), 4))
 
 
 def to_two_places(value: Column) -> Column:

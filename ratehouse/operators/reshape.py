@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Spark plans a query column by column, which beyond a few thousand takes longer than running it.
-MAX_WIDE_COLUMNS = 2_000
-
 
 def as_series(rows: DataFrame, value: str) -> DataFrame:
     """One row per currency with the arrays ``dates`` and ``values``, oldest first, nulls left out.
@@ -59,20 +56,17 @@ def to_long(wide: DataFrame, value: str) -> DataFrame:
     return cells.withColumn("currency", F.upper("currency"))
 
 
-def to_wide_in_order(
-    rows: DataFrame, value: str, order: DataFrame, max_columns: int = MAX_WIDE_COLUMNS
-) -> DataFrame:
+def to_wide_in_order(rows: DataFrame, value: str, order: DataFrame) -> DataFrame:
     """One row per date and one column per currency of ``order``, by its ``position``.
 
-    If there are more than ``max_columns`` currencies, the table continues over numbered sheets of
-    that many, and a sheet's cells are a map from currency to value in the same order.
+    Spark plans a query column by column. For many thousands of currencies, ``to_sheets`` is faster.
     """
-    first = order.where(F.col("position") <= max_columns + 1).select("position", "currency")
-    currencies = [row.currency for row in sorted(first.collect())]
-    if len(currencies) <= max_columns:
-        return to_wide(rows, value, currencies)
+    return to_wide(rows, value, [row.currency for row in sorted(order.select("position", "currency").collect())])
+
 
-    sheet = F.ceil(F.col("position") / max_columns).alias("sheet")
+def to_sheets(rows: DataFrame, value: str, order: DataFrame, per_sheet: int = 2_000) -> DataFrame:
+    """One row per date and numbered ``sheet`` of currencies, with a map from currency to value in order."""
+    sheet = F.ceil(F.col("position") / per_sheet).alias("sheet")
     cell = F.struct("position", F.struct("currency", value).alias("entry"))
     cells = F.map_from_entries(F.sort_array(F.collect_list(cell))["entry"])
     return rows.join(order, "currency").groupBy("rate_date", sheet).agg(cells.alias(value))

@@ -56,11 +56,19 @@ def test_wide_and_back_keeps_empty_cells_and_other_currencies_dates(spark):
     assert [value for *_, value in rows_of(reshape.to_long(wide, "rate"))] == [None, 1, None, None]
 
 
-def test_too_many_currencies_continue_over_sheets(spark):
+@pytest.mark.parametrize("n_currencies", [5, 2001])
+def test_the_wide_table_has_a_column_per_currency_at_any_size(spark, n_currencies):
+    codes = [f"C{n:04}" for n in range(n_currencies)]
+    rates = series_of(spark, **dict.fromkeys(codes, [1]))
+    order = dashboard.display_order(rates, currency_list(spark, []))
+    assert reshape.to_wide_in_order(rates, "units_per_eur", order).columns == ["rate_date", *codes]
+
+
+def test_sheets_hold_the_currencies_in_display_order(spark):
     rates = series_of(spark, **{f"C{n}": [n, n + 1] for n in range(5)})
     order = dashboard.display_order(rates, currency_list(spark, ["C4"]))
 
-    sheets = reshape.to_wide_in_order(rates, "units_per_eur", order, max_columns=2)
+    sheets = reshape.to_sheets(rates, "units_per_eur", order, per_sheet=2)
 
     columns = sheets.select("sheet", F.map_keys("units_per_eur").alias("codes")).distinct()
     assert rows_of(columns) == [(1, ["C4", "C0"]), (2, ["C1", "C2"]), (3, ["C3"])]

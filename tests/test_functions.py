@@ -65,6 +65,7 @@ def test_means_round_ties_up_as_decimals_do(spark, either_ansi_mode):
     draw = random.Random(2)
     groups = [[Decimal(draw.randrange(1, 10**7)) / 10**4 for _ in range(2)] for _ in range(300)]
     groups += [[Decimal("0.00004")], [Decimal("0.00005")], [Decimal("1e15"), Decimal("3e15")]]
+    groups += [[Decimal("1e11"), Decimal(1), Decimal(2)]]
     rows = [(number, float(rate)) for number, group in enumerate(groups) for rate in group]
 
     means = local_frame(spark, rows, "n int, rate double").groupBy("n")
