@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.operators.gold import in_date_order
@@ -115,13 +115,13 @@ def ewma_volatility(
     A window cannot refer to its own previous result, so the recurrence runs along each array.
     """
 
-    @F.pandas_udf("array<double>")
-    def variances(series: pd.Series) -> pd.Series:
-        return series.map(
-            lambda returns: pd.Series(returns**2).ewm(alpha=1 - decay, adjust=False).mean().to_numpy()
-        )
+    def step(so_far: Column, log_return: Column) -> Column:
+        square = log_return * log_return
+        carried = decay * F.try_element_at(so_far, F.lit(-1)) + (1 - decay) * square
+        return F.concat(so_far, F.array(F.coalesce(carried, square)))
 
-    days = F.arrays_zip(F.col("dates").alias("rate_date"), variances("values").alias("variance"))
+    variances = F.aggregate("values", F.array().cast("array<double>"), step)
+    days = F.arrays_zip(F.col("dates").alias("rate_date"), variances.alias("variance"))
     volatility = F.sqrt(F.col("variance") * days_per_year)
     return (
         as_series(daily, "log_return")

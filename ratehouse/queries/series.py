@@ -47,7 +47,7 @@ GROUP BY currency, units_per_eur, run HAVING n_days >= 5
 
 def calendar_filled_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rate for every calendar day, carried over weekends and short gaps."""
-    return series.calendar_filled(Dataset(spark, data_dir).rates())
+    return series.calendar_filled(Dataset(spark, data_dir).stored_rates())
 
 
 CALENDAR_FILLED_RATES_SQL = with_terms("""

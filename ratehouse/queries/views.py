@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.operators import dashboard, reshape
 from ratehouse.operators.dashboard import DEFAULT_PERIOD, trailing_period
+from ratehouse.operators.gold import gold_daily
 from ratehouse.queries.dataset import Dataset
 from ratehouse.queries.terms import BY_DAY, PERIOD_ROWS, with_terms
 from ratehouse.settings import MAJOR_CURRENCIES
@@ -73,7 +74,7 @@ JOIN (SELECT currency, list(units_per_eur ORDER BY rate_date)[-60:] AS recent_ra
 
 def period_filter(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The rows of gold daily in a trailing period."""
-    return trailing_period(Dataset(spark, data_dir).daily(), period)
+    return trailing_period(gold_daily(Dataset(spark, data_dir).stored_rates()), period)
 
 
 PERIOD_FILTER_SQL = with_terms("FROM six_months")
@@ -102,7 +103,7 @@ RATE_CHART_SERIES_SQL = with_terms(
 
 def period_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every currency's range and change over each selectable period."""
-    return dashboard.period_performance(Dataset(spark, data_dir).rates())
+    return dashboard.period_performance(Dataset(spark, data_dir).stored_rates())
 
 
 PERIOD_PERFORMANCE_SQL = with_terms(f"""
@@ -151,7 +152,7 @@ VOLATILITY_VIEW_SQL = with_terms(f"{_VOLATILITY} FROM six_months WHERE volatilit
 
 def volatility_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility in percent over the whole history."""
-    return volatility_view(spark, data_dir, "All")
+    return dashboard.volatility_percent(Dataset(spark, data_dir).daily())
 
 
 VOLATILITY_PCT_SQL = with_terms(f"{_VOLATILITY} FROM daily WHERE volatility_pct IS NOT NULL")
@@ -161,7 +162,7 @@ def rebased_index_wide(
     spark: SparkSession, data_dir: str, currencies: Sequence[str] = MAJOR_CURRENCIES
 ) -> DataFrame:
     """The period's index as a table with a column per chosen currency."""
-    index = dashboard.rebase(trailing_period(Dataset(spark, data_dir).rates()))
+    index = dashboard.rebase(trailing_period(Dataset(spark, data_dir).stored_rates()))
     return dashboard.data_table(index, "index_100", currencies)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ratehouse.operators import series
-from ratehouse.queries import ingestion
+from ratehouse.queries import ingestion, layers, risk, serving, views
+from ratehouse.queries import series as series_queries
 from ratehouse.queries.dataset import Dataset
 from tests.samples import deliver
 
@@ -35,6 +36,36 @@ def test_all_windows_of_gold_daily_share_one_further_shuffle(data, plan_of):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        views.period_filter,
+        views.period_performance,
+        views.volatility_view,
+        views.volatility_wide,
+        views.rebased_index_wide,
+        series_queries.calendar_filled_rates,
+    ],
+)
+def test_the_newest_date_costs_no_second_scan_of_bronze(spark, data, plan_of, query):
+    assert "bronze_rates" not in plan_of(query(spark, data.folder), "formatted")
+
+
+def test_exponential_weighting_stays_in_the_jvm(spark, data, plan_of):
+    assert "Python" not in plan_of(risk.ewma_volatility(spark, data.folder))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [layers.series_sort, serving.gold_daily_scan, serving.gold_monthly_scan, serving.snapshot_scan],
+)
+def test_ordered_tables_come_by_currency_and_date_with_nulls_last(spark, awkward_dir, query):
+    rows = query(spark, awkward_dir).toArrow()
+    day = "month" if "month" in rows.column_names else "rate_date"
+    keys = [(code is None, code, date) for code, date in zip(rows["currency"].to_pylist(), rows[day].to_pylist())]
+    assert keys == sorted(keys)
+
+
 def test_the_selection_reaches_the_providers_files(spark, data, plan_of):
     plan = plan_of(ingestion.series_extract(spark, data.folder), "formatted")
     for pushed in ("EqualTo(freq,D)", "EqualTo(currency_denom,EUR)", "EqualTo(exr_type,SP00)"):
