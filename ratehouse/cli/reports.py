@@ -78,10 +78,13 @@ _QUALITY: dict[str, Report] = {
         lambda c: diagnosis.triage_moves(c.gold.daily, c.settings.extreme_move),
     ),
     "move-sizes": ("monthly quantiles of the daily moves", lambda c: sketches.move_quantiles(c.gold.daily)),
-    "coverage": ("share of currencies present per day", lambda c: diagnosis.daily_coverage(c.gold.daily)),
+    "coverage": (
+        "share of the expected currencies present per day",
+        lambda c: diagnosis.daily_coverage(c.gold.daily, c.closing_days, c.today()),
+    ),
     "gaps": ("missed publication days", lambda c: series.publication_gaps(c.gold.daily, c.closing_days)),
     "frozen": ("runs in which a rate stands still", lambda c: series.frozen_runs(c.gold.daily)),
-    "triangles": ("quotes that contradict the euro rates", lambda c: diagnosis.triangle_gaps(_quotes(c))),
+    "triangles": ("quotes that contradict the others", lambda c: diagnosis.triangle_gaps(_quotes(c))),
     "delays": ("how late corrections arrive", lambda c: revisions.correction_delays(c.bronze)),
     "redelivery": ("rows and distinct rates per load day", lambda c: sketches.bronze_profile(c.bronze)),
 }
@@ -112,6 +115,10 @@ _RISK: dict[str, Report] = {
     "drawdown": ("each currency's deepest loss", lambda c: risk.max_drawdown(c.gold.daily)),
     "correlation": ("rolling correlation with the dollar", lambda c: risk.rolling_correlation(c.gold.daily)),
     "value-at-risk": ("daily limits and their breaches", lambda c: risk.value_at_risk_backtest(c.gold.daily)),
+    "account-risk": (
+        "value at risk of each account's holdings",
+        lambda c: payments.account_value_at_risk(c.payments, c.gold.daily),
+    ),
     "ewma": ("exponentially weighted volatility", lambda c: risk.ewma_volatility(c.gold.daily)),
     "clipped": ("volatility without outliers", lambda c: risk.clipped_volatility(c.gold.daily)),
     "euro-index": ("the euro against all currencies", lambda c: risk.basket_index(c.returns)),

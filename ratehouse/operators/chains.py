@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
@@ -49,6 +50,30 @@ def chained_rates(quotes: DataFrame) -> DataFrame:
     )
 
 
+def round_trips(quotes: DataFrame) -> DataFrame:
+    """Each quote that starts a cycle of one day's quotes, with the ``product`` of the rates around it.
+
+    From its denominator a walk always takes the quote with the smallest denominator, so it never
+    branches. It ends when it is back, finds no quote, or comes to a currency for the second time.
+    """
+    foreign = quotes.where(F.col("via") != EURO)
+    onward = foreign.groupBy(F.col("currency").alias("at"), "rate_date").agg(F.min(F.struct("via", "rate")).alias("next"))
+    onward = materialize(onward, "onward")
+    start = [F.col("via").alias("at"), F.col("rate").alias("product"), F.array("via").alias("seen")]
+    steps, is_back = [foreign.select(*RATE_KEY, "via", *start)], F.col("at") == F.col("currency")
+    while not (under_way := steps[-1].where(~is_back)).isEmpty():
+        moved = under_way.join(onward, ["at", "rate_date"]).where(~F.array_contains("seen", F.col("next.via")))
+        moved = moved.select(
+            *RATE_KEY,
+            "via",
+            F.col("next.via").alias("at"),
+            (F.col("product") * F.col("next.rate")).alias("product"),
+            F.array_append("seen", F.col("next.via")).alias("seen"),
+        )
+        steps.append(materialize(moved, "walks"))
+    return reduce(DataFrame.union, steps).where(is_back).select(*RATE_KEY, "via", "product")
+
+
 def _next_hop(state: DataFrame, hops: int) -> DataFrame:
     """Rows with ``hops`` were just reached and hold a euro rate; the others are open quotes."""
     frontier = state.where(F.col("hops").isNotNull())

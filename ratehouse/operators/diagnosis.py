@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.rates import simple_return
+from ratehouse.operators.chains import round_trips
 from ratehouse.operators.gold import in_date_order, is_extreme
+from ratehouse.operators.series import is_publication_day
 from ratehouse.schemas import RATE_KEY
-from ratehouse.settings import EURO, EXTREME_MOVE
+from ratehouse.settings import ERROR_AFTER_DAYS, EURO, EXTREME_MOVE
 
 
 def triage_moves(daily: DataFrame, limit: float = EXTREME_MOVE) -> DataFrame:
@@ -57,19 +61,22 @@ def overruled_files(copies: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def triangle_gaps(quotes: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """Per currency and other denominator, how far its quotes lie from the cross of two euro rates.
+    """Per currency and other denominator, how far its quotes lie from what the day's other quotes imply.
 
-    On a day on which all three are quoted they must agree; a gap means that one of them is wrong.
-    ``n_compared`` counts those days, so that a pair that cannot be checked doesn't pass for sound.
+    A quote must agree with the cross of the two euro rates. Where those are missing but it lies on a
+    cycle of quotes, the rates around that must multiply to 1. A gap means that one of them is wrong.
+    ``n_compared`` counts the days with either check, so that an unchecked pair doesn't pass for sound.
     """
     in_euros = quotes.where(F.col("via") == EURO)
     own = in_euros.select(*RATE_KEY, F.col("rate").alias("own_rate"))
     other = in_euros.select(F.col("currency").alias("via"), "rate_date", F.col("rate").alias("via_rate"))
-    gap = F.abs(simple_return(F.col("rate") * F.col("via_rate"), F.col("own_rate")))
+    through_euro = simple_return(F.col("rate") * F.col("via_rate"), F.col("own_rate"))
+    gap = F.abs(F.coalesce(through_euro, F.col("product") - 1))
     return (
         quotes.where(F.col("via") != EURO)
         .join(own, list(RATE_KEY), "left")
         .join(other, ["via", "rate_date"], "left")
+        .join(round_trips(quotes), [*RATE_KEY, "via"], "left")
         .groupBy("currency", "via")
         .agg(
             F.count("*").alias("n_days"),
@@ -81,23 +88,38 @@ def triangle_gaps(quotes: DataFrame, tolerance: float = 0.005) -> DataFrame:
     )
 
 
-def daily_coverage(rates: DataFrame) -> DataFrame:
-    """Per date, how many currencies have a rate, of those whose first and last rate enclose it.
+def daily_coverage(
+    rates: DataFrame, closing_days: DataFrame, today: date, max_age_days: int = ERROR_AFTER_DAYS
+) -> DataFrame:
+    """For each publication day up to today, how many currencies have a rate of those that are expected.
 
-    Freshness passes as long as any one currency arrives; this shows a day that arrived only in part.
+    Freshness passes as long as any one currency arrives; this shows a day that came in part or not at
+    all. A currency is expected from its first rate until its last is over ``max_age_days`` old.
+    ``coverage`` is null on a day on which none is.
     """
     by_day = in_date_order()
+
+    def event(day: Column, n_present: int, joined: Column) -> Column:
+        return F.struct(day.alias("day"), F.lit(n_present).alias("n_present"), joined.cast("int").alias("joined"))
+
+    arrival = event(F.col("rate_date"), 1, F.lag("rate_date").over(by_day).isNull())
+    expiry = event(F.date_add("rate_date", max_age_days + 1), 0, F.lit(-1))
+    events = F.array(arrival, F.when(F.lead("rate_date").over(by_day).isNull(), expiry))
     days = (
-        rates.select(
-            "rate_date",
-            F.lag("rate_date").over(by_day).isNull().alias("starts"),
-            F.lead("rate_date").over(by_day).isNull().alias("ends"),
-        )
-        .groupBy("rate_date")
-        .agg(F.count("*").alias("n_present"), *[F.count_if(name).alias(name) for name in ("starts", "ends")])
+        rates.select(events.alias("events"))
+        .select(F.inline("events"))
+        .where(F.col("day") <= today)
+        .groupBy("day")
+        .agg(F.sum("n_present").alias("n_present"), F.sum("joined").alias("joined"))
     )
     # This window sees one row per day.
-    running = F.sum(F.col("starts") - F.col("ends")).over(Window.orderBy("rate_date"))
-    return days.select("rate_date", "n_present", (running + F.col("ends")).alias("n_expected")).withColumn(
-        "coverage", F.col("n_present") / F.col("n_expected")
+    calendar = Window.orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(calendar), 1), F.lit(today))
+    n_present = F.when(F.col("rate_date") == F.col("day"), F.col("n_present")).otherwise(0)
+    return (
+        days.withColumns({"n_expected": F.sum("joined").over(calendar), "until": until})
+        .withColumn("rate_date", F.explode(F.sequence("day", "until")))
+        .where(is_publication_day(F.col("rate_date"), closing_days))
+        .select("rate_date", n_present.alias("n_present"), "n_expected")
+        .withColumn("coverage", F.try_divide("n_present", "n_expected"))
     )

@@ -12,6 +12,7 @@ from ratehouse.functions.clock import month_of
 from ratehouse.functions.rates import is_usable
 from ratehouse.functions.text import currency_code
 from ratehouse.operators.ordering import as_of_join
+from ratehouse.operators.reshape import as_series
 from ratehouse.operators.revisions import load_time_slices, rate_changes
 from ratehouse.operators.series import carried_forward
 from ratehouse.operators.silver import checked_rates, rate_copies, silver_rates
@@ -58,10 +59,14 @@ def in_euros(amount: str, rate: str | Column) -> Column:
 
 def convert(payments: DataFrame, rates: DataFrame, max_age_days: int = ERROR_AFTER_DAYS) -> DataFrame:
     """Every payment in euros, or with the ``status`` that says why it cannot be."""
-    bookings = distinct_payments(payments)
+    # Euro and incomplete payments need no rate, and would be the hottest keys of the join.
+    needs_rate = is_complete() & (currency_code(F.col("currency")) != EURO)
+    foreign = with_booking_rate(distinct_payments(payments.where(needs_rate)), rates, max_age_days)
+    at_par = {"rate_date": F.col("booking_date"), "units_per_eur": F.lit(1.0)}
+    others = distinct_payments(payments.where(~needs_rate)).withColumns(at_par)
     converted = is_complete() & F.col("units_per_eur").isNotNull()
     status = F.when(converted, "converted").when(is_complete(), "no_rate").otherwise("incomplete")
-    return with_booking_rate(bookings, rates, max_age_days).select(
+    return foreign.unionByName(others).select(
         "payment_id",
         "currency",
         status.alias("status"),
@@ -94,31 +99,74 @@ def revalue_positions(
 ) -> DataFrame:
     """Each account's net holding of each foreign currency: in euros as booked, and at the newest rate.
 
-    Only payments that can be converted count. Euro values are taken to the cent, as books keep them,
-    which also makes their sum exact. ``rates`` should be stored, as they are read twice.
+    ``position`` sums all complete payments. Those without a rate on their booking day are also shown
+    as ``n_unconverted`` and ``unconverted_amount``; they have no booked value, and so no part in the
+    gain. Euro values are taken to the cent, as books keep them, which also makes their sum exact.
+    ``rates`` should be stored, as they are read twice.
     """
-    bookings = distinct_payments(payments.where(is_complete())).where(F.col("currency") != EURO)
+    unconverted = F.col("units_per_eur").isNull()
     positions = (
-        with_booking_rate(bookings, rates, max_age_days)
-        .where(F.col("units_per_eur").isNotNull())
+        with_booking_rate(_foreign_bookings(payments), rates, max_age_days)
         .groupBy("account_id", "currency")
         .agg(
             F.sum("amount").alias("position"),
+            F.count_if(unconverted).alias("n_unconverted"),
+            F.sum(F.when(unconverted, F.col("amount")).otherwise(0)).alias("unconverted_amount"),
             F.sum(F.rint(100 * in_euros("amount", "units_per_eur"))).alias("booked_cents"),
         )
+        .withColumn("converted_amount", F.col("position") - F.col("unconverted_amount"))
     )
-    newest = rates.groupBy("currency").agg(
-        F.max("rate_date").alias("valued_on"), F.max_by("units_per_eur", "rate_date").alias("newest_rate")
-    )
-    current_cents = F.rint(100 * in_euros("position", "newest_rate"))
-    return positions.join(materialize(newest, "newest-rates"), "currency").select(
+    current, comparable = (F.rint(100 * in_euros(name, "newest_rate")) for name in ("position", "converted_amount"))
+    return positions.join(_newest_rates(rates), "currency", "left").select(
         "account_id",
         "currency",
         "position",
+        "n_unconverted",
+        "unconverted_amount",
         "valued_on",
         (F.col("booked_cents") / 100).alias("booked_eur"),
-        (current_cents / 100).alias("current_eur"),
-        ((current_cents - F.col("booked_cents")) / 100).alias("gain_eur"),
+        (current / 100).alias("current_eur"),
+        ((comparable - F.col("booked_cents")) / 100).alias("gain_eur"),
+    )
+
+
+def account_value_at_risk(payments: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each account's one-day 99 percent value at risk and expected shortfall in euros.
+
+    Every date with some return is a scenario, replayed on all of the account's present holdings at
+    once. A currency without a return that day stands still, and one without any rate is unpriced.
+    ``daily`` should be stored. An account is summed per day before the calendar bounds its array.
+    """
+    moved = daily.withColumn("lost_share", F.try_divide("daily_return", 1 + F.col("daily_return")))
+    market = _newest_rates(daily).join(as_series(moved, "lost_share"), "currency", "left")
+    holdings = _foreign_bookings(payments).groupBy("account_id", "currency").agg(F.sum("amount").alias("amount"))
+    valued = materialize(holdings, "holdings").join(materialize(market, "market"), "currency", "left")
+    counts = valued.groupBy("account_id").agg(
+        F.count("*").alias("n_holdings"), F.count_if(F.isnull("newest_rate")).alias("n_unpriced")
+    )
+    losses = (
+        valued.withColumn("value", in_euros("amount", "newest_rate"))
+        .select("account_id", "value", F.inline(F.arrays_zip("dates", "values")).alias("day", "lost_share"))
+        .groupBy("account_id", "day")
+        .agg(F.sum(F.col("value") * F.col("lost_share")).alias("loss"))
+        .groupBy("account_id")
+        .agg(F.collect_list("loss").alias("losses"))
+    )
+
+    n_scenarios = daily.where(F.isnotnull("daily_return")).select("rate_date").distinct().count()
+    n_worst = math.ceil(n_scenarios / 100)
+    listed = F.coalesce("losses", F.array())
+    in_all_scenarios = F.concat(listed, F.array_repeat(F.lit(0.0), n_scenarios - F.size(listed)))
+    worst = F.slice(F.sort_array(in_all_scenarios, asc=False), 1, n_worst)
+    total = F.aggregate("worst", F.lit(0.0), lambda so_far, loss: so_far + loss)
+    return (
+        counts.join(losses, "account_id", "left")
+        .withColumn("worst", F.when(F.col("n_unpriced") < F.col("n_holdings"), worst))
+        .select(
+            *counts.columns,
+            F.array_min("worst").alias("var_99_eur"),
+            F.try_divide(total, F.lit(n_worst)).alias("shortfall_eur"),
+        )
     )
 
 
@@ -165,8 +213,7 @@ def restatements(
     payments: DataFrame, bronze: DataFrame, today: date, max_age_days: int = ERROR_AFTER_DAYS
 ) -> DataFrame:
     """Each foreign payment's rate as known when booked and as it stands, and the euros between."""
-    bookings = distinct_payments(payments.where(is_complete())).where(F.col("currency") != EURO)
-    bookings = materialize(bookings.drop("account_id"), "bookings")
+    bookings = materialize(_foreign_bookings(payments).drop("account_id"), "bookings")
     known = rates_known_at(bookings, bronze, today, max_age_days)
     final = with_booking_rate(bookings, checked_rates(silver_rates(bronze), today), max_age_days)
     difference = in_euros("amount", "units_per_eur") - in_euros("amount", "known_rate")
@@ -180,5 +227,16 @@ def restatements(
     )
 
 
+def _foreign_bookings(payments: DataFrame) -> DataFrame:
+    return distinct_payments(payments.where(is_complete())).where(F.col("currency") != EURO)
+
+
+def _newest_rates(rates: DataFrame) -> DataFrame:
+    newest = rates.groupBy("currency").agg(
+        F.max("rate_date").alias("valued_on"), F.max_by("units_per_eur", "rate_date").alias("newest_rate")
+    )
+    return materialize(newest, "newest-rates")
+
+
 def _unless_euro(value: Column, for_euro: Column) -> Column:
     return F.when(F.col("currency") == EURO, for_euro).otherwise(value)

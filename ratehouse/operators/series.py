@@ -16,15 +16,20 @@ GRAINS = ("week", "quarter", "year")
 _SATURDAY = 5
 
 
+def is_publication_day(day: Column, closing_days: DataFrame) -> Column:
+    """Whether a day is a weekday on which the provider is open."""
+    closed = closing_days.agg(F.collect_set("closed_on")).scalar()
+    return (F.weekday(day) < _SATURDAY) & ~F.array_contains(closed, day)
+
+
 def publication_gaps(rates: DataFrame, closing_days: DataFrame) -> DataFrame:
     """The stretches of open weekdays between two consecutive rates of a currency."""
-    closed = closing_days.agg(F.collect_set("closed_on")).scalar()
     skipped = F.sequence(F.date_add("previous_date", 1), F.date_sub("rate_date", 1))
     return (
         rates.withColumn("previous_date", F.lag("rate_date").over(in_date_order()))
         .where(F.datediff("rate_date", "previous_date") > 1)
         .select("currency", "rate_date", F.explode(skipped).alias("day"))
-        .where((F.weekday("day") < _SATURDAY) & ~F.array_contains(closed, F.col("day")))
+        .where(is_publication_day(F.col("day"), closing_days))
         .groupBy("currency", "rate_date")
         .agg(
             F.min("day").alias("gap_start"),

@@ -10,6 +10,7 @@ from ratehouse.operators.gold import gold_daily, gold_monthly
 from ratehouse.operators.silver import checked_rates
 from ratehouse.queries.dataset import TODAY, Dataset
 from ratehouse.queries.terms import BY_DAY, USABLE, with_terms
+from ratehouse.schemas import CLOSING_DAYS
 from ratehouse.sources.scratch import materialize
 
 
@@ -77,32 +78,46 @@ FROM copies JOIN checked USING (currency, rate_date) GROUP BY 1
 
 
 def quote_triangle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the quotes against other currencies agree with the two euro rates that they imply."""
+    """How well the quotes against other currencies agree with the euro rates, or close their cycles."""
     quotes = materialize(usable_quotes(Dataset(spark, data_dir).bronze(), TODAY), "quotes")
     return diagnosis.triangle_gaps(quotes)
 
 
 QUOTE_TRIANGLE_GAPS_SQL = with_terms("""
+WITH RECURSIVE foreign_quotes AS (
+    SELECT currency, currency_denom AS via, rate_date, units_per_eur AS rate
+    FROM quotes WHERE 'EUR' NOT IN (currency, currency_denom)),
+onward AS (FROM foreign_quotes QUALIFY via = min(via) OVER (PARTITION BY currency, rate_date)),
+walks AS (
+    SELECT *, [via] AS seen FROM foreign_quotes
+    UNION ALL
+    SELECT w.currency, w.via, w.rate_date, w.rate * o.rate, seen || [o.via]
+    FROM walks w JOIN onward o ON o.currency = seen[-1] AND o.rate_date = w.rate_date
+    WHERE seen[-1] <> w.currency AND NOT list_contains(seen, o.via))
 SELECT currency, via, count(*) AS n_days, count(gap) AS n_compared,
        count(*) FILTER (gap > 0.005) AS n_inconsistent, max(gap) AS largest_gap,
        max(rate_date) FILTER (gap > 0.005) AS last_inconsistent
-FROM (SELECT q.currency, q.currency_denom AS via, q.rate_date,
-             abs(q.units_per_eur * b.units_per_eur / a.units_per_eur - 1) AS gap
-      FROM quotes q LEFT JOIN checked a USING (currency, rate_date)
-           LEFT JOIN checked b ON b.currency = q.currency_denom AND b.rate_date = q.rate_date)
-WHERE 'EUR' NOT IN (currency, via) GROUP BY ALL
+FROM (SELECT q.*, abs(coalesce(q.rate * b.units_per_eur / a.units_per_eur, w.rate) - 1) AS gap
+      FROM foreign_quotes q LEFT JOIN checked a USING (currency, rate_date)
+           LEFT JOIN (FROM walks WHERE seen[-1] = currency) w USING (currency, via, rate_date)
+           LEFT JOIN checked b ON b.currency = q.via AND b.rate_date = q.rate_date)
+GROUP BY ALL
 """)
 
 
 def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each date, the share of the currencies running at the time that have a usable rate."""
-    return diagnosis.daily_coverage(Dataset(spark, data_dir).rates())
-
-
-DAILY_COVERAGE_SQL = with_terms("""
-SELECT rate_date, n_present, count(*) AS n_expected, n_present / n_expected AS coverage
-FROM (SELECT rate_date, count(*) AS n_present FROM checked GROUP BY 1)
-JOIN (SELECT min(rate_date) AS since, max(rate_date) AS until FROM checked GROUP BY currency)
-  ON rate_date BETWEEN since AND until
-GROUP BY 1, 2
+    """For each publication day, the share of the currencies expected at the time that have a usable rate."""
+    data = Dataset(spark, data_dir)
+    return diagnosis.daily_coverage(data.rates(), data.read(CLOSING_DAYS), TODAY)
+
+
+DAILY_COVERAGE_SQL = with_terms(f"""
+WITH spans AS (SELECT min(rate_date) AS since, max(rate_date) + 6 AS until FROM checked GROUP BY currency),
+days AS (
+    SELECT first + unnest(range(DATE '{TODAY}' - first + 1))::INT AS day
+    FROM (SELECT min(since) AS first FROM spans))
+SELECT *, n_present / nullif(n_expected, 0) AS coverage
+FROM (SELECT day AS rate_date, (SELECT count(*) FROM checked c WHERE c.rate_date = day) AS n_present,
+             (SELECT count(*) FROM spans WHERE day BETWEEN since AND until) AS n_expected
+      FROM days ANTI JOIN closing_days ON day = closed_on WHERE isodow(day) <= 5)
 """)

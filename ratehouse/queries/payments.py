@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.operators import payments
+from ratehouse.operators.gold import with_returns
 from ratehouse.queries.dataset import TODAY, Dataset
 from ratehouse.queries.terms import NEWEST_FIRST, USABLE, code_sql, with_terms
 from ratehouse.schemas import PAYMENTS
@@ -23,6 +24,7 @@ rated AS (
            CASE WHEN converted THEN if(code = 'EUR', 1, c.units_per_eur) END AS rate
     FROM booked ASOF LEFT JOIN checked c ON code = c.currency AND booking_date >= c.rate_date)
 """
+_NEWEST_RATES = "(FROM checked QUALIFY rate_date = max(rate_date) OVER (PARTITION BY currency))"
 
 
 def payments_to_eur(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +90,39 @@ def position_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 POSITION_REVALUATION_SQL = with_terms(f"""{RATED_PAYMENTS},
 positions AS (
     SELECT account_id, code AS currency, sum(amount)::DECIMAL(28, 2) AS position,
+           count(*) - count(rate) AS n_unconverted,
+           sum(if(rate IS NULL, amount, 0))::DECIMAL(28, 2) AS unconverted_amount,
            sum(round_even(100 * (amount::DOUBLE / rate), 0)) AS booked
-    FROM rated WHERE converted AND code <> 'EUR' GROUP BY ALL)
-SELECT account_id, currency, position, rate_date AS valued_on, booked / 100 AS booked_eur,
-       valued / 100 AS current_eur, (valued - booked) / 100 AS gain_eur
-FROM (SELECT *, round_even(100 * (position::DOUBLE / units_per_eur), 0) AS valued
-      FROM positions
-      JOIN (FROM checked QUALIFY rate_date = max(rate_date) OVER (PARTITION BY currency)) USING (currency))
+    FROM rated WHERE complete AND code <> 'EUR' GROUP BY ALL)
+SELECT positions.* EXCLUDE booked, rate_date AS valued_on, booked / 100 AS booked_eur,
+       round_even(100 * (position::DOUBLE / units_per_eur), 0) / 100 AS current_eur,
+       (round_even(100 * ((position - unconverted_amount)::DOUBLE / units_per_eur), 0) - booked) / 100
+           AS gain_eur
+FROM positions LEFT JOIN {_NEWEST_RATES} USING (currency)
+""")
+
+
+def account_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account's present holdings would have lost on the worst hundredth of all past days."""
+    data = Dataset(spark, data_dir)
+    return payments.account_value_at_risk(data.read(PAYMENTS), materialize(with_returns(data.rates()), "daily"))
+
+
+ACCOUNT_VALUE_AT_RISK_SQL = with_terms(f"""{RATED_PAYMENTS},
+holdings AS (
+    SELECT account_id, currency, amount::DOUBLE / units_per_eur AS value
+    FROM (SELECT account_id, code AS currency, sum(amount) AS amount
+          FROM booked WHERE complete AND code <> 'EUR' GROUP BY ALL)
+         LEFT JOIN {_NEWEST_RATES} USING (currency)),
+scenarios AS (SELECT DISTINCT rate_date FROM daily WHERE daily_return IS NOT NULL),
+worst AS (
+    SELECT account_id, sum(value * coalesce(daily_return / nullif(1 + daily_return, 0), 0)) AS loss
+    FROM holdings CROSS JOIN scenarios LEFT JOIN daily USING (currency, rate_date)
+    WHERE value IS NOT NULL GROUP BY account_id, rate_date
+    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY loss DESC)
+            <= (SELECT ceil(count(*) / 100) FROM scenarios))
+FROM (SELECT account_id, count(*) AS n_holdings, n_holdings - count(value) AS n_unpriced
+      FROM holdings GROUP BY 1)
+     LEFT JOIN (SELECT account_id, min(loss) AS var_99_eur, avg(loss) AS shortfall_eur FROM worst GROUP BY 1)
+     USING (account_id)
 """)

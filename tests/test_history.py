@@ -114,3 +114,15 @@ def test_a_booking_sees_only_what_was_loaded_by_then(spark):
         (2, date(2026, 10, 2), 2, 5, -3),
         (3, date(2026, 10, 1), 1, 5, -8),
     ]
+
+
+def test_a_position_holds_the_payments_that_had_no_rate_too(spark):
+    bronze = bronze_of(spark, [copy("USD", "2026-10-05", "2"), copy("USD", "2026-10-08", "4")])
+    rows = [(1, 7, at(1), "USD", TEN), (2, 7, at(5), "USD", TEN), (3, 7, at(5), "XXX", TEN)]
+    found = payments.revalue_positions(
+        local_frame(spark, rows, PAYMENTS.ddl), checked_rates(silver_rates(bronze), TODAY)
+    )
+    assert rows_of(found) == [
+        (7, "USD", 20, 1, 10, date(2026, 10, 8), 5, 5, -2.5),
+        (7, "XXX", 10, 1, 10, None, None, None, None),
+    ]

@@ -87,6 +87,21 @@ def test_triage_tells_typing_errors_from_devaluations(spark):
     ]
 
 
-def test_coverage_expects_a_currency_only_between_its_first_and_last_rate(spark):
-    coverage = diagnosis.daily_coverage(series_of(spark, GAP=[1, None, 1], BRIEF=[None, 1]))
-    assert rows_of(coverage) == [(nth_day(0), 1, 1, 1), (nth_day(1), 1, 2, 0.5), (nth_day(2), 1, 1, 1)]
+def test_a_cycle_of_quotes_must_multiply_to_one(spark):
+    sound = ("A", "B", "2"), ("B", "C", "4"), ("C", "D", "0.5"), ("D", "A", "0.25")
+    quotes = quotes_of(spark, *sound, ("TAIL", "A", "3"), ("X", "Y", "2"), ("Y", "X", "1"))
+    gaps = dict(rows_of(diagnosis.triangle_gaps(quotes), "currency", "largest_gap"))
+    assert gaps == {"A": 0, "B": 0, "C": 0, "D": 0, "TAIL": None, "X": 1, "Y": 1}
+
+
+def test_coverage_shows_a_partial_and_a_missing_day_until_the_currencies_count_as_ended(spark):
+    rates = series_of(spark, USD=[1, 1], **{f"C{n}": [1] for n in range(99)})
+    closed = local_frame(spark, [(nth_day(3), None)], CLOSING_DAYS.ddl)
+    assert rows_of(diagnosis.daily_coverage(rates, closed, nth_day(8))) == [
+        (nth_day(0), 100, 100, 1),
+        (nth_day(1), 1, 100, 0.01),
+        (nth_day(2), 0, 100, 0),
+        (nth_day(4), 0, 100, 0),
+        (nth_day(7), 0, 1, 0),
+        (nth_day(8), 0, 0, None),
+    ]
