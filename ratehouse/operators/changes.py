@@ -69,6 +69,23 @@ def removal_effects(compared: DataFrame) -> DataFrame:
     )
 
 
+def published_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every published rate before and after, and whether it was added, removed, changed or is the same."""
+    key = ["table_name", "currency", "row_date"]
+    return side_by_side(old, new, key).select(
+        *key,
+        F.col("old.units_per_eur").alias("old_rate"),
+        F.col("new.units_per_eur").alias("new_rate"),
+        _by_presence("added", "removed").when(_rate_differs(), "changed").otherwise("same").alias("change"),
+    )
+
+
+def changes_per_file(compared: DataFrame) -> DataFrame:
+    """How many of the new silver rows each file supplies, and how many of those had another rate or none."""
+    supplied = compared.where(F.isnotnull("new")).groupBy(F.col("new.source_file").alias("file_name"))
+    return supplied.agg(F.count("*").alias("n_in_silver"), F.count_if(_rate_differs()).alias("n_changed"))
+
+
 def changes_per_currency(compared: DataFrame) -> DataFrame:
     """How many days each currency has gained, lost and had changed."""
     return compared.groupBy("currency").agg(

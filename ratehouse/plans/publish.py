@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.clock import calendar_day, month_of
+from ratehouse.operators.changes import published_changes
 from ratehouse.operators.dashboard import PERIODS, in_period, rebased_grid, volatility_percent
 from ratehouse.operators.ordering import with_position
 from ratehouse.plans.concurrency import run_together
 from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, Table
-from ratehouse.sources.scratch import local_frame
-from ratehouse.sources.store import Draft, TableStore
+from ratehouse.sources.scratch import local_frame, materialize
+from ratehouse.sources.snapshot import PublishedTable
+from ratehouse.sources.store import TableStore
 from ratehouse.sources.warehouse import Gold, Snapshot
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_FILE = 4_000_000
+# A task holds one file's rows in memory, at about 60 bytes each.
+ROWS_PER_FILE = 2_000_000
 
 CHART_FRAMES = Table(
     "chart_frames",
@@ -40,19 +43,31 @@ FRAMES = {
 def export_snapshot(gold: Gold, snapshot: Snapshot, rows_per_file: int = ROWS_PER_FILE) -> dict[str, int]:
     """Replace the snapshot by both gold tables, sorted on all columns; return the rows of each.
 
-    A month whose rows are the same as at the last export keeps its very files. Writing it again would
-    cost a sort, and Parquet's footer can differ from one process to the next.
+    The same gold always gives the same files. A month whose rows are as at the last export is not
+    written again, and an export that was stopped can simply be repeated.
     """
-    draft = snapshot.latest().draft()
     n_daily, n_monthly = run_together(
-        snapshot.spark,
-        partial(_export_table, draft, GOLD_DAILY, gold.daily, rows_per_file),
-        partial(_export_table, draft, GOLD_MONTHLY, gold.monthly, rows_per_file),
+        snapshot.root.spark,
+        partial(_export_table, snapshot.daily, gold.daily, rows_per_file),
+        partial(_export_table, snapshot.monthly, gold.monthly, rows_per_file),
     )
-    draft.commit()
     return {GOLD_DAILY.name: n_daily, GOLD_MONTHLY.name: n_monthly}
 
 
+def republish_snapshot(gold: Gold, snapshot: Snapshot) -> DataFrame:
+    """Export over an existing snapshot, and show each of its rates before and after."""
+
+    def published_rates() -> DataFrame:
+        shown = snapshot.gold()
+        daily = shown.daily.select(F.lit(GOLD_DAILY.name), "currency", "rate_date", "units_per_eur")
+        monthly = shown.monthly.select(F.lit(GOLD_MONTHLY.name), "currency", "month", "avg_rate")
+        return daily.union(monthly).toDF("table_name", "currency", "row_date", "units_per_eur")
+
+    before = materialize(published_rates(), "published")
+    export_snapshot(gold, snapshot)
+    return published_changes(before, published_rates())
+
+
 def refresh_dashboard(gold: Gold, output: TableStore) -> DataFrame:
     """Replace the chart tables of every period in one step, and return what each now holds."""
     newest = calendar_day(gold.daily.agg(F.max("rate_date")).first()[0] or date.max)
@@ -77,8 +92,9 @@ def refresh_dashboard(gold: Gold, output: TableStore) -> DataFrame:
     return expected.join(contents, ["period", "frame"], "left").fillna(0)
 
 
-def _export_table(draft: Draft, table: Table, rows: DataFrame, rows_per_file: int) -> int:
+def _export_table(published: PublishedTable, rows: DataFrame, rows_per_file: int) -> int:
     """Write the months of a gold table whose digest has changed, and return the number of all its rows."""
+    table = published.table
     day = next(iter(table.columns))
     months = (
         rows.groupBy(day)
@@ -87,24 +103,23 @@ def _export_table(draft: Draft, table: Table, rows: DataFrame, rows_per_file: in
         .agg(F.sum("n").alias("n_rows"), F.max("n").alias("per_day"), F.bit_xor("digest").alias("digest"))
         .collect()
     )
-    note = f"{table.name}_digests"
-    digests = {row.month: f"{row.n_rows}:{row.digest}:{rows_per_file}" for row in months}
-    changed = sorted({month for month, _ in digests.items() ^ draft.notes.get(note, {}).items()})
+    # A power of two, so that the files aren't all cut anew whenever a currency is added.
+    days_that_fit = rows_per_file // max((row.per_day for row in months), default=1)
+    days_per_file = min((1 << days_that_fit.bit_length()) // 2, 32)
+    digests = {row.month: f"{row.n_rows}:{row.digest}:{days_per_file}:{rows_per_file}" for row in months}
+    changed = sorted({month for month, _ in digests.items() ^ published.digests().items()})
 
     fresh = rows.where(month_of(F.col(day)).isin([F.lit(month).cast("date") for month in changed]))
-    rows_per_day = max((row.per_day for row in months), default=0)
-    outdated = {key for key in draft.keys(table) if f"{key[:7]}-01" in changed}
-    draft.replace_sorted(table, _with_file(fresh, day, rows_per_day, rows_per_file), "file", outdated)
-    draft.notes[note] = digests
+    published.replace(_with_file(fresh, day, days_per_file, rows_per_file), changed, digests)
 
     n_rows = sum(row.n_rows for row in months)
     log.info("the snapshot has %d rows of %s; %d months changed", n_rows, table.name, len(changed))
     return n_rows
 
 
-def _with_file(rows: DataFrame, day: str, rows_per_day: int, rows_per_file: int) -> DataFrame:
+def _with_file(rows: DataFrame, day: str, days_per_file: int, rows_per_file: int) -> DataFrame:
     """Add ``file``, which rises with day and currency: days of one month, or a part of one day."""
-    if days_per_file := min(rows_per_file // max(rows_per_day, 1), 31):
+    if days_per_file:
         offset = F.floor((F.dayofmonth(day) - 1) / days_per_file) * days_per_file
         return rows.withColumn("file", F.date_add(month_of(F.col(day)), offset.cast("int")))
     currencies = with_position(rows.select("currency").distinct(), [F.col("currency")])

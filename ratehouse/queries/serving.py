@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.plans.publish import export_snapshot, refresh_dashboard
+from ratehouse.plans.publish import export_snapshot, refresh_dashboard, republish_snapshot
 from ratehouse.queries.dataset import MONTH_START, Dataset
 from ratehouse.queries.terms import PERIOD_ROWS, with_terms
 from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY
@@ -75,6 +75,27 @@ SELECT 'gold_monthly', count(*), count(DISTINCT currency), min(month), max(month
 """)
 
 
+def snapshot_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes for readers when today's gold is published over that of the month's start."""
+    data = Dataset(spark, data_dir)
+    snapshot = _exported(data.gold_warehouse(data.bronze_before(MONTH_START)))
+    return republish_snapshot(data.gold_warehouse().gold(), snapshot)
+
+
+def _published_sql(prefix: str, rate: str) -> str:
+    return f"""(
+    SELECT 'gold_daily' AS table_name, currency, rate_date AS row_date, units_per_eur AS {rate}
+    FROM {prefix}daily UNION ALL SELECT 'gold_monthly', currency, month, avg_rate FROM {prefix}monthly)"""
+
+
+SNAPSHOT_REPUBLISH_SQL = with_terms(f"""
+SELECT *, CASE WHEN old_rate IS NULL THEN 'added' WHEN new_rate IS NULL THEN 'removed'
+               WHEN old_rate <> new_rate THEN 'changed' ELSE 'same' END AS change
+FROM {_published_sql("old_", "old_rate")} FULL JOIN {_published_sql("", "new_rate")}
+     USING (table_name, currency, row_date)
+""")
+
+
 def snapshot_daily_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's daily table from the snapshot alone."""
     return _exported(Dataset(spark, data_dir).gold_warehouse()).gold().dashboard_daily()

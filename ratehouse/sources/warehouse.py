@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import ParseException
@@ -10,10 +11,19 @@ from pyspark.sql import functions as F
 
 from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, SILVER
 from ratehouse.sources.bronze import Bronze
+from ratehouse.sources.location import Location
+from ratehouse.sources.snapshot import PublishedTable
 from ratehouse.sources.store import TableStore
 
 DASHBOARD_COLUMNS = ("rate_date", "currency", "units_per_eur", "daily_return", "volatility_20d")
 
+# Quoted text and hints, which are kept, or else a comment.
+_QUOTED_OR_COMMENT = re.compile(
+    r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|/\*\+.*?\*/)|--[^\n]*|/\*.*?\*/""", re.DOTALL
+)
+# The steps of a plan by which a query can run a program or call into the JVM.
+_FOREIGN_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
+
 
 class NoGoldError(LookupError):
     """The gold tables were asked for where there are none."""
@@ -43,11 +53,13 @@ class Gold:
         """Answer a query over ``gold_daily`` and ``gold_monthly``.
 
         The text becomes a subquery, where Spark's grammar has no place for a statement that writes.
-        That guards against accidents; it is no sandbox for hostile users.
+        Script transforms and reflection are refused too, since they could. The query can still read
+        whatever the session can.
         """
-        query = text.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        bare = _QUOTED_OR_COMMENT.sub(lambda match: match[1] or " ", text)
+        query = bare.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
         try:
-            return self.daily.sparkSession.sql(
+            answer = self.daily.sparkSession.sql(
                 "WITH gold_daily AS (SELECT * FROM {daily}),"
                 " gold_monthly AS (SELECT * FROM {monthly})"
                 f" SELECT * FROM (\n{query}\n)",
@@ -56,6 +68,9 @@ class Gold:
             )
         except ParseException as error:
             raise NotAQueryError(f"expected a single read-only query: {text!r}") from error
+        if _FOREIGN_CODE.search(answer._jdf.queryExecution().analyzed().toJSON()):
+            raise NotAQueryError(f"a query may not run scripts or use reflection: {text!r}")
+        return answer
 
 
 class Warehouse(TableStore):
@@ -70,14 +85,24 @@ class Warehouse(TableStore):
         return self.latest().read(SILVER).where(F.col("units_per_eur").isNotNull())
 
     def gold(self) -> Gold:
-        return _stored_gold(self, "warehouse")
+        version = self.latest()
+        if not (version.has(GOLD_DAILY) and version.has(GOLD_MONTHLY)):
+            raise NoGoldError(f"{self.root.path} holds no gold tables yet")
+        return Gold("warehouse", version.read(GOLD_DAILY), version.read(GOLD_MONTHLY))
 
 
-class Snapshot(TableStore):
+class Snapshot:
     """A folder with sorted copies of the gold tables, readable without the warehouse."""
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.root = Location(spark, root)
+        self.daily = PublishedTable(self.root, GOLD_DAILY)
+        self.monthly = PublishedTable(self.root, GOLD_MONTHLY)
+
     def gold(self) -> Gold:
-        return _stored_gold(self, "published")
+        if not (self.daily.exists() and self.monthly.exists()):
+            raise NoGoldError(f"{self.root.path} holds no gold tables yet")
+        return Gold("published", self.daily.read(), self.monthly.read())
 
 
 def open_gold(spark: SparkSession, warehouse_path: str | None, snapshot_path: str | None) -> Gold:
@@ -89,10 +114,3 @@ def open_gold(spark: SparkSession, warehouse_path: str | None, snapshot_path: st
         if path and (source := kind(spark, path)).root.exists():
             return source.gold()
     raise NoGoldError(f"no warehouse at {warehouse_path} and no snapshot at {snapshot_path}")
-
-
-def _stored_gold(store: TableStore, source: str) -> Gold:
-    version = store.latest()
-    if not (version.has(GOLD_DAILY) and version.has(GOLD_MONTHLY)):
-        raise NoGoldError(f"{store.root.path} holds no gold tables yet")
-    return Gold(source, version.read(GOLD_DAILY), version.read(GOLD_MONTHLY))

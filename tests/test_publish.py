@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ratehouse.plans import publish
 from ratehouse.plans.build import replace_gold
 from ratehouse.plans.publish import CHART_FRAMES, export_snapshot, refresh_dashboard
 from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY
+from ratehouse.sources.snapshot import PublishedTable
 from ratehouse.sources.store import TableStore
 from ratehouse.sources.warehouse import Gold, NoGoldError, NotAQueryError, Snapshot, Warehouse, open_gold
 from tests.comparing import assert_same_rows
+from tests.failing import Stopped
 from tests.samples import rows_of, series_of
 
 
@@ -30,7 +36,12 @@ def snapshot(spark, tmp_path) -> Snapshot:
 
 
 def files_of(snapshot, table):
-    return [file for folder in snapshot.latest().paths(table) for file in Path(folder).glob("*.parquet")]
+    return sorted(Path(snapshot.root.path, table.name).iterdir())
+
+
+def contents_of(snapshot):
+    root = Path(snapshot.root.path)
+    return {file.relative_to(root): file.read_bytes() for file in root.rglob("*") if file.is_file()}
 
 
 @pytest.mark.parametrize("rows_per_file", [1000, 10, 2])
@@ -51,21 +62,40 @@ def test_an_export_is_sorted_bounded_and_the_same_byte_for_byte(spark, built, sn
         assert [tuple(row.values()) for content in contents for row in content] == rows_of(rows)
 
 
-def test_only_the_months_that_changed_are_exported_again(built, snapshot):
+def test_another_process_exports_the_same_names_and_bytes(spark, built, snapshot):
+    export_snapshot(built.gold(), snapshot)
+    elsewhere = Snapshot(spark, f"{snapshot.root.path} 100% elsewhere")
+    command = ["-m", "ratehouse", "export", "--warehouse", built.root.path, "--snapshot", elsewhere.root.path]
+    subprocess.run([sys.executable, *command], cwd=Path(__file__).parents[1], check=True, timeout=300)
+    assert contents_of(elsewhere) == contents_of(snapshot)
+
+
+def test_only_changed_months_are_written_and_a_plain_reader_finds_only_current_rows(built, snapshot):
     gold = built.gold()
     export_snapshot(gold, snapshot)
-    january, february = files_of(snapshot, GOLD_DAILY)
-    export_snapshot(gold, snapshot)
-    assert files_of(snapshot, GOLD_DAILY) == [january, february]
+    january = files_of(snapshot, GOLD_DAILY)[0].stat().st_mtime_ns
 
     in_february = F.month("rate_date") == 2
     corrected = gold.daily.withColumn("volatility_20d", F.when(in_february, 0.5))
     changed = Gold(gold.source, corrected, gold.monthly.where(F.month("month") == 2))
     assert export_snapshot(changed, snapshot) == {"gold_daily": 20, "gold_monthly": 5}
 
-    assert files_of(snapshot, GOLD_DAILY)[0] == january
-    assert_same_rows(snapshot.gold().daily, changed.daily)
-    assert_same_rows(snapshot.gold().monthly, changed.monthly)
+    assert files_of(snapshot, GOLD_DAILY)[0].stat().st_mtime_ns == january
+    assert_same_rows(pq.read_table(f"{snapshot.root.path}/gold_daily"), changed.daily)
+    assert_same_rows(pq.read_table(f"{snapshot.root.path}/gold_monthly"), changed.monthly)
+
+
+def test_empty_gold_reads_as_no_rows_also_after_a_stopped_export_of_other_gold(built, snapshot):
+    gold = built.gold()
+    empty = Gold(gold.source, gold.daily.limit(0), gold.monthly.limit(0))
+    export_snapshot(empty, snapshot)
+    assert_same_rows(pq.read_table(f"{snapshot.root.path}/gold_daily"), empty.daily)
+
+    with patch.object(PublishedTable, "_files", side_effect=[set(), Stopped]), pytest.raises(Stopped):
+        publish._export_table(snapshot.daily, gold.daily, 1000)
+    assert snapshot.gold().daily.count() == 20
+    export_snapshot(empty, snapshot)
+    assert snapshot.gold().daily.isEmpty()
 
 
 def test_the_snapshot_serves_only_where_there_is_no_warehouse(spark, built, warehouse, snapshot):
@@ -97,6 +127,7 @@ def test_a_refresh_replaces_all_chart_tables_and_reports_empty_ones(spark, built
 def test_any_read_only_query_is_answered(built):
     text = "WITH d AS (SELECT count(*) AS n FROM gold_daily) SELECT n, '{;}' AS braces FROM d -- remark\n;"
     assert rows_of(built.gold().sql(text)) == [(20, "{;}")]
+    assert rows_of(built.gold().sql("SELECT '; -- reflect'; -- it's done")) == [("; -- reflect",)]
 
 
 @pytest.mark.parametrize(
@@ -107,6 +138,10 @@ def test_any_read_only_query_is_answered(built):
         "WITH d AS (SELECT * FROM gold_daily) INSERT INTO gold_daily SELECT * FROM d",
         "FROM gold_daily INSERT OVERWRITE DIRECTORY 'elsewhere' USING parquet SELECT *",
         "SELECT 1); DROP TABLE gold_daily; (SELECT 1",
+        "SELECT TRANSFORM(currency) USING 'cat' FROM gold_daily",
+        "SELECT reflect('java.lang.Math', 'abs', 1)",
+        "SELECT (SELECT try_reflect('java.lang.Math', 'abs', 1))",
+        "SELECT IDENTIFIER('java_' || 'method')('java.lang.Math', 'abs', 1)",
     ],
 )
 def test_a_statement_that_writes_is_refused(built, text):
