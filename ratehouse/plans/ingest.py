@@ -49,6 +49,8 @@ def extract_to_landing(
     """Land the tracked currencies' rates from a day on, unchanged. Having none is no error."""
     delivery = landing.land(select_series(provider, tracked, start, end), run_at)
     log.info("saved %d rows from %s on in %d files", delivery.n_rows, start, len(delivery.file_names))
+    if delivery.n_rewritten:
+        log.warning("line breaks in %d rows were saved as their Unicode symbols", delivery.n_rewritten)
     return delivery
 
 
@@ -61,12 +63,13 @@ def load_new_files(
 ) -> LoadReport:
     """Append the deliveries whose name bronze doesn't know yet. A second run adds nothing.
 
-    ``candidates`` has the ``file_name`` values to consider, by default all in the folder.
+    ``candidates`` has the ``file_name`` values to consider, by default all in the folder. Only the
+    names of new files reach this process, and only those files are opened.
     """
     version = bronze.create().number
     names = landing.listing() if candidates is None else candidates
     deliveries = names.where(landing.is_delivery(F.col("file_name")))
-    waiting = deliveries.join(bronze.settled_files(), "file_name", "left_anti")
+    waiting = deliveries.join(bronze.ledger(), "file_name", "left_anti")
     # In name order, so that a load resumed later cannot make an older file the newer copy.
     in_order = (row.file_name for row in waiting.orderBy("file_name").toLocalIterator())
 

@@ -38,6 +38,7 @@ def open_local_session(cores: int, conf: Mapping[str, str] | None = None) -> Spa
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.driver.extraJavaOptions": _THROUGHPUT_OPTIONS,
     }
     return open_session(conf=local | dict(conf or {}))

@@ -6,6 +6,7 @@ what a daily run asks (is this file loaded, what is the newest day) without a sc
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from datetime import datetime
 
@@ -29,8 +30,6 @@ LEDGER = Table(
     },
 )
 
-_RECALLED = Table("recalled_names", {"file_name": "string"})
-
 
 class Bronze:
     """The bronze table in a folder of its own."""
@@ -55,11 +54,6 @@ class Bronze:
         """One row per loaded file."""
         return self.store.latest().read(LEDGER)
 
-    def settled_files(self) -> DataFrame:
-        """The ``file_name`` of each file that is not to be loaded: it has been, or it was recalled."""
-        version = self.store.latest()
-        return version.read(LEDGER).select("file_name").unionByName(version.read(_RECALLED))
-
     def high_water_mark(self) -> DataFrame:
         """One row: the ``newest_date`` readable in any row, null if there is none."""
         return self.ledger().agg(F.max("newest_date").alias("newest_date"))
@@ -74,8 +68,12 @@ class Bronze:
         followed it, perhaps with the same files, this load is refused.
         """
         stamped = records.withColumns({"_source_file": F.col("file_name"), "_loaded_at": instant(loaded_at)})
+        return self.append_rows(stamped, after)
+
+    def append_rows(self, rows: DataFrame, after: int | None = None) -> str:
+        """Like ``append``, for rows that already have their lineage, such as those of another warehouse."""
         draft = (self.store.latest() if after is None else self.store.version(after)).draft()
-        return _commit_load(draft, draft.append(BRONZE, stamped))
+        return _commit_load(draft, draft.append(BRONZE, rows))
 
     def adopt(self, path: str) -> None:
         """Take in an existing Parquet table of bronze rows where it lies, once however often asked."""
@@ -88,28 +86,56 @@ class Bronze:
     def remove(self, files: DataFrame) -> int:
         """Drop the rows of each ``file_name`` and return their number.
 
-        Only the loads that hold such a file are rewritten. The names are remembered, as the raw files
-        stay in the landing folder and the next load would otherwise bring them back.
+        Only the loads that hold such a file are rewritten. Bronze then no longer knows the name, so the
+        next load takes whatever the landing folder holds under it.
         """
         draft = self.store.latest().draft()
-        draft.append(_RECALLED, files)
         ledger = draft.read(LEDGER)
         hit = ledger.join(files, "file_name", "left_semi").groupBy("load_id").agg(F.sum("n_rows"))
         removed_per_load = dict(hit.collect())
         if removed_per_load:
             _rewrite_without(draft, list(removed_per_load), files)
-        draft.commit()
+            draft.commit()
         return sum(removed_per_load.values())
 
+    def data_files(self) -> DataFrame:
+        """The ``load_id`` and ``length`` of each data file. Adopted tables lie elsewhere and aren't listed."""
+        spark, version = self.store.spark, self.store.latest()
+        own = {folder.rpartition("/")[2] for folder in version.own_folders()}
+        files = spark.read.format("binaryFile").load(version.paths(BRONZE, own))
+        return files.select(F.element_at(F.split("path", "/"), -2).alias("load_id"), "length")
+
+    def compact(self, target_file_bytes: int) -> dict[str, str]:
+        """Merge the loads whose files average under half the target; map each one's id to the new id.
+
+        Rows and their lineage stay as they are. The replaced files stay too, for earlier versions' readers.
+        """
+        draft = self.store.latest().draft()
+        loads = self.data_files().groupBy("load_id").agg(F.count("*").alias("n"), F.sum("length").alias("size"))
+        small = loads.where(2 * F.col("size") < F.col("n") * target_file_bytes).collect()
+        n_files = math.ceil(sum(load.size for load in small) / target_file_bytes)
+        if n_files >= sum(load.n for load in small):
+            return {}
+        load_ids = [load.load_id for load in small]
+        new_id = _replace_loads(draft, load_ids, draft.read(BRONZE, load_ids).repartition(n_files), draft.read(LEDGER))
+        draft.commit()
+        return dict.fromkeys(load_ids, new_id)
+
 
 def _rewrite_without(draft: Draft, load_ids: list[str], files: DataFrame) -> None:
     """Replace the loads by one that has all their other files."""
     unwanted = files.select(F.col("file_name").alias("_source_file"))
-    new_id = draft.append(BRONZE, draft.read(BRONZE, load_ids).join(unwanted, "_source_file", "left_anti"))
+    rows = draft.read(BRONZE, load_ids).join(unwanted, "_source_file", "left_anti")
+    _replace_loads(draft, load_ids, rows, draft.read(LEDGER).join(files, "file_name", "left_anti"))
+
+
+def _replace_loads(draft: Draft, load_ids: list[str], rows: DataFrame, ledger: DataFrame) -> str:
+    new_id = draft.append(BRONZE, rows)
     for load_id in load_ids:
         draft.detach(BRONZE, load_id)
-    entries = draft.read(LEDGER).join(files, "file_name", "left_anti")
-    draft.replace(LEDGER, entries.replace(load_ids, new_id, "load_id"))
+    moved = F.when(F.col("load_id").isin(load_ids), new_id).otherwise(F.col("load_id"))
+    draft.replace(LEDGER, ledger.withColumn("load_id", moved))
+    return new_id
 
 
 def _commit_load(draft: Draft, load_id: str) -> str:

@@ -14,7 +14,7 @@ from ratehouse.functions.text import currency_code, readable_date, readable_rate
 from ratehouse.settings import FILE_PREFIX
 from ratehouse.sources.location import Location
 from ratehouse.sources.raw_files import CSV_DIALECT, HEADER, RawFileReader
-from ratehouse.sources.scratch import local_frame
+from ratehouse.sources.scratch import materialize, scratch_scope
 
 FILE_SUFFIX = ".csv"
 
@@ -24,11 +24,15 @@ _STAGING_PREFIX = "_staging-"
 
 @dataclass(frozen=True)
 class Delivery:
-    """The files that one extract was landed as. Their names, and no others, start with ``stem``."""
+    """The files that one extract was landed as. Their names, and no others, start with ``stem``.
+
+    ``n_rewritten`` counts the rows in which a line break was replaced, as a record must be one line.
+    """
 
     stem: str
     file_names: tuple[str, ...]
     n_rows: int
+    n_rewritten: int
 
 
 class LandingFolder:
@@ -46,11 +50,10 @@ class LandingFolder:
 
     def listing(self) -> DataFrame:
         """``file_name`` of everything in the folder, with the empty and hidden files scans skip."""
-        names = [name for name in self.folder.names() if not name.startswith(_STAGING_PREFIX)]
-        return local_frame(self.spark, zip(names), "file_name string")
+        return self.folder.listing().where(~F.col("file_name").startswith(_STAGING_PREFIX))
 
     def reader(self) -> RawFileReader:
-        """A reader of the deliveries that are in the folder now."""
+        """A reader of the deliveries in the folder."""
         return RawFileReader(self.folder, self.pattern)
 
     def land(self, extract: DataFrame, run_at: datetime) -> Delivery:
@@ -61,14 +64,18 @@ class LandingFolder:
         staging = self.folder / f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
         stem = f"{self.prefix}{run_at:%Y%m%d_%H%M%S}_x{time.time_ns():x}_"
         saved = Observation()
+        n_rewritten = F.count_if(_has_line_break(F.concat_ws("", *HEADER)))
+        counted = extract.observe(saved, F.count("*").alias("n_rows"), n_rewritten.alias("n_rewritten"))
         try:
-            parts = _write_parts(_in_copy_order(extract).observe(saved, F.count("*").alias("n")), staging)
+            # Stored first, or sampling for the ranges would scan the provider a second time.
+            with scratch_scope(self.spark):
+                parts = _write_parts(_in_copy_order(materialize(counted, "extract")), staging)
             names = tuple(f"{stem}{number:06d}{FILE_SUFFIX}" for number in range(len(parts)))
             for part, name in zip(parts, names):
                 part.rename(self.folder / name)
         finally:
             staging.remove()
-        return Delivery(stem, names, saved.get["n"] if names else 0)
+        return Delivery(stem, names, **saved.get) if names else Delivery(stem, (), 0, 0)
 
 
 def _in_copy_order(extract: DataFrame) -> DataFrame:
@@ -96,7 +103,10 @@ def _write_parts(rows: DataFrame, folder: Location) -> list[Location]:
     return [written / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
 
 
+def _has_line_break(text: Column) -> Column:
+    return text.contains("\n") | text.contains("\r")
+
+
 def _on_one_line(text: Column) -> Column:
     """A record is one line, so a line break inside a value is saved as its Unicode symbol."""
-    is_broken = text.contains("\n") | text.contains("\r")
-    return F.when(is_broken, F.translate(text, "\n\r", _LINE_BREAK_SYMBOLS)).otherwise(text)
+    return F.when(_has_line_break(text), F.translate(text, "\n\r", _LINE_BREAK_SYMBOLS)).otherwise(text)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -42,15 +43,25 @@ class Location:
         return self._system.getFileStatus(self._path).getModificationTime() / 1000
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
-        # Joined in the JVM, because a call per entry takes minutes on a large folder.
-        entries = self._apache.commons.collections4.IteratorUtils.getIterator(paths)
-        listing = self._apache.commons.lang3.StringUtils.join(entries, "\0")
+        """The sorted names in this folder; none if it doesn't exist. For folders of a bounded size."""
+        # Joined in the JVM, because a call per entry is slow.
+        listing = self._apache.commons.lang3.StringUtils.join(self._entries(), "\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
+    def listing(self) -> DataFrame:
+        """The ``file_name`` of everything in this folder, with the empty and hidden files that scans skip.
+
+        As in Spark's own listing, the names go from the file system to the tasks without leaving the JVM.
+        """
+        collections = self._apache.commons.collections4
+        paths = collections.CollectionUtils.collect(self._entries(), collections.TransformerUtils.stringValueTransformer())
+        rows = self.spark._jsparkSession.createDataset(paths, self._apache.spark.sql.Encoders.STRING())
+        return DataFrame(rows.toDF(), self.spark).select(F.substring_index("value", "/", -1).alias("file_name"))
+
+    def _entries(self):
+        statuses = self._system.listStatus(self._path) if self.exists() else None
+        return self._apache.commons.collections4.IteratorUtils.getIterator(self._apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

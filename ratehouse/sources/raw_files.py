@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +45,7 @@ _NO_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+_PATTERN_CHARACTERS = frozenset("*?[]{}\\")
 _USUAL_MAX_FIELDS = 2_048
 _NOT_BLANK = r"[^\x00-\x20]"
 _HEADER_FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
@@ -66,23 +66,17 @@ class RawFiles:
 
 
 class RawFileReader:
-    """Opens the matching files of a folder, group after group, without listing it anew for each.
-
-    It may therefore miss files that arrive after its first use.
-    """
+    """Opens the matching files of a folder. Files that are asked for by name cost no listing of it."""
 
     def __init__(self, folder: Location, pattern: str) -> None:
         self._folder = folder
         self._pattern = pattern
-        self._scan = cache(self._new_scan)
 
     def read(
         self, file_names: Sequence[str] | None = None, columns: Sequence[str] = NEEDED_COLUMNS
     ) -> RawFiles:
         """Open the named files, or all. Empty and missing fields are null."""
-        # Spark applies a filter on the file name to its listing, so other files are never opened.
-        chosen = F.lit(True) if file_names is None else F.col("file_name").isin(list(file_names))
-        lines = self._scan("text", ("value",), lineSep="\n").where(chosen)
+        lines = self._scan(file_names, "text", ("value",), lineSep="\n")
         layouts = materialize(_column_positions(_first_lines(lines, HEADER[columns[-1]]), columns), "layouts")
 
         last_needed = F.when(F.col("complete"), F.array_max(F.array(*columns)))
@@ -90,7 +84,7 @@ class RawFileReader:
         fields = tuple(f"field_{position}" for position in range(1, (width or 1) + 1))
         # One line with more fields than the parser has room for would fail the scan of all files.
         room = max(_USUAL_MAX_FIELDS, (n_commas or 0) + 2)
-        rows = self._scan("csv", fields, maxColumns=room, **CSV_DIALECT).where(chosen)
+        rows = self._scan(file_names, "csv", fields, maxColumns=room, **CSV_DIALECT)
 
         records = (
             rows.join(layouts.where("complete"), "file_name")
@@ -101,14 +95,20 @@ class RawFileReader:
         sizes = rows.groupBy("file_name").agg(F.count("*").alias("n_records"))
         return RawFiles(layouts.select("file_name", "complete"), records, sizes)
 
-    def _new_scan(self, file_format: str, columns: tuple[str, ...], **options: object) -> DataFrame:
+    def _scan(
+        self, file_names: Sequence[str] | None, file_format: str, columns: tuple[str, ...], **options: object
+    ) -> DataFrame:
         spark, ddl = self._folder.spark, ", ".join(f"{name} string" for name in columns)
         if not self._folder.exists():
             return local_frame(spark, [], f"{ddl}, file_name string, split_start bigint")
+        # Spark would expand a name that looks like a pattern, so that is picked from a listing instead.
+        by_path = bool(file_names) and _PATTERN_CHARACTERS.isdisjoint("".join(file_names))
+        paths = [(self._folder / name).path for name in file_names] if by_path else self._folder.path
         reader = spark.read.options(pathGlobFilter=self._pattern, **_NO_CHECKSUMS, **options)
-        rows = reader.load(self._folder.path, file_format, ddl)
-        split_start = F.col("_metadata.file_block_start")
-        return rows.withColumns({"file_name": _file_name(), "split_start": split_start})
+        rows = reader.load(paths, file_format, ddl).withColumns(
+            {"file_name": _file_name(), "split_start": F.col("_metadata.file_block_start")}
+        )
+        return rows if by_path or file_names is None else rows.where(F.col("file_name").isin(*file_names))
 
 
 def _first_lines(lines: DataFrame, title: str) -> DataFrame:
@@ -118,7 +118,9 @@ def _first_lines(lines: DataFrame, title: str) -> DataFrame:
     most that one of the file's very long lines has, if it has any.
     """
     line = F.col("value")
-    header = F.when(F.upper(line).contains(title), line).otherwise("")
+    # Most records lack the title's underscore, and are passed over without a look at their letters.
+    may_be_header = line.contains("_") if "_" in title else F.lit(True)
+    header = F.when(may_be_header & F.upper(line).contains(title), line).otherwise("")
     commas = F.when(F.octet_length(line) >= _USUAL_MAX_FIELDS, F.regexp_count(line, F.lit(",")))
     return (
         lines.where(line.rlike(_NOT_BLANK))

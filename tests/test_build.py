@@ -110,6 +110,13 @@ def test_a_stale_feed_is_loaded_but_not_built_on(run, warehouse):
         warehouse.gold()
 
 
+def test_an_empty_tracked_code_lands_as_null_and_withholds_gold(spark, landing, warehouse):
+    feed = provider_of(spark, [("", str(TODAY), "1"), *HISTORY[:2]]), currency_list(spark, ["", "USD"])
+    with pytest.raises(build.BuildRefusedError, match="not_null on silver.currency"):
+        daily_run(*feed, landing, warehouse, NOW)
+    assert not warehouse.latest().has(GOLD_DAILY)
+
+
 def test_a_second_run_does_not_start_while_one_is_writing(run, landing, warehouse):
     with writer_lock(warehouse.root), pytest.raises(ConcurrentWriteError):
         run(HISTORY, NOW)

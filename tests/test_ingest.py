@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from ratehouse.operators.silver import silver_rates
 from ratehouse.plans import ingest
 from ratehouse.settings import Settings
 from ratehouse.sources.landing import LandingFolder
+from ratehouse.sources.location import Location
 from ratehouse.sources.store import ConcurrentWriteError, Draft
 from tests.awkward import FILES
 from tests.comparing import assert_same_rows
@@ -63,6 +65,16 @@ def test_a_name_is_loaded_once_even_if_its_content_changes(landing, warehouse):
     assert lineage == [("1", "rates_1.csv", at(1)), *[("2", "rates_2.csv", at(2))] * 2]
 
 
+def test_a_load_lists_the_folder_once_and_outside_python(landing, warehouse):
+    deliver(landing, "rates_1.csv", "USD,2026-10-01,1")
+    with patch.object(Location, "names", autospec=True, side_effect=Location.names) as names:
+        assert ingest.load_new_files(landing, warehouse.bronze, NOW).rows_added == 1
+    assert landing.folder not in [call.args[0] for call in names.call_args_list]
+
+    deliver(landing, "rates_2.csv", "USD,2026-10-01,1")
+    assert not any("rates_1" in file for file in landing.reader().read(["rates_2.csv"]).records.inputFiles())
+
+
 def test_a_stopped_load_resumes_with_the_files_that_it_had_not_committed(landing, warehouse):
     warehouse.bronze.create()
     for number in range(3):
@@ -109,8 +121,10 @@ def test_landed_text_comes_back_unchanged_and_overwrites_nothing(spark, landing,
     assert_same_rows(landed.records.drop("file_name"), provider)
 
 
-def test_a_line_break_in_a_value_does_not_split_its_record(spark, landing):
-    landing.land(provider_of(spark, [("USD", "2026-10-01", "see\r\nnote")]), NOW)
+def test_a_line_break_does_not_split_its_record_and_is_reported(spark, landing, dollar, caplog):
+    provider = provider_of(spark, [("USD", "2026-10-01", "see\r\nnote")])
+    assert ingest.extract_to_landing(provider, dollar, landing, NOW, date.min).n_rewritten == 1
+    assert "line breaks in 1 rows" in caplog.text
     assert rows_of(landing.reader().read().records, "obs_value") == [("see␍␊note",)]
 
 
