@@ -16,6 +16,7 @@ from ratehouse.operators.silver import rate_copies
 from ratehouse.schemas import CLOSING_DAYS, PAYMENTS, PROVIDER_RATES, TRACKED_CURRENCIES, Table
 from ratehouse.settings import Settings
 from ratehouse.sources.landing import LandingFolder
+from ratehouse.sources.scratch import local_frame
 from ratehouse.sources.warehouse import Gold, Warehouse, open_gold
 
 _ROWS_SHOWN = 50
@@ -69,6 +70,10 @@ class Call:
             return self._read("tracked", TRACKED_CURRENCIES)
         return currency_list(self.spark, self.settings.currencies)
 
+    @property
+    def files(self) -> DataFrame:
+        return local_frame(self.spark, zip(self.arguments.files), "file_name string")
+
     @property
     def provider(self) -> DataFrame:
         return self._read("provider", PROVIDER_RATES)

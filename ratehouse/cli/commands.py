@@ -10,11 +10,10 @@ from ratehouse.plans import ingest as ingestion
 from ratehouse.plans import publish, repair
 from ratehouse.plans.daily import daily_run
 from ratehouse.schemas import BRONZE, PAYMENTS, QUARANTINE, RATE_HISTORY
-from ratehouse.sources.scratch import local_frame
 from ratehouse.sources.warehouse import Snapshot
 from ratehouse.streaming import deliveries, payments, rates
 from ratehouse.streaming.landing import load_arriving_files
-from ratehouse.streaming.runner import parquet_stream
+from ratehouse.streaming.runner import parquet_stream, prepare_store
 
 STREAMS = ("silver", "monthly", "board", "alerts", "loads", "spells", "payments")
 
@@ -89,9 +88,18 @@ def backfill(call: Call) -> None:
 
 
 def remove(call: Call) -> None:
-    """Take bad files out of bronze and silver for good, and list the rates that change."""
-    recalled = local_frame(call.spark, zip(call.arguments.files), "file_name string")
-    call.hand_over(repair.remove_loads(recalled, call.warehouse))
+    """Take bad files out of bronze and silver. Move them from the landing folder, or they load again."""
+    call.hand_over(repair.remove_loads(call.files, call.warehouse))
+
+
+def reload(call: Call) -> None:
+    """Replace loaded files by the corrected ones that lie in the landing folder under the same names."""
+    call.hand_over(repair.reload_files(call.files, call.landing, call.warehouse, call.now()))
+
+
+def compact(call: Call) -> None:
+    """Merge the small data files that daily loads leave in bronze."""
+    print(repair.compact_bronze(call.warehouse, call.arguments.file_mb << 20))
 
 
 def adopt(call: Call) -> None:
@@ -121,6 +129,7 @@ def stream(call: Call) -> None:
     """Keep a table current from arriving bronze rows, or from payments and the warehouse's rates."""
     table, every, store = call.arguments.table, call.arguments.every, call.output
     rows = parquet_stream(call.spark, PAYMENTS if table == "payments" else BRONZE, call.path("source"))
+    prepare_store(store, call.arguments.buckets)
     match table:
         case "silver":
             query = rates.maintain_silver(rows, store, every)

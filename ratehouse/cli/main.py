@@ -27,6 +27,7 @@ from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.lock import writer_lock
 from ratehouse.sources.store import ConcurrentWriteError
 from ratehouse.sources.warehouse import NoGoldError, NotAQueryError
+from ratehouse.streaming.runner import CURRENCY_BUCKETS
 
 EXIT_STATUS = {
     UsageError: 2,
@@ -54,7 +55,13 @@ _ARGUMENTS = {
     "--full": {"action": "store_true", "help": "rebuild from all of bronze, not only from new loads"},
     "--lenient": {"action": "store_true", "help": "leave faulty rates out of gold instead of failing"},
     "--every": {"help": "keep running with this pause, such as '1 minute' (default: stop when done)"},
+    "--buckets": {
+        "type": int,
+        "default": CURRENCY_BUCKETS,
+        "help": "into how many parts a new output splits the currencies (default: %(default)s)",
+    },
     "--keep": {"type": int, "default": 7, "help": "how many versions must stay readable (default: 7)"},
+    "--file-mb": {"type": int, "default": 256, "help": "size of a merged file (default: %(default)s)"},
     "--period": {"choices": PERIODS, "default": DEFAULT_PERIOD, "help": "default: %(default)s"},
     "name": {"choices": REPORTS, "metavar": "name", "help": "one of the reports below"},
     "files": {"nargs": "+", "help": "base names of raw files"},
@@ -81,11 +88,13 @@ _COMMANDS = (
     (commands.history, True, ("--warehouse",)),
     (commands.backfill, True, (*_FETCHING, "--warehouse", "--start", "--output")),
     (commands.remove, True, ("files", "--warehouse", "--output")),
+    (commands.reload, True, ("files", "--landing", "--warehouse", "--output")),
+    (commands.compact, False, ("--warehouse", "--file-mb")),
     (commands.adopt, True, ("--source", "--warehouse")),
     (commands.rebuild, True, ("--landing", "--warehouse")),
     (commands.obsolete, False, ("--warehouse", "--keep")),
     (commands.watch, False, ("--landing", "--warehouse", "--every")),
-    (commands.stream, False, ("table", "--source", "--output", "--warehouse", "--every")),
+    (commands.stream, False, ("table", "--source", "--output", "--warehouse", "--every", "--buckets")),
 )
 
 

@@ -43,10 +43,8 @@ def hourly_quality(files: DataFrame) -> DataFrame:
     return files.groupBy("hour_start").agg(F.count("*").alias("n_files"), *_quality_totals())
 
 
-def delivery_spells(
-    bronze: DataFrame, earlier: DataFrame | None = None, longest_pause: timedelta = LONGEST_PAUSE
-) -> DataFrame:
-    """Each currency's spells of loads without a longer pause, merged with ``earlier`` spells.
+def delivery_spells(bronze: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:
+    """Each currency's spells of loads without a longer pause.
 
     Loads within one stretch shorter than that pause belong together whatever their order, so they
     are summed up before the shuffle and only the summaries are sorted.
@@ -62,9 +60,11 @@ def delivery_spells(
         )
         .drop("stretch")
     )
-    if earlier is not None:
-        pieces = earlier.unionByName(pieces)
+    return merge_spells(pieces, longest_pause)
 
+
+def merge_spells(pieces: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:
+    """Join the spells of a currency that overlap or have no longer pause between them."""
     by_start = Window.partitionBy("currency").orderBy("first_load")
     reached = F.max("last_load").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (

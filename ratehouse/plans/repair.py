@@ -1,8 +1,9 @@
-"""Mending a warehouse: backfilling currencies, taking bad loads out, finding space to free."""
+"""Mending a warehouse: backfilling currencies, replacing bad loads, compacting, finding space to free."""
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -12,17 +13,28 @@ from ratehouse.operators import changes
 from ratehouse.operators.extract import tracked_codes
 from ratehouse.operators.silver import drop_unreadable, newest_copies, rate_copies
 from ratehouse.plans.build import loads_in_silver, record_loads, update_silver
-from ratehouse.plans.ingest import ingest_from
+from ratehouse.plans.ingest import ingest_from, load_new_files
 from ratehouse.plans.upsert import Basis, compare_silver
 from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, SILVER
 from ratehouse.settings import FIRST_DATE
 from ratehouse.sources.landing import LandingFolder
+from ratehouse.sources.lock import writer_lock
 from ratehouse.sources.scratch import materialize
-from ratehouse.sources.store import TableStore, keys_touched
+from ratehouse.sources.store import TableStore
 from ratehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+TARGET_FILE_BYTES = 256 << 20
+
+
+@dataclass(frozen=True)
+class CompactionReport:
+    files_before: int
+    rows_before: int
+    files_after: int
+    rows_after: int
+
 
 def backfill(
     provider: DataFrame,
@@ -54,7 +66,8 @@ def backfill(
 def remove_loads(recalled: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Take each ``file_name`` out of bronze and silver, and return the rates that changed.
 
-    If a run stops between the two, the next finds silver out of step with bronze and rebuilds it.
+    If a run stops between the two, the next finds silver out of step with bronze and rebuilds it. A file
+    that still lies in the landing folder is loaded again by the next run, so correct it or take it away.
     """
     before = warehouse.latest()
     in_step = loads_in_silver(before) == warehouse.bronze.load_ids()
@@ -64,6 +77,50 @@ def remove_loads(recalled: DataFrame, warehouse: Warehouse) -> DataFrame:
     return changes.removal_effects(compare_silver(before, update_silver(warehouse)))
 
 
+def reload_files(recalled: DataFrame, landing: LandingFolder, warehouse: Warehouse, run_at: datetime) -> DataFrame:
+    """Take each ``file_name`` out of bronze, load all that is then waiting, and renew silver.
+
+    Returns each file that was recalled or loaded: its rows removed and added, the silver rows that it
+    now supplies, and how many of those differ from before. A stopped run can simply be repeated.
+    """
+    bronze, silver_before = warehouse.bronze, warehouse.silver()
+    names = recalled.select("file_name").distinct()
+    removed = names.join(bronze.ledger(), "file_name", "left").groupBy("file_name")
+    bronze.remove(names)
+    load_ids = load_new_files(landing, bronze, run_at).load_ids
+    update_silver(warehouse)
+
+    added = bronze.ledger().where(F.col("load_id").isin(list(load_ids)))
+    went, came = F.col("rows_removed") > 0, F.col("rows_added") > 0
+    status = F.when(went & came, "reloaded").when(went, "removed").when(came, "loaded").otherwise("absent")
+    return (
+        removed.agg(F.sum("n_rows").alias("rows_removed"))
+        .join(added.select("file_name", F.col("n_rows").alias("rows_added")), "file_name", "full")
+        .join(changes.changes_per_file(changes.side_by_side(silver_before, warehouse.silver())), "file_name", "left")
+        .fillna(0)
+        .select("file_name", status.alias("status"), "rows_removed", "rows_added", "n_in_silver", "n_changed")
+    )
+
+
+def compact_bronze(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:
+    """Merge bronze's small data files in one commit, holding the warehouse's lock.
+
+    ``obsolete_folders`` then lists the replaced files. Silver stays valid if it held all merged loads.
+    """
+    bronze = warehouse.bronze
+    with writer_lock(warehouse.root):
+        before = bronze.data_files().count(), bronze.rows().count()
+        merged = bronze.compact(target_file_bytes)
+        draft = warehouse.latest().draft()
+        seen = loads_in_silver(draft) or set()
+        if merged and merged.keys() <= seen:
+            record_loads(draft, {merged.get(load_id, load_id) for load_id in seen})
+            draft.commit()
+        report = CompactionReport(*before, bronze.data_files().count(), bronze.rows().count())
+    log.info("%s", report)
+    return report
+
+
 def obsolete_folders(store: TableStore, keep: int) -> list[str]:
     """The folders that neither the newest ``keep`` versions nor the next build will read.
 
@@ -90,7 +147,7 @@ def _withdraw_from_silver(recalled: DataFrame, warehouse: Warehouse) -> DataFram
     successors = newest_copies(rate_copies(warehouse.bronze.rows())).join(days, same_day, "left_semi")
     successors = materialize(successors, "successors")
 
-    months = keys_touched(SILVER, withdrawn)
+    months = draft.keys_touched(SILVER, withdrawn)
     kept = draft.read(SILVER, months).join(files, "source_file", "left_anti")
     draft.replace(SILVER, kept.unionByName(successors), months)
     record_loads(draft, warehouse.bronze.load_ids())

@@ -51,13 +51,15 @@ class Restatement:
 
     starts: DataFrame
     earliest: date
+    buckets: tuple[str, ...]
 
     @classmethod
-    def of(cls, changed_days: DataFrame) -> Restatement:
+    def of(cls, changed_days: DataFrame, version: Version) -> Restatement:
         """Each currency from its first changed day on, since all later returns rest on that."""
         starts = changed_days.groupBy("currency").agg(F.min("rate_date").alias("since"))
         starts = materialize(starts, "starts")
-        return cls(starts, starts.agg(F.min("since")).first()[0] or date.max)
+        earliest, buckets = starts.agg(F.min("since"), F.collect_set(version.currency_bucket())).first()
+        return cls(starts, earliest or date.max, tuple(buckets))
 
     def history(
         self,
@@ -70,12 +72,12 @@ class Restatement:
         """The rates to compute from: those from each currency's start on, and enough before it.
 
         Enough is ``lead_in`` rows with a ``counted`` value, or all there are. The weeks before the
-        earliest start hold them for nearly every currency; older rows are shuffled only for the rest.
+        earliest start hold them for nearly every currency; older parts are read only for the rest.
         """
         margin = min(timedelta(days=2 * lead_in + 7), self.earliest - date.min)
-        recent_months = _months_from(version, source, self.earliest - margin)
+        recent_months = self._keys_from(version, source, self.earliest - margin)
         recent = as_rates(version.read(source, recent_months)).join(self.starts, "currency")
-        older_months = set(version.keys(source)).difference(recent_months)
+        older_months = set(self._keys_from(version, source, date.min)).difference(recent_months)
         if not older_months:
             return recent
 
@@ -86,21 +88,26 @@ class Restatement:
             .where(F.col("n_rows") >= lead_in)
         )
         short = materialize(self.starts.join(served, "currency", "left_anti"), "short-histories")
+        buckets = tuple(short.agg(F.collect_set(version.currency_bucket())).first()[0])
+        older_months = [key for key in older_months if key.endswith(buckets)]
         return recent.unionByName(as_rates(version.read(source, older_months)).join(short, "currency"))
 
     def store(self, draft: Draft, table: Table, computed: DataFrame) -> None:
         """Replace each currency's rows from its start on by those computed from its ``history``."""
-        months = _months_from(draft, table, self.earliest)
+        months = self._keys_from(draft, table, self.earliest)
         stored = draft.read(table, months).join(self.starts, "currency", "left")
         kept = stored.where(~_is_restated().eqNullSafe(True)).select(*table.columns)
         draft.replace(table, kept.unionByName(computed.where(_is_restated()).select(*table.columns)), months)
 
     def read(self, version: Version, table: Table) -> DataFrame:
         """The stored rows from each currency's start on, which they carry as ``restated_from``."""
-        months = _months_from(version, table, self.earliest)
+        months = self._keys_from(version, table, self.earliest)
         stored = version.read(table, months).join(self.starts, "currency")
         return stored.where(_is_restated()).select(*table.columns, F.col("since").alias("restated_from"))
 
+    def _keys_from(self, version: Version, table: Table, day: date) -> list[str]:
+        return [key for key in _months_from(version, table, day) if key.endswith(self.buckets)]
+
 
 def merge_into_silver(batch: DataFrame, warehouse: Warehouse) -> Version:
     """Merge bronze rows into stored silver, with no look at earlier ones. Their order doesn't matter."""
@@ -127,7 +134,7 @@ def stale_months(version: Version, table: Table, today: date) -> list[str]:
     if basis.today != today:
         # Rates dated between the two days were in the future on one of them.
         first, last = sorted((basis.today, today))
-        months |= {month for month in _months_from(version, SILVER, first) if month <= str(last)}
+        months |= {month for month in _months_from(version, SILVER, first) if month[:10] <= str(last)}
     return sorted(months)
 
 
@@ -150,7 +157,7 @@ def restate_gold_daily(draft: Draft, today: date, settings: Settings = DEFAULTS)
     parameters = _volatility_parameters(settings)
     if draft.notes.get(_VOLATILITY_NOTE, parameters) != parameters:
         raise ValueError("gold daily was built with other volatility settings and must be rebuilt")
-    restatement = Restatement.of(pending_changes(draft, GOLD_DAILY, today))
+    restatement = Restatement.of(pending_changes(draft, GOLD_DAILY, today), draft)
     as_rates = partial(checked_rates, today=today)
     history = restatement.history(draft, SILVER, as_rates, settings.volatility_window)
     restatement.store(draft, GOLD_DAILY, gold_daily(history, *parameters))

@@ -9,19 +9,23 @@ RATE_KEY = ("currency", "rate_date")
 
 # New loads touch recent days, so an upsert rewrites a month or two instead of the whole table.
 BY_RATE_MONTH = "trunc(rate_date, 'month')"
+# For tables that are split by currency alone.
+UNDATED = "'all'"
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's name, its columns with their SQL types, and the expression it is stored by.
 
-    Rows are shuffled by that expression before a write, unless they come ``grouped`` by it anyway.
+    Rows are shuffled by that expression before a write, unless they come ``grouped`` by it anyway. In
+    a store that asks for it, the parts of a ``by_currency`` table are split by a hash of the currency.
     """
 
     name: str
     columns: Mapping[str, str]
     partition: str | None = None
     grouped: bool = False
+    by_currency: bool = False
 
     @property
     def ddl(self) -> str:
@@ -85,6 +89,7 @@ SILVER = Table(
         "loaded_at": "timestamp_ntz",
     },
     partition=BY_RATE_MONTH,
+    by_currency=True,
 )
 
 GOLD_DAILY = Table(
@@ -99,6 +104,7 @@ GOLD_DAILY = Table(
         "volatility_20d": "double",
     },
     partition=BY_RATE_MONTH,
+    by_currency=True,
 )
 
 GOLD_MONTHLY = Table(
@@ -113,6 +119,7 @@ GOLD_MONTHLY = Table(
         "month_end_rate": "double",
     },
     partition="month",
+    by_currency=True,
 )
 
 QUARANTINE = Table("quarantine", {**BRONZE.columns, "reason": "string"})

@@ -18,7 +18,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.schemas import Table
@@ -30,6 +30,7 @@ _PART = "part"
 _PART_BUCKETS = 200
 # Beyond about this many folders, Spark needs a job of its own just to list a table.
 MAX_APPENDED_PARTS = 30
+_BUCKETS_NOTE = "currency_buckets"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -85,6 +86,15 @@ class Version:
         old, new = (version.parts.get(table.name, {}) for version in (earlier, self))
         return sorted({key for key, _ in old.items() ^ new.items()})
 
+    def keys_touched(self, table: Table, rows: DataFrame) -> list[str]:
+        """The keys of the parts into which the rows fall. The calendar and the buckets bound their number."""
+        return sorted(row.key for row in rows.select(self._key_of(table).alias("key")).distinct().collect())
+
+    def currency_bucket(self) -> Column:
+        """How the keys of a currency's parts end: with its bucket, or with nothing if the store has none."""
+        n_buckets = self.notes.get(_BUCKETS_NOTE)
+        return F.concat(F.lit("_"), F.pmod(F.xxhash64("currency"), n_buckets)) if n_buckets else F.lit("")
+
     def paths(self, table: Table, keys: Collection[str] | None = None) -> list[str]:
         """Where the table's Parquet files are, in key order, for any tool to read."""
         parts = sorted(self.parts.get(table.name, {}).items())
@@ -106,10 +116,19 @@ class Version:
         """Begin the version that follows this one."""
         return Draft(self.store, self.number + 1, *copy.deepcopy((self.parts, self.notes)))
 
+    def _key_of(self, table: Table) -> Column:
+        key = F.expr(table.partition).cast("string")
+        return F.concat(key, self.currency_bucket()) if table.by_currency else key
+
 
 class Draft(Version):
     """A version in the making. Its writer can read and check it; nobody else sees it yet."""
 
+    def split_by_currency(self, n_buckets: int) -> None:
+        """Make a change to one currency rewrite only its bucket. A store that is in use keeps its layout."""
+        if not self.parts:
+            self.notes.setdefault(_BUCKETS_NOTE, n_buckets)
+
     def replace(self, table: Table, rows: DataFrame, keys: Collection[str] | None = None) -> None:
         """Replace the whole table, or only the parts with these keys; the rows may add new parts."""
         self._swap(table, self._write(table, rows), keys)
@@ -123,17 +142,10 @@ class Draft(Version):
             self.replace(table, rows)
             return self.read(table)
         rows = materialize(rows, "arrived")
-        keys = keys_touched(table, rows)
+        keys = self.keys_touched(table, rows)
         self.replace(table, combine(self.read(table, keys).unionByName(rows)), keys)
         return rows
 
-    def replace_sorted(self, table: Table, rows: DataFrame, file_key: str, keys: Collection[str]) -> None:
-        """Replace the parts with these keys by one file per ``file_key``, each sorted on all columns."""
-        order = [F.asc_nulls_last(name) for name in table.columns]
-        keyed = rows.select(*table.columns, F.col(file_key).alias(_PART))
-        arranged = keyed.repartition(_PART).sortWithinPartitions(_PART, *order)
-        self._swap(table, self._write_parts(table, arranged), keys)
-
     def append(self, table: Table, rows: DataFrame) -> str:
         """Add the rows to an unpartitioned table as a new part, and return its key."""
         if table.partition:
@@ -180,7 +192,7 @@ class Draft(Version):
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         rows = rows.select(*table.columns)
         if table.partition:
-            keyed = rows.withColumn(_PART, F.expr(table.partition))
+            keyed = rows.withColumn(_PART, self._key_of(table))
             if not table.grouped:
                 # Rebalancing splits large parts over many tasks and packs small ones together.
                 keyed = keyed.hint("rebalance", _PART_BUCKETS, _PART)
@@ -197,12 +209,6 @@ class Draft(Version):
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
 
-def keys_touched(table: Table, rows: DataFrame) -> list[str]:
-    """The keys of the table's parts into which the rows fall. The calendar bounds their number."""
-    keys = rows.select(F.expr(table.partition).alias("key")).distinct()
-    return sorted(row.key for row in keys.select(F.col("key").cast("string")).collect())
-
-
 def _is_attached(path: str) -> bool:
     """Whether a part lies outside the store. It is then listed by its URI."""
     return ":/" in path

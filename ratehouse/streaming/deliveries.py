@@ -14,8 +14,9 @@ from ratehouse.operators.monitoring import (
     file_quality,
     hourly_quality,
     merge_file_quality,
+    merge_spells,
 )
-from ratehouse.schemas import Table
+from ratehouse.schemas import UNDATED, Table
 from ratehouse.sources.store import Draft, TableStore
 from ratehouse.streaming.runner import start_merging
 
@@ -38,6 +39,8 @@ _FILE_LOADS = Table(
 SPELLS = Table(
     "delivery_spells",
     {"currency": "string", "first_load": "timestamp_ntz", "last_load": "timestamp_ntz", "n_rows": "bigint"},
+    partition=UNDATED,
+    by_currency=True,
 )
 
 
@@ -58,6 +61,6 @@ def track_spells(
     """Keep ``SPELLS`` current: each currency's unbroken spells of deliveries."""
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        draft.replace(SPELLS, delivery_spells(batch, draft.read(SPELLS), longest_pause))
+        draft.merge(SPELLS, delivery_spells(batch, longest_pause), lambda both: merge_spells(both, longest_pause))
 
     return start_merging(SPELLS.name, bronze, store, merge, every)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratehouse.plans.ingest import LoadReport, load_new_files
 from ratehouse.sources.bronze import Bronze
 from ratehouse.sources.landing import LandingFolder
-from ratehouse.streaming.runner import FILES_PER_BATCH, start_stream
+from ratehouse.streaming.runner import ANY_FILE_AGE, FILES_PER_BATCH, start_stream
 
 
 def load_arriving_files(
@@ -32,7 +32,7 @@ def load_arriving_files(
     arrivals = (
         landing.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter=landing.pattern, maxFilesPerTrigger=files_per_batch)
+        .options(pathGlobFilter=landing.pattern, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .load(landing.folder.path)
         .select(F.substring_index("path", "/", -1).alias("file_name"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from ratehouse.operators.payments import distinct_payments, in_euros, is_complet
 from ratehouse.schemas import Table
 from ratehouse.settings import ERROR_AFTER_DAYS
 from ratehouse.sources.scratch import materialize
-from ratehouse.sources.store import Draft, TableStore, keys_touched
+from ratehouse.sources.store import Draft, TableStore
 from ratehouse.streaming.runner import start_merging
 
 PAYMENT_TOTALS = Table(
@@ -25,11 +25,14 @@ PAYMENT_TOTALS = Table(
         "total_eur": "double",
     },
     partition="trunc(booking_date, 'month')",
+    by_currency=True,
 )
 
 _COUNTED = Table(
     "counted_payments",
     {"payment_id": "bigint", "booking_date": "date", "currency": "string", "amount": "decimal(18,2)"},
+    partition=PAYMENT_TOTALS.partition,
+    by_currency=True,
 )
 
 
@@ -49,37 +52,23 @@ def total_payments(
     def merge(draft: Draft, batch: DataFrame) -> None:
         arrived = distinct_payments(batch.where(is_complete())).select(*_COUNTED.columns)
         arrived = materialize(arrived, "arrived")
-        months = keys_touched(PAYMENT_TOTALS, arrived)
-        if not months:
+        keys = draft.keys_touched(_COUNTED, arrived)
+        if not keys:
             return
-        first_day = F.lit(months[0]).cast("date")
+        # A repeat has the day and currency of its original, and so falls into the same part.
+        draft.replace(_COUNTED, draft.read(_COUNTED, keys).unionByName(arrived).distinct(), keys)
 
-        totals = _add_up(_count_new(draft, arrived, first_day), draft.read(PAYMENT_TOTALS, months))
+        totals = _add_up(draft.read(_COUNTED, keys))
+        first_day = F.lit(keys[0][:10]).cast("date")
         in_reach = rates().where(F.col("rate_date") >= F.date_sub(first_day, max_age_days))
         converted = with_booking_rate(totals, in_reach, max_age_days)
         total_eur = in_euros("total_amount", "units_per_eur")
-        draft.replace(PAYMENT_TOTALS, converted.withColumn("total_eur", total_eur), months)
+        draft.replace(PAYMENT_TOTALS, converted.withColumn("total_eur", total_eur), keys)
 
     return start_merging(PAYMENT_TOTALS.name, payments, store, merge, every)
 
 
-def _count_new(draft: Draft, arrived: DataFrame, first_day: Column) -> DataFrame:
-    """Note the payments that no earlier batch had, and return them."""
-    # A repeat has the booking day of its original, so older files need not be searched.
-    counted = draft.read(_COUNTED).where(F.col("booking_date") >= first_day).select("payment_id")
-    # This way around, a small batch is broadcast and the long history is never shuffled.
-    repeats = counted.join(arrived, "payment_id", "left_semi")
-    draft.compact(_COUNTED)
-    return draft.read(_COUNTED, [draft.append(_COUNTED, arrived.join(repeats, "payment_id", "left_anti"))])
-
-
-def _add_up(new: DataFrame, totals: DataFrame) -> DataFrame:
-    single = new.withColumns({"n_payments": F.lit(1), "total_amount": F.col("amount")})
-    return (
-        single.unionByName(totals, allowMissingColumns=True)
-        .groupBy("booking_date", "currency")
-        .agg(
-            F.sum("n_payments").alias("n_payments"),
-            F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"),
-        )
+def _add_up(payments: DataFrame) -> DataFrame:
+    return payments.groupBy("booking_date", "currency").agg(
+        F.count("*").alias("n_payments"), F.sum("amount").alias("total_amount")
     )

@@ -21,9 +21,8 @@ from ratehouse.operators.silver import (
     rate_copies,
 )
 from ratehouse.plans.upsert import Restatement, draft_silver_merge, restate_gold_monthly
-from ratehouse.schemas import BY_RATE_MONTH, GOLD_MONTHLY, SILVER, Table
+from ratehouse.schemas import BY_RATE_MONTH, GOLD_MONTHLY, SILVER, UNDATED, Table
 from ratehouse.settings import DEFAULTS, Settings
-from ratehouse.sources.scratch import materialize
 from ratehouse.sources.store import Draft, TableStore
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming.runner import start_merging
@@ -39,6 +38,8 @@ BOARD = Table(
         "daily_return": "double",
         "volatility_20d": "double",
     },
+    partition=UNDATED,
+    by_currency=True,
 )
 
 ALERTS = Table(
@@ -51,6 +52,7 @@ ALERTS = Table(
         "status": "string",
     },
     partition=BY_RATE_MONTH,
+    by_currency=True,
 )
 
 _COPY = "struct<loaded_at: timestamp_ntz, source_file: string, units_per_eur: double>"
@@ -58,6 +60,7 @@ _ENDS = Table(
     "first_and_newest_copies",
     {"currency": "string", "rate_date": "date", "first": _COPY, "newest": _COPY},
     partition=BY_RATE_MONTH,
+    by_currency=True,
 )
 
 
@@ -110,19 +113,20 @@ def maintain_alerts(
 
 def _merge_board(draft: Draft, batch: DataFrame, today: date, settings: Settings) -> None:
     touched = _with_due_days(draft_silver_merge(draft, batch), draft, SILVER, today)
-    starts = materialize(touched.select("currency", F.lit(today).alias("since")).distinct(), "starts")
+    restatement = Restatement.of(touched.withColumn("rate_date", F.lit(today)), draft)
 
     # Whichever day has changed, a currency's line rests on its last window of returns alone.
     as_rates = partial(checked_rates, today=today)
-    history = Restatement(starts, today).history(draft, SILVER, as_rates, settings.volatility_window + 1)
+    history = restatement.history(draft, SILVER, as_rates, settings.volatility_window + 1)
     renewed = latest_rows(gold_daily(history, settings.volatility_window, settings.days_per_year))
-    unchanged = draft.read(BOARD).join(starts, "currency", "left_anti")
-    draft.replace(BOARD, unchanged.unionByName(renewed.select(*BOARD.columns)))
+    keys = draft.keys_touched(BOARD, restatement.starts)
+    unchanged = draft.read(BOARD, keys).join(restatement.starts, "currency", "left_anti")
+    draft.replace(BOARD, unchanged.unionByName(renewed.select(*BOARD.columns)), keys)
 
 
 def _merge_alerts(draft: Draft, batch: DataFrame, today: date, limit: float) -> None:
     arrived = draft.merge(_ENDS, first_and_newest(rate_copies(batch)), merge_first_and_newest)
-    restatement = Restatement.of(_with_due_days(arrived, draft, _ENDS, today))
+    restatement = Restatement.of(_with_due_days(arrived, draft, _ENDS, today), draft)
     as_rates = partial(first_and_final_rates, today=today)
     history = restatement.history(draft, _ENDS, as_rates, lead_in=1, counted="final_rate")
     restatement.store(draft, ALERTS, move_alerts(history, limit))

@@ -12,14 +12,28 @@ from ratehouse.sources.scratch import scratch_scope
 from ratehouse.sources.store import Draft, TableStore
 
 FILES_PER_BATCH = 1_000
+CURRENCY_BUCKETS = 4
+# By default Spark silently skips a file modified a week before the newest, as a moved or restored one is.
+ANY_FILE_AGE = "365000d"
 
 
 def parquet_stream(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, with the table's declared schema."""
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(table.ddl)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(folder)
+
+
+def prepare_store(store: TableStore, currency_buckets: int) -> None:
+    """Choose into how many buckets a new store's streams split the currencies. It cannot be changed later.
+
+    A batch rewrites the months and buckets that it touches, so more buckets suit larger tables.
+    """
+    draft = store.latest().draft()
+    if not draft.parts:
+        draft.split_by_currency(currency_buckets)
+        draft.commit()
 
 
 def start_stream(
@@ -66,6 +80,7 @@ def start_merging(
         if batch_id < merged.get(name, 0):
             raise RuntimeError(f"the checkpoint of {name} is older than the tables that it feeds")
         if batch_id != merged.get(name):
+            draft.split_by_currency(CURRENCY_BUCKETS)
             merge(draft, batch)
             merged[name] = batch_id
             draft.commit()

@@ -54,6 +54,10 @@ def test_finding_and_removing_a_bad_file(spark, ratehouse, landing, warehouse, t
     assert [ratehouse("build", "--full"), ratehouse("obsolete", "--keep", 1)] == [0, 0]
     assert "/silver/" in capsys.readouterr().out
 
+    deliver(landing, "rates_bad.csv", "USD,2026-10-08,1.6")
+    assert [ratehouse("reload", "rates_bad.csv"), ratehouse("compact")] == [0, 0]
+    assert rows_of(warehouse.silver(), "units_per_eur") == [(1.5,), (1.6,)]
+
 
 @pytest.fixture(scope="module")
 def sample_options(spark, data_root, tmp_path_factory):

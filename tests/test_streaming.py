@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import date, timedelta
 from decimal import Decimal
@@ -19,7 +20,7 @@ from ratehouse.sources.scratch import local_frame
 from ratehouse.sources.store import Draft
 from ratehouse.streaming import deliveries, payments, rates
 from ratehouse.streaming.landing import load_arriving_files
-from ratehouse.streaming.runner import parquet_stream
+from ratehouse.streaming.runner import CURRENCY_BUCKETS, parquet_stream
 from tests.awkward import awkward_bronze
 from tests.comparing import assert_same_rows
 from tests.failing import failing_once
@@ -96,6 +97,20 @@ def test_a_late_row_joins_two_spells(feed, warehouse):
     assert spells() == [("USD", at(1), at(9), 3)]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [on(TODAY, rates.maintain_gold_monthly), on(TODAY, rates.maintain_board), deliveries.track_spells],
+    ids=["monthly", "board", "spells"],
+)
+def test_a_late_row_rewrites_only_its_own_part_of_each_table(feed, warehouse, start):
+    feed(start, [copy(f"C{n}", day, "1", at(1)) for n in range(20) for day in ("2026-09-01", DAY)])
+    before = warehouse.latest()
+    feed(start, [copy("C7", "2026-09-01", "2", at(2))])
+
+    for name, parts in warehouse.latest().parts.items():
+        assert len(parts) >= CURRENCY_BUCKETS and len(parts.items() - before.parts[name].items()) == 1
+
+
 def test_a_batch_counts_once_wherever_the_stream_was_stopped(feed, warehouse):
     rows = [copy("USD", DAY, "n/a", at(1))]
     with failing_once(Draft, "commit"), pytest.raises(StreamingQueryException):
@@ -121,6 +136,22 @@ def test_a_payment_counts_once_however_late_its_repeat(spark, feed, warehouse):
     assert rows_of(warehouse.latest().read(payments.PAYMENT_TOTALS)) == [(date(2026, 10, 1), "USD", 2, 6, 3)]
 
 
+def test_a_file_counts_once_however_old_its_modification_time(spark, landing, warehouse, tmp_path):
+    arrivals = tmp_path / "arrivals"
+    for currency, age_days in (("USD", 0), ("GBP", 400), ("JPY", 0)):
+        bronze_of(spark, [copy(currency, DAY, "1")]).write.mode("append").parquet(str(arrivals / "_new"))
+        deliver(landing, f"rates_{currency}.csv", f"{currency},{DAY},1")
+        files = [file.rename(arrivals / file.name) for file in arrivals.glob("_new/*.parquet")]
+        for file in (*files, Path(landing.folder.path, f"rates_{currency}.csv")):
+            os.utime(file, (0, file.stat().st_mtime - age_days * 86_400))
+        deliveries.track_spells(parquet_stream(spark, BRONZE, str(arrivals)), warehouse).awaitTermination()
+        load_arriving_files(landing, warehouse.bronze).awaitTermination()
+
+    expected = [("GBP", 1), ("JPY", 1), ("USD", 1)]
+    assert rows_of(warehouse.latest().read(deliveries.SPELLS), "currency", "n_rows") == expected
+    assert rows_of(warehouse.bronze.rows().groupBy("currency").count()) == expected
+
+
 def test_landed_files_are_loaded_once_and_unusable_ones_reported(landing, warehouse):
     reports = []
     deliver(landing, "rates_1.csv", f"USD,{DAY},1")

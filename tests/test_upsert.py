@@ -10,6 +10,7 @@ import pytest
 
 from ratehouse.operators.changes import silver_actions
 from ratehouse.operators.extract import currency_list
+from ratehouse.operators.lineage import landing_audit
 from ratehouse.plans import build, ingest, repair, upsert
 from ratehouse.sources.scratch import local_frame
 from ratehouse.sources.store import Draft
@@ -67,7 +68,7 @@ def test_a_restatement_reaches_as_far_back_as_a_thin_series_needs(spark, warehou
 
 
 @pytest.mark.parametrize("stopped", [False, True])
-def test_removing_a_file_reverts_removes_and_restores_for_good(spark, landing, warehouse, stopped):
+def test_removing_a_file_reverts_removes_and_restores(spark, landing, warehouse, stopped):
     deliver(landing, "rates_1.csv", *[f"{code},{DAY},1" for code in ("", "SPOILED", "SAME")])
     deliver(landing, "rates_2.csv", f",{DAY},2", f"SPOILED,{DAY},?", f"SAME,{DAY},1", f"ONLY,{DAY},1")
     ingest.load_new_files(landing, warehouse.bronze, NOW)
@@ -81,10 +82,43 @@ def test_removing_a_file_reverts_removes_and_restores_for_good(spark, landing, w
 
     assert changes == [(None, "reverted"), ("ONLY", "removed"), ("SPOILED", "restored")]
     assert rows_of(warehouse.silver(), "source_file") == [("rates_1.csv",)] * 3
-    assert ingest.load_new_files(landing, warehouse.bronze, NOW).total_rows == 3
+    assert warehouse.bronze.rows().count() == 3
     assert repair.remove_loads(recalled, warehouse).isEmpty()
 
 
+def test_a_recall_blocks_no_name_and_a_corrected_file_loads_again(spark, landing, warehouse):
+    deliver(landing, "rates_1.csv", f"USD,{DAY},10", f"GBP,{DAY},2")
+    ingest.load_new_files(landing, warehouse.bronze, at(1))
+    build.update_silver(warehouse)
+    deliver(landing, "rates_1.csv", f"USD,{DAY},1", f"GBP,{DAY},2", f"JPY,{DAY},?")
+    recalled = local_frame(spark, [("rates_1.csv",), ("rates_2.csv",)], "file_name string")
+
+    effects = rows_of(repair.reload_files(recalled, landing, warehouse, at(2)))
+    assert effects == [("rates_1.csv", "reloaded", 2, 3, 2, 1), ("rates_2.csv", "absent", 0, 0, 0, 0)]
+
+    deliver(landing, "rates_2.csv", f"CHF,{DAY},1")
+    assert rows_of(landing_audit(landing, warehouse.bronze.rows()), "status") == [("loaded",), ("waiting",)]
+    assert ingest.load_new_files(landing, warehouse.bronze, at(3)).rows_added == 1
+
+
+def test_compaction_keeps_rows_names_and_silver_even_after_a_stop(landing, warehouse):
+    assert repair.compact_bronze(warehouse) == repair.CompactionReport(0, 0, 0, 0)
+    for day in (1, 2, 3):
+        deliver(landing, f"rates_{day}.csv", f"USD,{DAY},{day}", f"USD,{DAY},{day}")
+        ingest.load_new_files(landing, warehouse.bronze, at(day))
+    build.update_silver(warehouse)
+    before = rows_of(warehouse.bronze.rows())
+
+    with failing_once(Draft, "commit"), pytest.raises(Stopped):
+        repair.compact_bronze(warehouse)
+    assert repair.compact_bronze(warehouse) == repair.CompactionReport(3, 6, 1, 6)
+
+    assert rows_of(warehouse.bronze.rows()) == before
+    assert ingest.load_new_files(landing, warehouse.bronze, NOW).rows_added == 0
+    assert build.loads_in_silver(warehouse.latest()) == warehouse.bronze.load_ids()
+    assert sum("/bronze_rates/" in path for path in repair.obsolete_folders(warehouse.bronze.store, 1)) == 3
+
+
 def test_a_backfill_outranks_every_earlier_copy_and_counts_all_days(spark, landing, warehouse):
     deliver(landing, "rates_z.csv", "USD,2025-06-02,1", "USD,2026-02-02,9", "USD,2026-02-03,1")
     ingest.load_new_files(landing, warehouse.bronze, at(20))
