@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratehouse.llm.arrays import slices_of_weight
-from ratehouse.sources.scratch import materialize
+from ratehouse.sources.scratch import scratch_path, scratch_scope
 
 # Texts are worked on in slices of about this size, so that their arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SETTLING = {
+    # Nothing reads a stored step's shuffle files again, but they would stay until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -48,17 +52,15 @@ def array_literal(values: Iterable[int]) -> Column:
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
-    """Write the rows to the shared folder and free the shuffle files that led to them.
+    """Write the rows to the shared folder, where they outlive any executor, and free their shuffle files."""
+    return _stored(rows, scratch_path(rows.sparkSession, label))
 
-    Nothing reads those files again, but Spark would keep them until its next garbage collection.
-    """
-    conf = rows.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLE_FILES)
-    conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        return materialize(rows, label)
-    finally:
-        conf.set(_DROP_SHUFFLE_FILES, before)
+
+def settle_last(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Settle the result of some steps, and remove all that they have settled on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return _stored(steps(), path)
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
@@ -94,3 +96,13 @@ def map_texts(
             yield work(batch[part], texts)
 
     return map_batches(rows, by_slice, ddl)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with ExitStack() as restore:
+        for key, value in _WHILE_SETTLING.items():
+            restore.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)

@@ -136,7 +136,7 @@ def _shingle_sets(suspects: DataFrame, min_words: int, banding: Banding) -> Data
         sets = [np.unique(found.shingles[found.bounds[n] : found.bounds[n + 1]]).view(np.int64) for n in wanted]
         return digests, sets
 
-    wanted = suspects.where(F.isnotnull("paragraphs")).select("text", "paragraphs")
+    wanted = suspects.where(F.size("paragraphs") > 0).select("text", "paragraphs")
     return map_texts(wanted, shingle, "paragraph long, shingles array<long>")
 
 

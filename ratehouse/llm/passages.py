@@ -2,25 +2,55 @@
 
 Such a passage leaves the paragraphs around it unlike each other, so each sliding window of words is
 banded as if it were a paragraph, with a signature of one min-hash. Neighbouring windows mostly share
-that hash and travel as one row. Only the windows in buckets that several documents share are then
-hashed whole and compared.
+that hash and travel as one run. Equal runs are settled by their digest; only where different runs
+share a bucket, at the edges of a passage, are their windows compared one by one.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import expand, run_starts
-from ratehouse.llm.frames import Columns, map_texts, settle
+from ratehouse.llm.frames import Columns, map_texts, settle, settle_last
 from ratehouse.llm.words import AT_WHITE_SPACE, Words, rolling_hashes, window_minima
 
 
-def suspects(texts: DataFrame, window_words: int) -> DataFrame:
-    """Each ``doc_id`` with the ``runs`` of its windows that share a bucket with another document."""
+class PassageSearch:
+    """The search in two steps: ``suspects`` names the texts that ``repeats`` needs to see again."""
+
+    def __init__(self, texts: DataFrame, window_words: int) -> None:
+        def colliding_runs() -> DataFrame:
+            runs = settle(_runs(texts, window_words), "runs")
+            return runs.join(_in_several_documents(runs, "bucket"), "bucket", "left_semi")
+
+        self._window_words = window_words
+        self._runs = settle_last(texts.sparkSession, colliding_runs, "collisions")
+        first = F.min(F.struct("doc_id", "first_word", "n_windows")).alias("first")
+        self._distinct = settle(self._runs.groupBy("bucket", "digest").agg(first), "distinct")
+
+    def suspects(self) -> DataFrame:
+        """Each ``doc_id`` that may lose a passage, with those of its ``runs`` that need comparing."""
+        mixed = self._distinct.groupBy("bucket").count().where(F.col("count") > 1)
+        variants = self._distinct.join(settle(mixed, "mixed"), "bucket", "left_semi").select(
+            "first.doc_id", F.struct("first.first_word", "first.n_windows").alias("run")
+        )
+        marks = variants.union(self._runs.select("doc_id", F.lit(None)))
+        return marks.groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
+
+    def repeats(self, suspects: DataFrame) -> DataFrame:
+        """Where windows stand that a document with a smaller id has too."""
+        copies = self._runs.join(self._distinct, ["bucket", "digest"]).where(F.col("doc_id") > F.col("first.doc_id"))
+        windows = settle(_windows(suspects, self._window_words), "windows")
+        shared = windows.join(_in_several_documents(windows, "window"), "window")
+        shared = shared.where(F.col("doc_id") > F.col("first_doc")).withColumn("n_windows", F.lit(1))
+        span = ["doc_id", "text_hash", "first_word", (F.col("n_windows") + self._window_words - 1).alias("n_words")]
+        return copies.select(*span).union(shared.select(*span))
+
+
+def _runs(texts: DataFrame, window_words: int) -> DataFrame:
     gram_words = (window_words + 1) // 2
 
     def band(rows: pa.RecordBatch, batch: list[bytes]) -> Columns:
@@ -29,41 +59,34 @@ def suspects(texts: DataFrame, window_words: int) -> DataFrame:
         minima = window_minima(grams, window_words - gram_words + 1)[starts]
         runs = run_starts(minima)
         owners = words.owners(starts[runs])
-        first_words, n_windows = starts[runs] - words.bounds[owners], np.diff(runs, append=len(starts))
-        return grams[minima[runs]].view(np.int64), rows["doc_id"].take(owners), first_words, n_windows
-
-    runs = settle(map_texts(texts, band, "bucket long, doc_id long, first_word long, n_windows long"), "runs")
-    return (
-        runs.join(_shared(runs, "bucket"), "bucket", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("first_word", "n_windows")).alias("runs"))
-    )
+        return (
+            grams[minima[runs]].view(np.int64),
+            np.add.reduceat(rolling_hashes(words.hashes, window_words)[starts], runs).view(np.int64),
+            *rows.select(["doc_id", "text_hash"]).take(owners).columns,
+            starts[runs] - words.bounds[owners],
+            np.diff(runs, append=len(starts)),
+        )
 
+    ddl = "bucket long, digest long, doc_id long, text_hash long, first_word long, n_windows long"
+    return map_texts(texts, band, ddl)
 
-def repeats(suspects: DataFrame, window_words: int) -> DataFrame:
-    """Where windows stand that a document with a smaller id has too."""
 
+def _windows(suspects: DataFrame, window_words: int) -> DataFrame:
     def hash_windows(rows: pa.RecordBatch, batch: list[bytes]) -> Columns:
         words = Words.of(batch, AT_WHITE_SPACE)
         runs, first_words = expand(*(field.to_numpy() for field in rows["runs"].flatten().flatten()))
-        owners = pc.list_parent_indices(rows["runs"]).to_numpy()[runs]
+        owners = np.repeat(np.arange(len(batch)), rows["runs"].value_lengths())[runs]
         # A run may stem from another text with the same id.
         inside = first_words + window_words <= words.counts()[owners]
         owners, first_words = owners[inside], first_words[inside]
         windows = rolling_hashes(words.hashes, window_words)[words.bounds[owners] + first_words]
         return windows.view(np.int64), *rows.select(["doc_id", "text_hash"]).take(owners).columns, first_words
 
-    wanted = suspects.where(F.isnotnull("runs")).select("doc_id", "text_hash", "text", "runs")
-    ddl = "window long, doc_id long, text_hash long, first_word long"
-    windows = settle(map_texts(wanted, hash_windows, ddl), "windows")
-    return (
-        windows.join(_shared(windows, "window"), "window")
-        .where(F.col("doc_id") > F.col("first_doc"))
-        .select("doc_id", "text_hash", "first_word", F.lit(window_words).cast("long").alias("n_words"))
-    )
+    wanted = suspects.where(F.size("runs") > 0).select("doc_id", "text_hash", "text", "runs")
+    return map_texts(wanted, hash_windows, "window long, doc_id long, text_hash long, first_word long")
 
 
-def _shared(rows: DataFrame, key: str) -> DataFrame:
+def _in_several_documents(rows: DataFrame, key: str) -> DataFrame:
     """The keys that occur in more than one document, each with its ``first_doc``."""
     extremes = rows.groupBy(key).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     return settle(extremes.where(F.col("first_doc") < F.col("last_doc")).drop("last_doc"), "shared")

@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.llm import passages
 from ratehouse.llm.arrays import union_of
-from ratehouse.llm.frames import Columns, id_and_text, map_texts, settle
+from ratehouse.llm.frames import Columns, id_and_text, map_texts, settle, settle_last
 from ratehouse.llm.paragraphs import Banding, ParagraphSearch
+from ratehouse.llm.passages import PassageSearch
 from ratehouse.llm.words import AT_WHITE_SPACE, Words
 
 MIN_WORDS = 50
@@ -49,16 +49,7 @@ def _edited(docs: DataFrame, min_words: int, banding: Banding) -> DataFrame:
     if min_words < banding.shingle_words:
         raise ValueError("min_words must be at least the length of a shingle")
     texts = id_and_text(docs).where(F.isnotnull("doc_id")).withColumn("text_hash", F.xxhash64("text"))
-    paragraphs = ParagraphSearch(texts, min_words, banding)
-    marks = paragraphs.suspects().join(passages.suspects(texts, min_words), "doc_id", "full")
-    marks = settle(marks, "marks")
-    suspects = settle(texts.join(marks, "doc_id").dropDuplicates(["doc_id", "text_hash"]), "suspects")
-
-    repeats = paragraphs.repeats(suspects).unionByName(passages.repeats(suspects, min_words))
-    spans = repeats.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first_word", "n_words")).alias("spans"))
-    marked = suspects.select("doc_id", "text_hash", "text").join(spans, ["doc_id", "text_hash"])
-    edits = settle(map_texts(marked, _cut, f"doc_id long, text_hash long, text binary, removed {_SPANS}"), "edits")
-
+    edits = settle_last(docs.sparkSession, lambda: _edits(texts, min_words, banding), "edits")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
     return rows.join(edits, ["doc_id", "text_hash"], "left").select(
         F.col("row").withField("text", F.coalesce(F.col("text").cast("string"), "row.text")).alias("row"),
@@ -66,6 +57,19 @@ def _edited(docs: DataFrame, min_words: int, banding: Banding) -> DataFrame:
     )
 
 
+def _edits(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:
+    """The new text of each document that loses something."""
+    paragraphs, passages = ParagraphSearch(texts, min_words, banding), PassageSearch(texts, min_words)
+    marks = settle(paragraphs.suspects().join(passages.suspects(), "doc_id", "full"), "marks")
+    suspects = settle(texts.join(marks, "doc_id").dropDuplicates(["doc_id", "text_hash"]), "suspects")
+
+    repeats = paragraphs.repeats(suspects).unionByName(passages.repeats(suspects))
+    span = F.struct("first_word", "n_words")
+    spans = repeats.groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("spans"))
+    marked = suspects.select("doc_id", "text_hash", "text").join(spans, ["doc_id", "text_hash"])
+    return map_texts(marked, _cut, f"doc_id long, text_hash long, text binary, removed {_SPANS}")
+
+
 def _cut(rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
     words = Words.of(texts, AT_WHITE_SPACE)
     remains, removed = [], []
