@@ -83,17 +83,17 @@ def score(docs: DataFrame, model: NgramModel, backoff: float = BACKOFF) -> DataF
     plus one over the corpus's words plus one. ``n_backoffs`` counts the words that backed off at all.
     A text without words, or a null one, scores 0 and has a null perplexity.
     """
-    return _score(_blocks(docs), model, backoff, own=0)
+    return _score(_blocks(docs), model, backoff, leave_out=False)
 
 
 def score_corpus(docs: DataFrame, order: int = 3, backoff: float = BACKOFF, n_passes: int = 3) -> DataFrame:
-    """Like ``score`` under the documents' own counts, with each word's own occurrence left out.
+    """Like ``score`` under the documents' own counts, with the scored document left out.
 
-    Otherwise every n-gram would be known. Those that occur once then count as unknown, so the table
-    does without them and no score changes.
+    Otherwise every n-gram would be known, and a text that repeats itself would score best. N-grams that
+    occur once are then unknown to all who have them, so the table does without them and no score changes.
     """
     blocks = _blocks(docs)
-    return _score(blocks, _fit(blocks, order, 2, n_passes), backoff, own=1)
+    return _score(blocks, _fit(blocks, order, 2, n_passes), backoff, leave_out=True)
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -130,7 +130,8 @@ def _dealt(blocks: DataFrame, layout: Layout, partitions: range) -> DataFrame:
         for row, block in enumerate(batch["block"].to_pylist()):
             grams = np.concatenate(_explode(batch, row, layout.order)[1])
             homes = layout.partitions(grams)
-            grams, counts = np.unique(grams[(homes >= partitions.start) & (homes < partitions.stop)], return_counts=True)
+            in_pass = (homes >= partitions.start) & (homes < partitions.stop)
+            grams, counts = np.unique(grams[in_pass], return_counts=True)
             homes = layout.partitions(grams)
             firsts = run_starts(homes)
             bounds = np.append(firsts, len(grams))
@@ -159,7 +160,7 @@ def _fit(blocks: DataFrame, order: int, min_count: int, n_passes: int) -> NgramM
     return NgramModel(reduce(DataFrame.union, map(count, layout.passes())), layout)
 
 
-def _score(blocks: DataFrame, model: NgramModel, backoff: float, own: int) -> DataFrame:
+def _score(blocks: DataFrame, model: NgramModel, backoff: float, leave_out: bool) -> DataFrame:
     layout = model.layout
 
     def left_join(asked: pa.Table, table: pa.Table) -> pa.Table:
@@ -171,19 +172,25 @@ def _score(blocks: DataFrame, model: NgramModel, backoff: float, own: int) -> Da
     def look_up(partitions: range) -> DataFrame:
         asked = _dealt(blocks, layout, partitions).drop("counts").groupBy("partition")
         table = model.counts.where(F.col("partition").between(partitions[0], partitions[-1])).groupBy("partition")
-        return settle(asked.cogroup(table).applyInArrow(left_join, "block long, partition long, counts binary"), "answers")
+        joined = asked.cogroup(table).applyInArrow(left_join, "block long, partition long, counts binary")
+        return settle(joined, "answers")
 
     def sum_scores(batch: pa.RecordBatch) -> Iterator[Columns]:
         for row in range(len(batch)):
             positions, grams = _explode(batch, row, layout.order)
-            answers = np.frombuffer(b"".join(batch["answers"][row].as_py() or []), layout.count_type)
-            counts = answers[np.unique(np.concatenate(grams), return_inverse=True)[1]]
-            by_order = np.split(np.maximum(counts, own) - own, bounds_of(list(map(len, grams)))[1:-1])
-            scores, backed_off = _word_scores(positions, by_order, max(layout.n_words - own, 0), backoff)
             lengths = batch["lengths"][row].values.to_numpy()
             owners = np.repeat(np.arange(len(lengths)), lengths)
-            n_backoffs = np.bincount(owners[backed_off], minlength=len(lengths))
-            yield batch["doc_ids"][row].values, lengths, n_backoffs, np.bincount(owners, np.log10(scores), len(lengths))
+            kinds = np.unique(np.concatenate(grams), return_inverse=True)[1]
+            counts = np.frombuffer(b"".join(batch["answers"][row].as_py() or []), layout.count_type)[kinds]
+            n_words = layout.n_words
+            if leave_out:
+                gram_owners = np.concatenate([owners[positions >= n] for n in range(layout.order)])
+                counts = counts - _occurrences(gram_owners * len(kinds) + kinds)
+                n_words = n_words - lengths[owners]
+            by_order = np.split(counts, bounds_of(list(map(len, grams)))[1:-1])
+            scores, backed_off = _word_scores(positions, by_order, n_words, backoff)
+            totals = np.bincount(owners, np.log10(scores), len(lengths))
+            yield batch["doc_ids"][row].values, lengths, np.bincount(owners[backed_off], minlength=len(lengths)), totals
 
     in_order = F.sort_array(F.collect_list(F.struct("partition", "counts")))["counts"]
     answers = reduce(DataFrame.union, map(look_up, layout.passes())).groupBy("block").agg(in_order.alias("answers"))
@@ -192,8 +199,14 @@ def _score(blocks: DataFrame, model: NgramModel, backoff: float, own: int) -> Da
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
+def _occurrences(values: np.ndarray) -> np.ndarray:
+    """How often each value occurs among all."""
+    _, kinds, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[kinds]
+
+
 def _word_scores(
-    positions: np.ndarray, counts: list[np.ndarray], n_words: int, backoff: float
+    positions: np.ndarray, counts: list[np.ndarray], n_words: int | np.ndarray, backoff: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each word's score, built up from the shortest n-gram, and whether its longest one is unknown."""
     shorter = counts[0].astype(np.float64)

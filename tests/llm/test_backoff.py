@@ -13,38 +13,46 @@ from tests.llm.corpus import ODD_ROWS, bare_words, documents, grams, in_order, p
 ROWS = ODD_ROWS + [(n, f"{prose(n % 40, 60)}. The, the THE {prose(n, 10)}") for n in range(60)]
 
 
-def assert_scores(found, rows, corpus, order, own):
-    counts = Counter(gram for _, text in corpus for n in range(order) for gram in grams(bare_words(text), n + 1))
-    n_words = sum(len(bare_words(text)) for _, text in corpus)
+def assert_scores(found, rows, corpus, order):
+    def counted(text):
+        words = bare_words(text)
+        return Counter([gram for n in range(order) for gram in grams(words, n + 1)] + [()] * len(words))
 
-    def score(gram):
-        if len(gram) == 1:
-            return (counts[gram] - own + 1) / (n_words - own + 1)
-        return (counts[gram] - own) / (counts[gram[:-1]] - own) if counts[gram] > own else 0.4 * score(gram[1:])
+    in_corpus = Counter(gram for _, text in corpus for gram in counted(text).elements())
 
     def scored(doc_id, text):
+        own = counted(text if rows is corpus else None)
+
+        def count(gram):
+            return in_corpus[gram] - own[gram]
+
+        def score(gram):
+            if len(gram) == 1:
+                return (count(gram) + 1) / (count(()) + 1)
+            return count(gram) / count(gram[:-1]) if count(gram) else 0.4 * score(gram[1:])
+
         words = bare_words(text)
         longest = [tuple(words[max(end - order, 0) : end]) for end in range(1, len(words) + 1)]
         total = sum(math.log10(score(gram)) for gram in longest)
-        n_backoffs = sum(len(gram) > 1 and counts[gram] <= own for gram in longest)
+        n_backoffs = sum(len(gram) > 1 and not count(gram) for gram in longest)
         return doc_id, len(words), n_backoffs, total, 10 ** (-total / len(words)) if words else None
 
     expected = in_order(scored(*row) for row in rows)
     assert in_order(found.collect()) == [pytest.approx(row) for row in expected]
 
 
-def test_a_corpus_scores_itself_without_each_words_own_occurrence(spark, monkeypatch):
+def test_each_document_is_scored_by_all_the_others(spark, monkeypatch):
     monkeypatch.setattr(backoff, "_BLOCK_BYTES", 3000)
-    assert_scores(backoff.score_corpus(documents(spark, ROWS)), ROWS, ROWS, order=3, own=1)
+    assert_scores(backoff.score_corpus(documents(spark, ROWS)), ROWS, ROWS, order=3)
 
 
 @pytest.mark.parametrize("order", [1, 4])
 def test_other_documents_are_scored_against_a_fitted_table(spark, order):
     rows = [(1, prose(1, 70)), (2, "never seen before"), (3, None)]
     model = backoff.fit(documents(spark, ROWS), order, n_passes=1)
-    assert_scores(backoff.score(documents(spark, rows), model), rows, ROWS, order, own=0)
+    assert_scores(backoff.score(documents(spark, rows), model), rows, ROWS, order)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "...")]], ids=["no rows", "no words"])
 def test_a_corpus_without_words(spark, rows):
-    assert_scores(backoff.score_corpus(documents(spark, rows), n_passes=1), rows, rows, order=3, own=1)
+    assert_scores(backoff.score_corpus(documents(spark, rows), n_passes=1), rows, rows, order=3)
