@@ -6,7 +6,7 @@ there, they give the count table. Sent again and joined with it, they bring thei
 block, where the scores of each document are summed.
 
 The n-grams of a block for one partition travel as one row, which takes a quarter of the bytes of a row
-each. The partitions are worked off in a few passes, and only one pass's shuffle is on disk at a time.
+each. Each step is worked off in a few passes, and only one pass's shuffle is on disk at a time.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import bounds_of, expand, lists, packed, run_starts, unpacked
-from ratehouse.llm.frames import Columns, id_and_text, map_batches, map_texts, settle
+from ratehouse.llm.frames import Columns, id_and_text, map_batches, map_texts, settle, settle_last
 from ratehouse.llm.words import AT_PUNCTUATION, Words, extend_grams
 
 BACKOFF = 0.4
@@ -83,7 +83,7 @@ def score(docs: DataFrame, model: NgramModel, backoff: float = BACKOFF) -> DataF
     plus one over the corpus's words plus one. ``n_backoffs`` counts the words that backed off at all.
     A text without words, or a null one, scores 0 and has a null perplexity.
     """
-    return _score(_blocks(docs), model, backoff, leave_out=False)
+    return settle_last(docs.sparkSession, lambda: _score(_blocks(docs), model, backoff, leave_out=False), "scores")
 
 
 def score_corpus(docs: DataFrame, order: int = 3, backoff: float = BACKOFF, n_passes: int = 3) -> DataFrame:
@@ -92,8 +92,12 @@ def score_corpus(docs: DataFrame, order: int = 3, backoff: float = BACKOFF, n_pa
     Otherwise every n-gram would be known, and a text that repeats itself would score best. N-grams that
     occur once are then unknown to all who have them, so the table does without them and no score changes.
     """
-    blocks = _blocks(docs)
-    return _score(blocks, _fit(blocks, order, 2, n_passes), backoff, leave_out=True)
+
+    def fit_and_score() -> DataFrame:
+        blocks = _blocks(docs)
+        return _score(blocks, _fit(blocks, order, 2, n_passes), backoff, leave_out=True)
+
+    return settle_last(docs.sparkSession, fit_and_score, "scores")
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -192,10 +196,15 @@ def _score(blocks: DataFrame, model: NgramModel, backoff: float, leave_out: bool
             totals = np.bincount(owners, np.log10(scores), len(lengths))
             yield batch["doc_ids"][row].values, lengths, np.bincount(owners[backed_off], minlength=len(lengths)), totals
 
-    in_order = F.sort_array(F.collect_list(F.struct("partition", "counts")))["counts"]
-    answers = reduce(DataFrame.union, map(look_up, layout.passes())).groupBy("block").agg(in_order.alias("answers"))
-    ddl = "doc_id long, n_words long, n_backoffs long, log10_score double"
-    scores = map_batches(blocks.join(answers, "block", "left"), sum_scores, ddl)
+    def score_share(share: int) -> DataFrame:
+        chosen = F.pmod(F.xxhash64("block"), layout.n_passes) == share
+        in_order = F.sort_array(F.collect_list(F.struct("partition", "counts")))["counts"]
+        gathered = answers.where(chosen).groupBy("block").agg(in_order.alias("answers"))
+        ddl = "doc_id long, n_words long, n_backoffs long, log10_score double"
+        return settle(map_batches(blocks.where(chosen).join(gathered, "block", "left"), sum_scores, ddl), "scores")
+
+    answers = reduce(DataFrame.union, map(look_up, layout.passes()))
+    scores = reduce(DataFrame.union, map(score_share, range(layout.n_passes)))
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 

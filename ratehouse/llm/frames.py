@@ -22,6 +22,8 @@ SLICE_BYTES = 1 << 19
 _WHILE_SETTLING = {
     # Nothing reads a stored step's shuffle files again, but they would stay until a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held twice outside the JVM's heap, and rows here can be large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 Columns = Sequence[np.ndarray | pa.Array | list]
