@@ -111,7 +111,8 @@ def _matched_by_shuffle(docs: DataFrame, items: DataFrame, rule: Rule) -> DataFr
         index = _Index(distinct, rule)
         return pa.concat_arrays([index.overlaps(texts) for _, texts in text_slices(column)])
 
-    joined = boxed(docs).join(settle(candidates, "candidates"), F.col("identity.text_hash") == F.col("text_hash"), "left")
+    same_text = F.col("identity.text_hash") == F.col("text_hash")
+    joined = boxed(docs).join(settle(candidates, "candidates"), same_text, "left")
     return joined.select("row", overlap("row.text", "items").alias("overlap"))
 
 

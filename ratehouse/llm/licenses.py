@@ -54,7 +54,8 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similar
     def count_words(rows: pa.RecordBatch, batch: list[bytes]) -> Columns:
         return rows["identity"], [len(text.translate(AT_PUNCTUATION).split()) for text in batch]
 
-    hits = _hits(map_texts(texts, _hash_grams, f"{named}, words binary, grams array<long>"), templates, wording, min_similarity)
+    hashed = map_texts(texts, _hash_grams, f"{named}, words binary, grams array<long>")
+    hits = _hits(hashed, templates, wording, min_similarity)
     matches = map_batches(_voted_spans(hits), verify, f"{named}, matches {_MATCHES}")
     return (
         map_texts(texts, count_words, f"{named}, n_words long")

@@ -22,7 +22,14 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTENT_TAGS = frozenset("article main".split())
 _BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # The open elements that a start tag ends, where their end tags may be left out.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDED_BY = {
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "li": {"li"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in class names, ids and roles that tell what an element is for.
 _CONTENT_HINTS = frozenset("article content entry main post prose story".split())

@@ -131,8 +131,9 @@ def _sent(fingerprints: DataFrame, routes: list[tuple[tuple[int, ...], int]], ro
     rows = [(reduce(xor, bits, 0), sum(1 << (bit - 1) for bit in bits), block) for bits, block in routes]
     table = local_frame(fingerprints.sparkSession, rows, "syndrome int, flips long, block long")
     fingerprint = F.col("fingerprint")
+    cell = fingerprint.bitwiseXOR(F.col("flips")).bitwiseAND(F.col("block"))
     return (
         fingerprints.select(fingerprint, _syndrome(fingerprint).alias("syndrome"))
         .join(F.broadcast(table), "syndrome")
-        .select(fingerprint.bitwiseXOR(F.col("flips")).bitwiseAND(F.col("block")).alias("cell"), fingerprint.alias(role))
+        .select(cell.alias("cell"), fingerprint.alias(role))
     )

@@ -88,13 +88,16 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return stamped.select(*_ENTRIES.columns)
 
 
-def _deltas(version: Version, vocabulary: Vocabulary, upserts: DataFrame | None, deletes: DataFrame | None) -> DataFrame:
+def _deltas(
+    version: Version, vocabulary: Vocabulary, upserts: DataFrame | None, deletes: DataFrame | None
+) -> DataFrame:
     entries = version.read(_ENTRIES)
     added = entries.limit(0) if upserts is None else settle(count_tokens(upserts, vocabulary), "counted")
     touched = added.select(F.col("doc_id").alias("touched"), F.lit(False).alias("deleted"))
     if deletes is not None:
         touched = touched.union(deletes.select(F.col("doc_id").cast("long"), F.lit(True)))
-    undone = F.col("doc_id").eqNullSafe(F.col("touched")) & (F.col("deleted") | (F.col("tokenizer") == vocabulary.version))
+    revised = F.col("tokenizer") == vocabulary.version
+    undone = F.col("doc_id").eqNullSafe(F.col("touched")) & (F.col("deleted") | revised)
     retracted = entries.join(touched, undone, "left_semi").withColumns({name: -F.col(name) for name in _MEASURES})
     return _net(added.unionByName(retracted), "doc_id")
 

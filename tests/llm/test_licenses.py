@@ -20,7 +20,9 @@ def test_exact_templates_are_found_at_every_place(spark):
     def places(text):
         phrases = enumerate(tuple(bare_words(template.text)) for template in templates)
         words = bare_words(text)
-        return sorted((at, n) for n, phrase in phrases for at, gram in enumerate(grams(words, len(phrase))) if gram == phrase)
+        return sorted(
+            (at, n) for n, phrase in phrases for at, gram in enumerate(grams(words, len(phrase))) if gram == phrase
+        )
 
     found = licenses.scan(documents(spark, rows), templates).collect()
     assert in_order((row.doc_id, row.n_words, [(m.first_word, m.template) for m in row.matches]) for row in found) == (
@@ -37,7 +39,7 @@ def test_each_notice_wins_over_its_relatives(spark):
 def test_edits_move_a_notice_to_neighbouring_diagonals(spark):
     words = bare_words(next(notice.text for notice in NOTICES if notice.label == "mit"))
     edited = [*words[:10], "two", "more", *words[10:25], *words[26:40], "other", *words[41:]]
-    swapped = [word for first in range(0, len(words), 8) for word in words[first + 4 : first + 8] + words[first : first + 4]]
+    swapped = [word for n in range(0, len(words), 8) for word in words[n + 4 : n + 8] + words[n : n + 4]]
     rows = enumerate(" ".join(own) for own in (edited, edited * 2, words[:25], swapped))
 
     found = {row.doc_id: row.matches for row in licenses.scan(documents(spark, rows)).collect()}

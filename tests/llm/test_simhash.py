@@ -73,8 +73,8 @@ def test_one_whole_row_of_each_group_stays(spark, expected):
 def test_the_anchors_miss_no_pair_wherever_the_bits_differ(spark, max_distance):
     draw = random.Random(max_distance)
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(20))]
-    flips = [sum(1 << bit for bit in draw.sample(range(64), n % 4)) for n in range(40)]
-    prints = sorted({signed(centre ^ (flip << n | flip >> 64 - n) % 2**64) for n, centre in enumerate(centres) for flip in flips})
+    near = [centre ^ sum(1 << bit for bit in draw.sample(range(64), n % 4)) for centre in centres for n in range(40)]
+    prints = sorted(set(map(signed, near)))
 
     found = simhash.close_pairs(local_frame(spark, zip(prints), "fingerprint long"), max_distance).collect()
     assert set(map(tuple, found)) == {pair for pair in combinations(prints, 2) if distance(*pair) <= max_distance}

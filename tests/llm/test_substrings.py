@@ -40,7 +40,8 @@ def removed_positions(rows: list[tuple]) -> dict[tuple, set[int]]:
             if first_with.setdefault(window, doc) != doc:
                 removed[doc].update(range(position, position + 50))
     sets = [shingles for shingles, *_ in paragraphs]
-    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8]
+    pairs = combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8]
     for n, first in smallest_reachable(range(len(sets)), links).items():
         if n != first:
             removed[paragraphs[n][1]].update(paragraphs[n][2])
@@ -71,7 +72,8 @@ def test_removals_are_those_of_brute_force(spark):
     expected, results = removed_positions(rows), []
     for row in rows:
         gone = expected.get(row, set())
-        results.append((row[0], [word for n, word in enumerate(spaced_words(row[1])) if n not in gone], len(gone), sorted(gone)))
+        remaining = [word for n, word in enumerate(spaced_words(row[1])) if n not in gone]
+        results.append((row[0], remaining, len(gone), sorted(gone)))
     assert in_order(results) == in_order(
         (doc_id, spaced_words(text), n_removed, [n for first, length in spans for n in range(first, first + length)])
         for doc_id, text, n_removed, spans in found.collect()

@@ -20,7 +20,9 @@ def same_partition(one: list, other: list) -> bool:
     return len(set(one)) == len(set(other)) == len(set(zip(one, other, strict=True)))
 
 
-@pytest.mark.parametrize(("alphabet", "split"), [(AT_WHITE_SPACE, spaced_words), (AT_PUNCTUATION, bare_words)], ids=["spaced", "bare"])
+@pytest.mark.parametrize(
+    ("alphabet", "split"), [(AT_WHITE_SPACE, spaced_words), (AT_PUNCTUATION, bare_words)], ids=["spaced", "bare"]
+)
 @examples
 @given(st.lists(st.lists(st.sampled_from([*"aAé\x00,_ \n", "a" * 8])).map("".join), max_size=4))
 def test_equal_words_and_no_others_share_a_hash(alphabet, split, texts):
