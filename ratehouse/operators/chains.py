@@ -57,8 +57,8 @@ def round_trips(quotes: DataFrame) -> DataFrame:
     branches. It ends when it is back, finds no quote, or comes to a currency for the second time.
     """
     foreign = quotes.where(F.col("via") != EURO)
-    onward = foreign.groupBy(F.col("currency").alias("at"), "rate_date").agg(F.min(F.struct("via", "rate")).alias("next"))
-    onward = materialize(onward, "onward")
+    first_quote = F.min(F.struct("via", "rate")).alias("next")
+    onward = materialize(foreign.groupBy(F.col("currency").alias("at"), "rate_date").agg(first_quote), "onward")
     start = [F.col("via").alias("at"), F.col("rate").alias("product"), F.array("via").alias("seen")]
     steps, is_back = [foreign.select(*RATE_KEY, "via", *start)], F.col("at") == F.col("currency")
     while not (under_way := steps[-1].where(~is_back)).isEmpty():

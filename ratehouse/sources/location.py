@@ -54,13 +54,15 @@ class Location:
         As in Spark's own listing, the names go from the file system to the tasks without leaving the JVM.
         """
         collections = self._apache.commons.collections4
-        paths = collections.CollectionUtils.collect(self._entries(), collections.TransformerUtils.stringValueTransformer())
+        as_text = collections.TransformerUtils.stringValueTransformer()
+        paths = collections.CollectionUtils.collect(self._entries(), as_text)
         rows = self.spark._jsparkSession.createDataset(paths, self._apache.spark.sql.Encoders.STRING())
         return DataFrame(rows.toDF(), self.spark).select(F.substring_index("value", "/", -1).alias("file_name"))
 
     def _entries(self):
         statuses = self._system.listStatus(self._path) if self.exists() else None
-        return self._apache.commons.collections4.IteratorUtils.getIterator(self._apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        return self._apache.commons.collections4.IteratorUtils.getIterator(paths)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
