@@ -189,7 +189,7 @@ def _score(blocks: DataFrame, model: NgramModel, backoff: float, leave_out: bool
             n_words = layout.n_words
             if leave_out:
                 gram_owners = np.concatenate([owners[positions >= n] for n in range(layout.order)])
-                counts = counts - _occurrences(gram_owners * len(kinds) + kinds)
+                counts = np.maximum(counts - _occurrences(gram_owners * len(kinds) + kinds), 0)
                 n_words = n_words - lengths[owners]
             by_order = np.split(counts, bounds_of(list(map(len, grams)))[1:-1])
             scores, backed_off = _word_scores(positions, by_order, n_words, backoff)
