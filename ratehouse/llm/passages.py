@@ -24,30 +24,28 @@ class PassageSearch:
     def __init__(self, texts: DataFrame, window_words: int) -> None:
         def colliding_runs() -> DataFrame:
             runs = settle(_runs(texts, window_words), "runs")
-            return runs.join(_in_several_documents(runs, "bucket"), "bucket", "left_semi")
+            runs = settle(runs.join(_in_several_documents(runs, "bucket"), "bucket", "left_semi"), "colliding")
+            firsts = settle(runs.groupBy("digest").agg(F.min("doc_id").alias("first_doc")), "firsts")
+            return runs.join(firsts, "digest").withColumn("is_copy", F.col("doc_id") > F.col("first_doc"))
 
         self._window_words = window_words
         self._runs = settle_last(texts.sparkSession, colliding_runs, "collisions")
-        first = F.min(F.struct("doc_id", "first_word", "n_windows")).alias("first")
-        self._distinct = settle(self._runs.groupBy("bucket", "digest").agg(first), "distinct")
 
     def suspects(self) -> DataFrame:
         """Each ``doc_id`` that may lose a passage, with those of its ``runs`` that need comparing."""
-        mixed = self._distinct.groupBy("bucket").count().where(F.col("count") > 1)
-        variants = self._distinct.join(settle(mixed, "mixed"), "bucket", "left_semi").select(
-            "first.doc_id", F.struct("first.first_word", "first.n_windows").alias("run")
-        )
-        marks = variants.union(self._runs.select("doc_id", F.lit(None)))
+        originals = self._runs.where(~F.col("is_copy"))
+        variants = originals.join(_in_several_documents(originals, "bucket"), "bucket", "left_semi")
+        marks = variants.select("doc_id", F.struct("first_word", "n_windows").alias("run"))
+        marks = marks.union(self._runs.where("is_copy").select("doc_id", F.lit(None)))
         return marks.groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
 
     def repeats(self, suspects: DataFrame) -> DataFrame:
         """Where windows stand that a document with a smaller id has too."""
-        copies = self._runs.join(self._distinct, ["bucket", "digest"]).where(F.col("doc_id") > F.col("first.doc_id"))
         windows = settle(_windows(suspects, self._window_words), "windows")
         shared = windows.join(_in_several_documents(windows, "window"), "window")
         shared = shared.where(F.col("doc_id") > F.col("first_doc")).withColumn("n_windows", F.lit(1))
         span = ["doc_id", "text_hash", "first_word", (F.col("n_windows") + self._window_words - 1).alias("n_words")]
-        return copies.select(*span).union(shared.select(*span))
+        return self._runs.where("is_copy").select(*span).union(shared.select(*span))
 
 
 def _runs(texts: DataFrame, window_words: int) -> DataFrame:

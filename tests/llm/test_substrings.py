@@ -63,6 +63,7 @@ def test_removals_are_those_of_brute_force(spark):
         f"{prose(105, 200)} {PASSAGE.replace(' ', chr(10), 9).replace('b', 'B')}",
         " ".join(PASSAGE.split()[:49]),
         f"{prose(106, 60)}\n{prose(106, 60)}",
+        f"{prose(108, 30)} {PASSAGE} {prose(109, 30)} " * 2,
         *drifting_copies(240),
         *[prose(107, 55)] * 80,
     ]
