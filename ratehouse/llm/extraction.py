@@ -39,7 +39,7 @@ class BlockClassifier:
     sentence, being a paragraph, being a heading, and lying in the page's largest body of text.
     """
 
-    weights: tuple[float, ...] = (-1.5, 0.5, -4.0, 0.5, 0.5, 1.0, 2.5)
+    weights: tuple[float, ...] = (-3.0, 0.5, -4.0, 0.5, 0.5, 1.0, 4.0)
 
 
 def fit_classifier(
@@ -103,11 +103,7 @@ def main_text(html: str, classifier: BlockClassifier, smoothness: float) -> str:
 
 
 def _shapes(blocks: list[Block]) -> list[list[float]]:
-    bodies: Counter[Element] = Counter()
-    for block in blocks:
-        if block.element.mark != BOILERPLATE:
-            bodies[_holder(block.element)] += len(block.text) * (1 - block.link_share)
-    largest = max(bodies, key=bodies.get, default=None)
+    largest = _largest_body(blocks)
     return [
         [
             1.0,
@@ -122,6 +118,20 @@ def _shapes(blocks: list[Block]) -> list[list[float]]:
     ]
 
 
+def _largest_body(blocks: list[Block]) -> Element | None:
+    """The element with the most plain text in its children. Grandchildren count half, and a title doubles it."""
+    sizes: Counter[Element] = Counter()
+    titled = set()
+    for block in blocks:
+        if block.element.mark != BOILERPLATE:
+            holder, n_chars = _holder(block.element), len(block.text) * (1 - block.link_share)
+            sizes[holder] += n_chars
+            sizes[_holder(holder)] += n_chars / 2
+            if block.element.tag == "h1":
+                titled.add(holder)
+    return max(sizes, key=lambda element: sizes[element] * (1 + (element in titled)), default=None)
+
+
 def _holder(box: Element) -> Element:
     return box.parent.box if box.parent else box
 

@@ -62,6 +62,8 @@ class Element:
 
 @dataclass(frozen=True, slots=True)
 class Block:
+    """``link_share`` is the part of the text in links, or in inline elements marked as boilerplate."""
+
     text: str
     link_share: float
     element: Element
@@ -152,7 +154,7 @@ class _Reader(HTMLParser):
             tag,
             parent,
             unseen=parent.unseen or hidden or tag in _UNSEEN,
-            linked=parent.linked or (tag == "a" and "href" in attrs),
+            linked=parent.linked or (tag == "a" and "href" in attrs) or (bool(against) and not is_box),
             is_header=against == {"header"},
             holds_title=tag in ("h1", "main"),
             depth=parent.depth + is_box,
@@ -168,15 +170,23 @@ class _Reader(HTMLParser):
 
 
 def _inherit_marks(elements: list[Element]) -> None:
-    """Boilerplate holds nothing but boilerplate, unless it only wraps the page or the article's heading."""
+    """Boilerplate holds nothing but boilerplate, unless it only wraps the page or the article's heading.
+
+    Where an article has the page's title, nothing else is marked as content.
+    """
     for element in reversed(elements[1:]):
         element.parent.plain_chars += element.plain_chars
         element.parent.holds_title |= element.holds_title
     page_chars = elements[0].plain_chars
     has_content = any(element.tag in _CONTENT_TAGS for element in elements)
     around_content = _ancestors([element for element in elements if element.tag in _CONTENT_TAGS])
+    has_titled_article = any(element.tag == "article" and element.holds_title for element in elements)
     for element in elements[1:]:
         parent = element.parent
+        if element.tag == "article" and element.holds_title and parent.mark != BOILERPLATE:
+            element.mark = CONTENT
+        elif element.mark == CONTENT and has_titled_article:
+            element.mark = UNMARKED
         wraps_page = element.holds_title and 2 * element.plain_chars > page_chars
         if element.mark == BOILERPLATE and wraps_page and (element in around_content or not has_content):
             element.mark, element.is_header = UNMARKED, False

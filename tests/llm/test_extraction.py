@@ -41,6 +41,10 @@ PAGES = {
         f"<p>{TWO}<footer>Tags</footer><p hidden>{NOISE}</p></article>"
     ),
     "no hints": f"<div>{LINKS}</div><div><div>{ARTICLE}</div></div><div><div>(c) Site</div>{LINKS}</div>",
+    "nameless comments beside an article": (
+        f"<main><article class=tag-social>{ARTICLE}</article><div><p>{NOISE}</p></div></main>"
+    ),
+    "nameless comments and no hints": f"<div>{ARTICLE}</div><div>" + f"<div><b>Ann</b><p>{NOISE}</p></div>" * 4,
     "a table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>(c) Site</table>",
 }
 
