@@ -105,15 +105,16 @@ def _hits(hashed: DataFrame, templates: Sequence[Template], wording: Words, min_
 
 
 def _voted_spans(hits: DataFrame) -> DataFrame:
-    """Per document, the runs of neighbouring diagonals that have enough votes. One shuffle serves all steps."""
+    """Per document, the runs of neighbouring diagonals that have enough votes."""
     keys = ["identity", "template", "drift", "min_votes"]
-    diagonals = hits.repartition("identity").groupBy(*keys, "diagonal").agg(
+    diagonals = hits.groupBy(*keys, "diagonal").agg(
         F.count("*").alias("votes"), F.collect_set("context").alias("contexts")
     )
     in_order = Window.partitionBy("identity", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift")
     return (
-        diagonals.withColumn("apart", apart)
+        diagonals.repartition("identity")
+        .withColumn("apart", apart)
         .withColumn("run", F.count_if("apart").over(in_order))
         .groupBy(*keys, "run")
         .agg(
