@@ -2,10 +2,14 @@
 
 Each stage takes the documents that the one before has kept, and is stored before the next begins.
 The data folder gives the stages their other inputs: the labels and the benchmark.
+
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from ratehouse.llm import decontamination, packing, quality, simhash, substrings
 from ratehouse.llm.frames import settle
 from ratehouse.llm.queries import piece_report, read_table, trusted_ids
 from ratehouse.llm.tokens import Vocabulary
+from ratehouse.session import open_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed sequences")
+    arguments = parser.parse_args()
+    packing.assemble(run(open_session("corpus-pipeline"), arguments.data)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -116,6 +116,30 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAPS_SQL = r"""
+WITH texts AS (
+    SELECT id, is_item, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents
+          UNION ALL SELECT item_id, true, text FROM benchmark)),
+sizes AS (SELECT DISTINCT least(len(words), 13) AS size FROM texts WHERE is_item AND len(words) > 0),
+windows AS (
+    SELECT id, is_item, size, unnest(range(len(words) - size + 1)) AS first,
+           unnest([array_to_string(words[n + 1 : n + size], ' ') FOR n IN range(len(words) - size + 1)]) AS wording
+    FROM texts JOIN sizes ON NOT is_item OR size = least(len(words), 13)),
+hits AS (
+    SELECT d.id, coalesce(i.id::VARCHAR, '') AS item, unnest(range(d.first, d.first + d.size)) AS word
+    FROM windows d JOIN windows i USING (wording) WHERE i.is_item AND NOT d.is_item),
+per_document AS (
+    SELECT id, count(DISTINCT word) AS words_hit, list_sort(list(DISTINCT item)) AS items FROM hits GROUP BY id)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(words_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM texts LEFT JOIN per_document USING (id) WHERE NOT is_item
+"""
+
+
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     pages = read_table(spark, data_dir, "pages")

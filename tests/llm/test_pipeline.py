@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ratehouse.llm import queries
 from ratehouse.sources.scratch import local_frame, materialize
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpus import documents, prose
 
 PASSAGE, QUESTION = prose(900, 60), prose(901, 30)
@@ -87,6 +88,11 @@ def test_the_reports_digests(spark, folder):
     assert totals.n_tokens + totals.n_docs == sum(piece.doc_tokens for piece in pieces.values())
 
 
+def test_overlaps_of_the_sample_documents_match_their_sql(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    assert_same_rows(queries.benchmark_overlaps(spark, folder), run_sql(queries.BENCHMARK_OVERLAPS_SQL, folder))
+
+
 def test_sample_pages_give_their_articles(spark, data_root):
     folder = str(data_root / "sf0.01")
 
