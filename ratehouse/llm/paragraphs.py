@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import bounds_of, expand, lists
@@ -95,8 +95,8 @@ class ParagraphSearch:
         members = self._distinct.select(
             F.explode("buckets").alias("bucket"), "paragraph", "first.doc_id", "n_copies", "n_words"
         )
-        shared = settle(members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"), "shared")
-        self._collisions = settle(members.join(shared, "bucket", "left_semi"), "collisions")
+        shared = settle(members.groupBy("bucket").count().where(F.col("count") > 1), "shared")
+        self._collisions = settle(members.join(shared.toDF("bucket", "bucket_size"), "bucket"), "collisions")
 
     def suspects(self) -> DataFrame:
         """Each ``doc_id`` that may lose a paragraph, with those of its ``paragraphs`` that need comparing."""
@@ -143,10 +143,12 @@ def _shingle_sets(suspects: DataFrame, min_words: int, banding: Banding) -> Data
 def _compare_with_leaders(collisions: DataFrame, shingles: DataFrame, banding: Banding) -> DataFrame:
     """The members of each bucket but its leader, and whether each ``follows`` the leader.
 
-    The leader is the paragraph with the most copies, which tends to be the original of the others.
+    The leader is the paragraph that meets the most others over all its bands. In a crowd of near copies
+    that is their original, or the copy closest to it.
     """
-    leader = F.max_by("paragraph", F.struct("n_copies", "paragraph")).alias("leader")
-    leaders = settle(collisions.groupBy("bucket").agg(leader), "leaders")
+    n_met = F.sum("bucket_size").over(Window.partitionBy("paragraph"))
+    leader = F.max_by("paragraph", F.struct("n_met", "n_copies", "paragraph")).alias("leader")
+    leaders = settle(collisions.withColumn("n_met", n_met).groupBy("bucket").agg(leader), "leaders")
     members = collisions.join(leaders, "bucket").where(F.col("paragraph") != F.col("leader"))
     shared = F.size(F.array_intersect("shingles", "leading"))
     follows = shared / (F.size("shingles") + F.size("leading") - shared) >= banding.similarity
@@ -164,7 +166,7 @@ def _compare_stragglers(members: DataFrame, shingles: DataFrame, banding: Bandin
     """Links from the members that don't follow their leader to any others of their bucket."""
     follows, n_loose, n_tiles, tile = map(F.col, ["follows", "n_loose", "n_tiles", "tile"])
 
-    def tiles_for(chosen):
+    def tiles_for(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, F.col("n_words")).otherwise(0)) / banding.tile_shingles)
 
     layouts = (
