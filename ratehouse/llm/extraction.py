@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.llm.frames import Columns, map_texts
 from ratehouse.llm.min_cut import source_side
-from ratehouse.llm.page_blocks import BOILERPLATE, CONTENT, Block, Element, blocks_of
+from ratehouse.llm.page_blocks import BOILERPLATE, CONTENT, UNMARKED, Block, Element, blocks_of
 
 # Capacities are whole hundredths of a nat.
 _PER_NAT = 100
@@ -91,9 +91,9 @@ def main_text(html: str, classifier: BlockClassifier, smoothness: float) -> str:
     if not blocks:
         return ""
     marks = np.array([block.element.mark for block in blocks], float)
-    if (marks == CONTENT).any():
+    if _marks_its_content(blocks):
         # On a page that marks its content, what it leaves unmarked is probably something else.
-        marks[marks == 0] = BOILERPLATE / 2
+        marks[marks == UNMARKED] = BOILERPLATE / 2
     by_shape = np.clip(np.array(_shapes(blocks)) @ classifier.weights, -_MAX_SHAPE_NATS, _MAX_SHAPE_NATS)
     # Lists of links stand inside articles too, so the mark vouches only for a block's plain text.
     vouched = np.where(marks == CONTENT, [1 if b.is_heading else 1 - b.link_share for b in blocks], marks)
@@ -102,6 +102,13 @@ def main_text(html: str, classifier: BlockClassifier, smoothness: float) -> str:
     return "\n".join(block.text for block in compress(blocks, source_side(preferences, edges)))
 
 
+def _marks_its_content(blocks: list[Block]) -> bool:
+    """Whether what is marked as content is a whole article, and not just a logo or a date with a telling name."""
+    marked, unmarked = ([block for block in blocks if block.element.mark == mark] for mark in (CONTENT, UNMARKED))
+    is_most = sum(len(block.text) for block in marked) > sum(len(block.text) for block in unmarked)
+    return is_most or {"h1", "p"} <= {block.element.tag for block in marked}
+
+
 def _shapes(blocks: list[Block]) -> list[list[float]]:
     largest = _largest_body(blocks)
     return [

@@ -55,6 +55,7 @@ class Element:
     linked: bool = False
     is_header: bool = False
     holds_title: bool = False
+    holds_article: bool = False
     plain_chars: int = 0
     depth: int = 0
     box: Element | None = None
@@ -83,6 +84,7 @@ def blocks_of(html: str) -> list[Block]:
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
     reader.end_block()
+    _correct_marks(reader.elements)
     _inherit_marks(reader.elements)
     return reader.blocks
 
@@ -157,6 +159,7 @@ class _Reader(HTMLParser):
             linked=parent.linked or (tag == "a" and "href" in attrs) or (bool(against) and not is_box),
             is_header=against == {"header"},
             holds_title=tag in ("h1", "main"),
+            holds_article=tag in _CONTENT_TAGS,
             depth=parent.depth + is_box,
         )
         if against:
@@ -169,39 +172,35 @@ class _Reader(HTMLParser):
         self._open_tags[tag] += 1
 
 
-def _inherit_marks(elements: list[Element]) -> None:
-    """Boilerplate holds nothing but boilerplate, unless it only wraps the page or the article's heading.
+def _correct_marks(elements: list[Element]) -> None:
+    """Overrule the names that the page as a whole belies.
 
-    Where an article has the page's title, nothing else is marked as content.
+    An article with the page's title is content whatever it is called, and then nothing else is. What
+    holds the title and most of the text is a wrapper, even if it is a form or is called ``with-sidebar``.
     """
     for element in reversed(elements[1:]):
         element.parent.plain_chars += element.plain_chars
         element.parent.holds_title |= element.holds_title
-    page_chars = elements[0].plain_chars
-    has_content = any(element.tag in _CONTENT_TAGS for element in elements)
-    around_content = _ancestors([element for element in elements if element.tag in _CONTENT_TAGS])
-    has_titled_article = any(element.tag == "article" and element.holds_title for element in elements)
-    for element in elements[1:]:
-        parent = element.parent
-        if element.tag == "article" and element.holds_title and parent.mark != BOILERPLATE:
+        element.parent.holds_article |= element.holds_article
+    page = elements[0]
+    titled_articles = {element for element in elements if element.tag == "article" and element.holds_title}
+    for element in elements:
+        holds_most = 2 * element.plain_chars > page.plain_chars
+        is_wrapper = element.holds_title and holds_most and element.holds_article == page.holds_article
+        if element in titled_articles:
             element.mark = CONTENT
-        elif element.mark == CONTENT and has_titled_article:
+        elif (element.mark == CONTENT and titled_articles) or (element.mark == BOILERPLATE and is_wrapper):
             element.mark = UNMARKED
-        wraps_page = element.holds_title and 2 * element.plain_chars > page_chars
-        if element.mark == BOILERPLATE and wraps_page and (element in around_content or not has_content):
-            element.mark, element.is_header = UNMARKED, False
-        element.is_header = parent.mark == CONTENT if element.is_header else parent.is_header and not element.mark
-        if element.is_header and element.tag in _HEADINGS:
+
+
+def _inherit_marks(elements: list[Element]) -> None:
+    """Boilerplate holds nothing but boilerplate, except for the headings in an article's own header."""
+    in_article_header: set[Element] = set()
+    for element in elements[1:]:
+        parent = element.parent
+        if parent in in_article_header or (element.is_header and parent.mark == CONTENT):
+            in_article_header.add(element)
+        if element in in_article_header and element.tag in _HEADINGS:
             element.mark = CONTENT
         elif parent.mark == BOILERPLATE or element.mark == UNMARKED:
             element.mark = parent.mark
-
-
-def _ancestors(elements: list[Element]) -> set[Element]:
-    """These elements and all that hold them."""
-    found: set[Element] = set()
-    for element in elements:
-        while element is not None and element not in found:
-            found.add(element)
-            element = element.parent
-    return found

@@ -45,6 +45,7 @@ PAGES = {
         f"<main><article class=tag-social>{ARTICLE}</article><div><p>{NOISE}</p></div></main>"
     ),
     "nameless comments and no hints": f"<div>{ARTICLE}</div><div>" + f"<div><b>Ann</b><p>{NOISE}</p></div>" * 4,
+    "a hint on the title alone": f"{LINKS}<div>{ARTICLE.replace('<h1>', '<h1 class=post-title>')}</div>",
     "a table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>(c) Site</table>",
 }
 
