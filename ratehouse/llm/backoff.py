@@ -5,8 +5,8 @@ the partition that their hash names, so even the most frequent one takes a singl
 there, they give the count table. Sent again and joined with it, they bring their counts back to the
 block, where the scores of each document are summed.
 
-The n-grams of a block for one partition travel as one row, which takes a quarter of the bytes of a row
-each. Each step is worked off in a few passes, and only one pass's shuffle is on disk at a time.
+The n-grams of a block for one partition travel as one row, which saves the overhead of a row for each.
+Each step is worked off in a few passes, and only one pass's shuffle is on disk at a time.
 """
 
 from __future__ import annotations
@@ -164,7 +164,8 @@ def _fit(blocks: DataFrame, order: int, min_count: int, n_passes: int) -> NgramM
     return NgramModel(reduce(DataFrame.union, map(count, layout.passes())), layout)
 
 
-def _score(blocks: DataFrame, model: NgramModel, backoff: float, leave_out: bool) -> DataFrame:
+def _looked_up(blocks: DataFrame, model: NgramModel) -> DataFrame:
+    """Per block and partition, the model's ``counts`` of the block's distinct n-grams; 0 for unknown ones."""
     layout = model.layout
 
     def left_join(asked: pa.Table, table: pa.Table) -> pa.Table:
@@ -179,6 +180,12 @@ def _score(blocks: DataFrame, model: NgramModel, backoff: float, leave_out: bool
         joined = asked.cogroup(table).applyInArrow(left_join, "block long, partition long, counts binary")
         return settle(joined, "answers")
 
+    return reduce(DataFrame.union, map(look_up, layout.passes()))
+
+
+def _score(blocks: DataFrame, model: NgramModel, backoff: float, leave_out: bool) -> DataFrame:
+    layout, answers = model.layout, _looked_up(blocks, model)
+
     def sum_scores(batch: pa.RecordBatch) -> Iterator[Columns]:
         for row in range(len(batch)):
             positions, grams = _explode(batch, row, layout.order)
@@ -203,7 +210,6 @@ def _score(blocks: DataFrame, model: NgramModel, backoff: float, leave_out: bool
         ddl = "doc_id long, n_words long, n_backoffs long, log10_score double"
         return settle(map_batches(blocks.where(chosen).join(gathered, "block", "left"), sum_scores, ddl), "scores")
 
-    answers = reduce(DataFrame.union, map(look_up, layout.passes()))
     scores = reduce(DataFrame.union, map(score_share, range(layout.n_passes)))
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 

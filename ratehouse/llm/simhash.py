@@ -30,6 +30,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 
 _SEED = 42
+_VOTES_AT_ONCE = 1 << 14
 _CHECK_BITS = 5
 _CODE_BITS = 2**_CHECK_BITS - 1
 _COVERING_RADIUS = 1
@@ -104,7 +105,10 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     columns = (words[first:] for first in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*columns, strict=False))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for first in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return np.packbits(votes > len(hashes) // 2).tobytes()
 
 
