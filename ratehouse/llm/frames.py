@@ -18,6 +18,7 @@ from ratehouse.sources.scratch import scratch_path, scratch_scope
 
 # Texts are worked on in slices of about this size, so that their arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 19
+IDENTITY = "struct<unnamed: boolean, doc_id: long, text_hash: long>"
 
 _WHILE_SETTLING = {
     # Nothing reads a stored step's shuffle files again, but they would stay until a garbage collection.
@@ -36,11 +37,8 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def identity() -> Column:
     """What tells documents apart even if ids repeat or are null. It orders by id, nulls last."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    # The cast gives it the very type that it has when stored, so a join on it needs no second shuffle.
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(IDENTITY)
 
 
 def boxed(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import bounds_of, lists, packed
-from ratehouse.llm.frames import Columns, identity, map_batches, map_texts
+from ratehouse.llm.frames import IDENTITY, Columns, identity, map_batches, map_texts
 from ratehouse.llm.license_templates import TEMPLATES, Template
 from ratehouse.llm.words import AT_PUNCTUATION, Words, rolling_hashes
 from ratehouse.sources.scratch import local_frame
@@ -45,7 +45,7 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similar
     if (wording.counts() < GRAM_WORDS).any() or len(wording.hashes) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"templates need {GRAM_WORDS} words each and may have {MAX_TEMPLATE_WORDS} in all")
     texts = docs.select(identity().alias("identity"), "text")
-    named = f"identity {texts.schema['identity'].dataType.simpleString()}"
+    named = f"identity {IDENTITY}"
 
     def verify(batch: pa.RecordBatch) -> Iterator[Columns]:
         spans = (row.as_py() for row in batch["spans"])

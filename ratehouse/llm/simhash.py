@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.llm.clusters import cluster_firsts
-from ratehouse.llm.frames import Columns, boxed, identity, map_texts, settle
+from ratehouse.llm.frames import IDENTITY, Columns, boxed, identity, map_texts, settle
 from ratehouse.sources.scratch import local_frame
 
 SHINGLE_WORDS = 3
@@ -47,7 +47,8 @@ def near_duplicate_groups(
     smallest id that its links reach; null only if all its ids are null. Texts without words, null
     ones too, have the fingerprint 0 and are linked like any other.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
+    signed = _signed(docs, shingle_words)
+    grouped = signed.join(_firsts(signed, max_distance), "fingerprint")
     return grouped.select("identity.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
@@ -55,8 +56,8 @@ def keep_one_per_group(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one unchanged row of each group: that with the smallest id, null ids coming last."""
-    grouped = _grouped(docs, shingle_words, max_distance)
-    survivors = grouped.where(F.col("identity") == F.col("first")).select("identity")
+    firsts = _firsts(_signed(docs, shingle_words), max_distance)
+    survivors = firsts.select(F.col("first").alias("identity")).distinct()
     repeats = Window.partitionBy("identity").orderBy(F.lit(0))
     numbered = boxed(docs).withColumn("repeat", F.row_number().over(repeats))
     return numbered.where(F.col("repeat") == 1).join(survivors, "identity", "left_semi").select("row.*")
@@ -85,18 +86,20 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     )
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _signed(docs: DataFrame, shingle_words: int) -> DataFrame:
     def sign(rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
         fingerprints = b"".join(_fingerprint(text, shingle_words) for text in texts)
         return rows["identity"], np.frombuffer(fingerprints, "<i8")
 
     named = docs.select(identity().alias("identity"), "text")
-    ddl = f"identity {named.schema['identity'].dataType.simpleString()}, fingerprint long"
-    signed = settle(map_texts(named, sign, ddl), "fingerprints")
-    # Copies become one row here, before anything is replicated.
+    return settle(map_texts(named, sign, f"identity {IDENTITY}, fingerprint long"), "fingerprints")
+
+
+def _firsts(signed: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``fingerprint`` with the ``first`` document of its group. Copies are one row before any is replicated."""
     distinct = settle(signed.groupBy("fingerprint").agg(F.min("identity").alias("first")), "distinct")
     firsts = cluster_firsts(distinct.toDF("node", "first"), close_pairs(distinct, max_distance))
-    return signed.join(firsts.toDF("fingerprint", "first"), "fingerprint")
+    return firsts.toDF("fingerprint", "first")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
