@@ -15,14 +15,19 @@ from ratehouse.operators.components import connected_components
 _LINKS_AT_ONCE = 1 << 20
 
 
-def cluster_firsts(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each ``node`` of ``members`` the least ``first`` among all nodes connected with it.
+def roots_of(links: DataFrame) -> DataFrame:
+    """Each ``node`` with the smallest that it is connected with as its ``root``. Roots get no row.
 
     ``links`` has two columns of nodes. Each task first contracts the links that it holds, which
     leaves the distributed search only the clusters that span tasks.
     """
     contracted = links.toDF("node", "root").hint("rebalance").mapInArrow(_contract, "node long, root long")
-    roots = connected_components(contracted)
+    return connected_components(contracted)
+
+
+def cluster_firsts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each ``node`` of ``members`` the least ``first`` among all nodes that ``links`` connect with it."""
+    roots = roots_of(links)
     rooted = members.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "first")
     rooted = settle(rooted, "rooted")
     firsts = settle(rooted.groupBy("root").agg(F.min("first").alias("first")), "firsts")

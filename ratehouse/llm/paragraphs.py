@@ -4,6 +4,9 @@ Equal paragraphs are made one before banding. In each bucket all paragraphs are
 leader, which settles a crowd of near copies in linear time. The stragglers, which are not like the
 leader, are then compared with the whole bucket in tiles of a bounded size, so no link is lost and no
 task holds a whole bucket. A tile returns only enough links to connect what it found.
+
+Paragraphs that share boilerplate collide without being alike, and would all be stragglers. A bucket with
+more than one tile of stragglers is therefore first parted into families, each with a leader of its own.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import bounds_of, expand, lists
 from ratehouse.llm.clusters import cluster_firsts, stars
+from ratehouse.llm.families import families
 from ratehouse.llm.frames import Columns, map_batches, map_texts, settle
 from ratehouse.llm.words import AT_WHITE_SPACE, Words, extend_grams, rolling_hashes, scramble
 
@@ -95,8 +99,7 @@ class ParagraphSearch:
         members = self._distinct.select(
             F.explode("buckets").alias("bucket"), "paragraph", "first.doc_id", "n_copies", "n_words"
         )
-        shared = settle(members.groupBy("bucket").count().where(F.col("count") > 1), "shared")
-        self._collisions = settle(members.join(shared.toDF("bucket", "bucket_size"), "bucket"), "collisions")
+        self._collisions = _colliding(members)
 
     def suspects(self) -> DataFrame:
         """Each ``doc_id`` that may lose a paragraph, with those of its ``paragraphs`` that need comparing."""
@@ -107,9 +110,7 @@ class ParagraphSearch:
     def repeats(self, suspects: DataFrame) -> DataFrame:
         """Where paragraphs stand that are not the first of their cluster."""
         shingles = settle(_shingle_sets(suspects, self._min_words, self._banding), "shingles")
-        members = _compare_with_leaders(self._collisions, shingles, self._banding)
-        followers = members.where("follows").select("paragraph", "leader").distinct()
-        links = followers.union(_compare_stragglers(members, shingles, self._banding))
+        links = _verified_links(self._collisions, shingles, self._banding)
         firsts = cluster_firsts(self._distinct.select(F.col("paragraph").alias("node"), "first"), links)
         return (
             self._places.join(firsts.toDF("paragraph", "first"), "paragraph")
@@ -140,6 +141,34 @@ def _shingle_sets(suspects: DataFrame, min_words: int, banding: Banding) -> Data
     return map_texts(wanted, shingle, "paragraph long, shingles array<long>")
 
 
+def _verified_links(collisions: DataFrame, shingles: DataFrame, banding: Banding) -> DataFrame:
+    """Enough links to connect all similar paragraphs that share a bucket."""
+    members = _compare_with_leaders(collisions, shingles, banding)
+    layouts = _tile_layouts(members, banding)
+    is_crowded = F.col("n_loose") > 1
+    crowded = layouts.where(is_crowded)
+    if not crowded.isEmpty():
+        parted = _by_family(collisions.join(crowded, "bucket", "left_semi"), shingles, banding)
+        relatives = _compare_with_leaders(parted, shingles, banding)
+        members = members.unionByName(relatives)
+        layouts = layouts.where(~is_crowded).unionByName(_tile_layouts(relatives, banding))
+    followers = members.where("follows").select("paragraph", "leader").distinct()
+    return followers.union(_compare_stragglers(members.join(layouts, "bucket"), shingles, banding))
+
+
+def _by_family(collisions: DataFrame, shingles: DataFrame, banding: Banding) -> DataFrame:
+    """The collisions with a new bucket for each family in an old one. No similar pair is parted."""
+    named = families(shingles.join(collisions, "paragraph", "left_semi"), banding.similarity)
+    parted = collisions.join(named, "paragraph").withColumn("bucket", F.xxhash64("bucket", "family"))
+    return _colliding(parted.drop("family", "bucket_size"))
+
+
+def _colliding(members: DataFrame) -> DataFrame:
+    """The members that share their ``bucket``, with its ``bucket_size``."""
+    shared = settle(members.groupBy("bucket").count().where(F.col("count") > 1), "shared")
+    return settle(members.join(shared.toDF("bucket", "bucket_size"), "bucket"), "collisions")
+
+
 def _compare_with_leaders(collisions: DataFrame, shingles: DataFrame, banding: Banding) -> DataFrame:
     """The members of each bucket but its leader, and whether each ``follows`` the leader.
 
@@ -162,9 +191,9 @@ def _compare_with_leaders(collisions: DataFrame, shingles: DataFrame, banding: B
     return settle(compared, "compared").withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
-def _compare_stragglers(members: DataFrame, shingles: DataFrame, banding: Banding) -> DataFrame:
-    """Links from the members that don't follow their leader to any others of their bucket."""
-    follows, n_loose, n_tiles, tile = map(F.col, ["follows", "n_loose", "n_tiles", "tile"])
+def _tile_layouts(members: DataFrame, banding: Banding) -> DataFrame:
+    """Each ``bucket`` that has stragglers to compare: its ``n_tiles``, of which they fill ``n_loose``."""
+    follows = F.col("follows")
 
     def tiles_for(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, F.col("n_words")).otherwise(0)) / banding.tile_shingles)
@@ -176,14 +205,19 @@ def _compare_stragglers(members: DataFrame, shingles: DataFrame, banding: Bandin
             tiles_for(~follows).alias("n_loose"),
             (tiles_for(~follows) + tiles_for(follows)).alias("n_tiles"),
         )
-        .where((F.col("n_members") > 1) & (n_loose > 0))
+        .where((F.col("n_members") > 1) & (F.col("n_loose") > 0))
     )
+    return settle(layouts, "layouts")
+
+
+def _compare_stragglers(members: DataFrame, shingles: DataFrame, banding: Banding) -> DataFrame:
+    """Links from the members that don't follow their leader to any others of their bucket, by its layout."""
+    follows, n_loose, n_tiles, tile = map(F.col, ["follows", "n_loose", "n_tiles", "tile"])
     # The stragglers fill the first tiles and meet all others; two tiles of followers never meet.
     own_tile = F.when(follows, n_loose + F.pmod("paragraph", n_tiles - n_loose)).otherwise(F.pmod("paragraph", n_loose))
     met = F.sequence(F.lit(0), F.when(follows, n_loose).otherwise(n_tiles) - 1)
     cells = (
-        members.join(settle(layouts, "layouts"), "bucket")
-        .join(shingles, "paragraph")
+        members.join(shingles, "paragraph")
         .withColumn("tile", own_tile)
         .withColumn("other", F.explode(F.when(n_tiles == 1, met).otherwise(F.array_remove(met, tile))))
         .groupBy("bucket", F.least("tile", "other"), F.greatest("tile", "other"))

@@ -56,7 +56,8 @@ def drifting_copies(n_copies: int) -> list[str]:
     return draw.sample(copies, n_copies * 2 // 3)
 
 
-def test_removals_are_those_of_brute_force(spark):
+@pytest.mark.parametrize("tile_shingles", [700, 50_000], ids=["crowded buckets", "small buckets"])
+def test_removals_are_those_of_brute_force(spark, tile_shingles):
     texts = [
         f"{PARAGRAPH}\n{BEFORE} {PASSAGE} {AFTER}",
         f"Short line\n{with_word(PARAGRAPH, 35, 'edit')}",
@@ -66,9 +67,11 @@ def test_removals_are_those_of_brute_force(spark):
         f"{prose(108, 30)} {PASSAGE} {prose(109, 30)} " * 2,
         *drifting_copies(240),
         *[prose(107, 55)] * 80,
+        *[f"{prose(110, 45)} {prose(200 + n, 1 + n % 30)} {prose(111, 45)}" for n in range(90)],
     ]
     rows = ODD_ROWS + list(enumerate(texts)) + [(1, texts[1]), (None, PARAGRAPH)]
-    found = substrings.find_repeats(documents(spark, rows), banding=Banding(recall=1 - 1e-7, tile_shingles=700))
+    banding = Banding(recall=1 - 1e-7, tile_shingles=tile_shingles)
+    found = substrings.find_repeats(documents(spark, rows), banding=banding)
 
     expected, results = removed_positions(rows), []
     for row in rows:
