@@ -6,6 +6,7 @@ there, they give the count table. Sent again and joined with it, they bring thei
 block, where the scores of each document are summed.
 
 The n-grams of a block for one partition travel as one row, which saves the overhead of a row for each.
+A task holds only one partition's distinct n-grams, about a million, while the blocks' rows stream past.
 Each step is worked off in a few passes, and only one pass's shuffle is on disk at a time.
 """
 
@@ -17,13 +18,23 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import bounds_of, expand, lists, packed, run_starts, unpacked
-from ratehouse.llm.frames import Columns, id_and_text, map_batches, map_texts, settle, settle_last
+from ratehouse.llm.frames import (
+    Batches,
+    Columns,
+    groups_of,
+    id_and_text,
+    map_batches,
+    map_stream,
+    map_texts,
+    settle,
+    settle_last,
+)
 from ratehouse.llm.words import AT_PUNCTUATION, Words, extend_grams
 
 BACKOFF = 0.4
@@ -150,39 +161,75 @@ def _fit(blocks: DataFrame, order: int, min_count: int, n_passes: int) -> NgramM
         raise ValueError("order and n_passes must be at least 1")
     layout = Layout(order, blocks.agg(F.sum("n_words")).first()[0] or 0, n_passes)
 
-    def total(dealt: pa.Table) -> pa.Table:
-        grams = pa.array(unpacked(dealt["grams"], np.int64)[1]).dictionary_encode()
-        counts = np.bincount(grams.indices, unpacked(dealt["counts"], layout.count_type)[1]).astype(np.int64)
-        kept = np.flatnonzero(counts >= min_count)
-        partition = pa.repeat(dealt["partition"][0], len(kept))
-        return pa.table({"partition": partition, "gram": grams.dictionary.take(kept), "count": counts[kept]})
+    def total(batches: Batches) -> Iterator[Columns]:
+        for partition, dealt in groups_of(batches, "partition"):
+            grams, counts = _summed(dealt, layout.count_type)
+            kept = np.flatnonzero(counts >= min_count)
+            yield np.full(len(kept), partition), grams[kept], counts[kept]
 
     def count(partitions: range) -> DataFrame:
-        dealt = _dealt(blocks, layout, partitions).drop("block").groupBy("partition")
-        return settle(dealt.applyInArrow(total, "partition long, gram long, count long"), "counts")
+        dealt = _dealt(blocks, layout, partitions).drop("block")
+        in_order = dealt.repartition("partition").sortWithinPartitions("partition")
+        return settle(map_stream(in_order, total, "partition long, gram long, count long"), "counts")
 
     return NgramModel(reduce(DataFrame.union, map(count, layout.passes())), layout)
 
 
+def _summed(dealt: Batches, count_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """One partition's distinct n-grams and their counts, added up whenever enough entries are waiting."""
+
+    def add_up(entries: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        grams, counts = map(np.concatenate, zip(*entries, strict=True))
+        coded = pa.array(grams).dictionary_encode()
+        return coded.dictionary.to_numpy(), np.bincount(coded.indices, counts).astype(np.int64)
+
+    held, n_waiting = [], 0
+    for batch in dealt:
+        if n_waiting >= _GRAMS_PER_PARTITION:
+            held, n_waiting = [add_up(held)], 0
+        grams = unpacked(batch["grams"], np.int64)[1]
+        held.append((grams, unpacked(batch["counts"], count_type)[1]))
+        n_waiting += len(grams)
+    return add_up(held)
+
+
 def _looked_up(blocks: DataFrame, model: NgramModel) -> DataFrame:
     """Per block and partition, the model's ``counts`` of the block's distinct n-grams; 0 for unknown ones."""
     layout = model.layout
 
-    def left_join(asked: pa.Table, table: pa.Table) -> pa.Table:
-        bounds, grams = unpacked(asked["grams"], np.int64)
-        counts = table["count"].take(pc.index_in(grams, table["gram"].combine_chunks())).fill_null(0)
-        answers = packed(bounds, counts.to_numpy().astype(layout.count_type))
-        return asked.select(["block", "partition"]).append_column("counts", answers)
+    def left_join(batches: Batches) -> Iterator[Columns]:
+        for _, rows in groups_of(batches, "partition"):
+            yield from _answers(rows, layout.count_type)
 
     def look_up(partitions: range) -> DataFrame:
-        asked = _dealt(blocks, layout, partitions).drop("counts").groupBy("partition")
-        table = model.counts.where(F.col("partition").between(partitions[0], partitions[-1])).groupBy("partition")
-        joined = asked.cogroup(table).applyInArrow(left_join, "block long, partition long, counts binary")
-        return settle(joined, "answers")
+        table = model.counts.where(F.col("partition").between(partitions[0], partitions[-1]))
+        asked = _dealt(blocks, layout, partitions).drop("counts")
+        in_order = (
+            table.unionByName(asked, allowMissingColumns=True)
+            .repartition("partition")
+            .withColumn("asks", F.isnotnull("block").cast("int"))
+            # One number as the key lets Spark sort by radix.
+            .sortWithinPartitions(2 * F.col("partition") + F.col("asks"))
+        )
+        return settle(map_stream(in_order, left_join, "block long, partition long, counts binary"), "answers")
 
     return reduce(DataFrame.union, map(look_up, layout.passes()))
 
 
+def _answers(rows: Batches, count_type: np.dtype) -> Iterator[Columns]:
+    """A hash join within one partition: its table comes first, and the rows that ask stream past it."""
+    known, counts = pd.Index([], np.int64), np.zeros(1, count_type)
+    for asks, batches in groups_of(rows, "asks"):
+        if not asks:
+            table = pa.Table.from_batches(batches)
+            # An unknown n-gram has the position -1, and so takes the 0 at the end.
+            known, counts = pd.Index(table["gram"].to_numpy()), np.append(table["count"], 0).astype(count_type)
+            continue
+        for asked in batches:
+            bounds, grams = unpacked(asked["grams"], np.int64)
+            yield asked["block"], asked["partition"], packed(bounds, counts[known.get_indexer(grams)])
+
+
 def _score(blocks: DataFrame, model: NgramModel, backoff: float, leave_out: bool) -> DataFrame:
     layout, answers = model.layout, _looked_up(blocks, model)
 

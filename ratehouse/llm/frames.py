@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ratehouse.llm.arrays import slices_of_weight
+from ratehouse.llm.arrays import run_starts, slices_of_weight
 from ratehouse.sources.scratch import scratch_path, scratch_scope
 
 # Texts are worked on in slices of about this size, so that their arrays stay in the processor's cache.
@@ -27,6 +28,7 @@ _WHILE_SETTLING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
@@ -70,19 +72,33 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
         yield rows, [text or b"" for text in texts[rows].to_pylist()]
 
 
-def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterator[Columns]], ddl: str) -> DataFrame:
-    """Turn each Arrow batch into any number of batches, given as their columns in the order of ``ddl``."""
+def groups_of(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
+    """Each value of the column that the rows are sorted by, with its rows as a stream. No group is held whole."""
+
+    def pieces(batch: pa.RecordBatch) -> Batches:
+        firsts = run_starts(batch[key].to_numpy()).tolist()
+        return (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
+
+    return groupby(chain.from_iterable(map(pieces, batches)), lambda piece: piece[key][0].as_py())
+
+
+def map_stream(rows: DataFrame, work: Callable[[Batches], Iterator[Columns]], ddl: str) -> DataFrame:
+    """Turn each task's Arrow batches into others, given as their columns in the order of ``ddl``."""
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for columns in work(batch):
-                yield pa.record_batch(list(columns), arrow_schema)
+    def run(batches: Batches) -> Batches:
+        for columns in work(batches):
+            yield pa.record_batch(list(columns), arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
+def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterator[Columns]], ddl: str) -> DataFrame:
+    """Like ``map_stream``, for work that takes one batch at a time."""
+    return map_stream(rows, lambda batches: chain.from_iterable(map(work, batches)), ddl)
+
+
 def map_texts(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch, list[bytes]], Columns],

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
+from itertools import repeat
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratehouse.llm import backoff
@@ -46,6 +50,33 @@ def test_each_document_is_scored_by_all_the_others(spark, monkeypatch):
     assert_scores(backoff.score_corpus(documents(spark, ROWS)), ROWS, ROWS, order=3)
 
 
+@pytest.fixture
+def small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_an_n_gram_of_every_block_is_counted_over_many_batches(spark, small_batches, monkeypatch):
+    monkeypatch.setattr(backoff, "_BLOCK_BYTES", 1)
+    rows = [(n, f"in the end {prose(n % 90, 4)}") for n in range(200)]
+    assert_scores(backoff.score_corpus(documents(spark, rows), n_passes=2), rows, rows, order=3)
+
+
+def test_summing_a_frequent_n_gram_takes_bounded_memory(monkeypatch):
+    monkeypatch.setattr(backoff, "_GRAMS_PER_PARTITION", 2000)
+    ones = [np.ones(1000, np.int64).tobytes()]
+    entries = pa.record_batch({"grams": ones, "counts": ones})
+    backoff._summed(repeat(entries, 3), np.int64)
+
+    tracemalloc.start()
+    grams, counts = backoff._summed(repeat(entries, 2000), np.int64)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (grams.tolist(), counts.tolist()) == ([1], [2_000_000])
+    assert peak < 50 * entries.nbytes
+
+
 @pytest.mark.parametrize("order", [1, 4])
 def test_other_documents_are_scored_against_a_fitted_table(spark, order):
     rows = [(1, prose(1, 70)), (2, "never seen before"), (3, None)]
