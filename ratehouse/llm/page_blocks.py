@@ -41,6 +41,8 @@ _BOILERPLATE_HINTS = frozenset(
     "sponsored subscribe toolbar topbar widget".split()
 )
 _HINT_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ODD_COMMENT_END = re.compile("<!---?>|--!>")
+_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -77,18 +79,27 @@ class Block:
 def blocks_of(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed.
 
-    One line break is a space and two in a row end a block. Unclosed and stray tags are tolerated.
+    One line break is a space and two in a row end a block. Unclosed elements and stray tags are tolerated.
+    As in a browser, a tag or comment in which the page ends is not text.
     """
     reader = _Reader()
-    # Browsers read a marked section as a comment; the parser would raise on an unknown one.
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    # The line feed flushes the last text. Closing the parser would retry unfinished tags, in quadratic time.
+    reader.feed(_tamed(html) + "\n")
     reader.end_block()
     _correct_marks(reader.elements)
     _inherit_marks(reader.elements)
     return reader.blocks
 
 
+def _tamed(html: str) -> str:
+    """Respell what browsers can read but the parser raises on or misreads."""
+    # A marked section is a comment.
+    html = html.replace("<![", "<!-[")
+    html = _ODD_COMMENT_END.sub(lambda end: "-->" if end[0] == "--!>" else "<!---->", html)
+    # Eight digits are already beyond every code point, and thousands are too many for ``int``.
+    return _LONG_REFERENCE.sub(lambda digits: f"&#0{digits[1].lstrip('0')[:8]}", html)
+
+
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()

@@ -80,6 +80,23 @@ def test_neighbours_keep_a_line_that_the_classifier_alone_would_drop():
     assert main_text(html, BlockClassifier(), 1.5) == f"{ONE}\nYes\n{TWO}"
 
 
+# Markup that is broken on purpose for this test.
+BROKEN_ENDS = {
+    "overlong references": (f"<p>a&#{'1' * 5000};b&#{'0' * 5000}233;", "\na\N{REPLACEMENT CHARACTER}bé"),
+    "cut in a reference": ("<p>a &amp", "\na &"),
+    "cut in a tag": ('<p>a <a href="/b', "\na"),
+    "cut in a comment": ("<p>a <!-- <p>b</p>", "\na"),
+    "odd comments": ("<p>a<!-->b<!--->c<!-- x --!>d", "\nabcd"),
+    "endless tags": ("<a " * 50_000, ""),
+}
+
+
+@pytest.mark.parametrize("fault", BROKEN_ENDS)
+def test_broken_markup_is_read_as_a_browser_would(fault):
+    html, text = BROKEN_ENDS[fault]
+    assert main_text(f"<article>{ARTICLE}{html}", BlockClassifier(), 1.5) == TEXT + text
+
+
 def test_every_page_gets_a_row(spark):
     cases = [
         (1, None, ""),
