@@ -40,6 +40,8 @@ _BOILERPLATE_HINTS = frozenset(
     "promo recommended related replies reply respond search share sharing side sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
+# Names such as ``has-comments`` or ``category-social`` tell what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _HINT_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ODD_COMMENT_END = re.compile("<!---?>|--!>")
 _LONG_REFERENCE = re.compile("&#([0-9]{9,})")
@@ -159,8 +161,7 @@ class _Reader(HTMLParser):
 
     def _push(self, tag: str, attrs: dict[str, str | None], is_box: bool) -> None:
         parent = self._open
-        names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role", "itemprop")) if attrs else ""
-        hints = {word.lower() for word in _HINT_WORD.findall(names)} if tag not in ("html", "body") else set()
+        hints = _hints(tag, attrs)
         against = (hints & _BOILERPLATE_HINTS) | ({tag} & _BOILERPLATE_TAGS)
         hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
         element = Element(
@@ -183,11 +184,21 @@ class _Reader(HTMLParser):
         self._open_tags[tag] += 1
 
 
+def _hints(tag: str, attrs: dict[str, str | None]) -> set[str]:
+    """The words of an element's names. A heading's id of several words only repeats its text, for links."""
+    if not attrs or tag in ("html", "body"):
+        return set()
+    names = {key: attrs.get(key) or "" for key in ("class", "id", "role", "itemprop")}
+    if tag in _HEADINGS and not names["id"].isalpha():
+        del names["id"]
+    return {word.lower() for word in _HINT_WORD.findall(_MODIFIER.sub("", " ".join(names.values())))}
+
+
 def _correct_marks(elements: list[Element]) -> None:
     """Overrule the names that the page as a whole belies.
 
     An article with the page's title is content whatever it is called, and then nothing else is. What
-    holds the title and most of the text is a wrapper, even if it is a form or is called ``with-sidebar``.
+    holds the title and most of the text is a wrapper, even if it is a form or is called ``sidebar-left``.
     """
     for element in reversed(elements[1:]):
         element.parent.plain_chars += element.plain_chars

@@ -74,6 +74,13 @@ def test_only_the_article_remains_in_markup_that_the_fit_never_saw(fitted, style
     assert main_text(PAGES[style], fitted, 1.5) == main_text(PAGES[style], BlockClassifier(), 1.5) == TEXT
 
 
+@pytest.mark.parametrize("names", ["post category-social has-comments", "main with-sidebar"])
+def test_names_that_only_mention_boilerplate_cost_no_text(names):
+    article = f"<h2>Title</h2><p>{ONE}</p><h3 id=side-effects>Yes</h3><p>{TWO}</p>"
+    html = f"{LINKS}<div class='{names}'>{article}<h3 id=comments>Replies</h3><div class=comment>{NOISE}</div></div>"
+    assert main_text(html, BlockClassifier(), 1.5) == TEXT
+
+
 def test_neighbours_keep_a_line_that_the_classifier_alone_would_drop():
     html = f"<div><div>{ONE}</div><div>Yes</div><div>{TWO}</div></div>"
     assert main_text(html, BlockClassifier(), 0) == f"{ONE}\n{TWO}"
