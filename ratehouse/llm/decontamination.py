@@ -3,6 +3,7 @@
 Of the k-gram hashes inside each window of words only the smallest is kept as a fingerprint. Equal
 windows keep the same one, so every shared window gives a hit when the fingerprints of documents and
 items are joined. Each hit is then extended word by word, and counts if it grows to a whole window.
+Where items repeat themselves or share a template, their equal stretches are extended once for all.
 
 A benchmark of a checked size is broadcast, and the corpus is scanned once without a shuffle. A larger
 one is joined by Spark, which hands each document the items that it shares a fingerprint with.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import expand, lists, run_starts, slices_of_weight, structs, union_of
 from ratehouse.llm.frames import Columns, boxed, id_and_text, map_texts, settle, text_slices
-from ratehouse.llm.words import AT_PUNCTUATION, Words, rolling_hashes, window_minima
+from ratehouse.llm.words import AT_PUNCTUATION, Words, extend_grams, rolling_hashes, window_minima
 
 _HITS_AT_ONCE = 1 << 18
 _BYTES_PER_ITEM = 64
@@ -36,6 +37,11 @@ class Rule:
     min_percent: int = 5
     max_broadcast_bytes: int = 32 << 20
 
+    @property
+    def reach(self) -> range:
+        """The words that can share a window with a fingerprint, counted from its first."""
+        return range(min(self.gram_words - self.window_words, 0), self.window_words)
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids``, ``spans``, ``contaminated``.
@@ -129,7 +135,10 @@ def _winnow(words: Words, windows: list[int], rule: Rule) -> np.ndarray:
 
 
 class _Index:
-    """The words of some items and their fingerprints in sorted order."""
+    """The words of some items and their fingerprints in sorted order.
+
+    Fingerprints with the same words within reach are one stretch, and lie side by side.
+    """
 
     def __init__(self, items: pa.Table | pa.RecordBatch, rule: Rule) -> None:
         self.rule = rule
@@ -139,25 +148,29 @@ class _Index:
         self.window_lengths = np.unique(self.windows[self.windows > 0]).tolist()
         positions, fingerprints, lengths = _winnow(self.words, self.window_lengths, rule)
         own = np.flatnonzero(lengths == self.windows[self.words.owners(positions)])
-        order = own[np.argsort(fingerprints[own])]
-        self.positions, self.fingerprints = positions[order], fingerprints[order]
+        wordings = self._wordings(positions[own], fingerprints[own])
+        order = np.lexsort((wordings, fingerprints[own]))
+        self.positions, self.fingerprints = positions[own[order]], fingerprints[own[order]]
         self.owners = self.words.owners(self.positions)
+        self.stretches = run_starts(wordings[order])
+        self.stretch_sizes = np.diff(self.stretches, append=len(order))
+        self.stretch_prints = self.fingerprints[self.stretches]
 
     def overlaps(self, texts: list[bytes]) -> pa.StructArray:
         words = Words.of(texts, AT_PUNCTUATION)
         positions, fingerprints, _ = _winnow(words, self.window_lengths, self.rule)
-        firsts = self.fingerprints.searchsorted(fingerprints)
-        n_hits = self.fingerprints.searchsorted(fingerprints, "right") - firsts
+        firsts = self.stretch_prints.searchsorted(fingerprints)
+        n_hits = self.stretch_prints.searchsorted(fingerprints, "right") - firsts
 
-        starts = ends = pairs = np.zeros(0, np.int64)
+        starts = ends = matches = np.zeros(0, np.int64)
         for part in slices_of_weight(n_hits, _HITS_AT_ONCE):
-            hits, entries = expand(firsts[part], n_hits[part])
-            new_starts, new_ends, items = self._extend(words, positions[part][hits], entries)
-            pairs = np.union1d(pairs, words.owners(new_starts) * len(self.names) + self.name_of[items])
+            hits, stretches = expand(firsts[part], n_hits[part])
+            new_starts, new_ends, whole = self._extend(words, positions[part][hits], self.stretches[stretches])
+            matches = np.union1d(matches, stretches[whole] * len(texts) + words.owners(new_starts))
             starts, ends = union_of(np.concatenate([starts, new_starts]), np.concatenate([ends, new_ends]))
 
         owners, every_text = words.owners(starts), np.arange(len(texts) + 1)
-        named, names = np.divmod(pairs, max(len(self.names), 1))
+        named, names = self._names_by_text(*np.divmod(matches, len(texts)))
         spans = structs(first_word=starts - words.bounds[owners], n_words=ends - starts)
         return structs(
             n_words=words.counts(),
@@ -166,8 +179,26 @@ class _Index:
             spans=lists(owners.searchsorted(every_text), spans),
         )
 
+    def _wordings(self, positions: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+        """The hash of each fingerprint together with its item's words within reach."""
+        items, wordings = self.words.owners(positions), fingerprints.view(np.uint64)
+        firsts, ends = self.words.bounds[items], self.words.bounds[items + 1]
+        for offset in self.rule.reach:
+            at = positions + offset
+            inside = (firsts <= at) & (at < ends)
+            wordings = extend_grams(wordings, self.words.hashes.take(at, mode="clip") * inside)
+        return wordings
+
+    def _names_by_text(self, stretches: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From the stretches that texts match, the distinct pairs of text and item name, in order."""
+        pairs = np.zeros(0, np.int64)
+        for part in slices_of_weight(self.stretch_sizes[stretches], _HITS_AT_ONCE):
+            rows, entries = expand(self.stretches[stretches[part]], self.stretch_sizes[stretches[part]])
+            pairs = np.union1d(pairs, texts[part][rows] * len(self.names) + self.name_of[self.owners[entries]])
+        return np.divmod(pairs, max(len(self.names), 1))
+
     def _extend(self, words: Words, in_text: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Grow hits both ways, each way by up to a window; give start, end and item of the long enough."""
+        """Grow hits both ways; give start and end of those that reach a whole window, and which they are."""
         texts, items, in_item = words.owners(in_text), self.owners[entries], self.positions[entries]
 
         def agreeing(offsets: range, room: np.ndarray) -> np.ndarray:
@@ -180,7 +211,7 @@ class _Index:
 
         room_before = np.minimum(in_text - words.bounds[texts], in_item - self.words.bounds[items])
         room_after = np.minimum(words.bounds[texts + 1] - in_text, self.words.bounds[items + 1] - in_item)
-        starts = in_text - agreeing(range(-1, -self.rule.window_words, -1), room_before)
-        ends = in_text + agreeing(range(self.rule.window_words), room_after)
+        starts = in_text - agreeing(range(-1, self.rule.reach.start - 1, -1), room_before)
+        ends = in_text + agreeing(range(self.rule.reach.stop), room_after)
         whole = ends - starts >= self.windows[items]
-        return starts[whole], ends[whole], items[whole]
+        return starts[whole], ends[whole], whole

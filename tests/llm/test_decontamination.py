@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from ratehouse.llm import decontamination
@@ -76,3 +77,18 @@ def test_empty_tables(spark):
     assert decontamination.find_overlaps(documents(spark, []), benchmark(spark, ITEMS)).isEmpty()
     found = decontamination.find_overlaps(documents(spark, [(1, "a b")]), benchmark(spark, [])).collect()
     assert in_order(found) == [(1, 2, 0, [], [], False)]
+
+
+def test_equal_stretches_of_items_are_extended_once_for_all(monkeypatch):
+    items = pa.table({"item_id": [f"{n:03}" for n in range(200)], "text": ["0 " * 100] * 200})
+    index, tried = decontamination._Index(items, decontamination.Rule()), []
+    extend = index._extend
+
+    def counting(words, in_text, entries):
+        tried.append(len(entries))
+        return extend(words, in_text, entries)
+
+    monkeypatch.setattr(index, "_extend", counting)
+    [found] = index.overlaps([b"0 " * 500 + b"end"]).to_pylist()
+    assert (found["n_hit"], found["item_ids"]) == (500, items["item_id"].to_pylist())
+    assert sum(tried) < 10 * 500
