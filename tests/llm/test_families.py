@@ -30,7 +30,8 @@ def test_no_similar_pair_is_parted(spark, similarity):
     rows = [(n, list(shingles)) for n, shingles in sets.items()]
     found = families_of(spark, rows + rows[::7], similarity)
 
-    similar = [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= similarity]
+    pairs = combinations(sets, 2)
+    similar = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= similarity]
     assert len(similar) > 10
     assert all(found[a] == found[b] for a, b in similar)
     assert len(set(found.values())) > 10
