@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
@@ -51,27 +50,28 @@ def chained_rates(quotes: DataFrame) -> DataFrame:
 
 
 def round_trips(quotes: DataFrame) -> DataFrame:
-    """Each quote that starts a cycle of one day's quotes, with the ``product`` of the rates around it.
+    """Each quote that lies on a cycle of one day's quotes, with the ``product`` of the rates around its shortest.
 
-    From its denominator a walk always takes the quote with the smallest denominator, so it never
-    branches. It ends when it is back, finds no quote, or comes to a currency for the second time.
+    This is a breadth-first search from every denominator along all quotes, one join per hop, until a hop
+    reaches nothing new. Per start, day and reached currency it keeps the lowest and the highest product
+    of the shortest paths, so that of equally short cycles the one farthest from 1 counts.
     """
-    foreign = quotes.where(F.col("via") != EURO)
-    first_quote = F.min(F.struct("via", "rate")).alias("next")
-    onward = materialize(foreign.groupBy(F.col("currency").alias("at"), "rate_date").agg(first_quote), "onward")
-    start = [F.col("via").alias("at"), F.col("rate").alias("product"), F.array("via").alias("seen")]
-    steps, is_back = [foreign.select(*RATE_KEY, "via", *start)], F.col("at") == F.col("currency")
-    while not (under_way := steps[-1].where(~is_back)).isEmpty():
-        moved = under_way.join(onward, ["at", "rate_date"]).where(~F.array_contains("seen", F.col("next.via")))
-        moved = moved.select(
-            *RATE_KEY,
-            "via",
-            F.col("next.via").alias("at"),
-            (F.col("product") * F.col("next.rate")).alias("product"),
-            F.array_append("seen", F.col("next.via")).alias("seen"),
+    foreign = materialize(quotes.where(F.col("via") != EURO), "foreign")
+    onward, key = foreign.withColumnRenamed("currency", "at"), ["start", "rate_date", "at"]
+    lowest, highest = F.col("lowest") * F.col("rate"), F.col("highest") * F.col("rate")
+    starts = foreign.select("via", "rate_date", "via").toDF(*key).distinct()
+    reached = frontier = materialize(starts.withColumns({"lowest": F.lit(1.0), "highest": F.lit(1.0)}), "paths")
+    while not frontier.isEmpty():
+        moved = (
+            frontier.join(onward, ["at", "rate_date"])
+            .groupBy("start", "rate_date", F.col("via").alias("at"))
+            .agg(F.min(lowest).alias("lowest"), F.max(highest).alias("highest"))
         )
-        steps.append(materialize(moved, "walks"))
-    return reduce(DataFrame.union, steps).where(is_back).select(*RATE_KEY, "via", "product")
+        frontier = materialize(moved.join(reached, key, "left_anti"), "paths")
+        reached = reached.unionByName(frontier)
+    ways_back = reached.withColumnsRenamed({"start": "via", "at": "currency"})
+    product = F.when(highest - 1 > 1 - lowest, highest).otherwise(lowest)
+    return foreign.join(ways_back, [*RATE_KEY, "via"]).select(*RATE_KEY, "via", product.alias("product"))
 
 
 def _next_hop(state: DataFrame, hops: int) -> DataFrame:

@@ -64,7 +64,7 @@ def triangle_gaps(quotes: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Per currency and other denominator, how far its quotes lie from what the day's other quotes imply.
 
     A quote must agree with the cross of the two euro rates. Where those are missing but it lies on a
-    cycle of quotes, the rates around that must multiply to 1. A gap means that one of them is wrong.
+    cycle of quotes, the rates around the shortest must multiply to 1. A gap means that one of them is wrong.
     ``n_compared`` counts the days with either check, so that an unchecked pair doesn't pass for sound.
     """
     in_euros = quotes.where(F.col("via") == EURO)

@@ -87,19 +87,22 @@ QUOTE_TRIANGLE_GAPS_SQL = with_terms("""
 WITH RECURSIVE foreign_quotes AS (
     SELECT currency, currency_denom AS via, rate_date, units_per_eur AS rate
     FROM quotes WHERE 'EUR' NOT IN (currency, currency_denom)),
-onward AS (FROM foreign_quotes QUALIFY via = min(via) OVER (PARTITION BY currency, rate_date)),
-walks AS (
-    SELECT *, [via] AS seen FROM foreign_quotes
+paths AS (
+    SELECT DISTINCT via AS start, rate_date, via AS reached, 1::DOUBLE AS lowest, 1::DOUBLE AS highest, [via] AS seen
+    FROM foreign_quotes
     UNION ALL
-    SELECT w.currency, w.via, w.rate_date, w.rate * o.rate, seen || [o.via]
-    FROM walks w JOIN onward o ON o.currency = seen[-1] AND o.rate_date = w.rate_date
-    WHERE seen[-1] <> w.currency AND NOT list_contains(seen, o.via))
+    SELECT * REPLACE (seen || list(reached) OVER (PARTITION BY start, rate_date) AS seen)
+    FROM (SELECT p.start, p.rate_date, o.via AS reached, min(p.lowest * o.rate), max(p.highest * o.rate),
+                 any_value(p.seen) AS seen
+          FROM paths p JOIN foreign_quotes o ON o.currency = p.reached AND o.rate_date = p.rate_date
+          WHERE NOT list_contains(p.seen, o.via) GROUP BY 1, 2, 3))
 SELECT currency, via, count(*) AS n_days, count(gap) AS n_compared,
        count(*) FILTER (gap > 0.005) AS n_inconsistent, max(gap) AS largest_gap,
        max(rate_date) FILTER (gap > 0.005) AS last_inconsistent
-FROM (SELECT q.*, abs(coalesce(q.rate * b.units_per_eur / a.units_per_eur, w.rate) - 1) AS gap
+FROM (SELECT q.*, coalesce(abs(q.rate * b.units_per_eur / a.units_per_eur - 1),
+                           greatest(abs(p.lowest * q.rate - 1), abs(p.highest * q.rate - 1))) AS gap
       FROM foreign_quotes q LEFT JOIN checked a USING (currency, rate_date)
-           LEFT JOIN (FROM walks WHERE seen[-1] = currency) w USING (currency, via, rate_date)
+           LEFT JOIN paths p ON p.start = q.via AND p.reached = q.currency AND p.rate_date = q.rate_date
            LEFT JOIN checked b ON b.currency = q.via AND b.rate_date = q.rate_date)
 GROUP BY ALL
 """)

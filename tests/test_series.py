@@ -94,6 +94,29 @@ def test_a_cycle_of_quotes_must_multiply_to_one(spark):
     assert gaps == {"A": 0, "B": 0, "C": 0, "D": 0, "TAIL": None, "X": 1, "Y": 1}
 
 
+def test_a_cycle_is_found_beside_a_dead_end_with_a_smaller_name(spark):
+    quotes = quotes_of(spark, ("X", "Y", "2"), ("Y", "Z", "3"), ("Z", "X", "0.25"), ("Y", "DEAD", "7"))
+    assert rows_of(diagnosis.triangle_gaps(quotes), "currency", "via", "n_inconsistent", "largest_gap") == [
+        ("X", "Y", 1, 0.5),
+        ("Y", "DEAD", 0, None),
+        ("Y", "Z", 1, 0.5),
+        ("Z", "X", 1, 0.5),
+    ]
+
+
+def test_a_sound_cycle_does_not_hide_a_wrong_one_of_the_same_length(spark):
+    sound, wrong = [("Y", "A", "2"), ("A", "X", "0.25")], [("Y", "B", "1"), ("B", "X", "0.25")]
+    quotes = quotes_of(spark, ("X", "Y", "2"), *sound, *wrong, ("SELF", "SELF", "3"))
+    assert rows_of(chains.round_trips(quotes), "currency", "via", "product") == [
+        ("A", "X", 1),
+        ("B", "X", 0.5),
+        ("SELF", "SELF", 3),
+        ("X", "Y", 0.5),
+        ("Y", "A", 1),
+        ("Y", "B", 0.5),
+    ]
+
+
 def test_coverage_shows_a_partial_and_a_missing_day_until_the_currencies_count_as_ended(spark):
     rates = series_of(spark, USD=[1, 1], **{f"C{n}": [1] for n in range(99)})
     closed = local_frame(spark, [(nth_day(3), None)], CLOSING_DAYS.ddl)
