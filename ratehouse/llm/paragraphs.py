@@ -7,6 +7,9 @@ task holds a whole bucket. A tile returns only enough links to connect what it f
 
 Paragraphs that share boilerplate collide without being alike, and would all be stragglers. A bucket with
 more than one tile of stragglers is therefore first parted into families, each with a leader of its own.
+
+Every line is a paragraph, however short. Unrelated texts share short lines by chance, so repeated paragraphs
+count only where those that adjoin have enough words together.
 """
 
 from __future__ import annotations
@@ -48,7 +51,7 @@ class Banding:
 
 @dataclass(frozen=True)
 class _Paragraphs:
-    """The long enough lines of a batch of texts, with their shingles end to end."""
+    """The lines with words in a batch of texts, and their shingles end to end. One shorter than a shingle is one."""
 
     owners: np.ndarray
     first_words: np.ndarray
@@ -58,14 +61,19 @@ class _Paragraphs:
     shingles: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[bytes], min_words: int, shingle_words: int) -> _Paragraphs:
+    def of(cls, texts: list[bytes], shingle_words: int) -> _Paragraphs:
         n_lines = [text.count(b"\n") + 1 for text in texts]
         words = Words.of(b"\n".join(texts).split(b"\n"), AT_WHITE_SPACE)
-        lines = np.flatnonzero(words.counts() >= min_words)
+        lines = np.flatnonzero(words.counts())
         owners = np.repeat(np.arange(len(texts)), n_lines)[lines]
         starts, n_words = words.bounds[lines], words.counts()[lines]
-        bounds = bounds_of(n_words - shingle_words + 1)
-        shingles = rolling_hashes(words.hashes, shingle_words)[expand(starts, np.diff(bounds))[1]]
+        widths = np.minimum(n_words, shingle_words)
+        bounds = bounds_of(n_words - widths + 1)
+        holders, positions = expand(starts, np.diff(bounds))
+        shingles = np.empty(len(positions), np.uint64)
+        for width in np.unique(widths).tolist():
+            chosen = (widths == width)[holders]
+            shingles[chosen] = rolling_hashes(words.hashes, width)[positions[chosen]]
         digests = np.add.reduceat(shingles, bounds[:-1]).view(np.int64)
         return cls(owners, starts - words.bounds[bounds_of(n_lines)[owners]], n_words, digests, bounds, shingles)
 
@@ -88,7 +96,7 @@ class ParagraphSearch:
 
     def __init__(self, texts: DataFrame, min_words: int, banding: Banding) -> None:
         self._min_words, self._banding = min_words, banding
-        self._places = settle(_sketch(texts, min_words, banding), "paragraphs")
+        self._places = settle(_sketch(texts, banding), "paragraphs")
         distinct = self._places.groupBy("paragraph").agg(
             F.min(F.struct("doc_id", "text_hash", "first_word")).alias("first"),
             F.count("*").alias("n_copies"),
@@ -96,32 +104,45 @@ class ParagraphSearch:
             F.first("buckets").alias("buckets"),
         )
         self._distinct = settle(distinct, "distinct")
-        members = self._distinct.select(
-            F.explode("buckets").alias("bucket"), "paragraph", "first.doc_id", "n_copies", "n_words"
-        )
-        self._collisions = _colliding(members)
+        # A paragraph has a row in every band, so its other columns join only the few that collide.
+        members = _colliding(self._distinct.select(F.explode("buckets").alias("bucket"), "paragraph"))
+        details = self._distinct.select("paragraph", "first.doc_id", "n_copies", "n_words")
+        self._collisions = settle(members.join(details, "paragraph"), "collisions")
 
     def suspects(self) -> DataFrame:
         """Each ``doc_id`` that may lose a paragraph, with those of its ``paragraphs`` that need comparing."""
         copied = self._places.join(self._distinct.where(F.col("n_copies") > 1), "paragraph", "left_semi")
+        copied = _long_stretches(copied, self._min_words)
         marks = self._collisions.select("doc_id", "paragraph").union(copied.select("doc_id", F.lit(None)))
         return marks.groupBy("doc_id").agg(F.collect_set("paragraph").alias("paragraphs"))
 
     def repeats(self, suspects: DataFrame) -> DataFrame:
-        """Where paragraphs stand that are not the first of their cluster."""
-        shingles = settle(_shingle_sets(suspects, self._min_words, self._banding), "shingles")
+        """Where paragraphs that are not the first of their cluster fill ``min_words``, alone or adjoining."""
+        shingles = settle(_shingle_sets(suspects, self._banding), "shingles")
         links = _verified_links(self._collisions, shingles, self._banding)
         firsts = cluster_firsts(self._distinct.select(F.col("paragraph").alias("node"), "first"), links)
-        return (
-            self._places.join(firsts.toDF("paragraph", "first"), "paragraph")
-            .where(F.struct("doc_id", "text_hash", "first_word") != F.col("first"))
-            .select("doc_id", "text_hash", "first_word", "n_words")
-        )
+        placed = self._places.join(firsts.toDF("paragraph", "first"), "paragraph")
+        repeated = placed.where(F.struct("doc_id", "text_hash", "first_word") != F.col("first"))
+        return _long_stretches(repeated, self._min_words)
+
+
+def _long_stretches(places: DataFrame, min_words: int) -> DataFrame:
+    """The spans of at least ``min_words`` words that these paragraphs cover without a gap. A place may repeat."""
+    in_order = Window.partitionBy("doc_id", "text_hash").orderBy("first_word")
+    end = F.col("first_word") + F.col("n_words")
+    return (
+        places.withColumn("apart", F.col("first_word") > F.lag(end).over(in_order))
+        .withColumn("stretch", F.count_if("apart").over(in_order))
+        .groupBy("doc_id", "text_hash", "stretch")
+        .agg(F.min("first_word").alias("first_word"), F.max(end).alias("end"))
+        .select("doc_id", "text_hash", "first_word", (F.col("end") - F.col("first_word")).alias("n_words"))
+        .where(F.col("n_words") >= min_words)
+    )
 
 
-def _sketch(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:
+def _sketch(texts: DataFrame, banding: Banding) -> DataFrame:
     def sketch(rows: pa.RecordBatch, batch: list[bytes]) -> Columns:
-        found = _Paragraphs.of(batch, min_words, banding.shingle_words)
+        found = _Paragraphs.of(batch, banding.shingle_words)
         buckets = lists(np.arange(len(found.owners) + 1) * banding.n_bands, found.buckets(banding).ravel())
         names = rows.select(["doc_id", "text_hash"]).take(found.owners)
         return *names.columns, found.first_words, found.n_words, found.digests, buckets
@@ -130,9 +151,9 @@ def _sketch(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:
     return map_texts(texts, sketch, ddl)
 
 
-def _shingle_sets(suspects: DataFrame, min_words: int, banding: Banding) -> DataFrame:
+def _shingle_sets(suspects: DataFrame, banding: Banding) -> DataFrame:
     def shingle(rows: pa.RecordBatch, batch: list[bytes]) -> Columns:
-        found = _Paragraphs.of(batch, min_words, banding.shingle_words)
+        found = _Paragraphs.of(batch, banding.shingle_words)
         digests, wanted, _ = np.intersect1d(found.digests, rows["paragraphs"].flatten(), return_indices=True)
         sets = [np.unique(found.shingles[found.bounds[n] : found.bounds[n + 1]]).view(np.int64) for n in wanted]
         return digests, sets

@@ -22,8 +22,9 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, banding: Banding =
     """One row per input row: ``doc_id``, the ``text`` that remains, ``n_removed_words`` and ``removed``.
 
     Words are split at ASCII white space and compared without the case of A to Z; a paragraph is a line.
-    Paragraphs of at least ``min_words`` words are linked if they are as similar as ``banding`` asks,
-    and of each connected cluster only the first stays, by ``doc_id`` and then by position. Any
+    Paragraphs of any length are linked if they are as similar as ``banding`` asks, or equal if shorter than
+    a shingle. All but the first of each connected cluster, by ``doc_id`` and then by position, are repeats.
+    They go where they reach ``min_words`` words, alone or with the repeats that adjoin them. Any
     ``min_words`` consecutive words that a document with a smaller id has too go as well. ``removed``
     lists the spans of words, counted from 0.
 
@@ -59,7 +60,8 @@ def _edited(docs: DataFrame, min_words: int, banding: Banding) -> DataFrame:
 
 def _edits(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:
     """The new text of each document that loses something."""
-    paragraphs, passages = ParagraphSearch(texts, min_words, banding), PassageSearch(texts, min_words)
+    # The passages come first, as their search frees its disk before that for paragraphs takes any.
+    passages, paragraphs = PassageSearch(texts, min_words), ParagraphSearch(texts, min_words, banding)
     marks = settle(paragraphs.suspects().join(passages.suspects(), "doc_id", "full"), "marks")
     suspects = settle(texts.join(marks, "doc_id").dropDuplicates(["doc_id", "text_hash"]), "suspects")
 

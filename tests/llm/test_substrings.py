@@ -33,8 +33,9 @@ def removed_positions(rows: list[tuple]) -> dict[tuple, set[int]]:
     for doc in docs:
         text, first_word = lower(doc[1]), 0
         for words in map(spaced_words, text.split("\n")):
-            if len(words) >= 50:
-                paragraphs.append((set(grams(words, 5)), doc, range(first_word, first_word + len(words))))
+            if words:
+                shingles = set(grams(words, min(len(words), 5)))
+                paragraphs.append((shingles, doc, range(first_word, first_word + len(words))))
             first_word += len(words)
         for position, window in enumerate(grams(spaced_words(text), 50)):
             if first_with.setdefault(window, doc) != doc:
@@ -42,9 +43,14 @@ def removed_positions(rows: list[tuple]) -> dict[tuple, set[int]]:
     sets = [shingles for shingles, *_ in paragraphs]
     pairs = combinations(range(len(sets)), 2)
     links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8]
+    repeated = {doc: set() for doc in docs}
     for n, first in smallest_reachable(range(len(sets)), links).items():
         if n != first:
-            removed[paragraphs[n][1]].update(paragraphs[n][2])
+            repeated[paragraphs[n][1]].update(paragraphs[n][2])
+    for doc, positions in repeated.items():
+        for position in positions:
+            if positions.issuperset(window := range(position, position + 50)):
+                removed[doc].update(window)
     return removed
 
 
@@ -85,6 +91,23 @@ def test_removals_are_those_of_brute_force(spark, tile_shingles):
     assert [len(expected[row]) for row in enumerate(texts[:5])] == [0, 70, 51, 0, 60]
 
 
+def test_short_lines_go_where_adjoining_repeats_reach_the_minimum(spark):
+    first, second, third = prose(300, 20), prose(301, 28), prose(302, 30)
+    edited = with_word(second, 27, "edit")
+    texts = [
+        f"{first}\n{second}\nA heading\n{third}\nEnd",
+        f"{first}\n{edited}\n\nA heading\n{BEFORE}",
+        f"End\n{edited}\n{first}",
+        f"{third}\nOwn\n{second}",
+        f"{AFTER}\n{third}\n{first}",
+        f"{with_word(third, 0, 'other')}\n{with_word(first, 0, 'other')}",
+    ]
+    rows = [*enumerate(texts), (2, texts[2])]
+    found = {row.doc_id: row.removed for row in substrings.find_repeats(documents(spark, rows)).collect()}
+    assert found == {0: [], 1: [(0, 50)], 2: [], 3: [], 4: [(80, 50)], 5: [(0, 50)]}
+    assert [len(gone) for gone in removed_positions(rows).values()] == [0, 50, 0, 0, 50, 50]
+
+
 def test_cuts_leave_the_rest_of_a_row_as_it_was(spark):
     untouched = [*ODD_ROWS, (1, f" {PARAGRAPH}\r\n\n{PASSAGE} "), (4, "Another text with the same id")]
     edits = {
