@@ -8,6 +8,7 @@ with the template word by word. Hits carry the words around them, so no text is
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 
@@ -27,7 +28,6 @@ GRAM_WORDS = 3
 MAX_TEMPLATE_WORDS = 2_000_000
 
 _CONTEXT_WORDS = 6
-_MAX_DRIFT = 8
 _WORD_BYTES = 8
 _MATCHES = "array<struct<first_word: long, n_words: long, template: long, label: string, similarity: double>>"
 
@@ -83,7 +83,7 @@ def _hits(hashed: DataFrame, templates: Sequence[Template], wording: Words, min_
         n_grams = n_words - GRAM_WORDS + 1
         n_edits = 0 if template.exact else int(n_words / min_similarity) - n_words
         # An edit spoils at most the k-grams that span it.
-        drift, min_votes = min(n_edits, _MAX_DRIFT), max(n_grams - GRAM_WORDS * n_edits, 1)
+        drift, min_votes = n_edits, max(n_grams - GRAM_WORDS * n_edits, 1)
         own = grams[wording.bounds[number] :][:n_grams].tolist()
         rows += [(gram, number, offset, drift, min_votes) for offset, gram in enumerate(own)]
     positions = local_frame(hashed.sparkSession, rows, "gram long, template int, offset int, drift int, min_votes int")
@@ -119,13 +119,11 @@ def _voted_spans(hits: DataFrame) -> DataFrame:
         .groupBy(*keys, "run")
         .agg(
             F.sum("votes").alias("votes"),
-            F.min("diagonal").alias("lowest"),
-            F.max("diagonal").alias("highest"),
-            F.flatten(F.collect_list("contexts")).alias("contexts"),
+            F.collect_list(F.struct("diagonal", "votes", "contexts")).alias("diagonals"),
         )
         .where(F.col("votes") >= F.col("min_votes"))
         .groupBy("identity")
-        .agg(F.collect_list(F.struct("template", "lowest", "highest", "contexts")).alias("spans"))
+        .agg(F.collect_list(F.struct("template", "drift", "min_votes", "diagonals")).alias("spans"))
     )
 
 
@@ -133,25 +131,41 @@ def _verified(spans: list[dict], templates: Sequence[Template], wording: Words,
     exact, similar = [], []
     for span in spans:
         number = span["template"]
-        match = _aligned(span, wording.hashes[wording.bounds[number] : wording.bounds[number + 1]].tolist())
-        template = templates[number]
-        if match["similarity"] >= (1 if template.exact else min_similarity):
+        template, wanted = templates[number], wording.hashes[wording.bounds[number] : wording.bounds[number + 1]]
+        for match in _quotations(span, wanted.tolist(), 1 if template.exact else min_similarity):
             (exact if template.exact else similar).append(match | {"template": number, "label": template.label})
     return sorted(exact + _most_similar(similar), key=lambda match: (match["first_word"], match["template"]))
 
 
-def _aligned(span: dict, wanted: list[int]) -> dict:
-    """Align a template with the words of a span. Those far from every hit count as different."""
+def _quotations(span: dict, wanted: list[int], min_similarity: float) -> list[dict]:
+    """The matches in a run of diagonals. Stray hits can chain several, but each lies in a band as wide as the drift."""
+    diagonals = sorted(span["diagonals"], key=lambda hits: hits["diagonal"])
+    places, votes = [hits["diagonal"] for hits in diagonals], np.array([hits["votes"] for hits in diagonals])
+    bands = [slice(first, bisect_right(places, place + span["drift"])) for first, place in enumerate(places)]
+    matches = []
+    for band in sorted(bands, key=lambda band: -votes[band].sum()):
+        if votes[band].sum() >= span["min_votes"]:
+            match = _aligned(diagonals[band], wanted)
+            if match["similarity"] >= min_similarity and match not in matches:
+                matches.append(match)
+                votes[band] = 0
+    return matches
+
+
+def _aligned(diagonals: list[dict], wanted: list[int]) -> dict:
+    """Align a template with the words of a band of diagonals. Those far from every hit count as different."""
     known = {
         context["first_word"] + step: word
-        for context in span["contexts"]
+        for hits in diagonals
+        for context in hits["contexts"]
         for step, word in enumerate(np.frombuffer(context["words"], np.uint64).tolist())
     }
-    found = [known.get(position) for position in range(span["lowest"], span["highest"] + len(wanted))]
+    lowest, highest = diagonals[0]["diagonal"], diagonals[-1]["diagonal"]
+    found = [known.get(position) for position in range(lowest, highest + len(wanted))]
     blocks = SequenceMatcher(None, found, wanted, autojunk=False).get_matching_blocks()[:-1]
     first, end = (blocks[0].a, blocks[-1].a + blocks[-1].size) if blocks else (0, 0)
     similarity = sum(block.size for block in blocks) / max(len(wanted), end - first)
-    return {"first_word": span["lowest"] + first, "n_words": end - first, "similarity": similarity}
+    return {"first_word": lowest + first, "n_words": end - first, "similarity": similarity}
 
 
 def _most_similar(matches: list[dict]) -> list[dict]:

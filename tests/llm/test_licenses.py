@@ -49,6 +49,25 @@ def test_edits_move_a_notice_to_neighbouring_diagonals(spark):
     assert found[2] == found[3] == []
 
 
+def test_one_long_edit_is_allowed_as_far_as_the_similarity_reaches(spark):
+    words = bare_words(next(notice.text for notice in NOTICES if notice.label == "mit"))
+    rows = [(n, " ".join([*words[:24], prose(n, n), *words[24:]])) for n in range(8, 14)]
+    rows += [(-n, " ".join(words[:20] + words[20 + n :])) for n in (9, 10)]
+
+    scanned = licenses.scan(documents(spark, rows)).collect()
+    found = {row.doc_id: [(m.first_word, m.n_words, m.label, m.similarity) for m in row.matches] for row in scanned}
+    lengthened = {n: [(0, 49 + n, "mit", 49 / (49 + n))] for n in range(8, 13)}
+    assert found == lengthened | {13: [], -9: [(0, 40, "mit", 40 / 49)], -10: []}
+
+
+def test_stray_hits_between_two_notices_do_not_merge_them(spark):
+    words = bare_words(next(notice.text for notice in NOTICES if notice.label == "mit"))
+    # Made up for the test: the notice's last and first words, repeated on diagonals ten apart.
+    strays = [*bare_words(prose(1, 7)), *words[-3:]] * 5 + [*words[:3], *bare_words(prose(2, 7))] * 5
+    [row] = licenses.scan(documents(spark, [(1, " ".join(words + strays + words))])).collect()
+    assert [(m.first_word, m.n_words, m.similarity) for m in row.matches] == [(0, 49, 1), (149, 49, 1)]
+
+
 def test_empty_tables_and_short_templates(spark):
     assert licenses.scan(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="3 words"):
