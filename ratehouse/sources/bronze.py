@@ -117,7 +117,10 @@ class Bronze:
         if n_files >= sum(load.n for load in small):
             return {}
         load_ids = [load.load_id for load in small]
-        new_id = _replace_loads(draft, load_ids, draft.read(BRONZE, load_ids).repartition(n_files), draft.read(LEDGER))
+        rows = draft.read(BRONZE, load_ids)
+        # Shuffled rows take several times their stored size, so tasks read their files directly where they can.
+        merged = rows.coalesce(n_files) if rows.rdd.getNumPartitions() >= n_files else rows.repartition(n_files)
+        new_id = _replace_loads(draft, load_ids, merged, draft.read(LEDGER))
         draft.commit()
         return dict.fromkeys(load_ids, new_id)
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from ratehouse.operators import reshape
+from ratehouse.plans import repair
 from ratehouse.sources.scratch import local_frame
-from tests.samples import series_of
+from ratehouse.sources.store import Draft
+from tests.samples import bronze_of, copy, series_of
 
 
 @pytest.fixture
@@ -29,3 +31,25 @@ def test_the_wide_table_is_planned_without_an_expression_per_currency(spark, pla
     assert wide.columns == ["rate_date", *codes]
     expected = [(1, None, 4, None), (None, None, None, 2), (3, None, None, None), (None, None, None, None)]
     assert [row[1:] for row in sorted(wide.collect())] == expected
+
+
+def calls_of(monkeypatch, owner, name: str) -> list[tuple]:
+    """The arguments of every further call of a function."""
+    calls, original = [], getattr(owner, name)
+
+    def noted(*arguments):
+        calls.append(arguments)
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, name, noted)
+    return calls
+
+
+def test_compaction_shuffles_no_rows(spark, warehouse, monkeypatch, plan_of):
+    warehouse.bronze.append_rows(bronze_of(spark, [copy("USD", "2026-10-01", "1")] * 8))
+    appended = calls_of(monkeypatch, Draft, "append")
+
+    report = repair.compact_bronze(warehouse)
+
+    assert (report.files_after, report.rows_after) == (1, 8)
+    assert "Exchange" not in plan_of(appended[0][-1])
