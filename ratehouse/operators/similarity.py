@@ -6,7 +6,8 @@ probes. That reveals crowds of near-identical profiles, such as pegs to one curr
 then need not meet each other. Which other tiles meet depends on the question, never on the size:
 
 * Blocs may lose no link. Profiles fall into cells by their angle to the closest probe, and two cells
-  are kept apart only if the triangle inequality rules out every link between them.
+  are kept apart only if the triangle inequality rules out every link between them. A tile is stored
+  once and read for each meeting, so only the arithmetic and the reading grow with the number of pairs.
 * Peers may be missed now and then. Random hyperplanes hash the profiles into buckets (Charikar, 2002),
   in as many bands as keep that chance below a stated bound.
 """
@@ -14,7 +15,7 @@ then need not meet each other. Which other tiles meet depends on the question, n
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -48,18 +49,9 @@ class _Comparison:
 
 def currency_blocs(profiles: Profiles, threshold: float = 0.95, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each currency's bloc: all that it reaches over links at least ``threshold`` similar."""
-
-    def spanning_links(tiles: _Comparison) -> pd.DataFrame:
-        linked = np.zeros((len(tiles.names),) * 2, dtype=bool)
-        similar = tiles.similarity >= threshold
-        linked[tiles.left, tiles.right] = similar
-        linked[tiles.right, tiles.left] |= similar.T
-        links = pd.DataFrame({"currency": tiles.names, "other": tiles.names[_roots(linked)]})
-        return links[links["currency"] != links["other"]]
-
     placed, probes = _place(profiles, threshold)
     tiles = _tiles_in_reach(placed, probes, math.acos(threshold) + _ANGLE_MARGIN, tile_size)
-    links = _compare(tiles, spanning_links, "currency string, other string")
+    links = _spanning_links(_stored_tiles(tiles, profiles.count // tile_size + 1), threshold)
     in_crowds = placed.where(F.col("crowd").isNotNull()).select("currency", "crowd")
     roots = connected_components(links.union(in_crowds)).toDF("currency", "bloc")
     sizes = materialize(roots.groupBy("bloc").agg((F.count("*") + 1).alias("bloc_size")), "sizes")
@@ -171,10 +163,49 @@ def _tiles_in_reach(placed: DataFrame, probes: dict[str, np.ndarray], reach: flo
     partners = F.flatten(F.transform("met", lambda span: F.sequence(span[0], span[1])))
     return (
         members.join(F.broadcast(layout), "cell")
-        .withColumn("bucket", F.lit(0))
         .withColumn("tile", F.col("first") + F.pmod(F.xxhash64("currency"), "n"))
-        .withColumn("partner", F.explode(partners))
+        .select("currency", "profile", "tile", F.posexplode(partners).alias("turn", "partner"))
+    )
+
+
+def _stored_tiles(tiles: DataFrame, n_files: int) -> DataFrame:
+    """One row per ``tile``: its ``names``, the bytes of their ``vectors``, and the ``partners`` it must meet."""
+
+    def pack(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
+        vectors = np.stack(members["profile"].to_numpy()).tobytes()
+        return pd.DataFrame({"tile": key, "names": [members["currency"].tolist()], "vectors": [vectors]})
+
+    members = tiles.where(F.col("turn") == 0).select("tile", "currency", "profile").repartition(n_files, "tile")
+    packed = members.groupBy("tile").applyInPandas(pack, "tile bigint, names array<string>, vectors binary")
+    meetings = tiles.select("tile", "partner").distinct().where(F.col("partner") >= F.col("tile"))
+    partners = meetings.groupBy("tile").agg(F.collect_list("partner").alias("partners"))
+    return materialize(packed.join(F.broadcast(partners), "tile", "left"), "tiles")
+
+
+def _spanning_links(stored: DataFrame, threshold: float) -> DataFrame:
+    """For each meeting of two tiles, just enough links to connect all that are linked there."""
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for alone, names, vectors, other_names, other_vectors in batch.itertuples(index=False):
+                left = np.frombuffer(vectors).reshape(len(names), -1)
+                similar = left @ np.frombuffer(other_vectors).reshape(len(other_names), -1).T >= threshold
+                if alone:
+                    np.fill_diagonal(similar, False)
+                own, others = similar.any(axis=1), similar.any(axis=0)
+                members, n_own = np.concatenate([names[own], other_names[others]]), own.sum()
+                linked = np.zeros((len(members),) * 2, dtype=bool)
+                linked[:n_own, n_own:] = similar[np.ix_(own, others)]
+                links = pd.DataFrame({"currency": members, "other": members[_roots(linked | linked.T)]})
+                yield links[links["currency"] != links["other"]]
+
+    # Despite its name, this kind of join shuffles nothing: each task reads one split of either side.
+    other = stored.select("tile", "names", "vectors").toDF("other", "other_names", "other_vectors")
+    pairs = stored.join(other.hint("shuffle_replicate_nl"), F.array_contains("partners", F.col("other")))
+    met = pairs.select(
+        (F.col("tile") == F.col("other")).alias("alone"), "names", "vectors", "other_names", "other_vectors"
     )
+    return met.mapInPandas(link, "currency string, other string")
 
 
 def _with_buckets(placed: DataFrame, bands: int, bits: int) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
-from ratehouse.operators import reshape
+from ratehouse.operators import reshape, similarity
+from ratehouse.operators.profiles import return_profiles
 from ratehouse.plans import repair
 from ratehouse.sources.scratch import local_frame
 from ratehouse.sources.store import Draft
@@ -53,3 +55,20 @@ def test_compaction_shuffles_no_rows(spark, warehouse, monkeypatch, plan_of):
 
     assert (report.files_after, report.rows_after) == (1, 8)
     assert "Exchange" not in plan_of(appended[0][-1])
+
+
+@pytest.fixture(scope="module")
+def profiles(spark):
+    vectors = np.random.default_rng(1).normal(size=(60, 64))
+    return return_profiles(series_of(spark, "log_return", **{f"C{n}": vector for n, vector in enumerate(vectors)}))
+
+
+def test_tiles_are_stored_once_and_meet_without_a_shuffle(profiles, monkeypatch, plan_of):
+    stored = calls_of(monkeypatch, similarity, "_spanning_links")
+    edges = calls_of(monkeypatch, similarity, "connected_components")
+
+    similarity.currency_blocs(profiles, tile_size=10)
+
+    names = [name for tile in stored[0][0].collect() for name in tile.names]
+    assert len(names) == len(set(names)) > 50
+    assert "Exchange" not in plan_of(edges[0][0])
