@@ -14,6 +14,7 @@ from ratehouse.functions.text import currency_code
 from ratehouse.operators.ordering import as_of_join
 from ratehouse.operators.reshape import as_series
 from ratehouse.operators.revisions import load_time_slices, rate_changes
+from ratehouse.operators.scenarios import worst_losses
 from ratehouse.operators.series import carried_forward
 from ratehouse.operators.silver import checked_rates, rate_copies, silver_rates
 from ratehouse.settings import ERROR_AFTER_DAYS, EURO
@@ -135,29 +136,24 @@ def account_value_at_risk(payments: DataFrame, daily: DataFrame) -> DataFrame:
 
     Every date with some return is a scenario, replayed on all of the account's present holdings at
     once. A currency without a return that day stands still, and one without any rate is unpriced.
-    ``daily`` should be stored. An account is summed per day before the calendar bounds its array.
+    ``daily`` should be stored.
     """
     moved = daily.withColumn("lost_share", F.try_divide("daily_return", 1 + F.col("daily_return")))
-    market = _newest_rates(daily).join(as_series(moved, "lost_share"), "currency", "left")
     holdings = _foreign_bookings(payments).groupBy("account_id", "currency").agg(F.sum("amount").alias("amount"))
-    valued = materialize(holdings, "holdings").join(materialize(market, "market"), "currency", "left")
+    valued = materialize(holdings, "holdings").join(_newest_rates(daily), "currency", "left")
     counts = valued.groupBy("account_id").agg(
         F.count("*").alias("n_holdings"), F.count_if(F.isnull("newest_rate")).alias("n_unpriced")
     )
-    losses = (
-        valued.withColumn("value", in_euros("amount", "newest_rate"))
-        .select("account_id", "value", F.inline(F.arrays_zip("dates", "values")).alias("day", "lost_share"))
-        .groupBy("account_id", "day")
-        .agg(F.sum(F.col("value") * F.col("lost_share")).alias("loss"))
-        .groupBy("account_id")
-        .agg(F.collect_list("loss").alias("losses"))
-    )
 
-    n_scenarios = daily.where(F.isnotnull("daily_return")).select("rate_date").distinct().count()
-    n_worst = math.ceil(n_scenarios / 100)
-    listed = F.coalesce("losses", F.array())
-    in_all_scenarios = F.concat(listed, F.array_repeat(F.lit(0.0), n_scenarios - F.size(listed)))
-    worst = F.slice(F.sort_array(in_all_scenarios, asc=False), 1, n_worst)
+    scenarios = daily.where(F.isnotnull("daily_return")).select("rate_date").distinct().collect()
+    n_worst = math.ceil(len(scenarios) / 100)
+    losses = worst_losses(
+        valued.select("account_id", "currency", in_euros("amount", "newest_rate").alias("value")),
+        as_series(moved, "lost_share"),
+        [row.rate_date for row in scenarios],
+        n_worst,
+    )
+    worst = F.coalesce("losses", F.array_repeat(F.lit(0.0), n_worst))
     total = F.aggregate("worst", F.lit(0.0), lambda so_far, loss: so_far + loss)
     return (
         counts.join(losses, "account_id", "left")

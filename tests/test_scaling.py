@@ -7,10 +7,11 @@ import pytest
 
 from ratehouse.operators import reshape, similarity
 from ratehouse.operators.profiles import return_profiles
+from ratehouse.operators.scenarios import worst_losses
 from ratehouse.plans import repair
 from ratehouse.sources.scratch import local_frame
 from ratehouse.sources.store import Draft
-from tests.samples import bronze_of, copy, series_of
+from tests.samples import bronze_of, copy, nth_day, rows_of, series_of
 
 
 @pytest.fixture
@@ -72,3 +73,15 @@ def test_tiles_are_stored_once_and_meet_without_a_shuffle(profiles, monkeypatch,
     names = [name for tile in stored[0][0].collect() for name in tile.names]
     assert len(names) == len(set(names)) > 50
     assert "Exchange" not in plan_of(edges[0][0])
+
+
+@pytest.mark.parametrize("block_size", [2, 100])
+def test_worst_losses_are_the_same_for_accounts_replayed_whole_or_in_parts(spark, block_size):
+    moves = series_of(spark, "lost", A=[0.5, -0.5, 0.25], B=[-0.5, None, 0.5], C=[None, 0.25], D=[0.125] * 3)
+    held = [(1, code, 8.0) for code in ("A", "B", "C", "D", "STILL")]
+    held += [(2, "C", -4.0), (2, "UNPRICED", None), (3, "STILL", 1.0), (4, "UNPRICED", None)]
+    holdings = local_frame(spark, held, "account_id bigint, currency string, value double")
+
+    losses = worst_losses(holdings, reshape.as_series(moves, "lost"), [nth_day(n) for n in range(3)], 2, block_size)
+
+    assert rows_of(losses) == [(1, [7, 1]), (2, [0, 0]), (3, [0, 0])]
