@@ -24,6 +24,7 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _THROUGHPUT_OPTIONS = "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
 
@@ -33,12 +34,21 @@ def open_session(name: str = "ratehouse", conf: Mapping[str, str] | None = None)
     return SparkSession.builder.appName(name).config(map=RECOMMENDED | dict(conf or {})).getOrCreate()
 
 
+def list_files_in_bulk(spark: SparkSession) -> None:
+    """Have the session look up many paths in one task per core, unless its owner has chosen a number.
+
+    By default Spark starts a task for each path, whose report is far larger than the file's entry.
+    """
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
 def open_local_session(cores: int, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session on this machine, with one shuffle partition per core."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        LISTING_TASKS: str(cores),
         "spark.driver.extraJavaOptions": _THROUGHPUT_OPTIONS,
     }
     return open_session(conf=local | dict(conf or {}))

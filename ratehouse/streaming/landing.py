@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse.plans.ingest import LoadReport, load_new_files
+from ratehouse.session import list_files_in_bulk
 from ratehouse.sources.bronze import Bronze
 from ratehouse.sources.landing import LandingFolder
 from ratehouse.streaming.runner import ANY_FILE_AGE, FILES_PER_BATCH, start_stream
@@ -29,6 +30,7 @@ def load_arriving_files(
     header. Bronze's ledger makes a repeated batch add nothing. ``on_load`` is given each report.
     """
     landing.folder.make_folder()
+    list_files_in_bulk(landing.spark)
     arrivals = (
         landing.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")

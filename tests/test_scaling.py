@@ -9,9 +9,11 @@ from ratehouse.operators import reshape, similarity
 from ratehouse.operators.profiles import return_profiles
 from ratehouse.operators.scenarios import worst_losses
 from ratehouse.plans import repair
+from ratehouse.session import LISTING_TASKS
 from ratehouse.sources.scratch import local_frame
 from ratehouse.sources.store import Draft
-from tests.samples import bronze_of, copy, nth_day, rows_of, series_of
+from ratehouse.streaming.landing import load_arriving_files
+from tests.samples import bronze_of, copy, deliver, nth_day, rows_of, series_of
 
 
 @pytest.fixture
@@ -85,3 +87,26 @@ def test_worst_losses_are_the_same_for_accounts_replayed_whole_or_in_parts(spark
     losses = worst_losses(holdings, reshape.as_series(moves, "lost"), [nth_day(n) for n in range(3)], 2, block_size)
 
     assert rows_of(losses) == [(1, [7, 1]), (2, [0, 0]), (3, [0, 0])]
+
+
+@pytest.fixture
+def n_deliveries(spark, landing):
+    """Many small files, in a session whose owner has not said how to list them."""
+    for number in range(40):
+        deliver(landing, f"rates_{number}.csv", "USD,2026-10-01,1")
+    chosen = spark.conf.get(LISTING_TASKS)
+    spark.conf.unset(LISTING_TASKS)
+    yield 40
+    spark.conf.set(LISTING_TASKS, chosen)
+
+
+def most_tasks_of_a_stage(spark, group: str) -> int:
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+def test_a_stream_starts_no_task_per_file(spark, landing, warehouse, n_deliveries):
+    stream = load_arriving_files(landing, warehouse.bronze)
+    stream.awaitTermination()
+    assert most_tasks_of_a_stage(spark, stream.runId) < n_deliveries == warehouse.bronze.rows().count()
