@@ -8,21 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.schemas import RATE_KEY
+from ratehouse.sources.sizing import tasks_to_sort
 
 
 def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str] = RATE_KEY) -> DataFrame:
     """Two versions of a keyed table as structs ``old`` and ``new``, null where the key is absent."""
+    n_tasks = tasks_to_sort(old, new)
+    # Inside a struct, null equals null. If the two sides' types differed, one would be shuffled again.
+    whole_key = F.struct(*key).cast(old.select(*key).schema.toNullable())
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         values = [column for column in rows.columns if column not in key]
-        return rows.select(*[F.col(k).alias(f"{name}_{k}") for k in key], F.struct(*values).alias(name))
+        keyed = rows.select(whole_key.alias("key"), F.struct(*values).alias(name))
+        return keyed.repartition(n_tasks, "key") if n_tasks else keyed
 
-    same_key = [F.col(f"old_{k}").eqNullSafe(F.col(f"new_{k}")) for k in key]
-    return (
-        packed(old, "old")
-        .join(packed(new, "new"), same_key, "full")
-        .select(*[F.coalesce(f"old_{k}", f"new_{k}").alias(k) for k in key], "old", "new")
-    )
+    return packed(old, "old").join(packed(new, "new"), "key", "full").select("key.*", "old", "new")
 
 
 def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:

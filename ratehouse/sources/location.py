@@ -42,6 +42,10 @@ class Location:
         """Seconds since the epoch, by the storage's own clock."""
         return self._system.getFileStatus(self._path).getModificationTime() / 1000
 
+    def size(self) -> int:
+        """The bytes of this file."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist. For folders of a bounded size."""
         # Joined in the JVM, because a call per entry is slow.

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ratehouse.operators import reshape, similarity
+from ratehouse.operators import changes, reshape, silver, similarity
 from ratehouse.operators.profiles import return_profiles
 from ratehouse.operators.scenarios import worst_losses
 from ratehouse.plans import repair
+from ratehouse.queries.dataset import Dataset
+from ratehouse.schemas import BRONZE
 from ratehouse.session import LISTING_TASKS
-from ratehouse.sources.scratch import local_frame
+from ratehouse.sources import sizing
+from ratehouse.sources.scratch import local_frame, materialize
 from ratehouse.sources.store import Draft
 from ratehouse.streaming.landing import load_arriving_files
-from tests.samples import bronze_of, copy, deliver, nth_day, rows_of, series_of
+from tests.comparing import assert_same_rows
+from tests.samples import at, bronze_of, copy, deliver, nth_day, rows_of, series_of
 
 
 @pytest.fixture
@@ -110,3 +115,43 @@ def test_a_stream_starts_no_task_per_file(spark, landing, warehouse, n_deliverie
     stream = load_arriving_files(landing, warehouse.bronze)
     stream.awaitTermination()
     assert most_tasks_of_a_stage(spark, stream.runId) < n_deliveries == warehouse.bronze.rows().count()
+
+
+@pytest.fixture(scope="module")
+def data(spark, tmp_path_factory) -> Dataset:
+    """Made-up stored bronze: corrected and spoiled rates, a null code, another denominator and a frequent key."""
+    walks = np.exp(np.random.default_rng(2).normal(0, 0.04, (30, 70)).cumsum(axis=1))
+    rows = [
+        copy(f"C{number}" if number else None, str(nth_day(day)), f"{rate:.4f}", at(1))
+        for number, walk in enumerate(walks)
+        for day, rate in enumerate(walk)
+    ]
+    for number, (code, _, day, *_) in enumerate(rows[::41]):
+        rows.append(copy(code, day, ("n/a", "1.5", "-1")[number % 3], at(2), "rates_b.csv"))
+    rows += [copy("C1", str(nth_day(0)), str(1 + number / 1000), at(3)) for number in range(300)]
+    rows.append(copy("C2", str(nth_day(0)), "2", denominator="C1"))
+    data = Dataset(spark, str(tmp_path_factory.mktemp("stored tables")))
+    bronze_of(spark, rows).write.parquet(data.path(BRONZE))
+    return data
+
+
+def treat_input_as_large(monkeypatch) -> None:
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 2_000)
+
+
+def assert_shared_out(monkeypatch, make) -> None:
+    """A large input gives the same rows, of which no task holds more than a third."""
+    usual = make().toArrow()
+    treat_input_as_large(monkeypatch)
+    rows = make().withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(rows.drop_columns("task").flatten(), usual.flatten())
+    assert np.bincount(rows["task"]).max() < len(rows) / 3
+
+
+def test_large_bronze_is_reduced_in_small_tasks(data, monkeypatch):
+    assert_shared_out(monkeypatch, data.silver)
+
+
+def test_large_tables_are_compared_in_small_tasks(data, monkeypatch):
+    old, new = (materialize(silver.silver_rates(data.bronze_before(at(day))), "silver") for day in (2, 4))
+    assert_shared_out(monkeypatch, lambda: changes.side_by_side(old, new))
