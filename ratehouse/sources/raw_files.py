@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.text import trimmed
+from ratehouse.session import list_files_in_bulk
 from ratehouse.sources.location import Location
 from ratehouse.sources.scratch import local_frame, materialize
 
@@ -104,6 +105,7 @@ class RawFileReader:
         # Spark would expand a name that looks like a pattern, so that is picked from a listing instead.
         by_path = bool(file_names) and _PATTERN_CHARACTERS.isdisjoint("".join(file_names))
         paths = [(self._folder / name).path for name in file_names] if by_path else self._folder.path
+        list_files_in_bulk(spark)
         reader = spark.read.options(pathGlobFilter=self._pattern, **_NO_CHECKSUMS, **options)
         rows = reader.load(paths, file_format, ddl).withColumns(
             {"file_name": _file_name(), "split_start": F.col("_metadata.file_block_start")}

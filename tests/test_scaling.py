@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratehouse.operators import changes, reshape, silver, similarity
 from ratehouse.operators.profiles import return_profiles
 from ratehouse.operators.scenarios import worst_losses
-from ratehouse.plans import repair
+from ratehouse.plans import ingest, repair
 from ratehouse.queries.dataset import Dataset
 from ratehouse.schemas import BRONZE
 from ratehouse.session import LISTING_TASKS
@@ -155,3 +155,12 @@ def test_large_bronze_is_reduced_in_small_tasks(data, monkeypatch):
 def test_large_tables_are_compared_in_small_tasks(data, monkeypatch):
     old, new = (materialize(silver.silver_rates(data.bronze_before(at(day))), "silver") for day in (2, 4))
     assert_shared_out(monkeypatch, lambda: changes.side_by_side(old, new))
+
+
+def test_a_load_starts_no_task_per_file(spark, landing, warehouse, n_deliveries):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "many files")
+    try:
+        report = ingest.load_new_files(landing, warehouse.bronze, at(1))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert most_tasks_of_a_stage(spark, "many files") < n_deliveries == report.rows_added
