@@ -85,9 +85,7 @@ def first_and_newest(copies: DataFrame) -> DataFrame:
 
 def merge_first_and_newest(ends: DataFrame) -> DataFrame:
     """One row per currency and day from several results of ``first_and_newest``."""
-    return ends.groupBy(*RATE_KEY).agg(
-        F.min("first").alias("first"), F.max("newest").alias("newest")
-    )
+    return _extremes(ends, RATE_KEY, F.min("first").alias("first"), F.max("newest").alias("newest"))
 
 
 def first_and_final_rates(ends: DataFrame, today: date) -> DataFrame:

@@ -164,3 +164,7 @@ def test_a_load_starts_no_task_per_file(spark, landing, warehouse, n_deliveries)
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert most_tasks_of_a_stage(spark, "many files") < n_deliveries == report.rows_added
+
+
+def test_first_and_newest_copies_are_found_in_small_tasks(data, monkeypatch):
+    assert_shared_out(monkeypatch, lambda: silver.first_and_newest(data.copies()))
