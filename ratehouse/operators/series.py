@@ -44,14 +44,18 @@ def frozen_runs(rates: DataFrame, min_days: int = 5) -> DataFrame:
     """The runs of at least ``min_days`` consecutive rows in which a rate doesn't move."""
     by_day = in_date_order()
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Nearly every row is a run by itself, and would take a place in the aggregate.
+    too_short = F.coalesce(F.col("moved") & F.col("moves_next"), F.lit(False)) & F.lit(min_days > 1)
     return (
         rates.withColumns(
             {
                 "moved": F.col("units_per_eur") != F.lag("units_per_eur").over(by_day),
+                "moves_next": F.col("units_per_eur") != F.lead("units_per_eur").over(by_day),
                 "newest": F.lead("rate_date").over(by_day).isNull(),
             }
         )
         .withColumn("run", F.count_if("moved").over(so_far))
+        .where(~too_short)
         .groupBy("currency", "run")
         .agg(
             F.min("rate_date").alias("first_date"),

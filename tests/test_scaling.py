@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratehouse.operators import changes, reshape, silver, similarity
 from ratehouse.operators.profiles import return_profiles
 from ratehouse.operators.scenarios import worst_losses
+from ratehouse.operators.series import frozen_runs
 from ratehouse.plans import ingest, repair
 from ratehouse.queries.dataset import Dataset
 from ratehouse.schemas import BRONZE
@@ -168,3 +169,10 @@ def test_a_load_starts_no_task_per_file(spark, landing, warehouse, n_deliveries)
 
 def test_first_and_newest_copies_are_found_in_small_tasks(data, monkeypatch):
     assert_shared_out(monkeypatch, lambda: silver.first_and_newest(data.copies()))
+
+
+@pytest.mark.parametrize(("min_days", "lengths"), [(1, [1, 1, 2, 1, 2, 1]), (2, [2, 2])])
+def test_single_days_are_dropped_before_runs_are_grouped_unless_they_count(spark, plan_of, min_days, lengths):
+    runs = frozen_runs(series_of(spark, USD=[1, 2, 3, 3, 4, 3, 3, 5]), min_days)
+    assert ("Filter" in plan_of(runs).rpartition("Aggregate")[2]) == (min_days > 1)
+    assert [n_days for _, n_days in rows_of(runs, "first_date", "n_days")] == lengths
