@@ -15,7 +15,7 @@ from ratehouse.operators.silver import drop_unreadable, newest_copies, rate_copi
 from ratehouse.plans.build import loads_in_silver, record_loads, update_silver
 from ratehouse.plans.ingest import ingest_from, load_new_files
 from ratehouse.plans.upsert import Basis, compare_silver
-from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, SILVER
+from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, RATE_KEY, SILVER
 from ratehouse.settings import FIRST_DATE
 from ratehouse.sources.landing import LandingFolder
 from ratehouse.sources.lock import writer_lock
@@ -142,9 +142,8 @@ def _withdraw_from_silver(recalled: DataFrame, warehouse: Warehouse) -> DataFram
     files = recalled.select(F.col("file_name").alias("source_file"))
     withdrawn = materialize(draft.read(SILVER).join(files, "source_file", "left_semi"), "withdrawn")
 
-    days = withdrawn.select(F.col("currency").alias("code"), F.col("rate_date").alias("day"))
-    same_day = F.col("currency").eqNullSafe(F.col("code")) & (F.col("rate_date") == F.col("day"))
-    successors = newest_copies(rate_copies(warehouse.bronze.rows())).join(days, same_day, "left_semi")
+    compared = changes.side_by_side(withdrawn, newest_copies(rate_copies(warehouse.bronze.rows())))
+    successors = compared.where(F.isnotnull("old") & F.isnotnull("new")).select(*RATE_KEY, "new.*")
     successors = materialize(successors, "successors")
 
     months = draft.keys_touched(SILVER, withdrawn)

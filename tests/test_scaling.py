@@ -10,7 +10,7 @@ from ratehouse.operators import changes, reshape, silver, similarity
 from ratehouse.operators.profiles import return_profiles
 from ratehouse.operators.scenarios import worst_losses
 from ratehouse.operators.series import frozen_runs
-from ratehouse.plans import ingest, repair
+from ratehouse.plans import build, ingest, repair
 from ratehouse.queries.dataset import Dataset
 from ratehouse.schemas import BRONZE
 from ratehouse.session import LISTING_TASKS
@@ -176,3 +176,15 @@ def test_single_days_are_dropped_before_runs_are_grouped_unless_they_count(spark
     runs = frozen_runs(series_of(spark, USD=[1, 2, 3, 3, 4, 3, 3, 5]), min_days)
     assert ("Filter" in plan_of(runs).rpartition("Aggregate")[2]) == (min_days > 1)
     assert [n_days for _, n_days in rows_of(runs, "first_date", "n_days")] == lengths
+
+
+def test_successors_of_removed_rates_are_found_in_small_tasks(spark, data, monkeypatch, without_broadcasts):
+    warehouse = data.bronze_warehouse()
+    build.update_silver(warehouse)
+    treat_input_as_large(monkeypatch)
+    stored = calls_of(monkeypatch, repair, "materialize")
+
+    repair.remove_loads(local_frame(spark, [("rates_b.csv",)], "file_name string"), warehouse)
+
+    assert_same_rows(warehouse.silver(), silver.silver_rates(data.bronze().where("_source_file = 'rates_a.csv'")))
+    assert stored[-1][0].rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
