@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
@@ -30,6 +30,7 @@ from ratehouse.plans.upsert import (
 from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, SILVER
 from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.landing import LandingFolder
+from ratehouse.sources.sizing import tasks_to_sort
 from ratehouse.sources.store import Draft, TableStore, Version
 from ratehouse.sources.warehouse import Warehouse
 
@@ -122,9 +123,15 @@ def record_loads(draft: Draft, load_ids: Collection[str]) -> None:
 
 
 def replace_gold(rates: DataFrame, store: TableStore, settings: Settings = DEFAULTS) -> Version:
-    """Rebuild both gold tables from checked rates, in a store that keeps no silver of its own."""
-    draft = store.latest().draft()
-    draft.replace(GOLD_DAILY, gold_daily(rates, settings.volatility_window, settings.days_per_year))
+    """Rebuild both gold tables from checked rates, in a store that keeps no silver of its own.
+
+    The rates are read once. Where they are many, each task writes the months of its own currencies, since
+    regrouping the wide rows by month would shuffle more than all the rest.
+    """
+    draft, daily = store.latest().draft(), GOLD_DAILY
+    if n_tasks := tasks_to_sort(rates):
+        rates, daily = rates.repartition(n_tasks, "currency"), replace(GOLD_DAILY, grouped=True)
+    draft.replace(daily, gold_daily(rates, settings.volatility_window, settings.days_per_year))
     draft.replace(GOLD_MONTHLY, gold_monthly(draft.read(GOLD_DAILY)))
     return draft.commit()
 

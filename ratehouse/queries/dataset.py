@@ -90,5 +90,5 @@ class Dataset:
         """A new warehouse with both gold tables, of the given bronze rows or of all."""
         silver = self.silver() if bronze is None else silver_rates(bronze)
         warehouse = self.new_warehouse()
-        replace_gold(materialize(checked_rates(silver, TODAY), "rates"), warehouse)
+        replace_gold(checked_rates(silver, TODAY), warehouse)
         return warehouse

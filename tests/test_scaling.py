@@ -188,3 +188,12 @@ def test_successors_of_removed_rates_are_found_in_small_tasks(spark, data, monke
 
     assert_same_rows(warehouse.silver(), silver.silver_rates(data.bronze().where("_source_file = 'rates_a.csv'")))
     assert stored[-1][0].rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+
+
+def test_large_gold_is_written_without_a_shuffle_of_its_wide_rows(data, monkeypatch, plan_of):
+    expected = data.daily().toArrow()
+    treat_input_as_large(monkeypatch)
+    written = calls_of(monkeypatch, Draft, "_write_parts")
+
+    assert_same_rows(data.gold_warehouse().gold().daily, expected)
+    assert "Exchange" not in plan_of(written[0][-1]).partition("Window")[0]
