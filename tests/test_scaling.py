@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratehouse.operators import changes, reshape, silver, similarity
+from ratehouse.operators import chains, changes, reshape, silver, similarity
 from ratehouse.operators.profiles import return_profiles
 from ratehouse.operators.scenarios import worst_losses
 from ratehouse.operators.series import frozen_runs
@@ -19,7 +19,7 @@ from ratehouse.sources.scratch import local_frame, materialize
 from ratehouse.sources.store import Draft
 from ratehouse.streaming.landing import load_arriving_files
 from tests.comparing import assert_same_rows
-from tests.samples import at, bronze_of, copy, deliver, nth_day, rows_of, series_of
+from tests.samples import TODAY, at, bronze_of, copy, deliver, nth_day, rows_of, series_of
 
 
 @pytest.fixture
@@ -197,3 +197,7 @@ def test_large_gold_is_written_without_a_shuffle_of_its_wide_rows(data, monkeypa
 
     assert_same_rows(data.gold_warehouse().gold().daily, expected)
     assert "Exchange" not in plan_of(written[0][-1]).partition("Window")[0]
+
+
+def test_quotes_are_reduced_in_small_tasks(data, monkeypatch):
+    assert_shared_out(monkeypatch, lambda: chains.usable_quotes(data.bronze(), TODAY))
