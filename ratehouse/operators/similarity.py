@@ -9,7 +9,8 @@ then need not meet each other. Which other tiles meet depends on the question, n
   are kept apart only if the triangle inequality rules out every link between them. A tile is stored
   once and read for each meeting, so only the arithmetic and the reading grow with the number of pairs.
 * Peers may be missed now and then. Random hyperplanes hash the profiles into buckets (Charikar, 2002),
-  in as many bands as keep that chance below a stated bound.
+  in as many bands as keep that chance below a stated bound. The bands carry sketches a quarter of a
+  profile's size, and the few best candidates are then compared in full.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ratehouse.operators.components import connected_components
@@ -35,6 +36,9 @@ _HYPERPLANE_SEED = 0
 # An arc cosine near 1 is only this exact.
 _ANGLE_MARGIN = 1e-6
 _TILE_PAIR = ("bucket", "low", "high")
+# Sketches may rank candidates wrongly that are this close, so the leading few of those are all compared in full.
+_SKETCH_MARGIN = 1e-4
+_FINALISTS = 3
 
 
 @dataclass(frozen=True)
@@ -93,7 +97,8 @@ def closest_peers(
     )
     probed = placed.select("currency", "probe", "probe_similarity")
     best = (
-        matches.union(probed)
+        _verified(matches, placed)
+        .union(probed)
         .union(probed.select("probe", "currency", "probe_similarity"))
         .where(F.col("currency") != F.col("peer"))
         .groupBy("currency")
@@ -216,12 +221,19 @@ def _with_buckets(placed: DataFrame, bands: int, bits: int) -> DataFrame:
         sides = (vectors @ planes > 0).reshape(len(vectors), bands, bits)
         return pd.Series(list(sides @ (1 << np.arange(bits)) + (np.arange(bands) << bits)))
 
-    return materialize(placed.withColumn("buckets", buckets("profile")), "hashed")
+    @F.pandas_udf("binary")
+    def sketch(profile: pd.Series) -> pd.Series:
+        vectors = np.stack(profile.to_numpy())
+        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True) * np.iinfo(np.int16).max
+        return pd.Series([row.tobytes() for row in np.rint(scaled).astype(np.int16)])
+
+    hashed = placed.select("currency", "crowd", sketch("profile").alias("sketch"), buckets("profile").alias("buckets"))
+    return materialize(hashed, "hashed")
 
 
 def _tiles_by_bucket(hashed: DataFrame, tile_size: int) -> DataFrame:
     """Cut each bucket into tiles, with its largest crowd in tiles of its own that are not paired."""
-    members = hashed.select("currency", "profile", "crowd", F.explode("buckets").alias("bucket"))
+    members = hashed.select("currency", "sketch", "crowd", F.explode("buckets").alias("bucket"))
     crowd_size = F.when(F.col("crowd").isNotNull(), F.col("count")).otherwise(0)
     layouts = (
         members.groupBy("bucket", "crowd")
@@ -247,7 +259,7 @@ def _tiles_by_bucket(hashed: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _compare(tiles: DataFrame, summarise: Callable[[_Comparison], pd.DataFrame], ddl: str) -> DataFrame:
-    """Bring each ``tile`` of a ``bucket`` together with each of its ``partner`` tiles."""
+    """Bring each ``tile`` of a ``bucket`` together with each of its ``partner`` tiles, and compare sketches."""
 
     def compare(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
         _, low, high = key
@@ -255,7 +267,8 @@ def _compare(tiles: DataFrame, summarise: Callable[[_Comparison], pd.DataFrame],
         n_low = int((members["tile"] == low).sum())
         left = slice(0, n_low)
         right = left if low == high else slice(n_low, len(members))
-        vectors = np.stack(members["profile"].to_numpy())
+        vectors = np.frombuffer(b"".join(members["sketch"]), np.int16).reshape(len(members), -1).astype(float)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
         similarity = vectors[left] @ vectors[right].T
         if similarity.size == 0:
             return pd.DataFrame()
@@ -265,10 +278,34 @@ def _compare(tiles: DataFrame, summarise: Callable[[_Comparison], pd.DataFrame],
 
     paired = tiles.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
     # Left to itself, Spark would keep a partitioning by bucket, and a hot bucket in one task.
-    pairs = paired.select(*_TILE_PAIR, "tile", "currency", "profile").repartition(*_TILE_PAIR)
+    pairs = paired.select(*_TILE_PAIR, "tile", "currency", "sketch").repartition(*_TILE_PAIR)
     return pairs.groupBy(*_TILE_PAIR).applyInPandas(compare, ddl)
 
 
+def _verified(matches: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each currency's best matches by their sketches, with the ``similarity`` of the profiles themselves."""
+
+    @F.pandas_udf("double")
+    def cosine(own: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series(np.vecdot(np.stack(own.to_numpy()), np.stack(other.to_numpy())))
+
+    best_first = Window.partitionBy("currency").orderBy(F.desc("similarity"), F.desc("peer"))
+    finalists = (
+        matches.repartition("currency")
+        .groupBy("currency", "peer")
+        .agg(F.max("similarity").alias("similarity"))
+        .where(F.col("currency") != F.col("peer"))
+        .withColumns({"place": F.row_number().over(best_first), "best": F.first("similarity").over(best_first)})
+        .where((F.col("place") <= _FINALISTS) & (F.col("similarity") >= F.col("best") - _SKETCH_MARGIN))
+    )
+    own = placed.select("currency", "profile")
+    return (
+        finalists.join(own, "currency")
+        .join(own.toDF("peer", "peer_profile"), "peer")
+        .select("currency", "peer", cosine("profile", "peer_profile").alias("similarity"))
+    )
+
+
 def _roots(linked: np.ndarray) -> np.ndarray:
     """For each node of a symmetric adjacency matrix, the first node of its component."""
     roots = np.arange(len(linked))

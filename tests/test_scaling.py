@@ -201,3 +201,10 @@ def test_large_gold_is_written_without_a_shuffle_of_its_wide_rows(data, monkeypa
 
 def test_quotes_are_reduced_in_small_tasks(data, monkeypatch):
     assert_shared_out(monkeypatch, lambda: chains.usable_quotes(data.bronze(), TODAY))
+
+
+def test_bands_carry_sketches_instead_of_profiles(profiles, monkeypatch):
+    compared = calls_of(monkeypatch, similarity, "_compare")
+    similarity.closest_peers(profiles)
+    member = compared[0][0].first()
+    assert "profile" not in member and len(member.sketch) == 2 * len(profiles.dates)
