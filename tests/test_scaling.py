@@ -11,6 +11,7 @@ from ratehouse.operators.profiles import return_profiles
 from ratehouse.operators.scenarios import worst_losses
 from ratehouse.operators.series import frozen_runs
 from ratehouse.plans import build, ingest, repair
+from ratehouse.queries import quality
 from ratehouse.queries.dataset import Dataset
 from ratehouse.schemas import BRONZE
 from ratehouse.session import LISTING_TASKS
@@ -208,3 +209,18 @@ def test_bands_carry_sketches_instead_of_profiles(profiles, monkeypatch):
     similarity.closest_peers(profiles)
     member = compared[0][0].first()
     assert "profile" not in member and len(member.sketch) == 2 * len(profiles.dates)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.approx_return_quantiles,
+    ],
+)
+def test_a_query_sizes_its_tasks_by_bronze_and_keeps_its_rows(spark, data, monkeypatch, query):
+    usual = query(spark, data.folder).toArrow()
+    treat_input_as_large(monkeypatch)
+    sized = calls_of(monkeypatch, silver, "tasks_to_sort")
+
+    assert_same_rows(query(spark, data.folder), usual)
+    assert len(usual) and sizing.tasks_to_sort(*sized[0])
