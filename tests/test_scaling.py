@@ -11,7 +11,7 @@ from ratehouse.operators.profiles import return_profiles
 from ratehouse.operators.scenarios import worst_losses
 from ratehouse.operators.series import frozen_runs
 from ratehouse.plans import build, ingest, repair
-from ratehouse.queries import diagnosis, quality
+from ratehouse.queries import diagnosis, quality, series
 from ratehouse.queries.dataset import Dataset
 from ratehouse.schemas import BRONZE
 from ratehouse.session import LISTING_TASKS
@@ -216,6 +216,7 @@ def test_bands_carry_sketches_instead_of_profiles(profiles, monkeypatch):
     [
         quality.approx_return_quantiles,
         diagnosis.build_check_report,
+        series.calendar_filled_rates,
     ],
 )
 def test_a_query_sizes_its_tasks_by_bronze_and_keeps_its_rows(spark, data, monkeypatch, query):
