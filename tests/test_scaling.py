@@ -217,6 +217,7 @@ def test_bands_carry_sketches_instead_of_profiles(profiles, monkeypatch):
         quality.approx_return_quantiles,
         diagnosis.build_check_report,
         series.calendar_filled_rates,
+        quality.check_extreme_moves,
     ],
 )
 def test_a_query_sizes_its_tasks_by_bronze_and_keeps_its_rows(spark, data, monkeypatch, query):
