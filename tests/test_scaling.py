@@ -219,6 +219,7 @@ def test_bands_carry_sketches_instead_of_profiles(profiles, monkeypatch):
         series.calendar_filled_rates,
         quality.check_extreme_moves,
         quality.check_not_null,
+        quality.check_positive_finite,
     ],
 )
 def test_a_query_sizes_its_tasks_by_bronze_and_keeps_its_rows(spark, data, monkeypatch, query):
