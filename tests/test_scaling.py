@@ -11,7 +11,7 @@ from ratehouse.operators.profiles import return_profiles
 from ratehouse.operators.scenarios import worst_losses
 from ratehouse.operators.series import frozen_runs
 from ratehouse.plans import build, ingest, repair
-from ratehouse.queries import diagnosis, quality, risk, series
+from ratehouse.queries import diagnosis, modelling, quality, risk, series
 from ratehouse.queries.dataset import Dataset
 from ratehouse.schemas import BRONZE
 from ratehouse.session import LISTING_TASKS
@@ -221,6 +221,7 @@ def test_bands_carry_sketches_instead_of_profiles(profiles, monkeypatch):
         quality.check_not_null,
         quality.check_positive_finite,
         risk.clipped_volatility,
+        modelling.common_return_factors,
     ],
 )
 def test_a_query_sizes_its_tasks_by_bronze_and_keeps_its_rows(spark, data, monkeypatch, query):
