@@ -13,6 +13,7 @@ from ratehouse.operators.silver import newest_copies, typed
 from ratehouse.schemas import RATE_KEY
 from ratehouse.settings import EURO
 from ratehouse.sources.scratch import materialize, scratch_path
+from ratehouse.sources.sizing import dealt_out, tasks_to_sort
 
 
 def usable_quotes(bronze: DataFrame, today: date) -> DataFrame:
@@ -75,15 +76,23 @@ def round_trips(quotes: DataFrame) -> DataFrame:
 
 
 def _next_hop(state: DataFrame, hops: int) -> DataFrame:
-    """Rows with ``hops`` were just reached and hold a euro rate; the others are open quotes."""
+    """Rows with ``hops`` were just reached and hold a euro rate; the others are open quotes.
+
+    Both joins and the choice of a route sort their rows, so their tasks are sized by the stored state.
+    A much used denominator is spread over its days.
+    """
+    n_tasks, link = tasks_to_sort(state), ["via", "rate_date"]
     frontier = state.where(F.col("hops").isNotNull())
-    still_open = state.where(F.col("hops").isNull()).join(frontier, list(RATE_KEY), "left_anti")
+    # Spark shuffles the open quotes to match.
+    settled = dealt_out(frontier, n_tasks, *RATE_KEY)
+    still_open = state.where(F.col("hops").isNull()).join(settled, list(RATE_KEY), "left_anti")
     denominators = frontier.select(
         F.col("currency").alias("via"), "rate_date", F.col("rate").alias("via_rate")
     )
     route = F.struct("via", (F.col("rate") * F.col("via_rate")).alias("rate"))
+    routes = dealt_out(still_open, n_tasks, *link).join(dealt_out(denominators, n_tasks, *link), link)
     reached = (
-        still_open.join(denominators, ["via", "rate_date"])
+        dealt_out(routes, n_tasks, *RATE_KEY)
         .groupBy(*RATE_KEY)
         .agg(F.min(route).alias("route"))
         .select(*RATE_KEY, "route.*", F.lit(hops).alias("hops"))

@@ -29,3 +29,8 @@ def tasks_to_sort(*tables: DataFrame) -> int | None:
     size = sum(Location(spark, unquote(path)).size() for path in measured) * len(files) / len(measured)
     n_tasks = min(math.ceil(size / BYTES_PER_TASK), _MAX_TASKS)
     return n_tasks if n_tasks > spark.sparkContext.defaultParallelism else None
+
+
+def dealt_out(rows: DataFrame, n_tasks: int | None, *key: str) -> DataFrame:
+    """The rows in that many tasks, in place of the shuffle of a join, window or aggregate on this key."""
+    return rows.repartition(n_tasks, *key) if n_tasks else rows

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -231,3 +233,23 @@ def test_a_query_sizes_its_tasks_by_bronze_and_keeps_its_rows(spark, data, monke
 
     assert_same_rows(query(spark, data.folder), usual)
     assert len(usual) and sizing.tasks_to_sort(*sized[0])
+
+
+def fewest_tasks(plan: str) -> int:
+    """The tasks of the narrowest shuffle by currency, denominator or day in a plan."""
+    counts = re.findall(r"Exchange hashpartitioning\((?:currency|via|rate_date)#.*, (\d+)\)", plan)
+    return min(map(int, counts))
+
+
+def test_a_hop_over_many_quotes_runs_in_small_tasks(spark, monkeypatch, plan_of, without_broadcasts):
+    links = [("A", "EUR", 2.0), ("B", "EUR", 3.0), ("B", "A", 9.0), ("C", "B", 7.0), ("C", "A", 5.0), ("D", "C", 0.5)]
+    days = [nth_day(number) for number in range(600)]
+    rows = [(code, day, via, rate) for code, via, rate in links for day in days]
+    quotes = local_frame(spark, rows, "currency string, rate_date date, via string, rate double")
+    treat_input_as_large(monkeypatch)
+    hops = calls_of(monkeypatch, chains, "_next_hop")
+
+    rates = chains.chained_rates(quotes)
+
+    assert rows_of(rates) == [("C", day, 2, "A", 10) for day in days] + [("D", day, 3, "C", 5) for day in days]
+    assert fewest_tasks(plan_of(chains._next_hop(*hops[0]))) > spark.sparkContext.defaultParallelism
