@@ -43,8 +43,8 @@ class Location:
         return self._system.getFileStatus(self._path).getModificationTime() / 1000
 
     def size(self) -> int:
-        """The bytes of this file."""
-        return self._system.getFileStatus(self._path).getLen()
+        """The bytes of this file, or of all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist. For folders of a bounded size."""

@@ -7,6 +7,7 @@ in a sort, so a task of the usual size would sort gigabytes. The number never af
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -16,17 +17,14 @@ from ratehouse.sources.location import Location
 # About a million rates.
 BYTES_PER_TASK = 4 << 20
 _MAX_TASKS = 20_000
-_FILES_MEASURED = 32
+# With more input files than this, a folder is measured in one call, with all that it holds.
+_FEW_FILES = 8
 
 
 def tasks_to_sort(*tables: DataFrame) -> int | None:
     """How many tasks should share a sort of these rows; None if one per core, Spark's own choice, is enough."""
     spark = tables[0].sparkSession
-    files = sorted(path for rows in tables if not rows.isStreaming for path in rows.inputFiles())
-    if not files:
-        return None
-    measured = files[:: math.ceil(len(files) / _FILES_MEASURED)]
-    size = sum(Location(spark, unquote(path)).size() for path in measured) * len(files) / len(measured)
+    size = sum(_stored_bytes(rows) for rows in tables if not rows.isStreaming)
     n_tasks = min(math.ceil(size / BYTES_PER_TASK), _MAX_TASKS)
     return n_tasks if n_tasks > spark.sparkContext.defaultParallelism else None
 
@@ -34,3 +32,14 @@ def tasks_to_sort(*tables: DataFrame) -> int | None:
 def dealt_out(rows: DataFrame, n_tasks: int | None, *key: str) -> DataFrame:
     """The rows in that many tasks, in place of the shuffle of a join, window or aggregate on this key."""
     return rows.repartition(n_tasks, *key) if n_tasks else rows
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of all files that the rows come from. A sample would miss a backfill among many daily loads."""
+    folders = defaultdict(list)
+    for path in rows.inputFiles():
+        folders[path.rpartition("/")[0]].append(path)
+    paths = []
+    for folder, files in folders.items():
+        paths += files if len(files) <= _FEW_FILES else [f"{folder}/"]
+    return sum(Location(rows.sparkSession, unquote(path)).size() for path in paths)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -253,3 +256,46 @@ def test_a_hop_over_many_quotes_runs_in_small_tasks(spark, monkeypatch, plan_of,
 
     assert rows_of(rates) == [("C", day, 2, "A", 10) for day in days] + [("D", day, 3, "C", 5) for day in days]
     assert fewest_tasks(plan_of(chains._next_hop(*hops[0]))) > spark.sparkContext.defaultParallelism
+
+
+@pytest.fixture(scope="module")
+def uneven(spark, data, tmp_path_factory) -> Dataset:
+    """The same bronze in 32 files of one row and one file with all the rest."""
+    uneven = Dataset(spark, str(tmp_path_factory.mktemp("uneven files")))
+    folder, rows = Path(uneven.path(BRONZE)), data.bronze().toArrow()
+    folder.mkdir()
+    parts = [rows.slice(number, 1) for number in range(32)]
+    parts.insert(1, rows.slice(32))
+    for number, part in enumerate(parts):
+        pq.write_table(part, folder / f"{number:02d}.parquet", compression="none", use_dictionary=False)
+    return uneven
+
+
+@pytest.mark.parametrize("n_files", [2, 33])
+def test_a_large_file_counts_in_full_among_small_ones(spark, uneven, monkeypatch, n_files):
+    files = sorted(Path(uneven.path(BRONZE)).iterdir())[:n_files]
+    treat_input_as_large(monkeypatch)
+
+    n_tasks = sizing.tasks_to_sort(spark.read.parquet(*map(str, files)))
+
+    assert n_tasks == math.ceil(sum(file.stat().st_size for file in files) / sizing.BYTES_PER_TASK)
+
+
+@pytest.fixture
+def on_uneven_files(spark, data, uneven, monkeypatch):
+    """Run a query where only the large file makes the input large; its rows must be the usual ones."""
+
+    def run(query):
+        usual = query(spark, data.folder).toArrow()
+        monkeypatch.setattr(sizing, "BYTES_PER_TASK", 25_000)
+        rows = query(spark, uneven.folder)
+        assert_same_rows(rows, usual)
+        assert len(usual)
+        return rows
+
+    return run
+
+
+def test_quantiles_of_uneven_files_are_found_in_small_tasks(spark, on_uneven_files, plan_of):
+    quantiles = on_uneven_files(quality.approx_return_quantiles)
+    assert fewest_tasks(plan_of(quantiles)) > spark.sparkContext.defaultParallelism
