@@ -14,6 +14,7 @@ from ratehouse.functions.rates import is_usable
 from ratehouse.operators.gold import is_extreme
 from ratehouse.schemas import GOLD_DAILY, GOLD_MONTHLY, RATE_KEY, SILVER
 from ratehouse.settings import ERROR_AFTER_DAYS, EXTREME_MOVE, WARN_AFTER_DAYS
+from ratehouse.sources.sizing import dealt_out, tasks_to_sort
 
 REQUIRED_COLUMNS = {
     SILVER.name: ("rate_date", "currency", "units_per_eur"),
@@ -90,7 +91,8 @@ def audit(
     counts += [F.count_if(check.violated).alias(f"n_{i}") for i, check in enumerate(checks)]
     findings = [(check.name, check.column, check.severity) for check in checks]
     if unique:
-        per_key = rows.groupBy(*unique).agg(*counts).drop(*unique)
+        # Nearly every row is a group of its own, which a scan task would hold in memory for no gain.
+        per_key = dealt_out(rows, tasks_to_sort(rows), *unique).groupBy(*unique).agg(*counts).drop(*unique)
         totals = per_key.agg(
             *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in per_key.columns],
             F.count_if(F.col("n_rows") > 1).alias(f"n_{len(checks)}"),

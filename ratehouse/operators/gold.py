@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratehouse.functions.clock import month_of
 from ratehouse.functions.rates import log_return, mean_to_four_places, simple_return
 from ratehouse.settings import DAYS_PER_YEAR, EXTREME_MOVE, VOLATILITY_WINDOW
+from ratehouse.sources.sizing import dealt_out, tasks_to_sort
 
 
 def in_date_order() -> WindowSpec:
@@ -17,9 +18,14 @@ def in_date_order() -> WindowSpec:
     return Window.partitionBy("currency").orderBy("rate_date")
 
 
+def by_currency(rates: DataFrame) -> DataFrame:
+    """The rates in tasks small enough to sort for ``in_date_order``. Those that lie so already are not moved."""
+    return dealt_out(rates, tasks_to_sort(rates), "currency")
+
+
 def with_previous_rate(rates: DataFrame) -> DataFrame:
     """Add the rate of the currency's row before, however old: Friday's for a Monday."""
-    return rates.withColumn("prev_units_per_eur", F.lag("units_per_eur").over(in_date_order()))
+    return by_currency(rates).withColumn("prev_units_per_eur", F.lag("units_per_eur").over(in_date_order()))
 
 
 def with_returns(rates: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ratehouse.operators import chains, changes, reshape, silver, similarity
+from ratehouse.operators import chains, changes, checks, gold, reshape, silver, similarity
 from ratehouse.operators.profiles import return_profiles
 from ratehouse.operators.scenarios import worst_losses
 from ratehouse.operators.series import frozen_runs
@@ -299,3 +299,23 @@ def on_uneven_files(spark, data, uneven, monkeypatch):
 def test_quantiles_of_uneven_files_are_found_in_small_tasks(spark, on_uneven_files, plan_of):
     quantiles = on_uneven_files(quality.approx_return_quantiles)
     assert fewest_tasks(plan_of(quantiles)) > spark.sparkContext.defaultParallelism
+
+
+def test_stored_silver_is_audited_in_small_tasks(spark, data, monkeypatch, plan_of):
+    treat_input_as_large(monkeypatch)
+    stored = materialize(data.silver(), "silver")
+    twice = stored.union(stored.where("currency = 'C1'"))
+
+    results = checks.audit_silver(twice, TODAY)
+
+    assert fewest_tasks(plan_of(results)) > spark.sparkContext.defaultParallelism
+    assert ("unique_key", twice.count() - stored.count()) in rows_of(results, "check", "n_violations")
+
+
+def test_gold_of_stored_rates_is_computed_in_small_tasks(data, monkeypatch):
+    assert_shared_out(monkeypatch, lambda: gold.gold_daily(data.stored_rates()))
+
+
+def test_gold_of_large_bronze_takes_no_shuffle_beyond_silvers(data, monkeypatch, plan_of):
+    treat_input_as_large(monkeypatch)
+    assert plan_of(data.daily()).count("Exchange") == plan_of(data.silver()).count("Exchange")
