@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.rates import simple_return
 from ratehouse.operators.dashboard import latest_date
-from ratehouse.operators.gold import in_date_order
+from ratehouse.operators.gold import by_currency, in_date_order
 from ratehouse.settings import ERROR_AFTER_DAYS, MAJOR_CURRENCIES
 
 GRAINS = ("week", "quarter", "year")
@@ -73,7 +73,8 @@ def carried_forward(rates: DataFrame, until: Column) -> DataFrame:
     """Repeat each rate for every ``calendar_date`` before the next rate, up to ``until``."""
     next_date = F.lead("rate_date").over(in_date_order())
     return (
-        rates.withColumn("next_date", next_date)
+        by_currency(rates)
+        .withColumn("next_date", next_date)
         .withColumn("last_day", F.least(F.date_sub("next_date", 1), until))
         .select(
             "currency",

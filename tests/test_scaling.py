@@ -319,3 +319,7 @@ def test_gold_of_stored_rates_is_computed_in_small_tasks(data, monkeypatch):
 def test_gold_of_large_bronze_takes_no_shuffle_beyond_silvers(data, monkeypatch, plan_of):
     treat_input_as_large(monkeypatch)
     assert plan_of(data.daily()).count("Exchange") == plan_of(data.silver()).count("Exchange")
+
+
+def test_stored_rates_are_carried_forward_in_small_tasks(spark, data, monkeypatch):
+    assert_shared_out(monkeypatch, lambda: series.calendar_filled_rates(spark, data.folder))
