@@ -323,3 +323,32 @@ def test_gold_of_large_bronze_takes_no_shuffle_beyond_silvers(data, monkeypatch,
 
 def test_stored_rates_are_carried_forward_in_small_tasks(spark, data, monkeypatch):
     assert_shared_out(monkeypatch, lambda: series.calendar_filled_rates(spark, data.folder))
+
+
+def test_extreme_moves_of_uneven_files_are_found_in_small_tasks(spark, on_uneven_files, monkeypatch, plan_of):
+    stored = calls_of(monkeypatch, quality, "materialize")
+    on_uneven_files(quality.check_extreme_moves)
+    assert fewest_tasks(plan_of(stored[-1][0])) > spark.sparkContext.defaultParallelism
+
+
+def test_nulls_of_uneven_files_are_counted_in_small_tasks(spark, on_uneven_files, monkeypatch, plan_of):
+    stored = calls_of(monkeypatch, quality, "materialize")
+    on_uneven_files(quality.check_not_null)
+    assert fewest_tasks(plan_of(stored[-1][0])) > spark.sparkContext.defaultParallelism
+
+
+def test_unusable_rates_of_uneven_files_are_found_in_small_tasks(spark, on_uneven_files, plan_of):
+    violations = on_uneven_files(quality.check_positive_finite)
+    assert fewest_tasks(plan_of(violations)) > spark.sparkContext.defaultParallelism
+
+
+def test_returns_of_uneven_files_are_clipped_in_small_tasks(spark, on_uneven_files, plan_of):
+    volatilities = on_uneven_files(risk.clipped_volatility)
+    assert fewest_tasks(plan_of(volatilities)) > spark.sparkContext.defaultParallelism
+
+
+def test_profiles_of_uneven_files_are_built_in_small_tasks(spark, on_uneven_files, monkeypatch, plan_of):
+    profiled = calls_of(monkeypatch, modelling, "return_profiles")
+    on_uneven_files(modelling.common_return_factors)
+    gathered = reshape.as_series(profiled[-1][0], "log_return")
+    assert fewest_tasks(plan_of(gathered)) > spark.sparkContext.defaultParallelism
