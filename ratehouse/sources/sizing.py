@@ -1,32 +1,49 @@
 """Choosing the number of tasks from the size of the stored input.
 
 Spark sizes tasks by compressed bytes. A rate takes about four of them in Parquet and over a hundred
-in a sort, so a task of the usual size would sort gigabytes. The number never affects a result.
+in a sort, so a task of the usual size would sort gigabytes. Pegged or redelivered rates take far fewer
+in Parquet and just as many in a sort, so the rows count too. The number never affects a result.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from ratehouse.session import list_files_in_bulk
 from ratehouse.sources.location import Location
 
 # About a million rates.
 BYTES_PER_TASK = 4 << 20
+# What a row counts for, however well it compresses.
+_MIN_BYTES_PER_ROW = 3
+# An input below this share of one task isn't worth a job that counts its rows.
+_TINY_SHARE = 1 / 16
 _MAX_TASKS = 20_000
 # With more input files than this, a folder is measured in one call, with all that it holds.
 _FEW_FILES = 8
 
 
 def tasks_to_sort(*tables: DataFrame) -> int | None:
-    """How many tasks should share a sort of these rows; None if one per core, Spark's own choice, is enough."""
+    """How many tasks should share a sort of these rows; None if Spark's own choice is enough.
+
+    That choice is one task per core, or fewer where the files are small, whatever they hold.
+    """
     spark = tables[0].sparkSession
-    size = sum(_stored_bytes(rows) for rows in tables if not rows.isStreaming)
-    n_tasks = min(math.ceil(size / BYTES_PER_TASK), _MAX_TASKS)
-    return n_tasks if n_tasks > spark.sparkContext.defaultParallelism else None
+    inputs = [[unquote(path) for path in rows.inputFiles()] for rows in tables if not rows.isStreaming]
+    size = sum(_stored_bytes(spark, files) for files in inputs)
+    if size < _TINY_SHARE * BYTES_PER_TASK:
+        return None
+    n_rows = sum(_stored_rows(spark, files) for files in inputs)
+    by_bytes, by_rows = math.ceil(size / BYTES_PER_TASK), math.ceil(n_rows * _MIN_BYTES_PER_ROW / BYTES_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    return None if by_rows <= by_bytes <= cores else min(max(by_rows, by_bytes, cores), _MAX_TASKS)
 
 
 def dealt_out(rows: DataFrame, n_tasks: int | None, *key: str) -> DataFrame:
@@ -34,12 +51,22 @@ def dealt_out(rows: DataFrame, n_tasks: int | None, *key: str) -> DataFrame:
     return rows.repartition(n_tasks, *key) if n_tasks else rows
 
 
-def _stored_bytes(rows: DataFrame) -> int:
-    """The size of all files that the rows come from. A sample would miss a backfill among many daily loads."""
+def _stored_bytes(spark: SparkSession, files: Sequence[str]) -> int:
+    """The size of all these files. A sample would miss a backfill among many daily loads."""
     folders = defaultdict(list)
-    for path in rows.inputFiles():
+    for path in files:
         folders[path.rpartition("/")[0]].append(path)
     paths = []
-    for folder, files in folders.items():
-        paths += files if len(files) <= _FEW_FILES else [f"{folder}/"]
-    return sum(Location(rows.sparkSession, unquote(path)).size() for path in paths)
+    for folder, held in folders.items():
+        paths += held if len(held) <= _FEW_FILES else [f"{folder}/"]
+    return sum(Location(spark, path).size() for path in paths)
+
+
+def _stored_rows(spark: SparkSession, files: Sequence[str]) -> int:
+    """The rows of the Parquet files among these. With no column to read, the tasks open only the footers."""
+    # Spark takes a path for a pattern.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in files if path.endswith(".parquet")]
+    if not paths:
+        return 0
+    list_files_in_bulk(spark)
+    return spark.read.schema(StructType()).parquet(*paths, recursiveFileLookup=True).count()

@@ -7,6 +7,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -352,3 +353,46 @@ def test_profiles_of_uneven_files_are_built_in_small_tasks(spark, on_uneven_file
     on_uneven_files(modelling.common_return_factors)
     gathered = reshape.as_series(profiled[-1][0], "log_return")
     assert fewest_tasks(plan_of(gathered)) > spark.sparkContext.defaultParallelism
+
+
+@pytest.fixture(scope="module")
+def redelivered(spark, data, tmp_path_factory) -> Dataset:
+    """The same bronze with every row twenty times, in one file in which the repeats take almost no room."""
+    redelivered = Dataset(spark, str(tmp_path_factory.mktemp("redelivered rows")))
+    rows = data.bronze().toArrow()
+    pq.write_table(rows.take(np.arange(len(rows)).repeat(20)), redelivered.path(BRONZE), compression="zstd")
+    return redelivered
+
+
+@pytest.fixture
+def on_redelivered_rows(spark, data, redelivered, monkeypatch):
+    """Run a query on the bytes of one task that hold the rows of many; its rows must be the usual ones."""
+
+    def run(query):
+        usual = query(spark, data.folder).toArrow()
+        monkeypatch.setattr(sizing, "BYTES_PER_TASK", Path(redelivered.path(BRONZE)).stat().st_size)
+        rows = query(spark, redelivered.folder)
+        assert_same_rows(rows, usual)
+        assert len(usual)
+        return rows
+
+    return run
+
+
+@pytest.mark.parametrize(("millions", "n_tasks"), [(1, None), (2, 4), (7, 6), (21, 16)])
+def test_tasks_keep_their_size_however_well_the_rows_compress(spark, tmp_path, millions, n_tasks):
+    rates = np.random.default_rng(3).random(50_000, np.float32).repeat(20 * millions)
+    pq.write_table(pa.table({"rate": rates}), tmp_path / "pegged [1] {50%}.parquet")
+    assert sizing.tasks_to_sort(spark.read.parquet(str(tmp_path))) == n_tasks
+
+
+def test_files_without_a_row_count_are_sized_by_their_bytes(spark, tmp_path, monkeypatch):
+    (tmp_path / "rates.csv").write_text("1.5\n" * 5_000)
+    treat_input_as_large(monkeypatch)
+    assert sizing.tasks_to_sort(spark.read.csv(str(tmp_path), "rate double")) == 10
+
+
+def test_extreme_moves_of_redelivered_rows_are_found_in_small_tasks(spark, on_redelivered_rows, monkeypatch, plan_of):
+    stored = calls_of(monkeypatch, quality, "materialize")
+    on_redelivered_rows(quality.check_extreme_moves)
+    assert fewest_tasks(plan_of(stored[-1][0])) > spark.sparkContext.defaultParallelism
