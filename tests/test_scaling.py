@@ -396,3 +396,9 @@ def test_extreme_moves_of_redelivered_rows_are_found_in_small_tasks(spark, on_re
     stored = calls_of(monkeypatch, quality, "materialize")
     on_redelivered_rows(quality.check_extreme_moves)
     assert fewest_tasks(plan_of(stored[-1][0])) > spark.sparkContext.defaultParallelism
+
+
+def test_nulls_of_redelivered_rows_are_counted_in_small_tasks(spark, on_redelivered_rows, monkeypatch, plan_of):
+    stored = calls_of(monkeypatch, quality, "materialize")
+    on_redelivered_rows(quality.check_not_null)
+    assert fewest_tasks(plan_of(stored[-1][0])) > spark.sparkContext.defaultParallelism
