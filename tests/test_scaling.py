@@ -402,3 +402,8 @@ def test_nulls_of_redelivered_rows_are_counted_in_small_tasks(spark, on_redelive
     stored = calls_of(monkeypatch, quality, "materialize")
     on_redelivered_rows(quality.check_not_null)
     assert fewest_tasks(plan_of(stored[-1][0])) > spark.sparkContext.defaultParallelism
+
+
+def test_unusable_rates_of_redelivered_rows_are_found_in_small_tasks(spark, on_redelivered_rows, plan_of):
+    violations = on_redelivered_rows(quality.check_positive_finite)
+    assert fewest_tasks(plan_of(violations)) > spark.sparkContext.defaultParallelism
