@@ -407,3 +407,8 @@ def test_nulls_of_redelivered_rows_are_counted_in_small_tasks(spark, on_redelive
 def test_unusable_rates_of_redelivered_rows_are_found_in_small_tasks(spark, on_redelivered_rows, plan_of):
     violations = on_redelivered_rows(quality.check_positive_finite)
     assert fewest_tasks(plan_of(violations)) > spark.sparkContext.defaultParallelism
+
+
+def test_returns_of_redelivered_rows_are_clipped_in_small_tasks(spark, on_redelivered_rows, plan_of):
+    volatilities = on_redelivered_rows(risk.clipped_volatility)
+    assert fewest_tasks(plan_of(volatilities)) > spark.sparkContext.defaultParallelism
