@@ -412,3 +412,10 @@ def test_unusable_rates_of_redelivered_rows_are_found_in_small_tasks(spark, on_r
 def test_returns_of_redelivered_rows_are_clipped_in_small_tasks(spark, on_redelivered_rows, plan_of):
     volatilities = on_redelivered_rows(risk.clipped_volatility)
     assert fewest_tasks(plan_of(volatilities)) > spark.sparkContext.defaultParallelism
+
+
+def test_profiles_of_redelivered_rows_are_built_in_small_tasks(spark, on_redelivered_rows, monkeypatch, plan_of):
+    profiled = calls_of(monkeypatch, modelling, "return_profiles")
+    on_redelivered_rows(modelling.common_return_factors)
+    gathered = reshape.as_series(profiled[-1][0], "log_return")
+    assert fewest_tasks(plan_of(gathered)) > spark.sparkContext.defaultParallelism
