@@ -41,11 +41,16 @@ def tasks_to_sort(*tables: DataFrame) -> int | None:
     if size < _TINY_SHARE * BYTES_PER_TASK:
         return None
     n_rows = sum(_stored_rows(spark, files) for files in inputs)
-    by_bytes, by_rows = math.ceil(size / BYTES_PER_TASK), math.ceil(n_rows * _MIN_BYTES_PER_ROW / BYTES_PER_TASK)
+    by_bytes, by_rows = math.ceil(size / BYTES_PER_TASK), tasks_for_rows(n_rows)
     cores = spark.sparkContext.defaultParallelism
     return None if by_rows <= by_bytes <= cores else min(max(by_rows, by_bytes, cores), _MAX_TASKS)
 
 
+def tasks_for_rows(n_rows: int) -> int:
+    """The fewest tasks that should share a sort of so many rows."""
+    return math.ceil(n_rows * _MIN_BYTES_PER_ROW / BYTES_PER_TASK)
+
+
 def dealt_out(rows: DataFrame, n_tasks: int | None, *key: str) -> DataFrame:
     """The rows in that many tasks, in place of the shuffle of a join, window or aggregate on this key."""
     return rows.repartition(n_tasks, *key) if n_tasks else rows

@@ -419,3 +419,38 @@ def test_profiles_of_redelivered_rows_are_built_in_small_tasks(spark, on_redeliv
     on_redelivered_rows(modelling.common_return_factors)
     gathered = reshape.as_series(profiled[-1][0], "log_return")
     assert fewest_tasks(plan_of(gathered)) > spark.sparkContext.defaultParallelism
+
+
+@pytest.fixture(scope="module")
+def stuck(spark, data, tmp_path_factory) -> Dataset:
+    """The same bronze in one file, with thousands of made-up earlier deliveries of a single rate."""
+    stuck = Dataset(spark, str(tmp_path_factory.mktemp("stuck feed")))
+    earlier = [copy("C3", str(nth_day(5)), "-7", at(1, 9), f"rates_{number}.csv") for number in range(6_000)]
+    pq.write_table(data.bronze().union(bronze_of(spark, earlier)).toArrow(), stuck.path(BRONZE), compression="zstd")
+    return stuck
+
+
+@pytest.fixture
+def largest_share(spark, data, stuck, monkeypatch):
+    """Run a query on a stuck feed for the largest share of bronze dealt to a task; its rows must be the usual ones."""
+
+    def run(query):
+        usual, bronze = query(spark, data.folder).toArrow(), stuck.bronze()
+        with monkeypatch.context() as patch:
+            treat_input_as_large(patch)
+            dealt = calls_of(patch, type(bronze), "repartition")
+            assert_same_rows(query(spark, stuck.folder), usual)
+        assert len(usual)
+        tasks = [rows.repartition(*how).select(F.spark_partition_id()).toArrow()[0] for rows, *how in dealt]
+        return max(np.bincount(task).max() for task in tasks) / bronze.count()
+
+    return run
+
+
+def test_unusable_rates_of_a_stuck_feed_are_found_in_small_tasks(largest_share):
+    assert largest_share(quality.check_positive_finite) < 1 / 3
+
+
+def test_large_bronze_without_copies_gives_empty_silver(data, monkeypatch):
+    treat_input_as_large(monkeypatch)
+    assert rows_of(silver.silver_rates(data.bronze_before(at(1, 0)))) == []
