@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratehouse.session import list_files_in_bulk
@@ -34,16 +35,19 @@ def tasks_to_sort(*tables: DataFrame) -> int | None:
     """How many tasks should share a sort of these rows; None if Spark's own choice is enough.
 
     That choice is one task per core, or fewer where the files are small, whatever they hold.
+    It never splits a Parquet row group, which may hold all the rows of a compacted table.
     """
     spark = tables[0].sparkSession
     inputs = [[unquote(path) for path in rows.inputFiles()] for rows in tables if not rows.isStreaming]
     size = sum(_stored_bytes(spark, files) for files in inputs)
     if size < _TINY_SHARE * BYTES_PER_TASK:
         return None
-    n_rows = sum(_stored_rows(spark, files) for files in inputs)
-    by_bytes, by_rows = math.ceil(size / BYTES_PER_TASK), tasks_for_rows(n_rows)
+    scanned = [n_rows for files in inputs for n_rows in _rows_per_scan_task(spark, files)]
+    by_bytes, by_rows = math.ceil(size / BYTES_PER_TASK), tasks_for_rows(sum(scanned))
     cores = spark.sparkContext.defaultParallelism
-    return None if by_rows <= by_bytes <= cores else min(max(by_rows, by_bytes, cores), _MAX_TASKS)
+    if by_rows <= by_bytes <= cores and tasks_for_rows(max(scanned, default=0)) <= 1:
+        return None
+    return min(max(by_rows, by_bytes, cores), _MAX_TASKS)
 
 
 def tasks_for_rows(n_rows: int) -> int:
@@ -67,11 +71,12 @@ def _stored_bytes(spark: SparkSession, files: Sequence[str]) -> int:
     return sum(Location(spark, path).size() for path in paths)
 
 
-def _stored_rows(spark: SparkSession, files: Sequence[str]) -> int:
-    """The rows of the Parquet files among these. With no column to read, the tasks open only the footers."""
+def _rows_per_scan_task(spark: SparkSession, files: Sequence[str]) -> list[int]:
+    """Each task's rows of the Parquet files among these. With no column to read, it opens only the footers."""
     # Spark takes a path for a pattern.
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in files if path.endswith(".parquet")]
     if not paths:
-        return 0
+        return []
     list_files_in_bulk(spark)
-    return spark.read.schema(StructType()).parquet(*paths, recursiveFileLookup=True).count()
+    rows = spark.read.schema(StructType()).parquet(*paths, recursiveFileLookup=True)
+    return [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]

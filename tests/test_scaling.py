@@ -454,3 +454,33 @@ def test_unusable_rates_of_a_stuck_feed_are_found_in_small_tasks(largest_share):
 def test_large_bronze_without_copies_gives_empty_silver(data, monkeypatch):
     treat_input_as_large(monkeypatch)
     assert rows_of(silver.silver_rates(data.bronze_before(at(1, 0)))) == []
+
+
+@pytest.fixture
+def on_one_row_group(spark, data, tmp_path, monkeypatch):
+    """Run a query on one task's bytes per core, in a file that can't be split; its rows must be the usual ones."""
+
+    def run(query):
+        usual, file = query(spark, data.folder).toArrow(), Path(Dataset(spark, str(tmp_path)).path(BRONZE))
+        pq.write_table(data.bronze().toArrow(), file, compression="zstd")
+        per_core = math.ceil(file.stat().st_size / spark.sparkContext.defaultParallelism)
+        monkeypatch.setattr(sizing, "BYTES_PER_TASK", per_core)
+        rows = query(spark, str(tmp_path))
+        assert_same_rows(rows, usual)
+        assert len(usual)
+        return rows
+
+    return run
+
+
+def sorts_as_it_scans(plan: str) -> bool:
+    """Whether a plan sorts the rows of a scan before any shuffle has dealt them out."""
+    return any("Sort" in above.rpartition("Exchange")[2] for above in plan.split("FileScan")[:-1])
+
+
+def test_returns_of_one_row_group_are_clipped_in_small_tasks(on_one_row_group, plan_of):
+    assert not sorts_as_it_scans(plan_of(on_one_row_group(risk.clipped_volatility)))
+
+
+def test_returns_of_a_stuck_feed_are_clipped_in_small_tasks(largest_share):
+    assert largest_share(risk.clipped_volatility) < 1 / 3
