@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.operators import checks, lineage, revisions, sketches
 from ratehouse.operators.extract import high_water_mark
-from ratehouse.operators.gold import gold_daily, gold_monthly
+from ratehouse.operators.gold import by_currency, gold_daily, gold_monthly
 from ratehouse.operators.silver import checked_rates
 from ratehouse.queries.dataset import RUN_AT, TODAY, Dataset
 from ratehouse.queries.terms import NEWEST_FIRST, USABLE, date_sql, rate_sql, with_terms
@@ -27,7 +27,8 @@ _RATE = ("rate_date", "currency", "units_per_eur")
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of each not-null check on silver and both gold tables."""
     silver = materialize(Dataset(spark, data_dir).silver().select(*_RATE), "silver")
-    rates = checked_rates(silver, TODAY)
+    # Gold daily needs this shuffle anyway, and it keeps the months of one task few as well.
+    rates = by_currency(checked_rates(silver, TODAY))
     tables = {SILVER.name: silver, GOLD_DAILY.name: gold_daily(rates), GOLD_MONTHLY.name: gold_monthly(rates)}
     results = [checks.audit(name, rows, checks.required_columns(name)) for name, rows in tables.items()]
     return reduce(DataFrame.unionByName, results).select(

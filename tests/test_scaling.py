@@ -484,3 +484,14 @@ def test_returns_of_one_row_group_are_clipped_in_small_tasks(on_one_row_group, p
 
 def test_returns_of_a_stuck_feed_are_clipped_in_small_tasks(largest_share):
     assert largest_share(risk.clipped_volatility) < 1 / 3
+
+
+def test_nulls_of_a_stuck_feed_are_counted_in_small_tasks(largest_share):
+    assert largest_share(quality.check_not_null) < 1 / 3
+
+
+def test_audited_months_are_grouped_in_small_tasks(spark, data, monkeypatch, plan_of):
+    treat_input_as_large(monkeypatch)
+    plan = plan_of(quality.check_not_null(spark, data.folder))
+    counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)
+    assert min(map(int, counts)) > spark.sparkContext.defaultParallelism
