@@ -495,3 +495,13 @@ def test_audited_months_are_grouped_in_small_tasks(spark, data, monkeypatch, pla
     plan = plan_of(quality.check_not_null(spark, data.folder))
     counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)
     assert min(map(int, counts)) > spark.sparkContext.defaultParallelism
+
+
+def test_profiles_of_one_row_group_are_built_in_small_tasks(on_one_row_group, monkeypatch, plan_of):
+    profiled = calls_of(monkeypatch, modelling, "return_profiles")
+    on_one_row_group(modelling.common_return_factors)
+    assert not sorts_as_it_scans(plan_of(profiled[-1][0]))
+
+
+def test_profiles_of_a_stuck_feed_are_built_in_small_tasks(largest_share):
+    assert largest_share(modelling.common_return_factors) < 1 / 3
